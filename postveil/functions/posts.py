@@ -67,6 +67,10 @@ class PostSlot:
         """The value of ``field``, or a null of ``absent_type`` if the schema lacks it."""
         return column_at(self.locate(field)) if self.has(field) else F.lit(None).cast(absent_type)
 
+    def sql(self, field: str) -> str:
+        """``get`` as SQL."""
+        return identifier(*self.locate(field)) if self.has(field) else "NULL"
+
     def filled_fields(self) -> Column:
         """The names of the post's direct fields that are not null."""
         names = ", ".join(
@@ -90,9 +94,9 @@ class PostSlot:
 
     def author(self) -> Column:
         """The author as (id, name, screen_name), or null."""
-        values = ", ".join(self._sql(f"{layout.AUTHOR}.{name}") for name in IDENTITY_FIELDS)
+        values = ", ".join(self.sql(f"{layout.AUTHOR}.{name}") for name in IDENTITY_FIELDS)
         author = f"try_cast(struct({values}) AS {IDENTITY})"
-        return F.expr(f"if({self._sql(layout.AUTHOR)} IS NOT NULL, {author}, NULL)")
+        return F.expr(f"if({self.sql(layout.AUTHOR)} IS NOT NULL, {author}, NULL)")
 
     def mentions(self) -> Column:
         """The mentions of all bags as (id, name, screen_name), null elements included."""
@@ -106,14 +110,11 @@ class PostSlot:
         """The text with the post's short links replaced by their targets."""
         return expand_links(self.get(layout.TEXT), self.links())
 
-    def _sql(self, field: str) -> str:
-        return identifier(*self.locate(field)) if self.has(field) else "NULL"
-
     def _elements(self, name: str, fields: tuple[str, ...], wanted: str) -> Column:
         """The lists called ``name``, one after the other, with elements of the ``wanted`` type."""
         lists = []
         for field, element in self.bag_lists(name).items():
-            items = self._sql(field)
+            items = self.sql(field)
             if element.simpleString() != wanted:
                 values = ", ".join(f"item.{one}" if one in element.names else "NULL" for one in fields)
                 narrowed = f"if(item IS NULL, NULL, try_cast(struct({values}) AS {wanted}))"
@@ -178,21 +179,3 @@ def event_time_ms() -> Column:
     """A record's ``timestamp_ms`` as a number; null unless it is 1 to 13 ASCII digits."""
     stamp = F.col("timestamp_ms")
     return F.when(stamp.rlike(r"\A[0-9]{1,13}\z"), stamp.try_cast("bigint"))
-
-
-def edited_columns(edits: Mapping[FieldPath, Column], parent: FieldPath = ()) -> dict[str, Column]:
-    """The columns that give the nested fields in ``edits`` new values. Null structs stay null.
-
-    Each struct is rebuilt once, so the expression grows with the schema and not with the edits.
-    """
-    depth = len(parent)
-    columns = {}
-    for name in dict.fromkeys(path[depth] for path in edits if path[:depth] == parent):
-        path = (*parent, name)
-        if path in edits:
-            columns[name] = edits[path]
-            continue
-        columns[name] = column_at(path)
-        for field, value in edited_columns(edits, path).items():
-            columns[name] = columns[name].withField(identifier(field), value)
-    return columns

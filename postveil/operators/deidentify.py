@@ -13,8 +13,9 @@ from postveil.functions.pseudonyms import keyed_pseudonym
 from postveil.functions.urls import LINK, expand_links, hide_urls
 from postveil.layout import SEQ, TEXT
 from postveil.operators.frames import spread
-from postveil.operators.identities import pseudonymize
-from postveil.operators.redaction import Policy, redact_column, redact_fields
+from postveil.operators.identities import replace_identities
+from postveil.operators.redaction import Policy, mask_fields, redact_column
+from postveil.operators.revision import Revision
 from postveil.operators.shape import list_posts
 
 # The keys of a strict release: the id that each stands for, and the prefix that it is hashed with.
@@ -37,7 +38,8 @@ def deidentify(
 
     ``stored`` holds the current vault entries. Everything else, the schema included, is unchanged.
     """
-    return redact_fields(pseudonymize(records, key, stored), policy, fields, expand=True)
+    renamed = replace_identities(Revision.of(records), key, stored)
+    return mask_fields(renamed, policy, fields, expand=True).apply()
 
 
 def strict_release(records: DataFrame, policy: Policy, key: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postveil.operators.joins import lookup_join
-from postveil.session import cut_lineage
+from postveil.operators.joins import lookup_join, size_in_bytes
+from postveil.session import cut_and_observe
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -16,27 +16,24 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     the distance covered. Every length up to that of the longest chain occurs, so once a pass
     finishes no row, the open ones never will.
     """
-    state = cut_lineage(
-        pointers.select(
-            "source", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("done")
-        )
-    )
-    finished, unfinished = state.limit(0), state
-    n_before, n_open = None, state.count()
-    while n_open not in (0, n_before):
+    figures = {"n_open": F.count_if(~F.col("done")), "bytes": size_in_bytes()}
+    first_hop = {"hops": F.lit(1).cast("bigint"), "done": F.lit(False)}
+    unfinished, seen = cut_and_observe(pointers.select("source", "target").withColumns(first_hop), **figures)
+    finished, n_open_before, most_bytes = unfinished.limit(0), None, 0
+    while seen["n_open"] not in (0, n_open_before):
+        # Every row was written by one of the passes so far, so their sum bounds the whole.
+        n_open_before, most_bytes = seen["n_open"], most_bytes + seen["bytes"]
         ahead = finished.unionByName(unfinished).select(
             F.col("source").alias("target"), F.struct("target", "hops", "done").alias("next")
         )
-        state = cut_lineage(
-            lookup_join(unfinished, ahead, "target").select(
-                "source",
-                F.coalesce("next.target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
-                F.coalesce("next.done", F.lit(True)).alias("done"),
-            )
+        jumped = lookup_join(unfinished, ahead, "target", "left", most_bytes).select(
+            "source",
+            F.coalesce("next.target", "target").alias("target"),
+            (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
+            F.coalesce("next.done", F.lit(True)).alias("done"),
         )
+        state, seen = cut_and_observe(jumped, **figures)
         finished, unfinished = finished.unionByName(state.where("done")), state.where("NOT done")
-        n_before, n_open = n_open, unfinished.count()
     return finished.unionByName(unfinished).select(
         "source",
         F.when(F.col("done"), F.col("target")).alias("end"),
@@ -50,9 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node.
     """
-    links = cut_lineage(_distinct_links(edges))
+    links, seen = cut_and_observe(_distinct_links(edges), bytes=size_in_bytes())
     while not _is_stars(links):
-        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
+        # Neither step adds links, so the size before them bounds what both look up.
+        starred = _small_star(_large_star(links, seen["bytes"]), seen["bytes"])
+        links, seen = cut_and_observe(starred, bytes=size_in_bytes())
     return links.toDF("node", "component")
 
 
@@ -61,19 +60,21 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
 
 
-def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+def _with_least_neighbour(links: DataFrame, of_end: str, most_bytes: int) -> DataFrame:
+    """Add ``least``: the least lower neighbour of one end of each link, or null if it has none."""
+    least = links.groupBy(F.col("high").alias(of_end)).agg(F.min("low").alias("least"))
+    return lookup_join(links, least, of_end, "left", most_bytes)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, most_bytes: int) -> DataFrame:
     """Link the higher neighbours of each node to the least node around it."""
-    joined = lookup_join(links, _least_neighbours(links, "low"), "low")
-    return _distinct_links(joined.select("high", F.coalesce("least", "low")))
+    joined = _with_least_neighbour(links, "low", most_bytes)
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, most_bytes: int) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
-    joined = lookup_join(links, _least_neighbours(links, "high"), "high", "inner")
+    joined = _with_least_neighbour(links, "high", most_bytes)
     return _distinct_links(joined.select(F.explode(F.array("high", "low")), "least"))
 
 

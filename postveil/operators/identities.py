@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postveil.functions.posts import edited_columns, identities, post_slots
+from postveil.functions.posts import identities, post_slots
 from postveil.functions.pseudonyms import keyed_pseudonym
+from postveil.functions.sql import identifier
 from postveil.layout import AUTHOR, MENTIONS, NAME_FIELDS, SEQ
 from postveil.operators.frames import unnest
 from postveil.operators.joins import attach_lookup
+from postveil.operators.revision import Revision
 
 ROLES = ("author", "mention")
 
@@ -42,14 +43,11 @@ def with_pseudonyms(
     so however large it grows, the records are not shuffled.
     """
     distinct = F.array_distinct(F.array_compact(values))
-    exceptions = None
-    if stored is not None:
-        differs = F.col("pseudonym") != keyed_pseudonym(F.col("name"), key)
-        exceptions = stored.where(differs).select("name", "pseudonym")
-    if exceptions is None or exceptions.isEmpty():
+    if stored is None:
         known = records.withColumn(output, F.lit(None).cast("map<string,string>"))
     else:
-        known = attach_lookup(records, distinct, exceptions, output)
+        exceptions = stored.where(F.col("pseudonym") != keyed_pseudonym(F.col("name"), key))
+        known = attach_lookup(records, distinct, exceptions.select("name", "pseudonym"), output)
 
     def entry(value: Column) -> Column:
         return F.struct(value, F.coalesce(F.col(output)[value], keyed_pseudonym(value, key)))
@@ -73,23 +71,30 @@ def pseudonymize(
             null, both values become null.
         roles: Which of ``author`` and ``mention`` to replace.
     """
-    values = identities(records.schema)["user_id" if by == "id" else by].cast("array<string>")
-    named = with_pseudonyms(records, values, key, stored, "_pseudonyms")
+    return replace_identities(Revision.of(records), key, stored, by, roles).apply()
+
+
+def replace_identities(
+    revision: Revision, key: str, stored: DataFrame | None, by: str = "name", roles: Collection[str] = ROLES
+) -> Revision:
+    """Add to ``revision`` what ``pseudonymize`` does."""
+    values = identities(revision.schema)["user_id" if by == "id" else by].cast("array<string>")
     edits = {}
-    for post in post_slots(records.schema):
+    for post in post_slots(revision.schema):
         if "author" in roles and post.has(AUTHOR):
-            edits[post.locate(AUTHOR)] = _renamed(post.type_of(AUTHOR), by, post.get(AUTHOR))
+            edits[post.locate(AUTHOR)] = F.expr(_renamed_sql(post.sql(AUTHOR), post.type_of(AUTHOR), by))
         if "mention" in roles:
             for field, element in post.bag_lists(MENTIONS).items():
-                rename = functools.partial(_renamed, element, by)
-                edits[post.locate(field)] = F.transform(post.get(field), rename)
-    return named.withColumns(edited_columns(edits)).drop("_pseudonyms")
-
-
-def _renamed(shape: StructType, by: str, identity: Column) -> Column:
-    value = identity[by] if by in shape.names else F.lit(None)
-    pseudonym = F.col("_pseudonyms")[value.cast("string")]
-    for field in NAME_FIELDS:
-        if field in shape.names:
-            identity = identity.withField(field, pseudonym)
-    return identity
+                renamed = _renamed_sql("mention", element, by)
+                edits[post.locate(field)] = F.expr(f"transform({post.sql(field)}, mention -> {renamed})")
+    return revision.extend(with_pseudonyms(revision.rows, values, key, stored, "_pseudonyms"), edits)
+
+
+def _renamed_sql(identity: str, shape: StructType, by: str) -> str:
+    """SQL for an identity whose name fields are taken from the map ``_pseudonyms``."""
+    values = {name: f"{identity}.{identifier(name)}" for name in shape.names}
+    pseudonym = f"_pseudonyms[string({values.get(by, 'NULL')})]"
+    fields = ", ".join(
+        f"{pseudonym if name in NAME_FIELDS else value} AS {identifier(name)}" for name, value in values.items()
+    )
+    return f"if({identity} IS NULL, NULL, struct({fields}))"

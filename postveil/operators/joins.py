@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from postveil.layout import SEQ
 from postveil.session import shuffle_partitions
@@ -16,14 +17,18 @@ _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 10_000
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to ``table``; ``how`` is inner or any left join.
 
-    The table is measured first. It is broadcast if it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, and the rows of each
-    hot key are split over as many tasks as its share calls for.
+    The table is measured first, unless the caller has done so and passes ``table_bytes``. It is
+    broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both
+    sides are shuffled, and each hot key is split over as many tasks as its share calls for.
     """
-    if fits_broadcast(table):
+    if table_bytes is None:
+        table_bytes = measure(table)
+    if table_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how)
 
@@ -35,23 +40,39 @@ def attach_lookup(
 
     This is how values nested in arrays are looked up, since a lambda cannot join. ``table`` has two
     columns, a unique key and its value. The map is null where no key has an entry. Whole records
-    are shuffled only by ``record_key``, which is unique, so hot keys do not pile them up.
+    are shuffled only by ``record_key``, which is unique, so hot keys do not pile them up. With an
+    empty table they are not shuffled at all.
     """
     key, value = table.columns
+    table_bytes = measure(table)
+    if table_bytes == 0:
+        no_entries = F.lit(None).cast(MapType(*[column.dataType for column in table.schema]))
+        return records.withColumn(output, no_entries)
     wanted = records.select(record_key, F.array_distinct(keys).alias(key))
     wanted = wanted.withColumn(key, F.explode_outer(key))
     entries = F.map_from_entries(F.collect_list(F.struct(key, value)))
-    found = lookup_join(wanted, table, key, "inner").groupBy(record_key).agg(entries.alias(output))
-    return records.join(found, record_key, "left").select(records["*"], output)
+    found = lookup_join(wanted, table, key, "inner", table_bytes)
+    return join_back(records, found.groupBy(record_key).agg(entries.alias(output)), record_key)
+
+
+def join_back(records: DataFrame, extras: DataFrame, record_key: str) -> DataFrame:
+    """Add to each record the columns of its row in ``extras``, if it has one.
+
+    Spark's estimate of exploded and regrouped rows is far too low, so it must not broadcast them.
+    """
+    added = [column for column in extras.columns if column != record_key]
+    return records.join(extras.hint("merge"), record_key, "left").select(records["*"], *added)
+
+
+def measure(table: DataFrame) -> int:
+    """The bytes that ``table`` would take up as a broadcast, from a pass over its rows."""
+    return table.select(size_in_bytes()).first()[0]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and say whether it is within the session's broadcast threshold."""
-    limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
+def size_in_bytes() -> Column:
+    """The aggregate behind ``measure``."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -68,7 +89,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFr
     """
     hot = _hot_keys(rows, on)
     if not hot:
-        return rows.join(table, on, how)
+        return rows.join(table.hint("merge"), on, how)
     splits = F.broadcast(rows.sparkSession.createDataFrame(hot, "_hash bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -78,7 +99,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFr
 
     left = salted(rows, F.spark_partition_id() % salts)
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [on, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, on: str) -> list[tuple[int, int]]:

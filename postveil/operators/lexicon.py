@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postveil.functions.findings import Recognizer, find_all
 from postveil.functions.strings import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR
-from postveil.operators.joins import lookup_join
+from postveil.operators.joins import join_back, lookup_join
 from postveil.session import cut_lineage
 
 MOST_COMPILED_NAMES = 20_000
@@ -64,7 +64,7 @@ class JoinedLexicon:
         )
         present = lookup_join(candidates, entries, "stem", "inner")
         patterns = present.groupBy(record_key).agg(pattern.alias(output))
-        return rows.join(patterns, record_key, "left").select(rows["*"], output)
+        return join_back(rows, patterns, record_key)
 
     def find(self, text: Column, attached: Column) -> Column:
         """The findings in one of the row's texts."""

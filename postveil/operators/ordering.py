@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postveil.layout import SEQ
@@ -31,6 +31,16 @@ def first_records(records: DataFrame, n: int) -> DataFrame:
     return records.where(F.col(SEQ) <= F.lit(last))
 
 
+def distinct_numbers(spark: SparkSession, *key: str) -> Column:
+    """A different, small, positive number for each row with a unique ``key``, the same on every retry.
+
+    Rows are dealt into lanes, and each lane counts in steps of the number of lanes.
+    """
+    lanes = 16 * shuffle_partitions(spark)
+    lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
+    return F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") * lanes + lane
+
+
 def with_position_in_files(scanned: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add ``position``: the place of each row, from 1, when its files are read in name order.
 

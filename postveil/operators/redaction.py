@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from postveil.functions import masking
 from postveil.functions.arrays import empty_array
-from postveil.functions.posts import edited_columns, post_slots
+from postveil.functions.posts import post_slots
 from postveil.functions.urls import LINK, clean_urls, expand_links
 from postveil.layout import SEQ, TEXT
 from postveil.operators.detection import Finder, prepare_search, with_findings
+from postveil.operators.revision import Revision
 
 
 class Mode(enum.Enum):
@@ -78,33 +79,34 @@ def redact_array(rows: DataFrame, column: str, policy: Policy, record_key: str =
     """Mask every element of an array of texts; null elements stay null."""
     prepared, search, helpers = prepare_search(rows, F.col(column), policy.finders, record_key)
 
-    targets = F.transform(
-        column, lambda text: F.when(F.isnotnull(text), policy.targets(search(text)))
-    )
-    masked = F.zip_with(column, targets, policy.rewrite)
-    return prepared.withColumn(column, masked).drop(*helpers)
+    def mask(text: Column) -> Column:
+        return F.when(F.isnotnull(text), policy.rewrite(text, policy.targets(search(text))))
+
+    return prepared.withColumn(column, F.transform(column, mask)).drop(*helpers)
 
 
 def redact_fields(
-    records: DataFrame,
-    policy: Policy,
-    fields: Sequence[str] = (TEXT,),
-    expand: bool = False,
-    record_key: str = SEQ,
+    records: DataFrame, policy: Policy, fields: Sequence[str] = (TEXT,), record_key: str = SEQ
 ) -> DataFrame:
-    """Mask the dotted ``fields`` in every post of each record. The schema stays as it is.
+    """Mask the dotted ``fields`` in every post of each record; those that the schema lacks are skipped."""
+    return mask_fields(Revision.of(records), policy, fields, record_key=record_key).apply()
+
+
+def mask_fields(
+    revision: Revision, policy: Policy, fields: Sequence[str], expand: bool = False, record_key: str = SEQ
+) -> Revision:
+    """Add to ``revision`` what ``redact_fields`` does. ``expand`` first expands the links in ``text``.
 
-    Fields that the schema lacks are skipped. With ``expand``, the short links in each post's
-    ``text`` are replaced by their targets first. All texts of a record are masked as one array, so
-    the plan holds a single copy of the detectors, however many fields and levels there are.
+    All texts of a record are masked as one array, so the plan holds a single copy of the detectors,
+    however many fields and levels there are.
     """
-    places = [(post, name) for post in post_slots(records.schema) for name in fields if post.has(name)]
+    places = [(post, name) for post in post_slots(revision.schema) for name in fields if post.has(name)]
     if not places:
-        return records
+        return revision
     texts = F.array(*[post.get(name) for post, name in places])
     if expand:
         links = [post.links() if name == TEXT else empty_array(LINK) for post, name in places]
         texts = F.zip_with(texts, F.array(*links), expand_links)
-    masked = redact_array(records.withColumn("_texts", texts), "_texts", policy, record_key)
+    masked = redact_array(revision.rows.withColumn("_texts", texts), "_texts", policy, record_key)
     edits = {post.locate(name): F.get("_texts", index) for index, (post, name) in enumerate(places)}
-    return masked.withColumns(edited_columns(edits)).drop("_texts")
+    return revision.extend(masked, edits)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postveil.functions.pseudonyms import require_key
 from postveil.operators.frames import cached
 from postveil.operators.identities import list_identities
+from postveil.operators.ordering import distinct_numbers
 from postveil.operators.vault import build_entries
 from postveil.session import cut_lineage
 from postveil.sources import vault_files
+from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import publish
 
 
@@ -21,6 +23,13 @@ def import_vault_files(files: DataFrame, quarantine: str) -> DataFrame:
     return vault_files.loaded_pairs(members)
 
 
+def start_vault_from_files(spark: SparkSession, *, source: str, vault: str, quarantine: str) -> Vault:
+    """Start the stored ``vault`` from JSON vault files, so that later runs keep their pseudonyms."""
+    pairs = import_vault_files(vault_files.read_vault_files(spark, source), quarantine)
+    number = distinct_numbers(spark, "name", "pseudonym")
+    return Vault.create(vault, pairs.withColumn("entry_no", F.when(F.col("is_current"), number).otherwise(-number)))
+
+
 def update_vault_files(records: DataFrame, *, source: str, output: str, quarantine: str, key: str) -> str:
     """Add the new names of ``records`` to the JSON vault files in the folder ``source``.
 

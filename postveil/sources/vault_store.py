@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postveil.operators.ordering import distinct_numbers
 from postveil.operators.vault import build_entries, current_entries
-from postveil.session import shuffle_partitions
 from postveil.sources.versioned import VersionedTable
 
 ENTRY_TYPES = {
@@ -61,12 +61,8 @@ class Vault:
         stored = self.entries()
         new = build_entries(identities, key).join(stored.select("name").distinct(), "name", "anti")
         highest = stored.agg(F.coalesce(F.max("entry_no"), F.lit(0))).scalar()
-        # Each lane counts in steps of the number of lanes, so numbers are unique without one task
-        # having to see all names.
-        lanes = shuffle_partitions(self.table.spark)
-        lane = F.pmod(F.xxhash64("name"), F.lit(lanes))
-        place = F.row_number().over(Window.partitionBy(lane).orderBy("name")).cast("bigint")
-        numbered = new.withColumns({"entry_no": highest + place * lanes + lane, "added_in": F.lit(run)})
+        entry_no = highest + distinct_numbers(self.table.spark, "name")
+        numbered = new.withColumns({"entry_no": entry_no, "added_in": F.lit(run)})
         self.table.append(_typed(numbered), notes={"run": run})
         return self
 

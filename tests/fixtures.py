@@ -1,0 +1,83 @@
+"""The Spark session and the test tables."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import duckdb
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import SparkSession
+
+from postveil.operators.detection import built_in_finders
+from postveil.operators.redaction import Policy
+from postveil.session import build_session
+from tests.builders import PLACES
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries read")
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        }
+    )
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[str, str], None]) -> None:
+    """Makes small inputs take the ways meant for large ones: no broadcasts, no merged partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(scope="session")
+def policy(spark: SparkSession) -> Policy:
+    """The default policy, with a gazetteer of ``PLACES``."""
+    return Policy(built_in_finders(spark.createDataFrame([(name,) for name in PLACES], "name string")))
+
+
+@pytest.fixture(scope="session")
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+
+
+@pytest.fixture(scope="session")
+def table_rows(data_dir: str) -> Callable[[str], list[dict]]:
+    """Reads a test table without Spark."""
+    return lambda name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+@pytest.fixture
+def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    """An in-process DuckDB with a view of each test table."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+        yield connection
