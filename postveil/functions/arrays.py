@@ -39,24 +39,24 @@ def running_sql(numbers: str, step: str) -> str:
     zero = "cast(array(0) AS array<int>)"
     block = fold(f"slice({numbers}, at, {_BLOCK})", "slice(blocks, -1, 1)")
     return f"""
-        if(size({numbers}) <= {_BLOCK},
-           {fold(numbers, zero)},
-           aggregate(sequence(1, size({numbers}), {_BLOCK}), {zero},
-                     (blocks, at) -> concat(blocks, slice({block}, 2, {_BLOCK}))))"""
+        CASE WHEN size({numbers}) = 1 THEN array(0, {step.format(0, f"{numbers}[0]")})
+             WHEN size({numbers}) <= {_BLOCK} THEN {fold(numbers, zero)}
+             ELSE aggregate(sequence(1, size({numbers}), {_BLOCK}), {zero},
+                            (blocks, at) -> concat(blocks, slice({block}, 2, {_BLOCK}))) END"""
 
 
-def unfold_sql(root: str, node_type: str, children: str, max_depth: str) -> str:
+def unfold_sql(root: str, node_type: str, children: str, usual_depth: int, max_depth: str) -> str:
     """All nodes of a tree, level by level; ``children`` lists the children of ``node``.
 
-    Expressions cannot recurse, so this loops ``max_depth`` times. The bound may differ from row to
-    row, and a generous one costs next to nothing.
+    Expressions cannot recurse or leave a loop early. So this descends ``usual_depth`` levels, and only
+    for a tree that goes on computes ``max_depth``, a bound for that row, and descends that far.
     """
     nodes = f"array<{node_type}>"
+    start = f"cast(struct(array(), array({root})) AS struct<above: {nodes}, current: {nodes}>)"
+    descend = f"""
+        (tree, pass) -> if(size(tree.current) = 0, tree, struct(
+            concat(tree.above, tree.current) AS above,
+            flatten(transform(tree.current, node -> {children})) AS current))"""
     return f"""
-        aggregate(
-            sequence(0, {max_depth}),
-            cast(struct(array(), array({root})) AS struct<above: {nodes}, current: {nodes}>),
-            (tree, pass) -> if(size(tree.current) = 0, tree, struct(
-                concat(tree.above, tree.current) AS above,
-                flatten(transform(tree.current, node -> {children})) AS current)),
-            tree -> tree.above)"""
+        aggregate(sequence(0, {usual_depth}), {start}, {descend}, upper -> if(
+            size(upper.current) = 0, upper, aggregate(sequence(0, {max_depth}), upper, {descend})).above)"""

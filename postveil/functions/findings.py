@@ -27,17 +27,20 @@ class Recognizer:
         pattern: The expression, or a column that holds one for each row.
         score: The confidence of its findings, from 0 to 1.
         validator: A test that the matched text must pass too, such as a checksum.
-        first: To speed up the search, a character class without its brackets that holds the first
-            character of every match.
-        hint: To speed up the search, a cheaper expression that matches wherever ``pattern`` does.
+        needle: A string that every match holds.
+        hint: A cheaper expression that matches in every text in which ``pattern`` does.
+        first: A character class, without its brackets, that holds the first character of every match.
+
+    The last three only speed up the search.
     """
 
     entity_type: str
     pattern: str | Column
     score: float = 1.0
     validator: Callable[[Column], Column] | None = None
-    first: str | None = None
+    needle: str | None = None
     hint: str | None = None
+    first: str | None = None
 
 
 def find_all(text: Column, recognizers: Sequence[Recognizer]) -> Column:
@@ -80,7 +83,9 @@ def _scan(text: Column, recognizer: Recognizer) -> Column:
     else:
         inputs["pattern"] = recognizer.pattern
         stepper = f"concat({literal(before)}, pattern, {literal(after)})"
-    promising = f"text RLIKE {literal(recognizer.hint)}" if recognizer.hint else "true"
+    hints = [f"contains(text, {literal(recognizer.needle)})"] if recognizer.needle else []
+    hints += [f"text RLIKE {literal(recognizer.hint)}"] if recognizer.hint else []
+    promising = " AND ".join(hints) or "true"
     scan = evaluate(
         **inputs,
         steps=f"if({promising}, regexp_extract_all(text, {stepper}, 0), NULL)",

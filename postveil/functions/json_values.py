@@ -23,9 +23,13 @@ from postveil.functions.sql import evaluate, identifier
 
 OBJECT = "map<string,variant>"
 
+# The variant ``record`` cannot be deeper than it has opening brackets.
+MAX_DEPTH_SQL = "length(regexp_replace(to_json(record), '[^{\\\\[]+', ''))"
+_USUAL_DEPTH = 6
+
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a variant if all of it is one strict JSON object without a repeated key.
+    """``text`` as a variant if it is one strict JSON object, from its first character on, without a repeated key.
 
     Spark's parser stops at the end of the first value and would accept two records glued together.
     So the text is followed by its own hash, which the parser must reach next.
@@ -37,12 +41,6 @@ def parse_object(text: Column) -> Column:
     )
 
 
-def nesting_bound(text: Column) -> Column:
-    """A number that the depth of the JSON in ``text`` cannot exceed."""
-    unopened = F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    return F.octet_length(text) - F.octet_length(unopened)
-
-
 def kind_of(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``; null if absent."""
     return evaluate(
@@ -95,7 +93,7 @@ def fits_sql(value: str, shape: DataType) -> str:
     return f"coalesce(schema_of_variant({value}) IN ('VOID', '{shape.simpleString().upper()}'), true)"
 
 
-def string_values(record: Column, max_depth: Column) -> Column:
+def string_values(record: Column) -> Column:
     """Every string in a record as (field, value). A field is the keys above it, joined by dots."""
     children = f"""
         coalesce(
@@ -104,10 +102,10 @@ def string_values(record: Column, max_depth: Column) -> Column:
             transform(try_cast(node.value AS array<variant>), element -> struct(
                 node.field AS field, element AS value)),
             array())"""
+    node_type = "struct<field:string,value:variant>"
     return evaluate(
         record=record,
-        max_depth=max_depth,
-        nodes=unfold_sql("struct(NULL, record)", "struct<field:string,value:variant>", children, "max_depth"),
+        nodes=unfold_sql("struct(NULL, record)", node_type, children, _USUAL_DEPTH, MAX_DEPTH_SQL),
         result="""
             filter(
                 transform(nodes, node -> struct(
@@ -116,7 +114,7 @@ def string_values(record: Column, max_depth: Column) -> Column:
     )
 
 
-def undeclared_fields(record: Column, max_depth: Column, schema: StructType) -> Column:
+def undeclared_fields(record: Column, schema: StructType) -> Column:
     """The distinct dotted fields of a record that ``schema`` lacks.
 
     Only objects and arrays that have their declared kind are searched.
@@ -136,9 +134,8 @@ def undeclared_fields(record: Column, max_depth: Column, schema: StructType) ->
     places = json.dumps(_number_places(schema))
     return evaluate(
         record=record,
-        max_depth=max_depth,
         places=F.from_json(F.lit(places), "array<struct<members:map<string,int>,element:int>>"),
-        nodes=unfold_sql("struct(NULL, 0, record)", node_type, children, "max_depth"),
+        nodes=unfold_sql("struct(NULL, 0, record)", node_type, children, _USUAL_DEPTH, MAX_DEPTH_SQL),
         result="array_distinct(filter(nodes, node -> node.place IS NULL).field)",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postveil.functions.arrays import running_sql
-from postveil.functions.sql import evaluate
+from postveil.functions.sql import evaluate, steps_sql
 
 # Makes the text that stands in for a finding from the text that was matched.
 Replacement = Callable[[Column], Column]
@@ -24,15 +24,12 @@ def merge_overlaps(findings: Column) -> Column:
     through others, form one range, so no piece of a match survives masking. A range is its first
     finding with a later ``end_pos``. Findings that only touch stay apart.
     """
-    return evaluate(
-        findings=findings,
+    merged = steps_sql(
         ordered="sort_array(transform(findings, f -> struct(f.start_pos, -f.end_pos, f AS f))).f",
         # reach[i] is the furthest end among the findings before number i.
         reach=running_sql("ordered.end_pos", "greatest({0}, {1})"),
         # The number behind the last finding counts as an opener too, and closes the last range.
-        openers="""
-            filter(sequence(0, size(ordered)),
-                   i -> coalesce(get(ordered, i).start_pos >= reach[i], true))""",
+        openers="filter(sequence(0, size(ordered)), i -> coalesce(get(ordered, i).start_pos >= reach[i], true))",
         result="""
             transform(slice(openers, 1, size(openers) - 1), (i, number) -> struct(
                 ordered[i].entity_type AS entity_type,
@@ -41,28 +38,27 @@ def merge_overlaps(findings: Column) -> Column:
                 ordered[i].matched AS matched,
                 ordered[i].score AS score))""",
     )
+    return evaluate(findings=findings, result=f"if(size(findings) > 1, {merged}, findings)")
 
 
 def replace_ranges(
     text: Column, ranges: Column, replacements: Replacements | None = None
 ) -> Column:
     """Replace the disjoint, ordered ``ranges`` of ``text``; null stays null."""
-    return evaluate(
-        text=text,
-        ranges=_with_stand_ins(ranges, replacements),
-        # substr walks a string from its start, so the gaps of a long text are cut from pages.
-        pages=f"""
-            if(size(ranges) < 2 OR octet_length(text) <= {_PAGE},
-               array(text), regexp_extract_all(text, '(?s).{{1,{_PAGE}}}+', 0))""",
-        starts="concat(array(0), ranges.end_pos)",
+    # substr walks a string from its start, so the gaps of a long text are cut from pages.
+    gap = f"""
+        if(pages IS NULL, substr(text, start + 1, width),
+           substr(array_join(slice(pages, int(start DIV {_PAGE}) + 1, int(width DIV {_PAGE}) + 2), ''),
+                  start % {_PAGE} + 1, width))"""
+    before = steps_sql(start="coalesce(get(ranges, i - 1).end_pos, 0)", width="one.start_pos - start", result=gap)
+    replaced = steps_sql(
+        pages=f"if(octet_length(text) > {_PAGE}, regexp_extract_all(text, '(?s).{{1,{_PAGE}}}+', 0), NULL)",
         result=f"""
-            array_join(transform(ranges, (one, i) ->
-                substr(array_join(slice(pages,
-                                        int(starts[i] DIV {_PAGE}) + 1,
-                                        int((one.start_pos - starts[i]) DIV {_PAGE}) + 2), ''),
-                       starts[i] % {_PAGE} + 1, one.start_pos - starts[i])
-                || one.stand_in), '')
-            || substr(text, element_at(starts, -1) + 1)""",
+            array_join(transform(ranges, (one, i) -> {before} || one.stand_in), '')
+            || substr(text, element_at(ranges, -1).end_pos + 1)""",
+    )
+    return evaluate(
+        text=text, ranges=_with_stand_ins(ranges, replacements), result=f"if(size(ranges) > 0, {replaced}, text)"
     )
 
 

@@ -6,6 +6,8 @@ non-ASCII letter depends on the Java version.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,17 +19,20 @@ from postveil.functions.urls import URL_PATTERN
 MASKED_TYPES = ("PHONE_NUMBER", "CREDIT_CARD", "DATE_TIME", "EMAIL_ADDRESS", "MENTION", "LOCATION")
 ALL_TYPES = (*MASKED_TYPES, "URL")
 
+FOUR_DIGITS = r"\d\d\d\d"
+
 
 def passes_luhn(number: Column) -> Column:
     """Whether the digits of ``number`` pass the Luhn check."""
     return F.call_function("luhn_check", digits_of(number))
 
 
-MENTION = Recognizer("MENTION", f"@{WORD_CHAR}+", first="@")
+MENTION = Recognizer("MENTION", f"@{WORD_CHAR}+", needle="@", first="@")
 
 EMAIL_ADDRESS = Recognizer(
     "EMAIL_ADDRESS",
     r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9.-]{1,253}\.[A-Za-z]{2,}",
+    needle="@",
     hint=r"@[A-Za-z0-9.-]+\.[A-Za-z]",
 )
 
@@ -35,14 +40,16 @@ PHONE_NUMBER = Recognizer(
     "PHONE_NUMBER",
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|(?<!\w)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
     r"|\+\d{8,15}(?!\w)",
-    first="0-9+(",
+    hint=FOUR_DIGITS,
+    first=f"{string.digits}+(",
 )
 
 CREDIT_CARD = Recognizer(
     "CREDIT_CARD",
     r"(?<!\w)(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)",
     validator=passes_luhn,
-    first="0-9",
+    hint=FOUR_DIGITS,
+    first=string.digits,
 )
 
 DATE_TIME = Recognizer(
@@ -55,7 +62,8 @@ DATE_TIME = Recognizer(
     r"|\d{1,2}:\d{2}(?::\d{2})?(?: ?[ap]m)?"
     r"|(?:mon|tues|wednes|thurs|fri|satur|sun|to|yester)day|tomorrow|tonight"
     r")(?!\w)",
-    first="0-9adfjmnostwyADFJMNOSTWY",
+    hint=r"[-/: ]\d|[dD][aA][yY]|[tT][oO][mMnN][oOiI]",
+    first=f"{string.digits}adfjmnostwyADFJMNOSTWY",
 )
 
 URL = Recognizer("URL", URL_PATTERN, first="hHwW")

@@ -7,6 +7,7 @@ confirms scores high; a bare run of digits scores low until a word beside it say
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,14 +77,22 @@ def _has_phone_length(number: Column) -> Column:
     return F.length(digits_of(number)).between(8, 15)
 
 
-def _number(entity_type: str, pattern: str, score: float, validator=None, first="0-9") -> Recognizer:
+def _number(
+    entity_type: str,
+    pattern: str,
+    score: float,
+    validator: Callable[[Column], Column] | None = None,
+    hint: str = r"\d(?:[ -]?\d){7}",
+) -> Recognizer:
     """A recognizer of a code that stands alone, not as a part of a word or of a decimal number."""
-    alone = rf"(?<![\w+])(?<!\d\.)(?:{pattern})(?!\w|\.\d)"
-    return Recognizer(entity_type, alone, score, validator, first)
+    return Recognizer(entity_type, rf"(?<![\w+])(?<!\d\.)(?:{pattern})(?!\w|\.\d)", score, validator, hint=hint)
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_IPV6 = f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"
+_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+_WALLET = "bc1[02-9ac-hj-np-z]{25,59}|[13][1-9A-HJ-NP-Za-km-z]{25,34}|0x[0-9A-Fa-f]{40}"
 _PHONE_FORMS = (
     recognizers.PHONE_NUMBER.pattern,
     r"(?:\+|(?<![\w .-]|\d[ .-])00|(?<=\D )00)[1-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?!\w)",
@@ -104,33 +113,19 @@ REGISTRY = (
     recognizers.EMAIL_ADDRESS,
     dataclasses.replace(recognizers.CREDIT_CARD, score=0.8),
     dataclasses.replace(recognizers.DATE_TIME, score=0.6),
-    Recognizer("PHONE_NUMBER", "|".join(_PHONE_FORMS), 0.5, _has_phone_length, first="0-9+("),
-    Recognizer("URL", f"{recognizers.URL.pattern}|{_BARE_DOMAIN}", 0.6, hint=r"[.:][^\s]"),
-    _number("IP_ADDRESS", rf"{_OCTET}(?:\.{_OCTET}){{3}}", 0.6),
-    Recognizer(
-        "IP_ADDRESS",
-        rf"(?<![\w:])(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?![\w:])",
-        0.6,
-        hint=":[0-9A-Fa-f]*:",
-    ),
-    _number(
-        "IBAN_CODE", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", 0.9, is_iban, "A-Z"
-    ),
+    Recognizer("PHONE_NUMBER", "|".join(_PHONE_FORMS), 0.5, _has_phone_length, hint=r"\d(?:[ .-]?\d){5}"),
+    Recognizer("URL", f"{recognizers.URL.pattern}|{_BARE_DOMAIN}", 0.6, hint=r"[.:]\S"),
+    _number("IP_ADDRESS", rf"{_OCTET}(?:\.{_OCTET}){{3}}", 0.6, hint=r"\.\d+\.\d"),
+    Recognizer("IP_ADDRESS", rf"(?<![\w:])(?:{_IPV6})(?![\w:])", 0.6, needle=":", hint=":[0-9A-Fa-f]*:"),
+    _number("IBAN_CODE", _IBAN, 0.9, is_iban, hint=r"[A-Z][A-Z]\d\d"),
     _number("BANK_ACCOUNT", r"\d{8,17}", 0.05),
     _number("US_ROUTING_NUMBER", r"[0-3678]\d{8}", 0.3, is_routing_number),
-    _number(
-        "CRYPTO_WALLET",
-        "bc1[02-9ac-hj-np-z]{25,59}|[13][1-9A-HJ-NP-Za-km-z]{25,34}|0x[0-9A-Fa-f]{40}",
-        0.5,
-        first="b013",
-    ),
+    _number("CRYPTO_WALLET", _WALLET, 0.5, hint=r"[013]\w{25}"),
     _number("US_SSN", r"(?!000|666|9)\d{3}([ -])(?!00)\d\d\1(?!0000)\d{4}", 0.5),
     _number("US_ITIN", r"9\d\d([ -])(?:5\d|6[0-5]|7\d|8[0-8]|9[0-24-9])\1\d{4}", 0.5),
-    _number("PASSPORT_NUMBER", r"[A-Z]\d{8}", 0.1, first="A-Z"),
+    _number("PASSPORT_NUMBER", r"[A-Z]\d{8}", 0.1),
     _number("UK_NHS_NUMBER", r"\d{3}([ -]?)\d{3}\1\d{4}", 0.3, is_nhs_number),
-    _number(
-        "UK_NINO", r"[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?: ?\d\d){3} ?[A-D]", 0.5, first="A-Z"
-    ),
+    _number("UK_NINO", r"[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?: ?\d\d){3} ?[A-D]", 0.5, hint=r"\d\d ?[A-D]"),
     _number("ES_NIF", r"\d{8}-?[A-Z]", 0.7, is_nif),
 )
 

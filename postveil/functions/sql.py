@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_KEEP = "(kept, nothing) -> kept"
+
 
 def evaluate(*, result: str, **names: Column | str) -> Column:
     """The SQL expression ``result``, in which each of ``names`` is computed once for each row.
@@ -26,10 +28,16 @@ def evaluate(*, result: str, **names: Column | str) -> Column:
         parameter = "_inputs"
         argument = F.struct(*[value.alias(name) for name, value in inputs.items()])
         steps = {**{name: f"_inputs.{name}" for name in inputs}, **steps}
+    body = F.expr(f"{parameter} -> {steps_sql(result=result, **steps)}")
+    return F.call_function("aggregate", F.array(), argument, F.expr(_KEEP), body)
+
+
+def steps_sql(*, result: str, **steps: str) -> str:
+    """SQL for ``result`` after the named ``steps``, for use inside a branch or a lambda."""
+    # An aggregate over nothing hands its start value to its last lambda, and unlike transform copies nothing.
     for name, value in reversed(steps.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    body = F.expr(f"{parameter} -> {result}")
-    return F.get(F.call_function("transform", F.array(argument), body), 0)
+        result = f"aggregate(array(), {value}, {_KEEP}, {name} -> {result})"
+    return result
 
 
 def literal(value: str) -> str:

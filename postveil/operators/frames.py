@@ -39,12 +39,9 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Spread the rows of a few small files over all cores. Larger inputs are left as they are."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < cores or Files(spark).total_size(paths) >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores)
+    files, cores = Files(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    is_small = 0 < files.count_inputs(rows) < cores and files.input_bytes(rows) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 @contextmanager

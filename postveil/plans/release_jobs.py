@@ -1,4 +1,4 @@
-"""Jobs that maintain a release after it was published. None of them changes its input in place."""
+"""Jobs that maintain a release after it was published."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from postveil.operators.ordering import in_file_order
 from postveil.operators.releases import RELEASE_KEY
 from postveil.operators.vault import current_entries
 from postveil.sources.vault_store import Vault
-from postveil.sources.versioned import publish, read_published, require_apart
+from postveil.sources.versioned import VersionedTable, publish, read_published, require_apart
 
 EXPORT_SHARDS = 16
 
@@ -67,17 +67,18 @@ def fetch_answer(spark: SparkSession, export: str, request_id: int) -> DataFrame
     return rows.where((F.col("shard") == _shard(wanted)) & (F.col("request_id") == wanted)).drop("shard")
 
 
-def erase_subjects(requests: DataFrame, release: DataFrame, *, vault: str, output: str) -> None:
-    """Publish the release, and then the vault, without the people who asked to be erased.
+def erase_subjects(requests: DataFrame, *, release: str, vault: str) -> None:
+    """Publish new versions of ``release`` and then of ``vault``, without the people who asked to be erased.
 
     The vault goes last because it alone says which pseudonyms are theirs, so after a stop in between
     the same call completes the erasure. Earlier versions stay on disk until their owner removes the
     folders that ``VersionedTable.unused_folders`` lists.
     """
-    require_apart(release.sparkSession, output, vault)
-    store = Vault(release.sparkSession, vault)
+    posts, store = VersionedTable(requests.sparkSession, release), Vault(requests.sparkSession, vault)
+    if not store.table.exists:
+        raise FileNotFoundError(f"there is no vault at {vault}, so nobody would be erased")
     names = releases.requests_of_kind(requests, "erase").select("name").distinct()
-    publish(releases.erase_from_release(release, store.entries(), names), output)
+    posts.replace(releases.erase_from_release(posts.read(), store.entries(), names))
     store.replace(releases.erase_from_vault(store.entries(), names))
 
 

@@ -68,9 +68,8 @@ def subject_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     release, folder = load_table(spark, data_dir, "released_posts"), scratch_folder(spark, "erasure")
     release_jobs.erase_subjects(
         load_table(spark, data_dir, "subject_requests"),
-        release,
+        release=publish(release, f"{folder}/release").path,
         vault=start_vault(spark, data_dir, folder),
-        output=f"{folder}/release",
     )
     before = release.select(RELEASE_KEY, F.array_size(MENTIONS).alias("n_before"))
     n_removed = F.coalesce(F.col("n_before") - F.array_size(MENTIONS), F.lit(0)).alias("n_removed")

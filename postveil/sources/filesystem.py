@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -38,10 +39,14 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
-    def total_size(self, uris: Iterable[str]) -> int:
-        """The bytes in the files that ``DataFrame.inputFiles`` lists."""
+    def count_inputs(self, rows: DataFrame) -> int:
+        """The number of files that ``rows`` is read from, without fetching each name as ``inputFiles`` does."""
+        return len(rows._jdf.inputFiles())
+
+    def input_bytes(self, rows: DataFrame) -> int:
+        """The size of those files, which costs a call to the file system for each."""
         parse = getattr(self._jvm, "java.net.URI")
-        opened = (self._open(parse(uri)) for uri in uris)
+        opened = (self._open(parse(uri)) for uri in rows.inputFiles())
         return sum(system.getFileStatus(location).getLen() for system, location in opened)
 
     def read_text(self, path: str) -> str:
@@ -66,6 +71,6 @@ class Files:
             system.delete(draft, False)
             raise FileExistsError(path)
 
-    def _open(self, path):
+    def _open(self, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._settings), location

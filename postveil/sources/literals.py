@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import json
+import string
 import warnings
 
 import pandas as pd
@@ -29,7 +30,7 @@ def reread(line: str | None) -> tuple[str | None, str | None]:
     if line is not None:
         for status, read in (("json", _read_json), ("recovered", _read_literal)):
             try:
-                record = read(line)
+                record = read(line.strip(string.whitespace))
                 if isinstance(record, dict):
                     return status, json.dumps(record, allow_nan=False)
             except UNREADABLE:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,6 @@ BLANK, JSON, RECOVERED, REJECTED = "blank", "json", "recovered", "rejected"
 
 USUAL_PATTERNS = ("*.ndjson", "*.jsonl")
 MOST_COLUMNS = 10_000
-_WHITE_SPACE = " \t\n\r\f\v"
 
 
 def read_lines(spark: SparkSession, source: str, patterns: Sequence[str] = ()) -> DataFrame:
@@ -52,13 +52,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is ``blank``, one strict ``json`` object, ``recovered`` from a Python dictionary literal,
     or else ``rejected``. Only lines that fail in the JVM are sent to Python.
     """
-    trimmed = F.btrim(F.col("line"), F.lit(_WHITE_SPACE))
-    strict = lines.withColumn("_strict", parse_object(trimmed))
-    retried = strict.withColumn("_retry", reread_column(F.when(F.isnull("_strict"), trimmed)))
+    line = F.col("line")
+    strict = lines.withColumn("_strict", parse_object(line))
+    retried = strict.withColumn("_retry", reread_column(F.when(F.isnull("_strict"), line)))
     parsed = retried.withColumn("record", F.coalesce("_strict", F.try_parse_json("_retry.json")))
     status = (
         F.when(F.isnotnull("record"), F.coalesce("_retry.status", F.lit(JSON)))
-        .when(trimmed == "", BLANK)
+        .when(F.btrim(line, F.lit(string.whitespace)) == "", BLANK)
         .otherwise(REJECTED)
     )
     return parsed.withColumn("status", status).drop("_strict", "_retry")

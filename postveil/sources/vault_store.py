@@ -17,6 +17,9 @@ ENTRY_TYPES = {
     "added_in": "int",
 }
 
+# Each run adds a folder. Beyond this many, a run writes them all into one, which keeps reading fast.
+MOST_WRITES = 32
+
 
 class Vault:
     """The entries at ``path``, as of the moment of opening. A vault that was never written is empty.
@@ -53,7 +56,7 @@ class Vault:
     def register(self, identities: DataFrame, key: str, run: int | None = None) -> Vault:
         """Publish a version with one more entry for each new name among the listed ``identities``.
 
-        Stored entries are neither changed nor written again, so repeating a run adds nothing. The
+        Stored entries never change, so repeating a run adds nothing. The
         run's number defaults to one more than that of the run before.
         """
         if run is None:
@@ -63,7 +66,10 @@ class Vault:
         highest = stored.agg(F.coalesce(F.max("entry_no"), F.lit(0))).scalar()
         entry_no = highest + distinct_numbers(self.table.spark, "name")
         numbered = new.withColumns({"entry_no": entry_no, "added_in": F.lit(run)})
-        self.table.append(_typed(numbered), notes={"run": run})
+        if len(self.table.version.writes) < MOST_WRITES:
+            self.table.append(_typed(numbered), notes={"run": run})
+        else:
+            self.table.replace(stored.unionByName(_typed(numbered)), notes={"run": run})
         return self
 
 

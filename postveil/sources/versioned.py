@@ -10,6 +10,7 @@ the table that it is reading, and nothing is ever overwritten or deleted::
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -17,6 +18,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postveil.functions.sql import identifier
@@ -49,6 +51,7 @@ class Version:
     writes: list[str] = field(default_factory=list)
     file_format: str = "parquet"
     schema: dict[str, Any] | None = None
+    partition_by: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -63,9 +66,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
-        published = [name for name in self._files.names_in(self._log) if name.endswith(".json")]
-        newest = self._files.read_text(f"{self._log}/{max(published)}") if published else "{}"
-        self.version = Version(**json.loads(newest))
+        newest = self._newest_number()
+        self.version = Version(**json.loads(self._files.read_text(self._version_file(newest)))) if newest else Version()
 
     @property
     def exists(self) -> bool:
@@ -89,16 +91,13 @@ class VersionedTable:
         """The rows of this version, if asked with the ``write_id`` that added each."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(self.version.schema)
-        names = [*schema.names, WRITE_ID] if with_write_id else list(schema.names)
-        rows = self.spark.read.load(
-            self.folders(),
-            self.version.file_format,
-            schema.add(WRITE_ID, "string"),
-            basePath=f"{self.path}/data",
-            **_FORMAT_OPTIONS.get(self.version.file_format, {}),
-        )
-        return rows.select(*map(identifier, names))
+        schema = StructType.fromJson(self.version.schema).add(WRITE_ID, "string")
+        rows = self._load(schema)
+        if self.version.partition_by and not self._files.count_inputs(rows):
+            # Without any folder, Spark cannot tell which columns are not to be sought in the files.
+            nulls = {name: F.lit(None).cast(schema[name].dataType) for name in (*self.version.partition_by, WRITE_ID)}
+            rows = self._load(StructType([one for one in schema if one.name not in nulls])).withColumns(nulls)
+        return rows.select(*[identifier(name) for name in schema.names if with_write_id or name != WRITE_ID])
 
     def read_or(self, like: DataFrame) -> DataFrame:
         """The rows of this version, or none with the columns of ``like`` if there is no version."""
@@ -138,16 +137,31 @@ class VersionedTable:
             writes=[*(kept for kept in earlier.writes if kept not in dropping), write],
             file_format=file_format,
             schema=rows.schema.jsonValue(),
+            partition_by=list(partition_by),
             batches={**earlier.batches, **({batch.stream: batch.number} if batch else {})},
             notes={**earlier.notes, **(notes or {})},
         )
-        self._files.create_text(f"{self._log}/{version.number:08d}.json", json.dumps(asdict(version)))
+        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         self.version = version
         return self
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_versions"
+    def _load(self, schema: StructType) -> DataFrame:
+        options = {"basePath": f"{self.path}/data", **_FORMAT_OPTIONS.get(self.version.file_format, {})}
+        return self.spark.read.load(self.folders(), self.version.file_format, schema, **options)
+
+    def _newest_number(self) -> int:
+        """Versions count from 1 without gaps, so a search finds the last of a long-running stream's quickly."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.is_file(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{WRITE_ID}={write}"

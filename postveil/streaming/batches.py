@@ -29,7 +29,6 @@ def for_each_batch(
     stream: DataFrame,
     schedule: Schedule,
     handle: Callable[[DataFrame, Batch], object],
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream`` and pass each micro-batch to ``handle``.
 
@@ -43,5 +42,5 @@ def for_each_batch(
         handle(rows, Batch(query_id, number))
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
     return writer.option("checkpointLocation", schedule.checkpoint).start()

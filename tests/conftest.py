@@ -17,10 +17,6 @@ from postveil.session import build_session
 from tests.builders import PLACES
 
 
-def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries read")
-
-
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
@@ -64,8 +60,9 @@ def policy(spark: SparkSession) -> Policy:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+def data_dir() -> str:
+    """The tables that the queries read: a folder under TEST_DATA_DIR."""
+    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01")))
 
 
 @pytest.fixture(scope="session")

@@ -41,7 +41,7 @@ MASKED = {
 FRAGMENTS = (
     *"@ @ann é 😀 𝐀 _ . , ; : ! ? ) ( / // # - + \\ $1 \" x 7 New York Paris today 9:30 pm May".split(),
     *"http:// HTTPS:// www. h.example a@b.co 212-555-0100 +4912345678 4111111111111111 2024-03-01".split(),
-    *(" ", " ", " ", "\n", "\x01", "́", "New York", "<MENTION>"),
+    *(" ", " ", " ", "\n", "\x01", "\u0301", "New York", "<MENTION>"),
 )
 
 

@@ -23,7 +23,7 @@ PARSED = {
     " \t\v": ("blank", None),
 }
 REJECTED = [
-    " ",
+    "\u00a0",
     "{broken",
     '{"a": 1}{"b": 2}',
     '{"a": 1}, 5',

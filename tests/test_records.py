@@ -18,7 +18,7 @@ ANN, BOB, CY = person("Ann Lee", "ann", 1), person("Bob Ray", "bob", 2), person(
 
 @pytest.mark.parametrize("key", [KEY, "ключ", "k" * 64, "k" * 65])
 def test_pseudonyms_are_hmacs(spark, key):
-    names = ["Ann Lee", "José", "José", "😀", "", None]
+    names = ["Ann Lee", "José", "Jose\u0301", "😀", "", None]
     hashed = texts(spark, names).withColumn("text", keyed_pseudonym(F.col("text"), key))
     assert by_seq(hashed, "text") == [plain.pseudonym(name, key) for name in names]
 

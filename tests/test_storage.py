@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postveil.operators.identities import list_identities
 from postveil.plans.vault_jobs import import_vault_files, start_vault_from_files, update_vault_files
+from postveil.sources import vault_store
 from postveil.sources.vault_files import read_vault_files, write_vault_files
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import Batch, VersionedTable, publish, read_published, require_apart
@@ -46,6 +47,12 @@ def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, tmp_path)
     assert ids(spark, tmp_path) == [0]
 
 
+def test_the_newest_of_many_versions_is_opened(spark, tmp_path):
+    for number in range(1, 20):
+        write_tree(tmp_path, {f"_versions/{number:08d}.json": [{"number": number}]})
+        assert VersionedTable(spark, str(tmp_path)).version.number == number
+
+
 def test_a_replayed_batch_is_taken_once(spark, tmp_path):
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1)):
         VersionedTable(spark, str(tmp_path)).append(spark.range(1), batch=batch)
@@ -59,7 +66,8 @@ def test_clear_data_may_not_lie_inside_the_output(spark, tmp_path):
             require_apart(spark, f"{tmp_path}/out/", inside)
 
 
-def test_stored_entries_win_and_a_repeated_run_adds_nothing(spark, tmp_path):
+def test_stored_entries_win_and_a_repeated_run_adds_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vault_store, "MOST_WRITES", 2)
     stored = [(4, "6", "Ann", "older"), (9, "7", "Ann", None), (2, "8", None, "x")]
     Vault.create(str(tmp_path), frame(spark, ENTRIES, stored))
     authors = [person("Ann", "new"), person("Bob", "bob"), person("Bob", None), person("", "e"), person(None)]
@@ -72,6 +80,7 @@ def test_stored_entries_win_and_a_repeated_run_adds_nothing(spark, tmp_path):
             [(plain.pseudonym("Bob"), "Bob", None, 1), (plain.pseudonym(""), "", "e", 1)]
         )
         assert len({entry.entry_no for entry in added if entry.entry_no > 9}) == 2
+    assert len(Vault(spark, str(tmp_path)).table.folders()) == 1
     with pytest.raises(FileExistsError):
         Vault.create(str(tmp_path), frame(spark, ENTRIES, []))
 

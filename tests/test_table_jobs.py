@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postveil.operators.ordering import with_position_in_files
 from postveil.plans import release_jobs, table_jobs
 from postveil.sources.vault_store import Vault
-from postveil.sources.versioned import VersionedTable, read_published
+from postveil.sources.versioned import VersionedTable, publish, read_published
 from tests import plain
 from tests.builders import ENTRIES, IDENTITY, KEY, bag_of, frame, person, published_json, records
 from tests.faults import Stopped, stop_before_publishing
@@ -73,10 +73,10 @@ def test_upserts_may_come_late_or_twice_and_leave_other_writes_alone(spark, tmp_
 
 
 def test_an_ordered_export_keeps_its_order_over_many_files(spark, tmp_path, configure, as_if_large):
-    rows = spark.range(500).select((F.col("id") * 7919 % 500).alias("seq"), F.lit('"\\\n\r 😀').alias("text"))
+    rows = spark.range(500).select((F.col("id") * 7919 % 500).alias("seq"), F.lit('"\\\n\r\u2028😀').alias("text"))
     export = table_jobs.export_ndjson(rows, str(tmp_path), ["seq"])
     assert len(list(tmp_path.rglob("part-*"))) > 1
-    assert published_json(spark, tmp_path) == [{"seq": seq, "text": '"\\\n\r 😀'} for seq in range(500)]
+    assert published_json(spark, tmp_path) == [{"seq": seq, "text": '"\\\n\r\u2028😀'} for seq in range(500)]
     configure("spark.sql.files.maxPartitionBytes", "1000")
     numbered = with_position_in_files(export.read()).select("position", "seq")
     assert bag_of(numbered) == bag_of(enumerate(range(500), start=1))
@@ -111,16 +111,20 @@ def test_each_access_request_can_be_fetched_alone(spark, tmp_path, release, entr
     assert sorted(row.request_id for row in read_published(spark, f"{tmp_path}/none").collect()) == [3, 4]
 
 
-def test_a_restart_completes_an_erasure(spark, tmp_path, release, entries):
-    places = {"vault": f"{tmp_path}/vault", "output": f"{tmp_path}/out"}
-    Vault.create(places["vault"], entries)
+def test_a_restart_completes_an_erasure_and_a_repeat_undoes_nothing(spark, tmp_path, release, entries):
+    places = {"vault": f"{tmp_path}/vault", "release": f"{tmp_path}/release"}
+    publish(release, places["release"])
     asked = requests(spark, "erase", (1, "Ann"), (2, None))
+    with pytest.raises(FileNotFoundError, match="no vault"):
+        release_jobs.erase_subjects(asked, **places)
+    Vault.create(places["vault"], entries)
     with pytest.raises(Stopped), stop_before_publishing(places["vault"]):
-        release_jobs.erase_subjects(asked, release, **places)
+        release_jobs.erase_subjects(asked, **places)
     assert Vault(spark, places["vault"]).entries().count() == 7
 
-    release_jobs.erase_subjects(asked, read_published(spark, places["output"]), **places)
-    remaining = read_published(spark, places["output"]).select("release_no", "user_mentions.name")
+    for _ in range(2):
+        release_jobs.erase_subjects(asked, **places)
+    remaining = read_published(spark, places["release"]).select("release_no", "user_mentions.name")
     assert sorted(remaining.collect()) == [(1, [None, "9"]), (3, ["5"])]
     assert bag_of(Vault(spark, places["vault"]).entries().select("name")) == bag_of([("Bob",), ("Cy",), (None,)])
 
