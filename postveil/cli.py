@@ -14,20 +14,18 @@ from postveil.operators.custom_recognizers import load_recognizers
 from postveil.operators.detection import built_in_finders
 from postveil.operators.redaction import Mode, Policy
 from postveil.plans.file_jobs import deidentify_declared_files, deidentify_files
+from postveil.plans.vault_jobs import export_vault_files, start_vault_from_files
 from postveil.session import build_session
 from postveil.sources.filesystem import Files
+from postveil.sources.vault_store import Vault
+from postveil.sources.versioned import VersionedTable, require_apart
 
 _FILES_SHOWN = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments describe and print what it did."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.schema and (options.per_file or options.dry_run):
-        parser.error("--per-file and --dry-run work without --schema only")
-    if "LOCATION" in options.mask and not options.gazetteer:
-        parser.error("masking LOCATION needs --gazetteer; to go without, list the other types with --mask")
+    options = _parse(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
     settings = {
@@ -38,12 +36,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "policy": _policy(spark, options),
         "patterns": options.pattern,
     }
+    if options.export_vault:
+        require_apart(spark, options.output, options.export_vault)
+    if options.import_vault:
+        require_apart(spark, options.output, options.vault, options.quarantine)
+        refused = f"{options.quarantine}/vault-files"
+        start_vault_from_files(spark, source=options.import_vault, vault=options.vault, quarantine=refused)
     if options.schema:
         count = deidentify_declared_files(spark, options.source, schema_file=options.schema, **settings)
         print(f"{count} records written")
     else:
         report = deidentify_files(spark, options.source, per_file=options.per_file, dry_run=options.dry_run, **settings)
         report.orderBy("file_name").show(_FILES_SHOWN, truncate=False)
+    if not options.dry_run:
+        print("records:", *VersionedTable(spark, options.output).folders())
+    if options.export_vault:
+        print("vault files:", export_vault_files(Vault(spark, options.vault).entries(), options.export_vault))
 
 
 def _policy(spark: SparkSession, options: argparse.Namespace) -> Policy:
@@ -56,7 +64,7 @@ def _policy(spark: SparkSession, options: argparse.Namespace) -> Policy:
     return Policy(finders, Mode(options.mode))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="postveil", description="Remove personal data from newline-delimited posts.")
     add = parser.add_argument
     add("source", help="a file, a folder tree or a glob")
@@ -64,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--vault", required=True, help="the secret table of pseudonyms; it is started if it does not exist")
     add("--quarantine", required=True, help="where refused lines are kept, in clear")
     add("--key-file", required=True, help="a file that holds the secret pseudonym key")
+    add("--import-vault", metavar="JSON", help="start the vault from this JSON vault file or folder of them")
+    add("--export-vault", metavar="FOLDER", help="afterwards, write the whole vault as JSON files")
     add("--gazetteer", help="a Parquet table with a column 'name' of places")
     add("--recognizers", help="a Parquet table of further patterns to mask")
     add("--model", help="a saved tagger, whose findings are masked too")
@@ -73,4 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--pattern", action="append", default=[], help="read only files with such a name; may be repeated")
     add("--per-file", action="store_true", help="give each input file its own output, in input order")
     add("--dry-run", action="store_true", help="write nothing and report what would change")
-    return parser
+    options = parser.parse_args(arguments)
+    if options.schema and (options.per_file or options.dry_run):
+        parser.error("--per-file and --dry-run work without --schema only")
+    if options.dry_run and (options.import_vault or options.export_vault):
+        parser.error("a dry run writes no vault")
+    if "LOCATION" in options.mask and not options.gazetteer:
+        parser.error("masking LOCATION needs --gazetteer; to go without, list the other types with --mask")
+    return options

@@ -23,7 +23,7 @@ def lookup_join(
     """Join ``rows``, whose keys may be very uneven, to ``table``; ``how`` is inner or any left join.
 
     The table is measured first, unless the caller has done so and passes ``table_bytes``. It is
-    broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both
+    broadcast if it is within the session's broadcast threshold. Otherwise both
     sides are shuffled, and each hot key is split over as many tasks as its share calls for.
     """
     if table_bytes is None:
@@ -50,7 +50,7 @@ def attach_lookup(
         return records.withColumn(output, no_entries)
     wanted = records.select(record_key, F.array_distinct(keys).alias(key))
     wanted = wanted.withColumn(key, F.explode_outer(key))
-    entries = F.map_from_entries(F.collect_list(F.struct(key, value)))
+    entries = F.map_from_entries(F.collect_set(F.struct(key, value)))
     found = lookup_join(wanted, table, key, "inner", table_bytes)
     return join_back(records, found.groupBy(record_key).agg(entries.alias(output)), record_key)
 
@@ -76,8 +76,10 @@ def size_in_bytes() -> Column:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    """The session's threshold for measured sizes, which defaults to that for estimated ones."""
+    for_estimates = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", for_estimates)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from postveil.functions.findings import Recognizer, find_all
 from postveil.functions.strings import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR
+from postveil.operators.frames import unnest
 from postveil.operators.joins import join_back, lookup_join
 from postveil.session import cut_lineage
 
@@ -26,6 +27,7 @@ LONGEST_COMPILED_NAME = 128
 
 # The join compares this many code points; the rest of a longer name is checked in the text itself.
 _STEM_LENGTH = 64
+_FIRST_WORD = f"{WORD_CHAR}++|(?s:.)"
 
 
 @dataclass(frozen=True)
@@ -43,27 +45,14 @@ class JoinedLexicon:
     def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
         """Add, for each row, a regular expression of the names in its texts; null if it has none."""
         entries = self.names.select("name", F.substring("name", 1, _STEM_LENGTH).alias("stem"))
-        lengths = entries.groupBy(_first_word("stem").alias("first_word")).agg(
-            F.collect_set(F.length("stem")).alias("lengths")
-        )
-        from_each_start = F.lit(f"(?s){NOT_AFTER_WORD}(?=(.{{1,{_STEM_LENGTH}}})).")
-        windows = (
-            rows.select(record_key, F.explode(texts).alias("_text"))
-            .select(record_key, F.explode(F.regexp_extract_all("_text", from_each_start)).alias("window"))
-            .withColumn("first_word", _first_word("window"))
-        )
-        stems = F.transform("lengths", lambda length: F.left("window", length))
-        candidates = lookup_join(windows, lengths, "first_word", "inner").select(
-            record_key, F.explode(stems).alias("stem")
-        )
-        # In descending order a name comes before the names that it starts with.
-        longest_first = F.sort_array(F.collect_set("name"), asc=False)
-        literals = F.transform(longest_first, lambda name: F.regexp_replace(name, r"\p{Punct}", r"\\$0"))
-        pattern = F.concat(
-            F.lit(f"{NOT_AFTER_WORD}(?:"), F.array_join(literals, "|"), F.lit(f"){NOT_BEFORE_WORD}")
-        )
+        first_word = F.regexp_extract("stem", _FIRST_WORD, 0).alias("first_word")
+        lengths = entries.groupBy(first_word).agg(F.collect_set(F.length("stem")).alias("lengths"))
+        single_texts = rows.select(record_key, F.explode(texts).alias("_text"))
+        windows = unnest(single_texts, _windows(F.col("_text")), record_key)
+        stems = F.explode(F.transform("lengths", lambda length: F.left("window", length))).alias("stem")
+        candidates = lookup_join(windows, lengths, "first_word", "inner").select(record_key, stems)
         present = lookup_join(candidates, entries, "stem", "inner")
-        patterns = present.groupBy(record_key).agg(pattern.alias(output))
+        patterns = present.groupBy(record_key).agg(_any_of(F.collect_set("name")).alias(output))
         return join_back(rows, patterns, record_key)
 
     def find(self, text: Column, attached: Column) -> Column:
@@ -116,6 +105,17 @@ def _prefix_tree(names: list[str]) -> str:
     return f"{re.escape(prefix)}(?:{branches}){'?' if names[0] == prefix else ''}"
 
 
-def _first_word(column: str) -> Column:
-    """The word, or else the single character, with which a string starts."""
-    return F.regexp_extract(column, f"(?s){WORD_CHAR}+|.", 0)
+def _windows(text: Column) -> Column:
+    """(first_word, window) for each position at which a name may start; the window is the text from there."""
+
+    def at_each_start(pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"{NOT_AFTER_WORD}(?=({pattern}))(?:{_FIRST_WORD})"))
+
+    window = at_each_start(f"(?s:.{{1,{_STEM_LENGTH}}}+)")
+    return F.arrays_zip(at_each_start(_FIRST_WORD).alias("first_word"), window.alias("window"))
+
+
+def _any_of(names: Column) -> Column:
+    """A regular expression for an array of names. In descending order, each comes before those it starts with."""
+    literals = F.transform(F.sort_array(names, asc=False), lambda name: F.regexp_replace(name, r"\p{Punct}", r"\\$0"))
+    return F.concat(F.lit(f"{NOT_AFTER_WORD}(?:"), F.array_join(literals, "|"), F.lit(f"){NOT_BEFORE_WORD}"))

@@ -62,7 +62,7 @@ def backfill(
     output: str,
     key: str,
     policy: Policy,
-    days_per_step: int = 31,
+    days_per_step: int = 1,
     max_steps: int | None = None,
 ) -> list[datetime.date]:
     """De-identify an archive, publish it by day of arrival and return the days still outstanding.

@@ -9,7 +9,7 @@ from postveil.functions.pseudonyms import require_key
 from postveil.operators.frames import cached
 from postveil.operators.identities import list_identities
 from postveil.operators.ordering import distinct_numbers
-from postveil.operators.vault import build_entries
+from postveil.operators.vault import build_entries, distinct_pairs
 from postveil.session import cut_lineage
 from postveil.sources import vault_files
 from postveil.sources.vault_store import Vault
@@ -30,6 +30,12 @@ def start_vault_from_files(spark: SparkSession, *, source: str, vault: str, quar
     return Vault.create(vault, pairs.withColumn("entry_no", F.when(F.col("is_current"), number).otherwise(-number)))
 
 
+def export_vault_files(entries: DataFrame, output: str) -> str:
+    """Publish vault entries as JSON files, superseded pairs too, and return the folder that holds them."""
+    with cached(distinct_pairs(entries)) as pairs:
+        return vault_files.write_vault_files(pairs, output)
+
+
 def update_vault_files(records: DataFrame, *, source: str, output: str, quarantine: str, key: str) -> str:
     """Add the new names of ``records`` to the JSON vault files in the folder ``source``.
 

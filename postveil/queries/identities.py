@@ -10,11 +10,11 @@ from postveil.layout import SEQ
 from postveil.operators import vault
 from postveil.operators.identities import list_identities, pseudonymize
 from postveil.plans.table_jobs import pseudonymize_accounts
-from postveil.plans.vault_jobs import import_vault_files
+from postveil.plans.vault_jobs import export_vault_files, import_vault_files
 from postveil.queries.common import EXAMPLE_KEY, load_stored, start_vault
 from postveil.session import scratch_folder
 from postveil.sources.tables import load_table
-from postveil.sources.vault_files import read_vault_files, write_vault_files
+from postveil.sources.vault_files import read_vault_files
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import publish, read_published
 
@@ -84,9 +84,8 @@ def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``vault_entries`` as JSON vault files, and return the pairs that they load as."""
     folder = scratch_folder(spark, "handover")
-    pairs = vault.distinct_pairs(load_table(spark, data_dir, "vault_entries")).drop("entry_no")
-    written = read_vault_files(spark, write_vault_files(pairs, f"{folder}/files"))
-    return import_vault_files(written, f"{folder}/quarantine").drop("file_name")
+    written = export_vault_files(load_table(spark, data_dir, "vault_entries"), f"{folder}/files")
+    return import_vault_files(read_vault_files(spark, written), f"{folder}/quarantine").drop("file_name")
 
 
 def vault_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def deidentify_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def deidentify_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a backfill after its first step, start it again and return the records published by day."""
+    """Stop a backfill after its first day, start it again and return the records published by day."""
     posts, folder = load_table(spark, data_dir, "posts"), scratch_folder(spark, "backfill")
     start = functools.partial(
         table_jobs.backfill,
@@ -79,8 +79,8 @@ def deidentify_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFram
         key=EXAMPLE_KEY,
         policy=load_policy(spark, data_dir),
     )
-    start(days_per_step=1, max_steps=1)
-    start()
+    start(max_steps=1)
+    start(days_per_step=31)
     published = VersionedTable(spark, f"{folder}/days").read_or(posts.withColumn("day", F.to_date("received_at")))
     return top_post_view(published, SEQ, "day")
 

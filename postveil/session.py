@@ -15,7 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoints may hold clear text, so let Spark remove them once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark greatly underestimates a few columns of a very wide table, so broadcast on measured sizes only.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Masking costs much for each byte, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column triples the time to build the masking plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession

@@ -11,7 +11,18 @@ from postveil.sources.ndjson import USUAL_PATTERNS, write_schema
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import VersionedTable, read_published
 from tests import plain
-from tests.builders import ENTRIES, KEY, PLACES, bag_of, frame, mentioning, person, post_fields, published_json, write_tree
+from tests.builders import (
+    ENTRIES,
+    KEY,
+    PLACES,
+    bag_of,
+    frame,
+    mentioning,
+    person,
+    post_fields,
+    published_json,
+    write_tree,
+)
 
 DEEPEST = {"text": 'in "Paris"\n', "user": person("Cy"), "extended_entities": mentioning(person("Dee"), None)}
 RECORDS = [
@@ -49,7 +60,8 @@ def test_records_of_any_depth_keep_all_other_fields(spark, tmp_path, settings):
     assert bag_of(read_published(spark, settings["quarantine"]).select("file_name", "reason")) == bag_of(
         [("a.ndjson", "wrong kind of value at or under retweeted_status"), ("sub/b.jsonl", "not a JSON object")]
     )
-    assert sorted(row.name for row in Vault(spark, settings["vault"]).entries().collect()) == ["Ann", "Bob", "Cy", "Dee"]
+    entries = Vault(spark, settings["vault"]).entries().collect()
+    assert sorted(entry.name for entry in entries) == ["Ann", "Bob", "Cy", "Dee"]
 
 
 def test_a_dry_run_reports_and_writes_nothing(spark, tmp_path, settings):

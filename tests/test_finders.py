@@ -122,7 +122,7 @@ def test_the_registry_finds_each_form_and_checks_its_digits(spark):
 
 
 def test_a_word_nearby_raises_the_score(spark):
-    found = with_findings(texts(spark, ["order 000123456789", "my Bank: 000123456789", "banker 000123456789"]), REGISTRY)
+    found = with_findings(texts(spark, [f"{lead} 000123456789" for lead in ("order", "my Bank:", "banker")]), REGISTRY)
     scored = unnest(found, score_in_context(F.col("text"), F.col("findings")), "seq")
     assert by_seq(scored, "score") == pytest.approx([0.05, 0.05 + CONTEXT_BOOST, 0.05])
 

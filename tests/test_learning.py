@@ -17,7 +17,8 @@ from postveil.queries import models
 from tests import plain
 from tests.builders import bag_of, by_seq, frame, records, texts
 
-ANNOTATED = "text_id bigint, fold string, text string, spans array<struct<entity_type: string, start_pos: int, end_pos: int>>"
+SPAN = "struct<entity_type: string, start_pos: int, end_pos: int>"
+ANNOTATED = f"text_id bigint, fold string, text string, spans array<{SPAN}>"
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,8 @@ def test_the_tagger_confirms_the_rules_and_finds_more(spark, data_dir, table_row
 def test_triage_ranks_held_out_texts(spark, data_dir, table_rows, marks):
     result = models.pii_triage_classifier(spark, data_dir).collect()
     assert len(result) == sum(row["fold"] == "test" for row in table_rows("annotated_texts"))
-    judged = [(row, any(span[0] in TAGGED_TYPES for span in marks[row.text_id])) for row in result if row.text_id in marks]
+    labels = {key: any(span[0] in TAGGED_TYPES for span in spans) for key, spans in marks.items()}
+    judged = [(row, labels[row.text_id]) for row in result if row.text_id in labels]
     assert area_under_roc([(row.score, label) for row, label in judged]) >= 0.9
     assert sum(row.flagged == label for row, label in judged) >= 0.85 * len(judged)
 
@@ -99,7 +101,10 @@ def test_only_sound_marks_of_the_training_fold_are_learned_from(spark):
 def test_a_tagger_masks_nested_posts_together_with_the_patterns(spark):
     # Made-up names in one fixed phrase.
     names = [f"{first} {last}" for first in ("Ana", "Bo", "Cyd", "Dov") for last in ("Ek", "Fay", "Gill")]
-    rows = [(n, "train", f"lunch with {name} was fun", [mark("PERSON", 11, 11 + len(name))]) for n, name in enumerate(names)]
+    rows = [
+        (number, "train", f"lunch with {name} was fun", [mark("PERSON", 11, 11 + len(name))])
+        for number, name in enumerate(names)
+    ]
     policy = Policy([recognizers.MENTION, EntityTagger.train(frame(spark, ANNOTATED, rows))])
     nested = records(spark, {"text": "@a", "quoted_status": {"text": "lunch with Zed Quill was fun"}}, {"text": ""})
     assert bag_of(redact_fields(nested, policy).select("text", "quoted_status.text")) == bag_of(

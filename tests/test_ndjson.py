@@ -76,16 +76,13 @@ def test_unsafe_shapes_are_found_at_any_depth(spark):
 
 
 def test_a_misfit_becomes_null_and_the_rest_of_its_record_stays(spark):
-    schema = StructType.fromDDL("id bigint, text string, ok boolean, x double, users array<struct<name: string, n: int>>")
-    parsed = ndjson.parse_lines(
-        lines(
-            spark,
-            [
-                {"id": "5", "text": 5, "ok": "true", "x": 1, "users": [{"name": "a", "n": 1.5}, 7, {"name": {}, "n": 2}]},
-                {"id": 5, "text": "", "ok": 1, "x": "NaN", "users": {"name": "a"}, "other": 1, "TEXT": "b"},
-            ],
-        )
-    )
+    users = "array<struct<name: string, n: int>>"
+    schema = StructType.fromDDL(f"id bigint, text string, ok boolean, x double, users {users}")
+    values = [
+        {"id": "5", "text": 5, "ok": "true", "x": 1, "users": [{"name": "a", "n": 1.5}, 7, {"name": {}, "n": 2}]},
+        {"id": 5, "text": "", "ok": 1, "x": "NaN", "users": {"name": "a"}, "other": 1, "TEXT": "b"},
+    ]
+    parsed = ndjson.parse_lines(lines(spark, values))
     assert sorted(ndjson.with_schema(parsed, schema, "seq").collect()) == [
         (0, None, None, None, 1.0, [("a", None), None, (None, 2)]),
         (1, 5, "", None, None, None),
@@ -96,9 +93,14 @@ def test_without_a_schema_the_columns_are_the_union_of_the_keys(spark):
     values = [{"a": 1, "A": None, "b.c": [], "": True}, {"a": "1"}, "{'a': 2.5, 'd': {}}", "cut"]
     table = ndjson.without_schema(ndjson.parse_records(lines(spark, values)))
     assert table.columns == ["", "A", "a", "b.c", "d"]
-    assert bag_of(raw_records.count_kinds(table)) == bag_of(
-        [("a", "number", 2), ("a", "string", 1), ("A", "null", 1), ("b.c", "array", 1), ("d", "object", 1), ("", "boolean", 1)]
-    )
+    assert sorted(raw_records.count_kinds(table).collect()) == [
+        ("", "boolean", 1),
+        ("A", "null", 1),
+        ("a", "number", 2),
+        ("a", "string", 1),
+        ("b.c", "array", 1),
+        ("d", "object", 1),
+    ]
 
 
 def test_drift_is_sought_only_inside_values_of_the_declared_kind(spark):

@@ -95,16 +95,16 @@ def test_a_part_that_would_pass_through_unread_is_refused(spark, policy, column)
 
 
 def test_any_table_can_have_its_fields_masked(spark, policy):
-    notes = frame(spark, "body string, author struct<bio: string, age: int>", [("@a", {"bio": "York", "age": 3}), ("", None)])
+    rows = [("@a", {"bio": "York", "age": 3}), ("", None)]
+    notes = frame(spark, "body string, author struct<bio: string, age: int>", rows)
     assert bag_of(redact_fields(notes, policy, ["body", "author.bio"])) == bag_of(
         [("<MENTION>", ("<LOCATION>", 3)), ("", None)]
     )
 
 
 def test_replies_still_join_in_a_strict_release(spark, policy):
-    posts = frame(
-        spark, "seq int, id bigint, in_reply_to_status_id bigint, text string", [(1, 5, None, "www.a.b/c."), (2, 6, 5, None)]
-    )
+    rows = [(1, 5, None, "www.a.b/c."), (2, 6, 5, None)]
+    posts = frame(spark, "seq int, id bigint, in_reply_to_status_id bigint, text string", rows)
     first, reply = sorted(strict_release(posts, policy, KEY).collect())
     assert reply.reply_post_key == first.post_key == plain.pseudonym("post:5")
     assert (first.text, first.reply_post_key, first.author_key, reply.text) == ("<URL>.", None, None, None)

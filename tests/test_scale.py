@@ -41,12 +41,12 @@ def test_a_hot_key_is_split_over_tasks(as_if_large, skewed):
 
 @pytest.mark.parametrize(("threshold", "is_shuffled"), [("1MB", False), ("10k", True)])
 def test_a_table_is_broadcast_only_within_the_threshold(configure, skewed, capsys, threshold, is_shuffled):
-    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", threshold)
     assert ("SortMergeJoin" in physical_plan(lookup_join(*skewed, "key"), capsys)) == is_shuffled
 
 
 def test_nested_keys_are_looked_up_without_losing_or_repeating_records(spark, as_if_large):
-    rows = frame(spark, "seq int, keys array<string>", [(1, ["a", "a", None, "x"]), (2, []), (3, None), (4, ["b", "a"])])
+    rows = frame(spark, "seq int, keys array<string>", enumerate([["a", "a", None, "x"], [], None, ["b", "a"]]))
     table = frame(spark, "key string, value int", [("a", 1), ("b", None)])
     found = attach_lookup(rows, F.col("keys"), table, "found")
     assert by_seq(found, "found") == [{"a": 1}, None, None, {"a": 1, "b": None}]

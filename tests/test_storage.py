@@ -33,7 +33,7 @@ def test_a_table_can_be_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     publish(spark.range(2), str(tmp_path))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) AS id")
     with pytest.raises(SparkRuntimeException, match="stop"):
         publish(failing, str(tmp_path))
     assert ids(spark, tmp_path) == [0, 1]
@@ -122,8 +122,9 @@ def test_a_stored_vault_can_start_from_files(spark, tmp_path):
 def test_an_updated_vault_loses_nothing_and_is_stable(spark, tmp_path):
     posts = records(spark, {"user": person("Ann")}, {"user": person("Eve", "eve")}, depth=0)
     source = write_tree(tmp_path / "in", HANDED_OVER)
+    places = {"output": f"{tmp_path}/out", "quarantine": f"{tmp_path}/bad"}
     for _ in range(2):
-        source = update_vault_files(posts, source=source, output=f"{tmp_path}/out", quarantine=f"{tmp_path}/bad", key=KEY)
+        source = update_vault_files(posts, source=source, **places, key=KEY)
     assert load(spark, source, tmp_path / "bad") == bag_of([*LOADED, ("Eve", plain.pseudonym("Eve"), "eve", True)])
 
 

@@ -15,7 +15,18 @@ from postveil.streaming.feed import HOUR_MS, monitor_hourly, publish_first_deliv
 from postveil.streaming.files import deidentify_arriving_files, ingest_files
 from postveil.streaming.live_vault import keep_vault_current, read_live_vault
 from tests import plain
-from tests.builders import ENTRIES, KEY, bag_of, frame, mentioning, person, post_fields, published_json, records, write_tree
+from tests.builders import (
+    ENTRIES,
+    KEY,
+    bag_of,
+    frame,
+    mentioning,
+    person,
+    post_fields,
+    published_json,
+    records,
+    write_tree,
+)
 from tests.faults import stop_before_publishing
 
 
@@ -51,7 +62,9 @@ def test_arriving_files_are_published_exactly_once(spark, tmp_path, schedule, sc
     places = {name: f"{tmp_path}/{name}" for name in ("vault", "output", "quarantine")}
 
     def start():
-        return deidentify_arriving_files(spark, source, schedule, schema_file=schema_file, key=KEY, policy=policy, **places)
+        return deidentify_arriving_files(
+            spark, source, schedule, schema_file=schema_file, key=KEY, policy=policy, **places
+        )
 
     source = write_tree(tmp_path / "in", {"1/a.ndjson": [{"text": "@a"}, {"text": "@a"}]})
     start().awaitTermination()
@@ -81,10 +94,10 @@ def test_files_are_loaded_once_and_every_line_is_accounted_for(spark, tmp_path,
 
 
 def test_only_the_first_delivery_of_a_post_is_published(spark, tmp_path, schedule, deliver, policy):
-    output = f"{tmp_path}/output"
+    vault, output = f"{tmp_path}/vault", f"{tmp_path}/output"
 
     def start():
-        return publish_first_deliveries(feed, schedule, vault=f"{tmp_path}/vault", output=output, key=KEY, policy=policy)
+        return publish_first_deliveries(feed, schedule, vault=vault, output=output, key=KEY, policy=policy)
 
     feed = deliver({"seq": 2, "id": 1, "text": "again"}, {"seq": 1, "id": 1, "text": "@a"}, {"seq": 3}, {"seq": 4})
     start().awaitTermination()

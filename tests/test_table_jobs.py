@@ -41,14 +41,14 @@ def test_a_run_reports_its_records_and_can_reverse_every_pseudonym(spark, settin
 def test_a_backfill_resumes_without_losing_or_repeating_a_day(spark, settings):
     arrivals = [{"received_at": f"2024-03-0{day}T23:59:59", "user": person(f"User {day}")} for day in (1, 2, 2, 3)]
     archive = records(spark, *arrivals, depth=0)
-    outstanding = table_jobs.backfill(archive, **settings, days_per_step=1, max_steps=1)
+    outstanding = table_jobs.backfill(archive, **settings, max_steps=1)
     assert outstanding == [datetime.date(2024, 3, 2), datetime.date(2024, 3, 3)]
     with pytest.raises(Stopped), stop_before_publishing(settings["output"]):
         table_jobs.backfill(archive, **settings)
     assert [row.seq for row in read_published(spark, settings["output"]).collect()] == [1]
 
     for _ in range(2):
-        assert table_jobs.backfill(archive, **settings) == []
+        assert table_jobs.backfill(archive, **settings, days_per_step=2) == []
         table = VersionedTable(spark, settings["output"])
         assert (table.version.number, len(table.unused_folders())) == (2, 1)
     assert bag_of(table.read().select("seq", F.day("day"), "user.name")) == bag_of(
@@ -94,7 +94,10 @@ def release(spark):
         return pseudonym and person(pseudonym, pseudonym)
 
     posts = [("1", []), ("4", ["2", None, "2", "9"]), ("3", None), (None, ["5"])]
-    rows = [(no, "text", named(author), others and list(map(named, others))) for no, (author, others) in enumerate(posts)]
+    rows = [
+        (number, "text", named(author), others and list(map(named, others)))
+        for number, (author, others) in enumerate(posts)
+    ]
     return frame(spark, f"release_no bigint, text string, user {IDENTITY}, user_mentions array<{IDENTITY}>", rows)
 
 
