@@ -93,7 +93,7 @@ def profile_risk(records: DataFrame, least_safe_group: int = 5) -> DataFrame:
     followers = F.col("user.followers_count")
     magnitude = F.when(followers >= 0, F.length(followers.cast("string"))).alias("magnitude")
     profile = F.struct("lang", "user.location", "user.verified", magnitude)
-    authors = (
+    authors = cut_lineage(
         records.select(F.col("user.id").alias("user_id"), profile.alias("profile"), SEQ)
         .where(F.isnotnull("user_id"))
         .groupBy("user_id")

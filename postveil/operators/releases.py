@@ -18,6 +18,7 @@ from postveil.operators.detection import Finder
 from postveil.operators.joins import attach_lookup, lookup_join
 from postveil.operators.redaction import Policy, redact_column
 from postveil.operators.vault import owners
+from postveil.session import cut_lineage
 
 RELEASE_KEY = "release_no"
 
@@ -101,9 +102,9 @@ def collect_for_subjects(requests: DataFrame, release: DataFrame, entries: DataF
     All of their pseudonyms count, except shared ones, which could expose someone else.
     """
     asked = requests_of_kind(requests, "access").select("request_id", "name")
-    theirs = lookup_join(owners(entries), asked.select("name").distinct(), "name", "semi")
-    appearances = (
-        lookup_join(list_uses(release), theirs.select("pseudonym", "name"), "pseudonym", "inner")
+    theirs = lookup_join(owners(entries), asked.select("name").distinct(), "name", "semi").select("pseudonym", "name")
+    appearances = cut_lineage(
+        lookup_join(list_uses(release), cut_lineage(theirs), "pseudonym", "inner")
         .groupBy(RELEASE_KEY, "name")
         .agg(
             F.bool_or(F.col("pos") == 0).alias("is_author"),
@@ -118,7 +119,7 @@ def collect_for_subjects(requests: DataFrame, release: DataFrame, entries: DataF
 def erase_from_release(release: DataFrame, entries: DataFrame, names: DataFrame) -> DataFrame:
     """The release without the posts by, and the mentions of, any pseudonym of the ``names``."""
     pseudonyms = lookup_join(entries, names, "name", "semi").select("pseudonym").distinct()
-    table = pseudonyms.withColumn("is_erased", F.lit(True))
+    table = cut_lineage(pseudonyms).withColumn("is_erased", F.lit(True))
     marked = attach_lookup(release, _pseudonyms(), table, "_erased", RELEASE_KEY)
 
     def stays(identity: Column) -> Column:

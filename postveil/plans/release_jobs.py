@@ -51,9 +51,9 @@ def answer_access_requests(
     The export is sharded and sorted by request, so ``fetch_answer`` reads next to nothing else.
     """
     answers = releases.collect_for_subjects(requests, release, entries)
-    with cached(answers.withColumn("shard", _shard(F.col("request_id")))) as sharded:
-        ordered = in_file_order(sharded, "shard", "request_id", RELEASE_KEY)
-        export = publish(ordered, output, partition_by=["shard"]).read().drop("shard")
+    sharded = answers.withColumn("shard", _shard(F.col("request_id")))
+    ordered = in_file_order(sharded, "shard", "request_id", RELEASE_KEY)
+    export = publish(ordered, output, partition_by=["shard"]).read().drop("shard")
     answered = export.select("request_id").distinct()
     asked = releases.requests_of_kind(requests, "access").select("request_id", "requested_at")
     publish(asked.join(answered, "request_id", "anti"), unmatched)

@@ -44,9 +44,9 @@ def publish_first_deliveries(
         if table.has_batch(batch):
             return
         with cached(arrived):
-            new = arrived.join(cut_lineage(_first_deliveries(arrived, table)), SEQ, "semi")
-            store = Vault(arrived.sparkSession, vault).register(list_identities(new), key)
-            table.append(deidentify(new, policy, key, store.current()), batch=batch)
+            firsts = cut_lineage(_first_deliveries(arrived, table))
+            store = Vault(arrived.sparkSession, vault).register(list_identities(arrived).join(firsts, SEQ, "semi"), key)
+            table.append(deidentify(arrived.join(firsts, SEQ, "semi"), policy, key, store.current()), batch=batch)
 
     return for_each_batch(records, schedule, handle)
 
