@@ -71,9 +71,7 @@ def conform(record: Column, schema: StructType) -> Column:
     """
 
     def with_strings_as(string_type: DataType) -> DataType:
-        return _with_leaves(
-            schema, lambda leaf: string_type if isinstance(leaf, StringType) else VariantType()
-        )
+        return _with_leaves(schema, lambda leaf: string_type if isinstance(leaf, StringType) else VariantType())
 
     shaped = record.try_cast(with_strings_as(BinaryType())).cast(with_strings_as(StringType()))
     return F.from_json(F.to_json(shaped), schema, {"allowNonNumericNumbers": "false"})
@@ -142,9 +140,7 @@ def undeclared_fields(record: Column, schema: StructType) -> Column:
 
 def _with_leaves(declared: DataType, leaf_type: Callable[[DataType], DataType]) -> DataType:
     if isinstance(declared, StructType):
-        return StructType(
-            [StructField(one.name, _with_leaves(one.dataType, leaf_type)) for one in declared]
-        )
+        return StructType([StructField(one.name, _with_leaves(one.dataType, leaf_type)) for one in declared])
     if isinstance(declared, ArrayType):
         return ArrayType(_with_leaves(declared.elementType, leaf_type))
     if isinstance(declared, MapType):

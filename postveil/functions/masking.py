@@ -41,9 +41,7 @@ def merge_overlaps(findings: Column) -> Column:
     return evaluate(findings=findings, result=f"if(size(findings) > 1, {merged}, findings)")
 
 
-def replace_ranges(
-    text: Column, ranges: Column, replacements: Replacements | None = None
-) -> Column:
+def replace_ranges(text: Column, ranges: Column, replacements: Replacements | None = None) -> Column:
     """Replace the disjoint, ordered ``ranges`` of ``text``; null stays null."""
     # substr walks a string from its start, so the gaps of a long text are cut from pages.
     gap = f"""
@@ -77,9 +75,7 @@ def distinct_strings(findings: Column) -> Column:
     )
 
 
-def replace_strings(
-    text: Column, findings: Column, replacements: Replacements | None = None
-) -> Column:
+def replace_strings(text: Column, findings: Column, replacements: Replacements | None = None) -> Column:
     """For each finding in turn, replace every occurrence of its string, also inside words."""
     return F.aggregate(
         _with_stand_ins(findings, replacements),

@@ -7,6 +7,8 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postveil.functions.sql import evaluate
+
 PSEUDONYM_DIGITS = 32
 
 # The block size of SHA-256 and the two pad bytes of HMAC (RFC 2104).
@@ -27,10 +29,10 @@ def keyed_pseudonym(value: Column, key: str) -> Column:
     secret = key.encode()
     if len(secret) > _BLOCK_BYTES:
         secret = hashlib.sha256(secret).digest()
-
-    def digest(pad: int, message: Column) -> Column:
-        padded_key = bytes(byte ^ pad for byte in secret.ljust(_BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(F.lit(padded_key), message), 256)
-
-    inner = digest(_INNER_PAD, value.cast("string").cast("binary"))
-    return F.substring(digest(_OUTER_PAD, F.unhex(inner)), 1, PSEUDONYM_DIGITS)
+    block = secret.ljust(_BLOCK_BYTES, b"\0")
+    return evaluate(
+        message=value.cast("string").cast("binary"),
+        # Plans and event logs spell out a binary constant, but not the elements of a constant array.
+        padded=F.array(*[F.lit(bytes(byte ^ pad for byte in block)) for pad in (_INNER_PAD, _OUTER_PAD)]),
+        result=f"left(sha2(padded[1] || unhex(sha2(padded[0] || message, 256)), 256), {PSEUDONYM_DIGITS})",
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,27 @@ from postveil.functions.findings import of_types
 from postveil.functions.sql import evaluate
 from postveil.learning.annotations import TEXT_KEY, training_texts
 from postveil.learning.classifier import Classifier
+from postveil.learning.finder import LearnedFinder
 from postveil.learning.tokens import tokenize
 from postveil.operators.detection import Finder, with_findings
 from postveil.operators.frames import unnest
 
 
+@dataclass(frozen=True)
+class LikelyPlaces(LearnedFinder):
+    """The findings of ``places`` to which a trained place filter gives at least ``least_score``."""
+
+    places: Finder
+    classifier: Classifier
+    least_score: float = 0.5
+
+    def search(self, texts: DataFrame, key: str) -> DataFrame:
+        """The findings that pass."""
+        likely = score_places(texts, self.places, self.classifier, key).where(F.col("score") >= self.least_score)
+        finding = F.struct(F.lit("LOCATION").alias("entity_type"), "start_pos", "end_pos", "matched", "score")
+        return likely.groupBy(key).agg(F.collect_list(finding).alias("findings"))
+
+
 def train_place_filter(annotated: DataFrame, places: Finder) -> Classifier:
     """Learn from the training fold which findings of ``places`` overlap a marked place."""
     candidates = _candidates(training_texts(annotated), places, TEXT_KEY, "spans")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from postveil.functions.arrays import concat_present
 from postveil.functions.findings import Recognizer, find_all, of_types
 from postveil.functions.recognizers import BUILT_IN, MASKED_TYPES
+from postveil.functions.registry import REGISTRY, score_in_context
 from postveil.layout import SEQ, TEXT
 from postveil.operators.frames import unnest
 from postveil.operators.lexicon import lexicon_finder
 
 
 class TableFinder(Protocol):
-    """A detector that one expression cannot hold, such as a model or a large list of names."""
+    """A detector that is more than one regular expression, such as a model or a large list of names."""
 
     def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
         """Add the column ``output``, holding what ``find`` needs for each row's array of texts."""
@@ -46,9 +47,23 @@ class OnlyTypes:
         return of_types(self.finder.find(text, attached), self.entity_types)
 
 
-def built_in_finders(
-    gazetteer: DataFrame | None, entity_types: Iterable[str] = MASKED_TYPES
-) -> list[Finder]:
+@dataclass(frozen=True)
+class FullRegistry:
+    """The recognizers of the wider registry, scored by context. Findings below ``least_score`` are dropped."""
+
+    least_score: float = 0.0
+
+    def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
+        """Nothing has to be attached."""
+        return rows
+
+    def find(self, text: Column, attached: Column) -> Column:
+        """The findings in one of the row's texts."""
+        scored = score_in_context(text, find_all(text, REGISTRY))
+        return F.filter(scored, lambda finding: finding["score"] >= self.least_score)
+
+
+def built_in_finders(gazetteer: DataFrame | None, entity_types: Iterable[str] = MASKED_TYPES) -> list[Finder]:
     """The built-in detectors of ``entity_types``. Places are the ``name`` column of ``gazetteer``.
 
     Asking for places without a gazetteer is an error, since they would silently stay in the texts.
@@ -66,6 +81,12 @@ def built_in_finders(
     return finders
 
 
+def finders_with_model(model: TableFinder) -> list[Finder]:
+    """The built-in detectors, with ``model`` in place of the gazetteer and the date patterns."""
+    learned = ("LOCATION", "DATE_TIME")
+    return [*built_in_finders(None, [one for one in MASKED_TYPES if one not in learned]), OnlyTypes(model, learned)]
+
+
 def prepare_search(
     rows: DataFrame, texts: Column, finders: Sequence[Finder], record_key: str = SEQ
 ) -> tuple[DataFrame, Callable[[Column], Column], list[str]]:
@@ -103,9 +124,7 @@ def with_findings(
     return prepared.withColumn(output, search(F.col(column))).drop(*helpers)
 
 
-def list_findings(
-    rows: DataFrame, finders: Sequence[Finder], column: str = TEXT, record_key: str = SEQ
-) -> DataFrame:
+def list_findings(rows: DataFrame, finders: Sequence[Finder], column: str = TEXT, record_key: str = SEQ) -> DataFrame:
     """One row for each finding in ``column``: the columns of its row, then those of the finding."""
     found = with_findings(rows, finders, column, "_findings", record_key)
     return unnest(found, F.col("_findings"), *rows.columns)

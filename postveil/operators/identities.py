@@ -33,9 +33,7 @@ def last_seen(*fields: str) -> Column:
     return F.max_by(F.struct(*fields), F.struct(SEQ, "pos"))
 
 
-def with_pseudonyms(
-    records: DataFrame, values: Column, key: str, stored: DataFrame | None, output: str
-) -> DataFrame:
+def with_pseudonyms(records: DataFrame, values: Column, key: str, stored: DataFrame | None, output: str) -> DataFrame:
     """Add the map ``output`` from each of a record's ``values`` to its pseudonym.
 
     ``stored`` has one row for each name whose pseudonym is already fixed. Only those that the key

@@ -33,9 +33,7 @@ def lookup_join(
     return _salted_join(rows, table, on, how)
 
 
-def attach_lookup(
-    records: DataFrame, keys: Column, table: DataFrame, output: str, record_key: str = SEQ
-) -> DataFrame:
+def attach_lookup(records: DataFrame, keys: Column, table: DataFrame, output: str, record_key: str = SEQ) -> DataFrame:
     """Add the map column ``output``: the entries of ``table`` for each record's array of ``keys``.
 
     This is how values nested in arrays are looked up, since a lambda cannot join. ``table`` has two

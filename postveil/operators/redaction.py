@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import enum
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -38,15 +38,19 @@ class Policy:
         replacements: Functions of the matched text, by type. Other types become ``<TYPE>``.
         urls: What happens to the URLs, or None to leave them. It runs last, because a cleaned URL
             keeps its content and would otherwise shield the personal data inside it.
+        allowed: Matched strings that are no personal data and stay readable, such as a hotline.
     """
 
     finders: Sequence[Finder]
     mode: Mode = Mode.SPANS
     replacements: masking.Replacements = field(default_factory=dict)
     urls: Callable[[Column], Column] | None = clean_urls
+    allowed: Collection[str] = ()
 
     def targets(self, findings: Column) -> Column:
         """What is to be replaced: merged ranges or distinct strings, depending on the mode."""
+        if self.allowed:
+            findings = F.filter(findings, lambda finding: ~finding["matched"].isin(*self.allowed))
         if self.mode is Mode.SPANS:
             return masking.merge_overlaps(findings)
         return masking.distinct_strings(findings)
@@ -64,9 +68,7 @@ def apply_findings(rows: DataFrame, policy: Policy, column: str = TEXT) -> DataF
     return marked.withColumn(column, policy.rewrite(F.col(column), F.col("targets")))
 
 
-def redact_column(
-    rows: DataFrame, policy: Policy, column: str = TEXT, record_key: str = SEQ
-) -> DataFrame:
+def redact_column(rows: DataFrame, policy: Policy, column: str = TEXT, record_key: str = SEQ) -> DataFrame:
     """Mask one text column and add ``findings`` and ``targets``, which say what it held.
 
     The two added columns hold clear text. Use ``redact_fields`` to get the masked rows alone.

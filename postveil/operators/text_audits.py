@@ -78,9 +78,7 @@ def masked_share_quantiles(records: DataFrame, finders: Sequence[Finder]) -> Dat
     return summary.select("lang", "n_records", *columns)
 
 
-def sample_findings(
-    records: DataFrame, finders: Sequence[Finder], per_type: int = 50, context: int = 20
-) -> DataFrame:
+def sample_findings(records: DataFrame, finders: Sequence[Finder], per_type: int = 50, context: int = 20) -> DataFrame:
     """A repeatable sample of each type's findings, with ``context`` code points on either side.
 
     It takes the findings with the least hashes. Each task forwards only its own best ones.
@@ -185,9 +183,7 @@ def unlisted_mentions(records: DataFrame, finders: Sequence[Finder]) -> DataFram
         return F.when(count_where(F.col("listed"), lambda one: F.lower(one) == handle) == 0, handle)
 
     unlisted = found.select(SEQ, F.explode(F.array_compact(F.transform(mentions, if_unlisted))).alias("handle"))
-    counts = unlisted.groupBy("handle").agg(
-        F.count("*").alias("n_unlisted"), F.countDistinct(SEQ).alias("n_records")
-    )
+    counts = unlisted.groupBy("handle").agg(F.count("*").alias("n_unlisted"), F.countDistinct(SEQ).alias("n_records"))
     known = list_identities(records).select(F.lower("screen_name").alias("handle")).distinct()
     flagged = known.withColumn("known_elsewhere", F.lit(True))
     return counts.join(flagged, "handle", "left").fillna(False, ["known_elsewhere"])

@@ -92,9 +92,7 @@ def backfill(
     return [one for one in outstanding if str(one) not in finished]
 
 
-def upsert_release(
-    batch: DataFrame, *, vault: str, output: str, quarantine: str, key: str, policy: Policy
-) -> None:
+def upsert_release(batch: DataFrame, *, vault: str, output: str, quarantine: str, key: str, policy: Policy) -> None:
     """Merge a batch into a de-identified table that has one row for each post id.
 
     The record with the highest ``seq`` wins, and ``first_seq`` keeps the lowest, so batches may come

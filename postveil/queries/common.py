@@ -25,9 +25,7 @@ NEXT_EXAMPLE_KEY = "next-key"
 SECOND_DELIVERY_STARTS = "2024-03-08 00:00:00"
 
 
-def load_finders(
-    spark: SparkSession, data_dir: str, entity_types: Iterable[str] = MASKED_TYPES
-) -> list[Finder]:
+def load_finders(spark: SparkSession, data_dir: str, entity_types: Iterable[str] = MASKED_TYPES) -> list[Finder]:
     """The built-in detectors, with the places of the ``gazetteer`` table."""
     return built_in_finders(load_table(spark, data_dir, "gazetteer"), entity_types)
 

@@ -11,11 +11,10 @@ from postveil.functions import recognizers, replacements, urls
 from postveil.functions.findings import find_all, of_types
 from postveil.functions.masking import merge_overlaps, replace_ranges
 from postveil.functions.posts import PostSlot
-from postveil.functions.registry import REGISTRY, score_in_context
 from postveil.layout import SEQ, TEXT
 from postveil.operators import redaction
 from postveil.operators.custom_recognizers import load_recognizers
-from postveil.operators.detection import Finder, list_findings, with_findings
+from postveil.operators.detection import Finder, FullRegistry, list_findings, with_findings
 from postveil.operators.frames import spread, unnest
 from postveil.operators.identities import list_identities
 from postveil.operators.joins import attach_lookup
@@ -59,8 +58,7 @@ def detect_pii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_pii_full_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the wider registry, such as bank and id numbers, scored by their context."""
-    found = with_findings(_own_texts(spark, data_dir), REGISTRY)
-    return unnest(found, score_in_context(F.col(TEXT), F.col("findings")), SEQ)
+    return list_findings(_own_texts(spark, data_dir), [FullRegistry()]).drop(TEXT)
 
 
 def redact_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # The padded forms of the pseudonym key are literals of the plan; hide them where it is printed.
+    # The padded forms of the pseudonym key stand in the plan before it is optimized; hide them there.
     "spark.sql.redaction.string.regex": "[0-9A-F]{128}",
     "spark.ui.enabled": "false",
     # Checkpoints may hold clear text, so let Spark remove them once they are out of use.

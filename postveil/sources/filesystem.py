@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def without_globs(path: str) -> str:
+    """``path`` escaped so that a reader does not take any of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """Hadoop's file system API under a session's configuration. It is for metadata, not for data."""
 
@@ -38,6 +44,12 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """Of the paths in ``folder`` whose name matches the glob ``pattern``, the last by name."""
+        system, location = self._open(f"{without_globs(folder)}/{pattern}")
+        matches = system.globStatus(location)
+        return matches[-1].getPath().toString() if matches else None
+
     def count_inputs(self, rows: DataFrame) -> int:
         """The number of files that ``rows`` is read from, without fetching each name as ``inputFiles`` does."""
         return len(rows._jdf.inputFiles())

@@ -32,9 +32,7 @@ def read_vault_files(spark: SparkSession, source: str) -> DataFrame:
     # Spark gives no row for a file of zero bytes, but it does list it.
     uris = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
     listed = uris.select(relative_file_name(spark, source, "uri").alias("file_name"))
-    return listed.join(bodies, "file_name", "full").select(
-        "file_name", F.coalesce("value", F.lit("")).alias("body")
-    )
+    return listed.join(bodies, "file_name", "full").select("file_name", F.coalesce("value", F.lit("")).alias("body"))
 
 
 def parse_vault_files(files: DataFrame) -> DataFrame:
@@ -70,9 +68,7 @@ def rejected_members(members: DataFrame) -> DataFrame:
 def loaded_pairs(members: DataFrame) -> DataFrame:
     """One (name, pseudonym, screen_name, file_name, is_current) for each pair, from its last member."""
     entries = members.withColumn("entry_no", F.struct("file_name", "place"))
-    return distinct_pairs(entries).select(
-        "name", "pseudonym", "screen_name", "entry_no.file_name", "is_current"
-    )
+    return distinct_pairs(entries).select("name", "pseudonym", "screen_name", "entry_no.file_name", "is_current")
 
 
 def write_vault_files(pairs: DataFrame, path: str, members_per_file: int = MEMBERS_PER_FILE) -> str:

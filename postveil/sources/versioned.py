@@ -10,7 +10,6 @@ the table that it is reading, and nothing is ever overwritten or deleted::
 
 from __future__ import annotations
 
-import bisect
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postveil.functions.sql import identifier
-from postveil.sources.filesystem import Files
+from postveil.sources.filesystem import Files, without_globs
 
 WRITE_ID = "write_id"
 
@@ -66,8 +65,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
-        newest = self._newest_number()
-        self.version = Version(**json.loads(self._files.read_text(self._version_file(newest)))) if newest else Version()
+        newest = self._files.last_match(f"{self.path}/_versions", "*.json")
+        self.version = Version(**json.loads(self._files.read_text(newest))) if newest else Version()
 
     @property
     def exists(self) -> bool:
@@ -141,27 +140,14 @@ class VersionedTable:
             batches={**earlier.batches, **({batch.stream: batch.number} if batch else {})},
             notes={**earlier.notes, **(notes or {})},
         )
-        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        self._files.create_text(f"{self.path}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
         self.version = version
         return self
 
     def _load(self, schema: StructType) -> DataFrame:
         options = {"basePath": f"{self.path}/data", **_FORMAT_OPTIONS.get(self.version.file_format, {})}
-        return self.spark.read.load(self.folders(), self.version.file_format, schema, **options)
-
-    def _newest_number(self) -> int:
-        """Versions count from 1 without gaps, so a search finds the last of a long-running stream's quickly."""
-
-        def is_missing(number: int) -> bool:
-            return not self._files.is_file(self._version_file(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
+        folders = [without_globs(folder) for folder in self.folders()]
+        return self.spark.read.load(folders, self.version.file_format, schema, **options)
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{WRITE_ID}={write}"

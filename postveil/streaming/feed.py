@@ -51,9 +51,7 @@ def publish_first_deliveries(
     return for_each_batch(records, schedule, handle)
 
 
-def monitor_hourly(
-    records: DataFrame, schedule: Schedule, *, output: str, finders: Sequence[Finder]
-) -> StreamingQuery:
+def monitor_hourly(records: DataFrame, schedule: Schedule, *, output: str, finders: Sequence[Finder]) -> StreamingQuery:
     """Keep at ``output`` the findings, records and late records for each hour of event time and type.
 
     There is no watermark: a record counts however late it comes, and is late if that is more than an

@@ -84,3 +84,13 @@ def ingest_files(
                 VersionedTable(arrived.sparkSession, path).append(rows, batch=batch)
 
     return for_each_batch(ndjson.stream_lines(spark, source), schedule, handle)
+
+
+def ingest_report(table: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each file, its lines according to the ledger, and its records, ids and reposts in the table."""
+    loaded = table.groupBy("file_name").agg(
+        F.count("*").alias("n_records"),
+        F.countDistinct("id").alias("n_ids"),
+        F.count_if(F.isnotnull("retweeted_status")).alias("n_reposts"),
+    )
+    return ndjson.account_for_lines(ledger).drop("n_records").join(loaded, "file_name", "left").fillna(0)

@@ -6,15 +6,13 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from postveil.functions import recognizers
 from postveil.functions.findings import Recognizer
-from postveil.functions.registry import CONTEXT_BOOST, REGISTRY, score_in_context
+from postveil.functions.registry import CONTEXT_BOOST, REGISTRY
 from postveil.operators import lexicon
 from postveil.operators.custom_recognizers import load_recognizers
-from postveil.operators.detection import OnlyTypes, list_findings, with_findings
-from postveil.operators.frames import unnest
+from postveil.operators.detection import FullRegistry, OnlyTypes, list_findings
 from postveil.operators.python_detector import PythonDetector
 from postveil.operators.redaction import Policy, redact_column, redact_fields
 from postveil.queries.text import detect_pii, detect_pii_full_registry
@@ -122,9 +120,10 @@ def test_the_registry_finds_each_form_and_checks_its_digits(spark):
 
 
 def test_a_word_nearby_raises_the_score(spark):
-    found = with_findings(texts(spark, [f"{lead} 000123456789" for lead in ("order", "my Bank:", "banker")]), REGISTRY)
-    scored = unnest(found, score_in_context(F.col("text"), F.col("findings")), "seq")
-    assert by_seq(scored, "score") == pytest.approx([0.05, 0.05 + CONTEXT_BOOST, 0.05])
+    rows = texts(spark, [f"{lead} 000123456789" for lead in ("order", "my Bank:", "banker")])
+    assert by_seq(list_findings(rows, [FullRegistry()]), "score") == pytest.approx([0.05, 0.05 + CONTEXT_BOOST, 0.05])
+    masked = by_seq(redact_column(rows, Policy([FullRegistry(least_score=0.3)])), "text")
+    assert masked == ["order 000123456789", "my Bank: <BANK_ACCOUNT>", "banker 000123456789"]
 
 
 def test_the_registry_covers_the_built_in_patterns_on_the_test_tables(spark, data_dir):

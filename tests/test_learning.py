@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from postveil.functions import recognizers
 from postveil.learning.annotations import training_texts
+from postveil.learning.places import LikelyPlaces, train_place_filter
 from postveil.learning.tagger import TAGGED_TYPES, EntityTagger
 from postveil.learning.triage import train_triage, triage
+from postveil.operators.lexicon import compile_names
 from postveil.operators.redaction import Policy, redact_fields
 from postveil.queries import models
 from tests import plain
@@ -112,6 +114,15 @@ def test_a_tagger_masks_nested_posts_together_with_the_patterns(spark):
     )
 
 
+def test_a_place_filter_spares_a_first_name_that_is_also_a_place(spark):
+    examples = [("stuck in Paris again", [mark("LOCATION", 9, 14)]), ("thanks Paris for this", [None])] * 10
+    annotated = frame(spark, ANNOTATED, [(number, "train", *example) for number, example in enumerate(examples)])
+    places = compile_names(["Paris"], "LOCATION")
+    policy = Policy([LikelyPlaces(places, train_place_filter(annotated, places))])
+    masked = redact_fields(texts(spark, ["thanks Paris for being in Paris again", None]), policy)
+    assert by_seq(masked, "text") == ["thanks Paris for being in <LOCATION> again", None]
+
+
 def test_triage_works_without_training_texts_and_gives_no_text_zero(spark):
     classifier = train_triage(frame(spark, ANNOTATED, []))
     scored = triage(texts(spark, [None, "", "Ann"]), classifier).withColumn("both", F.struct("score", "flagged"))

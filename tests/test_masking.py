@@ -98,6 +98,12 @@ def test_a_type_outside_the_policy_does_not_widen_a_range(spark):
     assert masked(spark, ["bob@mail.example"], Policy([recognizers.MENTION])) == ["bob<MENTION>.example"]
 
 
+def test_allowed_strings_stay_but_do_not_shield_others(spark, policy):
+    lenient = dataclasses.replace(policy, allowed={"today", "@help"})
+    [result] = masked(spark, ["@help today, ann@help.example Today"], lenient)
+    assert result == "@help today, <EMAIL_ADDRESS> <DATE_TIME>"
+
+
 def test_patterns_may_use_groups_quotes_and_empty_matches(spark):
     finders = [Recognizer("TWICE", r"(\w)\1"), Recognizer("IT'S", r"'\$\{x}|[${]y}"), Recognizer("RUN", r"(?<=#)\d*")]
     assert masked(spark, ["# a #12 book '${x} $y} #"], Policy(finders)) == ["# a #<RUN> b<TWICE>k <IT'S> <IT'S> #"]

@@ -23,7 +23,7 @@ def _stated_queries():
 def test_query_equals_its_sql(spark, duck, data_dir, query, sql):
     result, expected = query(spark, data_dir), duck.sql(sql)
     assert result.columns == expected.columns
-    assert bag_of(result) == bag_of(expected.fetchall())
+    assert bag_of(result) == bag_of(expected.fetchall()) != bag_of([])
 
 
 def test_identity_estimates_are_within_five_percent(spark, duck, data_dir):

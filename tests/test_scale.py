@@ -8,11 +8,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from postveil.functions import recognizers
 from postveil.operators import graph, ordering
 from postveil.operators.deidentify import deidentify
 from postveil.operators.identities import list_identities
 from postveil.operators.joins import attach_lookup, lookup_join
 from postveil.queries import audits, jobs, text
+from postveil.queries.common import load_stored
 from postveil.sources.tables import load_table
 from tests import plain
 from tests.builders import KEY, bag_of, by_seq, frame, physical_plan
@@ -87,9 +89,14 @@ def test_records_are_not_shuffled_unless_the_vault_overrides_the_key(spark, data
     assert plan.count("isLuhnNumber") == 1
 
 
-def test_a_printed_plan_does_not_show_the_key(spark, data_dir, policy, capsys):
-    plan = physical_plan(deidentify(load_table(spark, data_dir, "posts"), policy, KEY), capsys)
-    assert bytes(byte ^ 0x36 for byte in KEY.encode()).hex() not in plan.lower()
+def test_a_printed_plan_does_not_show_the_key(spark, data_dir, policy, configure, capsys):
+    padded_key = bytes(byte ^ 0x36 for byte in KEY.encode()).hex().upper()
+    changed = deidentify(load_table(spark, data_dir, "posts"), policy, KEY, load_stored(spark, data_dir))
+    changed.explain("extended")
+    assert padded_key not in capsys.readouterr().out
+    # Spark writes parts of the physical plan to its event log without redacting them.
+    configure("spark.sql.redaction.string.regex", "(?!)")
+    assert padded_key not in physical_plan(changed, capsys)
 
 
 def test_listing_identities_reads_no_other_fields(spark, data_dir, capsys):
@@ -103,7 +110,8 @@ def test_listing_identities_reads_no_other_fields(spark, data_dir, capsys):
     "query", [text.detect_pii, text.filter_findings, audits.redaction_mode_diff, audits.residual_identity_leaks]
 )
 def test_each_text_is_searched_once(spark, data_dir, capsys, query):
-    assert physical_plan(query(spark, data_dir), capsys).count("RLIKE") == 1
+    plan = physical_plan(query(spark, data_dir), capsys)
+    assert plan.count(recognizers.EMAIL_ADDRESS.hint) == plan.count(recognizers.DATE_TIME.hint) == 1
 
 
 def test_a_preview_pushes_its_bound_into_the_scan(spark, data_dir, capsys):

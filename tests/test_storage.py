@@ -47,10 +47,12 @@ def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, tmp_path)
     assert ids(spark, tmp_path) == [0]
 
 
-def test_the_newest_of_many_versions_is_opened(spark, tmp_path):
-    for number in range(1, 20):
-        write_tree(tmp_path, {f"_versions/{number:08d}.json": [{"number": number}]})
-        assert VersionedTable(spark, str(tmp_path)).version.number == number
+def test_a_table_stays_readable_after_its_owner_removed_old_versions(spark, tmp_path):
+    path = tmp_path / "[odd] {name}*"
+    for count in range(3):
+        publish(spark.range(count), str(path))
+    (path / "_versions" / "00000001.json").unlink()
+    assert ids(spark, path) == [0, 1]
 
 
 def test_a_replayed_batch_is_taken_once(spark, tmp_path):
