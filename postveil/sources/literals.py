@@ -45,7 +45,8 @@ def reread_column(lines: Column) -> Column:
     def reread_lines(batch: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(reread, batch), columns=["status", "json"])
 
-    return reread_lines(lines)
+    # A line may be cut inside a character, which Arrow would refuse.
+    return reread_lines(F.make_valid_utf8(lines))
 
 
 def _read_json(line: str) -> object:

@@ -41,7 +41,11 @@ def stream_lines(spark: SparkSession, source: str, patterns: Sequence[str] = ())
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn (file_name, block, line), in the order in which it was read, into (seq, file_name, line)."""
+    """Turn (file_name, block, line), in the order in which it was read, into (seq, file_name, line).
+
+    The numbers depend on how the files are split. They are the same when a task is repeated, but cache the
+    result before joining it to itself.
+    """
     seq = F.struct("file_name", "block", F.monotonically_increasing_id().alias("row"))
     return lines.select(seq.alias(SEQ), "file_name", "line")
 

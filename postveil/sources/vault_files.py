@@ -46,7 +46,7 @@ def parse_vault_files(files: DataFrame) -> DataFrame:
     def parse_bodies(bodies: pd.Series) -> pd.Series:
         return bodies.map(members_of)
 
-    return unnest(files, parse_bodies("body"), "file_name", index="place")
+    return unnest(files, parse_bodies(F.make_valid_utf8("body")), "file_name", index="place")
 
 
 def members_of(body: str) -> list[dict[str, str | None]]:

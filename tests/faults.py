@@ -1,10 +1,12 @@
-"""Stopping a job at the worst moment."""
+"""Failures at the worst moment."""
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from postveil.sources.filesystem import Files
 
 
@@ -22,3 +24,12 @@ def stop_before_publishing(path: str) -> AbstractContextManager:
         create_text(files, target, text)
 
     return mock.patch.object(Files, "create_text", stopping)
+
+
+def lose_cached_blocks(spark: SparkSession) -> int:
+    """Drop the blocks of everything cached, as the loss of its executors would, and say how many tables that hit."""
+    context = spark.sparkContext._jsc
+    cached = list(context.getPersistentRDDs())
+    for number in cached:
+        context.env().blockManager().master().removeRdd(number, True)
+    return len(cached)

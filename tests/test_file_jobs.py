@@ -23,6 +23,7 @@ from tests.builders import (
     published_json,
     write_tree,
 )
+from tests.faults import lose_cached_blocks
 
 DEEPEST = {"text": 'in "Paris"\n', "user": person("Cy"), "extended_entities": mentioning(person("Dee"), None)}
 RECORDS = [
@@ -81,6 +82,22 @@ def test_a_large_file_is_written_by_several_tasks_and_stays_in_order(spark, tmp_
     assert len(list((tmp_path / "output" / "data").rglob("part-*"))) > 1
 
 
+def test_lost_blocks_are_computed_again_and_keep_their_pseudonyms(spark, tmp_path, settings, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "4000")
+    register = Vault.register
+
+    def register_and_lose_blocks(*arguments):
+        register(*arguments)
+        assert lose_cached_blocks(spark) > 0
+
+    monkeypatch.setattr(Vault, "register", register_and_lose_blocks)
+    posts = [{"id": number, "user": person("Bob" if number % 3 else "Ann")} for number in range(200)]
+    deidentify_files(spark, write_tree(tmp_path / "in", {"a": posts}), **settings, per_file=True)
+    assert [(record["id"], record["user"]["name"]) for record in published_json(spark, settings["output"])] == [
+        (number, plain.pseudonym("Bob") if number % 3 else "7") for number in range(200)
+    ]
+
+
 def test_no_record_is_published_if_the_vault_cannot_be(spark, tmp_path, settings, monkeypatch):
     def fail(*_):
         raise OSError("the vault is full")

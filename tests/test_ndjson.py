@@ -133,3 +133,12 @@ def test_lines_keep_their_order_across_the_blocks_of_a_file(spark, configure, tm
     numbers = [f"line\r{number}" for number in range(200)]
     (tmp_path / "b.gz").write_bytes(gzip.compress(b"packed\n"))
     assert by_seq(ndjson.read_lines(spark, write_tree(tmp_path, {"a": numbers})), "line") == [*numbers, "packed"]
+
+
+def test_a_line_cut_inside_a_character_is_rejected_unchanged(spark, tmp_path):
+    cut = '{"text": "é'.encode()[:-1]
+    (tmp_path / "a").write_bytes(cut + b'\n{"text": "whole"}\r\n')
+    parsed = ndjson.parse_lines(ndjson.read_lines(spark, str(tmp_path)))
+    assert bag_of(parsed.select("status", F.col("line").cast("binary"))) == bag_of(
+        [("rejected", cut), ("json", b'{"text": "whole"}\r')]
+    )

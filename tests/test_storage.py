@@ -114,6 +114,12 @@ def test_both_member_forms_load_and_the_rest_is_quarantined(spark, tmp_path):
     assert refused == ["b.json"] * 3 + ["c.json"] * 2 + ["cut.json", "empty.json", "glued.json"]
 
 
+def test_a_vault_file_cut_inside_a_character_is_quarantined(spark, tmp_path):
+    (tmp_path / "cut.json").write_bytes('{"1": ["José'.encode()[:-1])
+    assert not load(spark, f"{tmp_path}/cut.json", tmp_path / "bad")
+    assert read_published(spark, f"{tmp_path}/bad").select("file_name").collect() == [("cut.json",)]
+
+
 def test_a_stored_vault_can_start_from_files(spark, tmp_path):
     source = write_tree(tmp_path / "in", HANDED_OVER)
     vault = start_vault_from_files(spark, source=source, vault=f"{tmp_path}/vault", quarantine=f"{tmp_path}/bad")
