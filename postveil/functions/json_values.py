@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from postveil.functions.arrays import unfold_sql
-from postveil.functions.sql import evaluate, identifier
+from postveil.functions.sql import evaluate, identifier, literal
 
 OBJECT = "map<string,variant>"
 
@@ -27,16 +27,23 @@ OBJECT = "map<string,variant>"
 MAX_DEPTH_SQL = "length(regexp_replace(to_json(record), '[^{\\\\[]+', ''))"
 _USUAL_DEPTH = 6
 
+_ESCAPE = r"\u"
+_HALF_A_PAIR = r"\\u(?i:d[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f])"
+
 
 def parse_object(text: Column) -> Column:
     """``text`` as a variant if it is one strict JSON object, from its first character on, without a repeated key.
 
     Spark's parser stops at the end of the first value and would accept two records glued together.
-    So the text is followed by its own hash, which the parser must reach next.
+    So the text is followed by its own hash, which the parser must reach next. Half a surrogate pair is
+    turned down too: it would be stored as ``?``, and so could make a key repeat after parsing.
     """
     return evaluate(
         text=text,
-        pair="if(startswith(text, '{'), try_parse_json(concat('[', text, ',', xxhash64(text), ']')), NULL)",
+        is_torn=f"contains(text, {literal(_ESCAPE)}) AND text RLIKE {literal(_HALF_A_PAIR)}",
+        pair="""
+            if(startswith(text, '{') AND NOT is_torn,
+               try_parse_json(concat('[', text, ',', xxhash64(text), ']')), NULL)""",
         result="if(try_variant_get(pair, '$[1]', 'bigint') = xxhash64(text), variant_get(pair, '$[0]'), NULL)",
     )
 

@@ -18,6 +18,9 @@ from postveil.operators.revision import Revision
 
 ROLES = ("author", "mention")
 
+# The fields that can identify a person, and their columns in a list of identities.
+LISTED_AS = {"id": "user_id", "name": "name", "screen_name": "screen_name"}
+
 
 def list_identities(records: DataFrame, *keep: str | Column) -> DataFrame:
     """One row for each identity: (seq, pos, path, role, user_id, name, screen_name) and ``keep``.
@@ -76,7 +79,7 @@ def replace_identities(
     revision: Revision, key: str, stored: DataFrame | None, by: str = "name", roles: Collection[str] = ROLES
 ) -> Revision:
     """Add to ``revision`` what ``pseudonymize`` does."""
-    values = identities(revision.schema)["user_id" if by == "id" else by].cast("array<string>")
+    values = identities(revision.schema)[LISTED_AS[by]].cast("array<string>")
     edits = {}
     for post in post_slots(revision.schema):
         if "author" in roles and post.has(AUTHOR):

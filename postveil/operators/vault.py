@@ -13,7 +13,7 @@ from postveil.functions.pseudonyms import keyed_pseudonym
 from postveil.layout import SEQ
 from postveil.operators.frames import unnest
 from postveil.operators.graph import follow_pointers
-from postveil.operators.identities import last_seen
+from postveil.operators.identities import LISTED_AS, last_seen
 from postveil.operators.joins import lookup_join
 
 
@@ -54,19 +54,20 @@ def build_entries(identities: DataFrame, key: str) -> DataFrame:
     return summary.select("name", pseudonym, "last.screen_name", "last_seq", "n_seen")
 
 
-def build_account_entries(identities: DataFrame, key: str) -> DataFrame:
-    """Like ``build_entries``, but for each account id, with the last name and handle seen."""
+def build_entries_by(identities: DataFrame, key: str, by: str) -> DataFrame:
+    """One entry for each value of the identifying field ``by``, with the other fields as last seen."""
+    column = LISTED_AS[by]
     summary = (
-        identities.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
+        identities.where(F.isnotnull(column))
+        .groupBy(column)
         .agg(
-            last_seen("name", "screen_name").alias("last"),
+            last_seen(*[other for other in LISTED_AS.values() if other != column]).alias("last"),
             F.countDistinct("name").alias("n_names"),
             F.count("*").alias("n_seen"),
         )
     )
-    pseudonym = keyed_pseudonym(F.col("user_id"), key).alias("pseudonym")
-    return summary.select("user_id", pseudonym, "last.*", "n_names", "n_seen")
+    pseudonym = keyed_pseudonym(F.col(column), key).alias("pseudonym")
+    return summary.select(column, pseudonym, "last.*", "n_names", "n_seen")
 
 
 def look_up(identities: DataFrame, entries: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from postveil.operators.deidentify import deidentify
 from postveil.operators.identities import list_identities, pseudonymize
 from postveil.operators.ordering import in_file_order
 from postveil.operators.redaction import Policy
-from postveil.operators.vault import build_account_entries
+from postveil.operators.vault import build_entries_by
 from postveil.session import cut_lineage
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import WRITE_ID, VersionedTable, publish, require_apart
@@ -128,11 +128,11 @@ def upsert_release(batch: DataFrame, *, vault: str, output: str, quarantine: str
     table.append(merged, dropping=touched)
 
 
-def pseudonymize_accounts(records: DataFrame, *, vault: str, output: str, key: str) -> None:
-    """Publish the records with pseudonyms of account ids, and before them the table of accounts."""
-    require_apart(records.sparkSession, output, vault)
-    publish(build_account_entries(list_identities(records), key), vault)
-    publish(pseudonymize(records, key, by="id"), output)
+def pseudonymize_table(records: DataFrame, *, by: str, entries: str, output: str, key: str) -> None:
+    """Publish the records with pseudonyms of the identifying field ``by``, and first this run's ``entries``."""
+    require_apart(records.sparkSession, output, entries)
+    publish(build_entries_by(list_identities(records), key, by), entries)
+    publish(pseudonymize(records, key, by=by), output)
 
 
 def export_ndjson(records: DataFrame, output: str, order: Sequence[str] = ()) -> VersionedTable:

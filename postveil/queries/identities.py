@@ -9,7 +9,7 @@ from postveil.functions.pseudonyms import keyed_pseudonym
 from postveil.layout import SEQ
 from postveil.operators import vault
 from postveil.operators.identities import list_identities, pseudonymize
-from postveil.plans.table_jobs import pseudonymize_accounts
+from postveil.plans.table_jobs import pseudonymize_table
 from postveil.plans.vault_jobs import export_vault_files, import_vault_files
 from postveil.queries.common import EXAMPLE_KEY, load_stored, start_vault
 from postveil.session import scratch_folder
@@ -56,7 +56,7 @@ def pseudonymize_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records under pseudonyms of account ids, and return that run's vault."""
     folder = scratch_folder(spark, "accounts")
     posts = load_table(spark, data_dir, "posts")
-    pseudonymize_accounts(posts, vault=f"{folder}/vault", output=f"{folder}/records", key=EXAMPLE_KEY)
+    pseudonymize_table(posts, by="id", entries=f"{folder}/vault", output=f"{folder}/records", key=EXAMPLE_KEY)
     return read_published(spark, f"{folder}/vault")
 
 

@@ -32,7 +32,7 @@ def reread(line: str | None) -> tuple[str | None, str | None]:
             try:
                 record = read(line.strip(string.whitespace))
                 if isinstance(record, dict):
-                    return status, json.dumps(record, allow_nan=False)
+                    return status, _as_json(record)
             except UNREADABLE:
                 continue
     return None, None
@@ -60,5 +60,9 @@ def _read_literal(line: str) -> object:
         is_plain_value = isinstance(node, ast.Constant) and isinstance(node.value, _PLAIN_VALUES)
         if not (is_plain_value or isinstance(node, _PLAIN_NODES)):
             raise ValueError(f"{type(node).__name__} has no JSON form")
-    # Keys that are not strings become strings in JSON, which may make them repeat.
-    return json.loads(json.dumps(ast.literal_eval(tree)))
+    return ast.literal_eval(tree)
+
+
+def _as_json(record: dict) -> str:
+    """Keys may come to repeat when they become strings or lose half a surrogate pair, so this writes twice."""
+    return json.dumps(json.loads(json.dumps(record, allow_nan=False, ensure_ascii=False).encode(errors="replace")))

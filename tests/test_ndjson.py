@@ -17,6 +17,7 @@ PARSED = {
     '{"id": 9223372036854775807, "text": "\\ud83d\\ude00"}': ("json", {"id": 2**63 - 1, "text": "😀"}),
     ' \f{"a": 1, "a": {"b": 2, "b": 3}}\r': ("json", {"a": {"b": 3}}),
     "{}": ("json", {}),
+    '{"\\ud800": 1, "\\uDC00": "cut \\ud83d"}': ("json", {"?": "cut ?"}),
     "{'id': -2, 'text': None, 'cut': True}": ("recovered", {"id": -2, "text": None, "cut": True}),
     "{'text': \"None of it's True\", 1: [0.5,]}": ("recovered", {"text": "None of it's True", "1": [0.5]}),
     "": ("blank", None),
