@@ -164,9 +164,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def require_apart(spark: SparkSession, output: str, *secrets: str) -> None:
-    """Refuse locations for clear data that would be handed out together with ``output``."""
+    """Refuse locations for clear data that would be handed out with ``output`` or replace each other."""
     files = Files(spark)
-    public = files.qualified(output).rstrip("/") + "/"
-    for secret in secrets:
-        if (files.qualified(secret) + "/").startswith(public):
-            raise ValueError(f"{secret} holds clear data and must lie outside {output}")
+    public, *private = (files.qualified(path).rstrip("/") + "/" for path in (output, *secrets))
+    for path in private:
+        if path.startswith(public):
+            raise ValueError(f"{path} holds clear data and must lie outside {output}")
+        if private.count(path) > 1:
+            raise ValueError(f"{path} cannot hold two tables")

@@ -68,6 +68,11 @@ def test_clear_data_may_not_lie_inside_the_output(spark, tmp_path):
             require_apart(spark, f"{tmp_path}/out/", inside)
 
 
+def test_a_quarantine_may_not_replace_the_vault(spark, tmp_path):
+    with pytest.raises(ValueError, match="two tables"):
+        require_apart(spark, f"{tmp_path}/out", f"{tmp_path}/secret", f"{tmp_path}/secret/")
+
+
 def test_stored_entries_win_and_a_repeated_run_adds_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vault_store, "MOST_WRITES", 2)
     stored = [(4, "6", "Ann", "older"), (9, "7", "Ann", None), (2, "8", None, "x")]
