@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,16 +91,17 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFr
     hot = _hot_keys(rows, on)
     if not hot:
         return rows.join(table.hint("merge"), on, how)
-    splits = F.broadcast(rows.sparkSession.createDataFrame(hot, "_hash bigint, _salts int"))
-    salts = F.coalesce("_salts", F.lit(1))
+    key_hash, n_salts, salt = (f"_{name}_{uuid.uuid4().hex}" for name in ("hash", "salts", "salt"))
+    splits = F.broadcast(rows.sparkSession.createDataFrame(hot, f"{key_hash} bigint, {n_salts} int"))
+    salts = F.coalesce(n_salts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", F.xxhash64(on)).join(splits, "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key_hash, F.xxhash64(on)).join(splits, key_hash, "left")
+        return marked.withColumn(salt, value).drop(key_hash, n_salts)
 
     left = salted(rows, F.spark_partition_id() % salts)
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right.hint("merge"), [on, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [on, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, on: str) -> list[tuple[int, int]]:
