@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postveil.functions.sql import identifier
 from postveil.operators.joins import lookup_join
 from postveil.session import cut_lineage
 
@@ -62,3 +64,13 @@ def attach(rows: DataFrame, findings: DataFrame, *key: Column) -> DataFrame:
     table = settle(findings.select(packed.alias(on), *added))
     keyed = rows.withColumn(on, F.struct(*map(Column.alias, key, findings.columns))).drop(*added)
     return lookup_join(keyed, table, on).drop(on)
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` filter rows or change ``text``, and return exactly the columns of ``docs``.
+
+    The step sees ``doc_id``, ``text`` and a struct ``others``, so it cannot replace any other column.
+    """
+    others = F.struct(*map(identifier, docs.drop("doc_id", "text").columns), F.lit(0).alias(spare_name()))
+    stepped = step(docs.select("doc_id", "text", others.alias("others")))
+    return stepped.select("doc_id", "text", "others.*").select(*map(identifier, docs.columns))

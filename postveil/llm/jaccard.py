@@ -24,9 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postveil.functions.sql import identifier
 from postveil.llm.census import Features, Shared, with_census
-from postveil.llm.documents import attach, settle, spare_name, text_bytes
+from postveil.llm.documents import attach, keeping_columns, settle, text_bytes, whole_text
 from postveil.llm.overlap_join import least_linked, least_overlap, overlaps, similar_pairs
 from postveil.llm.vectors import (
     combine,
@@ -103,16 +102,13 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.75, shingle_words: in
 
     Of rows that are equal in id and text, the one whose other columns read first stays.
     """
-    row = spare_name()
-    packed = docs.select("doc_id", "text", F.struct(*_other_columns(docs)).alias(row))
-    kept = similarity_groups(packed, threshold, shingle_words, count_links=False).where("is_representative")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.col(row).cast("string"))
-    once = kept.withColumn("number", F.row_number().over(repeats)).where("number = 1")
-    return once.select("doc_id", "text", f"{row}.*").select(*map(identifier, docs.columns))
 
+    def representatives(texts: DataFrame) -> DataFrame:
+        kept = similarity_groups(texts, threshold, shingle_words, count_links=False).where("is_representative")
+        repeats = Window.partitionBy("doc_id", F.xxhash64(whole_text())).orderBy(F.col("others").cast("string"))
+        return kept.withColumn("number", F.row_number().over(repeats)).where("number = 1")
 
-def _other_columns(docs: DataFrame) -> list[str]:
-    return [identifier(name) for name in docs.drop("doc_id", "text").columns]
+    return keeping_columns(docs, representatives)
 
 
 def _digest() -> Column:

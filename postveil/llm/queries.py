@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postveil.llm.chunk_dedup import find_repeated_chunks
+from postveil.llm.decontamination import find_contamination
 from postveil.llm.documents import text_bytes
 from postveil.llm.jaccard import similarity_groups
+from postveil.llm.language import identify_language, train_dictionaries
+from postveil.llm.packing import pack_documents
+from postveil.llm.sharding import assign_shards
 from postveil.llm.spans import kept_bytes, kept_text, removed_bytes
 from postveil.llm.suffix_dedup import find_repeated_passages
+from postveil.llm.toxicity import score_categories, train_chain
 from postveil.sources.tables import load_table
 
+N_SHARDS = 16
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, what goes if every 50-byte string of an earlier one goes, and a digest of the rest."""
@@ -30,6 +37,51 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(_texts(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them are held out of training, to judge it by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    identified = identify_language(docs.drop("lang"), train_dictionaries(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of equally many rows, clustered by language, source and size.
+
+    All runs move when a shard is added, so there is no ``grown_shard``.
+    """
+    described = load_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.length(text_bytes()).cast("bigint") + 1).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+    )
+    return assign_shards(described, ["lang", "source", "size"], N_SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "cast(NULL AS int) AS grown_shard"
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds items of the ``benchmark`` table, which, and how closely at most."""
+    return find_contamination(_texts(spark, data_dir), load_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id", "contaminated", "matches.item_id AS item_ids", "nvl(array_max(matches.similarity), 0) AS similarity"
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in training sequences of 256 to 8,192 tokens."""
+    return pack_documents(_texts(spark, data_dir))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probabilities along the two categories that ``labels`` has: junk, then toxic."""
+    docs = _texts(spark, data_dir)
+    labels = load_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
+    scored = score_categories(docs, train_chain(docs, labels, ["junk", "toxic"]))
+    return scored.selectExpr("doc_id", "p_junk", "p_toxic", "p_toxic > 0.5 AS toxic")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents").select("doc_id", "text")
 
