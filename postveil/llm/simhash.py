@@ -25,7 +25,6 @@ def window_fingerprints(texts: DataFrame, widths: Collection[int], stride: int)
     counting, carried = counting.withColumn("digit0", F.expr("hashes[at]")), counting.columns
     for width in range(1, max(widths) + 1, 2):
         if width > 1:
-            counting = counting.selectExpr("*", f"hashes[at + {width - 2}] AS a", f"hashes[at + {width - 1}] AS b")
             counting = counting.selectExpr(*carried, *_add_two_words(width))
         if width in widths:
             counting = counting.selectExpr("*", f"{_majority(width)} AS of{width}")
@@ -58,8 +57,13 @@ def flip_masks(radius: int) -> list[int]:
 
 
 def _add_two_words(width: int) -> list[str]:
-    """The digits of the counts once ``a`` and ``b`` are added, which brings the window to ``width`` words."""
-    digits, carry = ["digit0 ^ a ^ b"], "((a & b) | (digit0 & (a | b)))"
+    """The digits of the counts once two more words bring the window to ``width``.
+
+    The words and carries are spelled out wherever they are used. Spark moves such common parts into
+    methods of their own, which keeps its main loop within the size that the JVM still compiles.
+    """
+    a, b = f"hashes[at + {width - 2}]", f"hashes[at + {width - 1}]"
+    digits, carry = [f"digit0 ^ ({a} ^ {b})"], f"(({a} & {b}) | (digit0 & ({a} ^ {b})))"
     for place in range(1, (width - 2).bit_length()):
         digits.append(f"digit{place} ^ {carry}")
         carry = f"(digit{place} & {carry})"
