@@ -20,6 +20,11 @@ def ascii_lower(value: Column) -> Column:
     return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def digest(text: Column | str) -> Column:
+    """A key under which to look up what was found in a text."""
+    return F.sha2(text, 256)
+
+
 def digits_of(value: Column) -> Column:
     """The ASCII digits of ``value``, in order."""
     return F.regexp_replace(value, "[^0-9]", "")

@@ -49,7 +49,7 @@ def score_places(rows: DataFrame, places: Finder, classifier: Classifier, record
 
 
 def _candidates(rows: DataFrame, places: Finder, record_key: str, *keep: str) -> DataFrame:
-    found = with_findings(rows, [places], record_key=record_key)
+    found = with_findings(rows, [places])
     described = evaluate(
         findings=F.col("findings"),
         tokens=F.when(F.size("findings") > 0, tokenize(F.col("text"))),

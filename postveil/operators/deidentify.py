@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postveil.functions.posts import PostSlot
 from postveil.functions.pseudonyms import keyed_pseudonym
 from postveil.functions.urls import LINK, expand_links, hide_urls
-from postveil.layout import SEQ, TEXT
+from postveil.layout import TEXT
 from postveil.operators.frames import spread
 from postveil.operators.identities import replace_identities
 from postveil.operators.redaction import Policy, mask_fields, redact_column
@@ -59,8 +59,7 @@ def strict_release(records: DataFrame, policy: Policy, key: str) -> DataFrame:
         }
 
     posts = spread(list_posts(records, chosen))
-    keyed = posts.withColumn("_post", F.struct(SEQ, "path"))
-    masked = redact_column(keyed, dataclasses.replace(policy, urls=hide_urls), record_key="_post")
+    masked = redact_column(posts, dataclasses.replace(policy, urls=hide_urls))
     keys = {
         name: keyed_pseudonym(F.concat(F.lit(prefix), F.col(name).cast("string")), key)
         for name, (_, prefix) in _STRICT_KEYS.items()

@@ -13,7 +13,7 @@ from postveil.functions.arrays import concat_present
 from postveil.functions.findings import Recognizer, find_all, of_types
 from postveil.functions.recognizers import BUILT_IN, MASKED_TYPES
 from postveil.functions.registry import REGISTRY, score_in_context
-from postveil.layout import SEQ, TEXT
+from postveil.layout import TEXT
 from postveil.operators.frames import unnest
 from postveil.operators.lexicon import lexicon_finder
 
@@ -21,7 +21,7 @@ from postveil.operators.lexicon import lexicon_finder
 class TableFinder(Protocol):
     """A detector that is more than one regular expression, such as a model or a large list of names."""
 
-    def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
+    def attach(self, rows: DataFrame, texts: Column, output: str) -> DataFrame:
         """Add the column ``output``, holding what ``find`` needs for each row's array of texts."""
 
     def find(self, text: Column, attached: Column) -> Column:
@@ -38,9 +38,9 @@ class OnlyTypes:
     finder: TableFinder
     entity_types: Sequence[str]
 
-    def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
+    def attach(self, rows: DataFrame, texts: Column, output: str) -> DataFrame:
         """Attach what the wrapped finder needs."""
-        return self.finder.attach(rows, texts, output, record_key)
+        return self.finder.attach(rows, texts, output)
 
     def find(self, text: Column, attached: Column) -> Column:
         """Its findings of the chosen types."""
@@ -53,7 +53,7 @@ class FullRegistry:
 
     least_score: float = 0.0
 
-    def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
+    def attach(self, rows: DataFrame, texts: Column, output: str) -> DataFrame:
         """Nothing has to be attached."""
         return rows
 
@@ -88,12 +88,12 @@ def finders_with_model(model: TableFinder) -> list[Finder]:
 
 
 def prepare_search(
-    rows: DataFrame, texts: Column, finders: Sequence[Finder], record_key: str = SEQ
+    rows: DataFrame, texts: Column, finders: Sequence[Finder]
 ) -> tuple[DataFrame, Callable[[Column], Column], list[str]]:
     """Make ``rows`` ready for a search of each row's array of ``texts``.
 
     Returns the rows, a function from one of those texts to its findings, and the helper columns
-    that the function reads. With recognizers alone the rows are unchanged and need no key.
+    that the function reads. With recognizers alone the rows are unchanged.
     """
     recognizers = [finder for finder in finders if isinstance(finder, Recognizer)]
     others = {
@@ -102,7 +102,7 @@ def prepare_search(
         if not isinstance(finder, Recognizer)
     }
     for column, finder in others.items():
-        rows = finder.attach(rows, texts, column, record_key)
+        rows = finder.attach(rows, texts, column)
 
     def search(text: Column) -> Column:
         found = [finder.find(text, F.col(column)) for column, finder in others.items()]
@@ -113,18 +113,14 @@ def prepare_search(
 
 
 def with_findings(
-    rows: DataFrame,
-    finders: Sequence[Finder],
-    column: str = TEXT,
-    output: str = "findings",
-    record_key: str = SEQ,
+    rows: DataFrame, finders: Sequence[Finder], column: str = TEXT, output: str = "findings"
 ) -> DataFrame:
     """Add the array of findings in ``column``. It is empty, never null, if there are none."""
-    prepared, search, helpers = prepare_search(rows, F.array(column), finders, record_key)
+    prepared, search, helpers = prepare_search(rows, F.array(column), finders)
     return prepared.withColumn(output, search(F.col(column))).drop(*helpers)
 
 
-def list_findings(rows: DataFrame, finders: Sequence[Finder], column: str = TEXT, record_key: str = SEQ) -> DataFrame:
+def list_findings(rows: DataFrame, finders: Sequence[Finder], column: str = TEXT) -> DataFrame:
     """One row for each finding in ``column``: the columns of its row, then those of the finding."""
-    found = with_findings(rows, finders, column, "_findings", record_key)
+    found = with_findings(rows, finders, column, "_findings")
     return unnest(found, F.col("_findings"), *rows.columns)

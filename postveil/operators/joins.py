@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 import re
 import uuid
 
@@ -10,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from postveil.layout import SEQ
+from postveil.functions.sql import evaluate
 from postveil.session import shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 48
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 10_000
+_RANGES = 64
 
 
 def lookup_join(
@@ -34,33 +37,43 @@ def lookup_join(
     return _salted_join(rows, table, on, how)
 
 
-def attach_lookup(records: DataFrame, keys: Column, table: DataFrame, output: str, record_key: str = SEQ) -> DataFrame:
-    """Add the map column ``output``: the entries of ``table`` for each record's array of ``keys``.
+def attach_lookup(records: DataFrame, keys: Column, table: DataFrame, output: str) -> DataFrame:
+    """Add the map column ``output``, which holds the entries of ``table`` for each record's array of ``keys``.
 
     This is how values nested in arrays are looked up, since a lambda cannot join. ``table`` has two
-    columns, a unique key and its value. The map is null where no key has an entry. Whole records
-    are shuffled only by ``record_key``, which is unique, so hot keys do not pile them up. With an
-    empty table they are not shuffled at all.
+    columns, a unique key and its value. The map is null where no key has an entry.
+
+    The table is measured first. Within the session's broadcast threshold it goes to every task, and the
+    records stay where they are. Beyond it they are shuffled once, with those of equal keys split over tasks.
     """
     key, value = table.columns
     table_bytes = measure(table)
     if table_bytes == 0:
         no_entries = F.lit(None).cast(MapType(*[column.dataType for column in table.schema]))
         return records.withColumn(output, no_entries)
-    wanted = records.select(record_key, F.array_distinct(keys).alias(key))
-    wanted = wanted.withColumn(key, F.explode_outer(key))
-    entries = F.map_from_entries(F.collect_set(F.struct(key, value)))
-    found = lookup_join(wanted, table, key, "inner", table_bytes)
-    return join_back(records, found.groupBy(record_key).agg(entries.alias(output)), record_key)
+    if table_bytes <= _broadcast_limit(records.sparkSession):
+        return _search_in_place(records, keys, table, output, table_bytes // _ROW_OVERHEAD_BYTES)
+    # Records whose keys collide in this hash only get some entries more than they asked for.
+    keys_hash = f"_keys_{uuid.uuid4().hex}"
+    hashed = records.withColumn(keys_hash, F.xxhash64(keys))
+    wanted = hashed.select(keys_hash, F.array_distinct(keys).alias(key)).withColumn(key, F.explode_outer(key))
+    entries = F.map_from_entries(F.collect_set(F.struct(key, value))).alias(output)
+    found = lookup_join(wanted, table, key, "inner", table_bytes).groupBy(keys_hash).agg(entries)
+    return _salted_join(hashed, found, keys_hash, "left").drop(keys_hash)
 
 
-def join_back(records: DataFrame, extras: DataFrame, record_key: str) -> DataFrame:
-    """Add to each record the columns of its row in ``extras``, if it has one.
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A filter that all integers in a column of ``rows`` pass, made of a few ranges that reach a scan.
 
-    Spark's estimate of exploded and regrouped rows is far too low, so it must not broadcast them.
+    Unlike a single range from the least to the greatest, it is not widened by a stray value.
     """
-    added = [column for column in extras.columns if column != record_key]
-    return records.join(extras.hint("merge"), record_key, "left").select(records["*"], *added)
+    value = F.col(column)
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.floor((value.cast("double") - float(lowest)) * _RANGES / float(highest - lowest + 1))
+    bounds = rows.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value)).collect()
+    return functools.reduce(operator.or_, [value.between(low, high) for _, low, high in bounds])
 
 
 def measure(table: DataFrame) -> int:
@@ -82,6 +95,27 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _search_in_place(records: DataFrame, keys: Column, table: DataFrame, output: str, most_rows: int) -> DataFrame:
+    """Find each key by binary search in the whole table, sorted into one array.
+
+    Unlike a literal, a subquery keeps the table's content out of the plan. It may not stand inside a
+    lambda, so it gets a column of its own; as that is read just once, Spark folds it into the search.
+    """
+    pairs = table.toDF("key", "value").where(F.isnotnull("key"))
+    entries = pairs.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(most_rows.bit_length())))
+    found = evaluate(
+        entries=F.col(output),
+        keys=F.array_distinct(keys),
+        nearest=f"""
+            transform(keys, key -> get(entries, aggregate(
+                array({steps}), 0, (at, step) -> if(get(entries, at + step).key <= key, at + step, at))))""",
+        found="filter(nearest, (entry, i) -> entry.key = keys[i])",
+        result="if(size(found) > 0, map_from_entries(found), NULL)",
+    )
+    return records.withColumn(output, entries).withColumn(output, found)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
     """Give the rows of each hot key several salts, and repeat its table rows once for each salt.
 

@@ -16,48 +16,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postveil.functions.findings import Recognizer, find_all
-from postveil.functions.strings import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR
+from postveil.functions.arrays import running_sql
+from postveil.functions.findings import FINDING, Recognizer
+from postveil.functions.sql import evaluate, literal
+from postveil.functions.strings import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR, digest
 from postveil.operators.frames import unnest
-from postveil.operators.joins import join_back, lookup_join
+from postveil.operators.joins import attach_lookup, lookup_join
 from postveil.session import cut_lineage
 
 MOST_COMPILED_NAMES = 20_000
 LONGEST_COMPILED_NAME = 128
 
-# The join compares this many code points; the rest of a longer name is checked in the text itself.
-_STEM_LENGTH = 64
-_FIRST_WORD = f"{WORD_CHAR}++|(?s:.)"
+# A name that has no word character beside it is a run of whole tokens.
+_TOKEN = f"{WORD_CHAR}++|(?s:.)"
 
 
 @dataclass(frozen=True)
 class JoinedLexicon:
-    """Finds the distinct, non-empty values of ``names.name``, however many there are.
+    """Finds the distinct, non-empty values of ``names.name``, however many and however long they are.
 
-    Two equi-joins narrow the list down to the few names that occur in each record. The first word
-    at a position tells how long a name starting there can be, and the text of those lengths is then
-    looked up. So a common first name is never paired with everyone who bears it.
+    The hash of a token tells how many tokens the names that start with it have. Only there is text of
+    those lengths cut out and looked up. So a common first name is never paired with everyone who bears it.
     """
 
     names: DataFrame
     entity_type: str
 
-    def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
-        """Add, for each row, a regular expression of the names in its texts; null if it has none."""
-        entries = self.names.select("name", F.substring("name", 1, _STEM_LENGTH).alias("stem"))
-        first_word = F.regexp_extract("stem", _FIRST_WORD, 0).alias("first_word")
-        lengths = entries.groupBy(first_word).agg(F.collect_set(F.length("stem")).alias("lengths"))
-        single_texts = rows.select(record_key, F.explode(texts).alias("_text"))
-        windows = unnest(single_texts, _windows(F.col("_text")), record_key)
-        stems = F.explode(F.transform("lengths", lambda length: F.left("window", length))).alias("stem")
-        candidates = lookup_join(windows, lengths, "first_word", "inner").select(record_key, stems)
-        present = lookup_join(candidates, entries, "stem", "inner")
-        patterns = present.groupBy(record_key).agg(_any_of(F.collect_set("name")).alias(output))
-        return join_back(rows, patterns, record_key)
+    def attach(self, rows: DataFrame, texts: Column, output: str) -> DataFrame:
+        """Add a map from the digest of each of a row's texts to its findings."""
+        name_tokens = self.names.select(_tokens("name"))
+        lengths = name_tokens.groupBy(F.expr("xxhash64(tokens[0]) AS first")).agg(
+            F.collect_set(F.size("tokens")).alias("lengths")
+        )
+        single = rows.select(F.explode(texts).alias("text")).select(digest("text").alias("digest"), _tokens("text"))
+        sized = attach_lookup(single, F.expr("transform(tokens, t -> xxhash64(t))"), cut_lineage(lengths), "lengths")
+        candidates = unnest(sized, F.when(F.isnotnull("lengths"), _possible_names()), "digest")
+        present = lookup_join(candidates, self.names, "name", "semi").groupBy("digest")
+        found = present.agg(_longest_from_the_left(self.entity_type).alias("findings"))
+        return attach_lookup(rows, F.transform(texts, digest), cut_lineage(found), output)
 
     def find(self, text: Column, attached: Column) -> Column:
         """The findings in one of the row's texts."""
-        return find_all(text, [Recognizer(self.entity_type, attached)])
+        return attached[digest(text)]
 
 
 def lexicon_finder(table: DataFrame, entity_type: str) -> Recognizer | JoinedLexicon:
@@ -105,17 +105,32 @@ def _prefix_tree(names: list[str]) -> str:
     return f"{re.escape(prefix)}(?:{branches}){'?' if names[0] == prefix else ''}"
 
 
-def _windows(text: Column) -> Column:
-    """(first_word, window) for each position at which a name may start; the window is the text from there."""
-
-    def at_each_start(pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"{NOT_AFTER_WORD}(?=({pattern}))(?:{_FIRST_WORD})"))
-
-    window = at_each_start(f"(?s:.{{1,{_STEM_LENGTH}}}+)")
-    return F.arrays_zip(at_each_start(_FIRST_WORD).alias("first_word"), window.alias("window"))
-
-
-def _any_of(names: Column) -> Column:
-    """A regular expression for an array of names. In descending order, each comes before those it starts with."""
-    literals = F.transform(F.sort_array(names, asc=False), lambda name: F.regexp_replace(name, r"\p{Punct}", r"\\$0"))
-    return F.concat(F.lit(f"{NOT_AFTER_WORD}(?:"), F.array_join(literals, "|"), F.lit(f"){NOT_BEFORE_WORD}"))
+def _tokens(column: str) -> Column:
+    return F.regexp_extract_all(column, F.lit(_TOKEN), 0).alias("tokens")
+
+
+def _possible_names() -> Column:
+    """(start_pos, name) for each run of ``tokens`` that stands free and has one of its first token's ``lengths``."""
+    is_free = f"NOT concat_ws('', get(tokens, i - 1), get(tokens, i + n)) RLIKE {literal(WORD_CHAR)}"
+    return evaluate(
+        tokens=F.col("tokens"),
+        lengths=F.col("lengths"),
+        widths="transform(tokens, token -> length(token))",
+        starts=running_sql("widths", "{0} + {1}"),
+        result=f"""
+            flatten(array_compact(transform(tokens, (token, i) -> transform(
+                filter(lengths[xxhash64(token)], n -> i + n <= size(tokens) AND {is_free}),
+                n -> struct(starts[i] AS start_pos, array_join(slice(tokens, i + 1, n), '') AS name)))))""",
+    )
+
+
+def _longest_from_the_left(entity_type: str) -> Column:
+    """The aggregate that turns the (start_pos, name) of a text into findings that do not overlap."""
+    finding = f"struct({literal(entity_type)}, one.start_pos, one.start_pos + length(one.name), one.name, 1D)"
+    return evaluate(
+        names=F.sort_array(F.collect_set(F.struct("start_pos", -F.length("name"), "name"))),
+        result=f"""
+            aggregate(names, cast(array() AS array<{FINDING}>), (taken, one) -> if(
+                one.start_pos < try_element_at(taken, -1).end_pos,
+                taken, array_append(taken, cast({finding} AS {FINDING}))))""",
+    )

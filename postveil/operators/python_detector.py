@@ -27,7 +27,7 @@ class PythonDetector:
 
     load: Callable[[], Model]
 
-    def attach(self, rows: DataFrame, texts: Column, output: str, record_key: str) -> DataFrame:
+    def attach(self, rows: DataFrame, texts: Column, output: str) -> DataFrame:
         """Add a map from each of a row's texts to its findings. Only the texts go to Python."""
         load = self.load
 

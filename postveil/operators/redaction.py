@@ -13,7 +13,7 @@ from postveil.functions import masking
 from postveil.functions.arrays import empty_array
 from postveil.functions.posts import post_slots
 from postveil.functions.urls import LINK, clean_urls, expand_links
-from postveil.layout import SEQ, TEXT
+from postveil.layout import TEXT
 from postveil.operators.detection import Finder, prepare_search, with_findings
 from postveil.operators.revision import Revision
 
@@ -68,18 +68,18 @@ def apply_findings(rows: DataFrame, policy: Policy, column: str = TEXT) -> DataF
     return marked.withColumn(column, policy.rewrite(F.col(column), F.col("targets")))
 
 
-def redact_column(rows: DataFrame, policy: Policy, column: str = TEXT, record_key: str = SEQ) -> DataFrame:
+def redact_column(rows: DataFrame, policy: Policy, column: str = TEXT) -> DataFrame:
     """Mask one text column and add ``findings`` and ``targets``, which say what it held.
 
     The two added columns hold clear text. Use ``redact_fields`` to get the masked rows alone.
     """
-    found = with_findings(rows, policy.finders, column, record_key=record_key)
+    found = with_findings(rows, policy.finders, column)
     return apply_findings(found, policy, column)
 
 
-def redact_array(rows: DataFrame, column: str, policy: Policy, record_key: str = SEQ) -> DataFrame:
+def redact_array(rows: DataFrame, column: str, policy: Policy) -> DataFrame:
     """Mask every element of an array of texts; null elements stay null."""
-    prepared, search, helpers = prepare_search(rows, F.col(column), policy.finders, record_key)
+    prepared, search, helpers = prepare_search(rows, F.col(column), policy.finders)
 
     def mask(text: Column) -> Column:
         return F.when(F.isnotnull(text), policy.rewrite(text, policy.targets(search(text))))
@@ -87,16 +87,12 @@ def redact_array(rows: DataFrame, column: str, policy: Policy, record_key: str =
     return prepared.withColumn(column, F.transform(column, mask)).drop(*helpers)
 
 
-def redact_fields(
-    records: DataFrame, policy: Policy, fields: Sequence[str] = (TEXT,), record_key: str = SEQ
-) -> DataFrame:
+def redact_fields(records: DataFrame, policy: Policy, fields: Sequence[str] = (TEXT,)) -> DataFrame:
     """Mask the dotted ``fields`` in every post of each record; those that the schema lacks are skipped."""
-    return mask_fields(Revision.of(records), policy, fields, record_key=record_key).apply()
+    return mask_fields(Revision.of(records), policy, fields).apply()
 
 
-def mask_fields(
-    revision: Revision, policy: Policy, fields: Sequence[str], expand: bool = False, record_key: str = SEQ
-) -> Revision:
+def mask_fields(revision: Revision, policy: Policy, fields: Sequence[str], expand: bool = False) -> Revision:
     """Add to ``revision`` what ``redact_fields`` does. ``expand`` first expands the links in ``text``.
 
     All texts of a record are masked as one array, so the plan holds a single copy of the detectors,
@@ -109,6 +105,6 @@ def mask_fields(
     if expand:
         links = [post.links() if name == TEXT else empty_array(LINK) for post, name in places]
         texts = F.zip_with(texts, F.array(*links), expand_links)
-    masked = redact_array(revision.rows.withColumn("_texts", texts), "_texts", policy, record_key)
+    masked = redact_array(revision.rows.withColumn("_texts", texts), "_texts", policy)
     edits = {post.locate(name): F.get("_texts", index) for index, (post, name) in enumerate(places)}
     return revision.extend(masked, edits)

@@ -74,14 +74,14 @@ def rekey(release: DataFrame, mapping: DataFrame) -> DataFrame:
         return identity.withField("name", new).withField("screen_name", new)
 
     table = mapping.select("old_pseudonym", "new_pseudonym")
-    known = attach_lookup(release, _pseudonyms(), table, "_new", RELEASE_KEY)
+    known = attach_lookup(release, _pseudonyms(), table, "_new")
     changes = {AUTHOR: renamed(F.col(AUTHOR)), MENTIONS: F.transform(MENTIONS, renamed)}
     return known.withColumns(changes).drop("_new")
 
 
 def rescan(release: DataFrame, finders: Sequence[Finder]) -> DataFrame:
     """The release with its texts masked again, plus ``n_ranges`` and ``entity_types`` of the patches."""
-    patched = redact_column(release, Policy(finders, urls=None), record_key=RELEASE_KEY)
+    patched = redact_column(release, Policy(finders, urls=None))
     types = F.sort_array(F.array_distinct("targets.entity_type"))
     return patched.select(
         *release.columns,
@@ -120,7 +120,7 @@ def erase_from_release(release: DataFrame, entries: DataFrame, names: DataFrame)
     """The release without the posts by, and the mentions of, any pseudonym of the ``names``."""
     pseudonyms = lookup_join(entries, names, "name", "semi").select("pseudonym").distinct()
     table = cut_lineage(pseudonyms).withColumn("is_erased", F.lit(True))
-    marked = attach_lookup(release, _pseudonyms(), table, "_erased", RELEASE_KEY)
+    marked = attach_lookup(release, _pseudonyms(), table, "_erased")
 
     def stays(identity: Column) -> Column:
         return F.isnull(F.col("_erased")[identity["name"]])

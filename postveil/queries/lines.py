@@ -69,7 +69,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of the raw records hold which personal data, and so should be masked."""
     records = ndjson.parse_records(_lines(spark, data_dir))
-    return raw_records.personal_data_by_field(records, load_finders(spark, data_dir, ALL_TYPES), LINE_KEY)
+    return raw_records.personal_data_by_field(records, load_finders(spark, data_dir, ALL_TYPES))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,6 +210,5 @@ def _masked_own_texts(spark: SparkSession, data_dir: str, policy: Policy, count:
 
 
 def _masked_posts(spark: SparkSession, data_dir: str, finder: Finder, count: str) -> DataFrame:
-    posts = _post_texts(spark, data_dir).withColumn("post", F.struct(SEQ, "path"))
-    masked = redact_column(posts, Policy([finder], urls=None), record_key="post")
+    masked = redact_column(_post_texts(spark, data_dir), Policy([finder], urls=None))
     return masked.select(SEQ, "path", TEXT, F.size("targets").alias(count))

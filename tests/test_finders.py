@@ -42,6 +42,18 @@ def test_compiled_and_joined_lexicons_equal_plain_python(spark, monkeypatch, as_
     )
 
 
+@pytest.mark.parametrize("longest_compiled", [500, 128])
+def test_long_first_words_are_found_in_rows_without_a_key(spark, monkeypatch, longest_compiled):
+    monkeypatch.setattr(lexicon, "LONGEST_COMPILED_NAME", longest_compiled)
+    names = ["Paris", *(f"{'L' * length}{rest}" for length in (64, 65, 200) for rest in ("", " Bay"))]
+    finder = lexicon.lexicon_finder(gazetteer(spark, names), "LOCATION")
+    assert isinstance(finder, lexicon.JoinedLexicon) == (longest_compiled == 128)
+    rows = frame(spark, "seq int, text string", [(None, f"in {name}.") for name in [*names, "L" * 66]])
+    for table in (rows, rows.drop("seq")):
+        masked = redact_column(table, Policy([finder])).select("text")
+        assert bag_of(masked) == bag_of([("in <LOCATION>.",)] * len(names) + [(f"in {'L' * 66}.",)])
+
+
 def test_an_empty_gazetteer_finds_nothing(spark):
     finder = lexicon.lexicon_finder(gazetteer(spark, [None, " "]), "LOCATION")
     assert list_findings(texts(spark, ["Velm", " ", ""]), [finder]).isEmpty()

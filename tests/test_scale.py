@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from postveil.functions import recognizers
 from postveil.operators import graph, ordering
 from postveil.operators.deidentify import deidentify
 from postveil.operators.identities import list_identities
-from postveil.operators.joins import attach_lookup, lookup_join
+from postveil.operators.joins import attach_lookup, covering_ranges, lookup_join
 from postveil.queries import audits, jobs, text
 from postveil.queries.common import load_stored
 from postveil.sources.tables import load_table
@@ -47,7 +48,9 @@ def test_a_table_is_broadcast_only_within_the_threshold(configure, skewed, capsy
     assert ("SortMergeJoin" in physical_plan(lookup_join(*skewed, "key"), capsys)) == is_shuffled
 
 
-def test_nested_keys_are_looked_up_without_losing_or_repeating_records(spark, as_if_large):
+@pytest.mark.parametrize("threshold", ["-1", "1MB"])
+def test_nested_keys_are_looked_up_without_losing_or_repeating_records(spark, configure, threshold):
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", threshold)
     rows = frame(spark, "seq int, keys array<string>", enumerate([["a", "a", None, "x"], [], None, ["b", "a"]]))
     table = frame(spark, "key string, value int", [("a", 1), ("b", None)])
     found = attach_lookup(rows, F.col("keys"), table, "found")
@@ -89,6 +92,22 @@ def test_records_are_not_shuffled_unless_the_vault_overrides_the_key(spark, data
     assert plan.count("isLuhnNumber") == 1
 
 
+def test_a_small_overriding_vault_is_searched_where_the_records_are(spark, data_dir, policy, configure, capsys):
+    posts, stored = load_table(spark, data_dir, "posts"), load_stored(spark, data_dir)
+    changed = deidentify(posts, policy, KEY, stored)
+    plan_of_records = physical_plan(changed, capsys).partition("===== Subqueries")[0]
+    assert "Exchange" not in plan_of_records and "EvalPython" not in plan_of_records
+    assert not re.search(r"\[id=#\d+\] AS _pseudonyms", plan_of_records), "the table is copied into every row"
+    in_place = bag_of(list_identities(changed))
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    assert in_place == bag_of(list_identities(deidentify(posts, policy, KEY, stored)))
+
+
+def test_a_stray_value_does_not_widen_the_covering_ranges(spark):
+    wanted = frame(spark, "id bigint", [(3,), (9990,), (9993,), (None,)])
+    assert [row.id for row in spark.range(10_000).where(covering_ranges(wanted, "id")).collect()] == [3, *range(9990, 9994)]
+
+
 def test_a_printed_plan_does_not_show_the_key(spark, data_dir, policy, configure, capsys):
     padded_key = bytes(byte ^ 0x36 for byte in KEY.encode()).hex().upper()
     changed = deidentify(load_table(spark, data_dir, "posts"), policy, KEY, load_stored(spark, data_dir))
