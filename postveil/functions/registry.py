@@ -16,6 +16,7 @@ from postveil.functions import recognizers
 from postveil.functions.findings import Recognizer
 from postveil.functions.sql import evaluate, literal
 from postveil.functions.strings import digits_of
+from postveil.functions.urls import URL_OR_DOMAIN
 
 CONTEXT_BOOST = 0.35
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
@@ -38,6 +39,30 @@ CONTEXT_WORDS = {
     "UK_NINO": ("nino", "national", "insurance"),
     "ES_NIF": ("nif", "dni", "documento"),
 }
+# Words that announce a number of no personal kind.
+RIVAL_WORDS = ("order", "invoice", "parcel", "part", "tracking", "serial")
+
+# The length of an IBAN in each country, from the registry of ISO 13616.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _weighted_sum(number: Column, weights: tuple[int, ...]) -> Column:
@@ -91,7 +116,9 @@ def _number(
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _IPV6 = f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"
-_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+_IBAN = "|".join(
+    rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()
+)
 _WALLET = "bc1[02-9ac-hj-np-z]{25,59}|[13][1-9A-HJ-NP-Za-km-z]{25,34}|0x[0-9A-Fa-f]{40}"
 _PHONE_FORMS = (
     recognizers.PHONE_NUMBER.pattern,
@@ -99,14 +126,6 @@ _PHONE_FORMS = (
     r"(?<![\w/]|\d[ .:-])\(?0[1-9]\d{0,3}\)?[ .-](?:\d[ .-]?){5,8}\d(?!\w|[ .:-]\d)",
     r"(?<![\w+.-])[2-9]\d\d[2-9]\d{6}(?!\w)",
 )
-_TOP_LEVEL_DOMAINS = (
-    "com|org|net|edu|gov|int|mil|info|biz|app|dev|shop|blog|news|online|site|xyz|example|test"
-    "|ai|au|br|ca|ch|cn|co|de|es|eu|fr|io|jp|ly|mx|nl|pl|ru|se|tv|uk"
-)
-_BARE_DOMAIN = (
-    rf"(?<![\w@.%+-])(?:[A-Za-z0-9-]{{1,63}}+\.){{1,8}}(?:{_TOP_LEVEL_DOMAINS})(?![\w@-])"
-    r'(?:/(?:[^\s"]*[^\s".,;:!?)])?)?'
-)
 
 REGISTRY = (
     recognizers.MENTION,
@@ -114,7 +133,7 @@ REGISTRY = (
     dataclasses.replace(recognizers.CREDIT_CARD, score=0.8),
     dataclasses.replace(recognizers.DATE_TIME, score=0.6),
     Recognizer("PHONE_NUMBER", "|".join(_PHONE_FORMS), 0.5, _has_phone_length, hint=r"\d(?:[ .-]?\d){5}"),
-    Recognizer("URL", f"{recognizers.URL.pattern}|{_BARE_DOMAIN}", 0.6, hint=r"[.:]\S"),
+    Recognizer("URL", URL_OR_DOMAIN, 0.6, hint=r"[.:]\S"),
     _number("IP_ADDRESS", rf"{_OCTET}(?:\.{_OCTET}){{3}}", 0.6, hint=r"\.\d+\.\d"),
     Recognizer("IP_ADDRESS", rf"(?<![\w:])(?:{_IPV6})(?![\w:])", 0.6, needle=":", hint=":[0-9A-Fa-f]*:"),
     _number("IBAN_CODE", _IBAN, 0.9, is_iban, hint=r"[A-Z][A-Z]\d\d"),
@@ -122,34 +141,44 @@ REGISTRY = (
     _number("US_ROUTING_NUMBER", r"[0-3678]\d{8}", 0.3, is_routing_number),
     _number("CRYPTO_WALLET", _WALLET, 0.5, hint=r"[013]\w{25}"),
     _number("US_SSN", r"(?!000|666|9)\d{3}([ -])(?!00)\d\d\1(?!0000)\d{4}", 0.5),
+    # Numbers from 900 on are other tax ids, but people who have one give it as their social security number.
+    _number("US_SSN", r"9\d\d([ -])\d\d\1\d{4}", 0.05),
     _number("US_ITIN", r"9\d\d([ -])(?:5\d|6[0-5]|7\d|8[0-8]|9[0-24-9])\1\d{4}", 0.5),
-    _number("PASSPORT_NUMBER", r"[A-Z]\d{8}", 0.1),
+    _number("PASSPORT_NUMBER", r"[A-Z\d]\d{8}", 0.1),
     _number("UK_NHS_NUMBER", r"\d{3}([ -]?)\d{3}\1\d{4}", 0.3, is_nhs_number),
     _number("UK_NINO", r"[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?: ?\d\d){3} ?[A-D]", 0.5, hint=r"\d\d ?[A-D]"),
     _number("ES_NIF", r"\d{8}-?[A-Z]", 0.7, is_nif),
 )
+REGISTRY_TYPES = tuple(dict.fromkeys(recognizer.entity_type for recognizer in REGISTRY))
 
 
 def score_in_context(text: Column, findings: Column) -> Column:
-    """Raise the score of each finding that has one of its type's ``CONTEXT_WORDS`` nearby."""
+    """Raise the score of each finding that has one of its type's ``CONTEXT_WORDS`` nearby.
+
+    Behind one of the ``RIVAL_WORDS``, only the words in between count. Directly behind it, the score is halved.
+    """
     supported = " ".join(
-        f"WHEN {literal(entity_type)} THEN nearby RLIKE "
+        f"WHEN {literal(entity_type)} THEN nearby.words RLIKE "
         + literal(rf"(?i)(?<!\w)(?:{'|'.join(words)})(?!\w)")
         for entity_type, words in CONTEXT_WORDS.items()
     )
+    rival = literal(rf"(?i)(?<!\w)(?:{'|'.join(RIVAL_WORDS)})(?!\w)")
     return evaluate(
         text=text,
         findings=findings,
+        leads=f"transform(findings, f -> split(right(left(text, f.start_pos), {CONTEXT_BEFORE}), {rival}))",
         contexts=f"""
-            transform(findings, f -> concat_ws(' ',
-                right(left(text, f.start_pos), {CONTEXT_BEFORE}),
-                substr(text, f.end_pos + 1, {CONTEXT_AFTER})))""",
+            zip_with(findings, leads, (f, lead) -> struct(
+                concat_ws(' ', element_at(lead, -1),
+                          if(size(lead) = 1, substr(text, f.end_pos + 1, {CONTEXT_AFTER}), NULL)) AS words,
+                size(lead) > 1 AND btrim(element_at(lead, -1), ' :#') = '' AS is_claimed))""",
         result=f"""
             zip_with(findings, contexts, (f, nearby) -> struct(
                 f.entity_type AS entity_type,
                 f.start_pos AS start_pos,
                 f.end_pos AS end_pos,
                 f.matched AS matched,
-                if(CASE f.entity_type {supported} END,
-                   least(f.score + {CONTEXT_BOOST}, 1), f.score) AS score))""",
+                CASE WHEN nearby.is_claimed THEN f.score / 2
+                     WHEN CASE f.entity_type {supported} END THEN least(f.score + {CONTEXT_BOOST}, 1)
+                     ELSE f.score END AS score))""",
     )

@@ -12,6 +12,18 @@ LINK = "struct<url:string,expanded_url:string>"
 # A URL inside a text. Closing punctuation stays outside it, and a bare domain does not count.
 URL_PATTERN = r'(?i:https?://|(?<!\w)www\.)[^\s"]*[^\s".,;:!?)]'
 
+# The endings of a domain that stands without a scheme. Those that files have too, such as md or py, are left out.
+_TOP_LEVEL_DOMAINS = (
+    "com|org|net|edu|gov|int|mil|info|biz|app|dev|shop|blog|news|online|site|xyz|example|test"
+    "|ai|ar|at|au|be|br|ca|cc|ch|cl|cn|co|cz|de|dk|es|eu|fi|fm|fr|gg|gr|hk|hu|id|ie|il|in|io|ir|it|jp|kr|ly|me|mx"
+    "|nl|no|nz|ph|pk|pl|pt|ro|ru|se|sg|tr|tv|tw|ua|uk|us|vn|za"
+)
+_BARE_DOMAIN = (
+    rf"(?<![\w@.%+-])(?:[A-Za-z0-9-]{{1,63}}+\.){{1,8}}(?:{_TOP_LEVEL_DOMAINS}|{_TOP_LEVEL_DOMAINS.upper()})(?![\w@-])"
+    r'(?:/(?:[^\s"]*[^\s".,;:!?)])?)?'
+)
+URL_OR_DOMAIN = f"{URL_PATTERN}|{_BARE_DOMAIN}"
+
 # The cleaned form of a URL: a label and the five components, each after one space.
 URL_COMPONENTS = ("netloc", "url_path", "params", "query", "fragment")
 CLEANED_FORM = "cleaned_url: $1 $2 $3 $4 $5"
@@ -33,6 +45,8 @@ def _components_pattern(outside: str) -> str:
 _WHOLE_URL = r"\A" + _components_pattern("")
 _URL_START = f"(?=[hHwW])(?={URL_PATTERN})"
 _URL_IN_TEXT = _URL_START + _components_pattern(r'\s"') + "(?<![.,;:!?)])"
+# Its first group is what follows the URL up to the next space, which tells the components where to stop.
+_URL_OR_DOMAIN_IN_TEXT = rf'(?=(?:{URL_OR_DOMAIN})([^\s"]*+))' + _components_pattern(r'\s"') + r'(?=\1(?![^\s"]))'
 
 
 def expand_links(text: Column, links: Column) -> Column:
@@ -68,6 +82,11 @@ def clean_urls(text: Column) -> Column:
     return F.regexp_replace(text, _URL_IN_TEXT, CLEANED_FORM)
 
 
+def clean_urls_and_domains(text: Column) -> Column:
+    """``clean_urls``, and bare domains too. Having no scheme, those count as a path."""
+    return F.regexp_replace(text, _URL_OR_DOMAIN_IN_TEXT, "cleaned_url: $2 $3 $4 $5 $6")
+
+
 def hide_urls(text: Column) -> Column:
     """Replace every URL inside ``text`` by ``<URL>``."""
     return F.regexp_replace(text, _URL_IN_TEXT, "<URL>")

@@ -11,26 +11,36 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from postveil.functions.findings import Recognizer
 
-MOST_RECOGNIZERS = 1_000
-
 _log = logging.getLogger(__name__)
 
 # Perl-style syntax that Java spells differently, or reads differently from version to version.
 _JAVA_SPELLINGS = {
     r"\b": r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
     r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
-    "(?P<": "(?<",
+    "{": r"\{",
 }
 _JAVA_CLASS_SPELLINGS = {
     "[": r"\[",
     "&": r"\&",
+    r"\b": r"\x08",
     "[:word:]": r"\w",
     **{
         f"[:{name.lower()}:]": rf"\p{{{name}}}"
         for name in "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit".split()
     },
 }
-_TOKEN = re.compile(r"\\Q.*?\\E|\\.|\(\?P<|\[(?P<inside>\^?\]?(?:\[:\w+:\]|\\.|[^\]\\])*)\]", re.S)
+_TOKEN = re.compile(
+    r"""
+      \\Q.*?\\E | \\[pPxN]\{[^}]*\} | \{\d+(?:,\d*)?\}
+    | \{,(?P<at_most>\d+)\}
+    | (?P<comment>\(\?\#[^)]*\))
+    | \(\?P?[<'](?P<group>\w+)[>']
+    | (?:\(\?P=|\\[gk][<{'])(?P<reference>\w+)[)>}']
+    | \[(?P<inside>\^?\]?(?:\[:\w+:\]|\\.|[^\]\\])*)\]
+    | \\. | \{
+    """,
+    re.DOTALL | re.VERBOSE,
+)
 _CLASS_TOKEN = re.compile(r"\[:\w+:\]|\\.|[\[&]", re.S)
 
 
@@ -46,12 +56,10 @@ def load_recognizers(table: DataFrame) -> CheckedRecognizers:
     """Check (recognizer_id, entity_type, pattern, ignore_case, score) before any text is scanned.
 
     Unusable rows are logged and left out. A null ``ignore_case`` counts as true, a null score as 1.
+    A sound pattern that Java has no way to spell is an error, since its matches would stay readable.
     """
-    rows = table.take(MOST_RECOGNIZERS + 1)
-    if len(rows) > MOST_RECOGNIZERS:
-        raise ValueError(f"over {MOST_RECOGNIZERS} recognizers; use a lexicon for lists of names")
     usable, problems = [], {}
-    for row in sorted(rows, key=lambda row: row.recognizer_id):
+    for row in sorted(table.collect(), key=lambda row: row.recognizer_id):
         try:
             usable.append(_recognizer(table.sparkSession, row))
         except ValueError as problem:
@@ -64,14 +72,36 @@ def to_java_syntax(pattern: str) -> str:
     """Respell a Perl-style regular expression for Java. Word boundaries are ASCII-only."""
 
     def respell(token: re.Match) -> str:
-        if token["inside"] is None:
-            return _JAVA_SPELLINGS.get(token[0], token[0])
-        inside = _CLASS_TOKEN.sub(lambda one: _JAVA_CLASS_SPELLINGS.get(one[0], one[0]), token["inside"])
-        return f"[{inside}]"
+        value = token[token.lastgroup or 0]
+        match token.lastgroup:
+            case "at_most":
+                return f"{{0,{value}}}"
+            case "comment":
+                return ""
+            case "group":
+                return f"(?<{_group_name(value)}>"
+            case "reference":
+                return rf"(?:\{value})" if value.isdigit() else rf"\k<{_group_name(value)}>"
+            case "inside":
+                return f"[{_CLASS_TOKEN.sub(lambda one: _JAVA_CLASS_SPELLINGS.get(one[0], one[0]), value)}]"
+        return _JAVA_SPELLINGS.get(value, value)
 
     return _TOKEN.sub(respell, pattern)
 
 
+def _group_name(name: str) -> str:
+    """Java allows only ASCII letters and digits."""
+    return f"g{name.encode().hex()}"
+
+
+def _is_sound(pattern: str) -> bool:
+    """Whether Python takes ``pattern``, and it needs at least one character."""
+    try:
+        return not re.match(pattern, "")
+    except (re.error, OverflowError):
+        return False
+
+
 def _recognizer(spark: SparkSession, row: Row) -> Recognizer:
     if row.entity_type is None or row.pattern is None:
         raise ValueError("it lacks a type or a pattern")
@@ -81,6 +111,8 @@ def _recognizer(spark: SparkSession, row: Row) -> Recognizer:
         java_pattern.compile(pattern)
         grouped = java_pattern.compile(f"(?:{pattern})")
     except IllegalArgumentException as error:
+        if _is_sound(row.pattern):
+            raise NotImplementedError(f"recognizer {row.recognizer_id} cannot be run in Java; respell it") from error
         raise ValueError(f"its pattern is invalid: {str(error).splitlines()[0]}") from None
     if grouped.matcher("").find():
         raise ValueError("its pattern matches the empty string")

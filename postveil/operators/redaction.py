@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import enum
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from postveil.functions import masking
 from postveil.functions.arrays import empty_array
 from postveil.functions.posts import post_slots
-from postveil.functions.urls import LINK, clean_urls, expand_links
+from postveil.functions.registry import CONTEXT_BOOST
+from postveil.functions.urls import LINK, clean_urls, clean_urls_and_domains, expand_links
 from postveil.layout import TEXT
-from postveil.operators.detection import Finder, prepare_search, with_findings
+from postveil.operators.detection import Finder, FullRegistry, OnlyTypes, prepare_search, with_findings
 from postveil.operators.revision import Revision
 
 
@@ -62,6 +64,15 @@ class Policy:
         return masked if self.urls is None else self.urls(masked)
 
 
+def with_full_registry(policy: Policy, entity_types: Collection[str], least_score: float = CONTEXT_BOOST) -> Policy:
+    """``policy`` widened by the registry's findings of ``entity_types``, and by cleaning bare domains.
+
+    At the default ``least_score``, a bare run of digits counts only if a word beside it says what it is.
+    """
+    registry = OnlyTypes(FullRegistry(least_score), [name for name in entity_types if name != "URL"])
+    return dataclasses.replace(policy, finders=[*policy.finders, registry], urls=clean_urls_and_domains)
+
+
 def apply_findings(rows: DataFrame, policy: Policy, column: str = TEXT) -> DataFrame:
     """Mask ``column`` from the column ``findings``, and add what was replaced as ``targets``."""
     marked = rows.withColumn("targets", policy.targets(F.col("findings")))

@@ -11,6 +11,7 @@ from postveil.functions import recognizers, replacements, urls
 from postveil.functions.findings import find_all, of_types
 from postveil.functions.masking import merge_overlaps, replace_ranges
 from postveil.functions.posts import PostSlot
+from postveil.functions.registry import REGISTRY_TYPES
 from postveil.layout import SEQ, TEXT
 from postveil.operators import redaction
 from postveil.operators.custom_recognizers import load_recognizers
@@ -19,7 +20,7 @@ from postveil.operators.frames import spread, unnest
 from postveil.operators.identities import list_identities
 from postveil.operators.joins import attach_lookup
 from postveil.operators.lexicon import known_names_finder
-from postveil.operators.redaction import Mode, Policy, apply_findings, redact_column
+from postveil.operators.redaction import Mode, Policy, apply_findings, redact_column, with_full_registry
 from postveil.operators.shape import list_links, list_posts, own_texts
 from postveil.queries.common import EXAMPLE_KEY, load_finders, load_policy
 from postveil.session import cut_lineage
@@ -196,6 +197,14 @@ def redact_known_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked.select(SEQ, TEXT, F.size("targets").alias("n_names"))
 
 
+def redact_support_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message to the help desk without any kind that the full registry knows, and the kinds that it held."""
+    policy = with_full_registry(load_policy(spark, data_dir), REGISTRY_TYPES)
+    masked = redact_column(spread(load_table(spark, data_dir, "support_messages")), policy)
+    kinds = F.array_join(F.sort_array(F.array_distinct("targets.entity_type")), ",")
+    return masked.select("message_id", TEXT, kinds.alias("entity_types"))
+
+
 def _own_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return own_texts(load_table(spark, data_dir, "posts"))
 

@@ -9,16 +9,17 @@ import pytest
 
 from postveil.functions import recognizers
 from postveil.functions.findings import Recognizer
-from postveil.functions.registry import CONTEXT_BOOST, REGISTRY
+from postveil.functions.registry import CONTEXT_BOOST, REGISTRY, REGISTRY_TYPES
 from postveil.operators import lexicon
 from postveil.operators.custom_recognizers import load_recognizers
 from postveil.operators.detection import FullRegistry, OnlyTypes, list_findings
 from postveil.operators.python_detector import PythonDetector
-from postveil.operators.redaction import Policy, redact_column, redact_fields
-from postveil.queries.text import detect_pii, detect_pii_full_registry
+from postveil.operators.redaction import Policy, redact_column, redact_fields, with_full_registry
+from postveil.queries.text import detect_pii, detect_pii_full_registry, redact_support_messages
 from tests import plain
 from tests.builders import bag_of, by_seq, frame, records, texts
 
+RECOGNIZERS = "recognizer_id bigint, entity_type string, pattern string, ignore_case boolean, score double"
 LONG = "Long " * 15
 NAMES = ("Velm", "New Velm", "New", "Velm (Old)", "St. Velm", "'t Velm", "Velm 😀", "Вельм", "a\\E$|b", " Velm ")
 
@@ -72,7 +73,7 @@ def test_known_names_are_masked_at_every_level_but_single_words_are_not(spark):
 def test_unusable_recognizers_are_reported_and_the_others_work(spark, caplog):
     table = frame(
         spark,
-        "recognizer_id bigint, entity_type string, pattern string, ignore_case boolean, score double",
+        RECOGNIZERS,
         [
             (1, "TICKET", r"\bT-(?P<n>[[:digit:]]+)\b", None, None),
             (2, "CODE", "[A[&]é", False, 0.5),
@@ -92,6 +93,25 @@ def test_unusable_recognizers_are_reported_and_the_others_work(spark, caplog):
     )
 
 
+def test_perl_spellings_that_java_lacks_match_as_in_python(spark):
+    patterns = [r"(?P<d>\d)x(?P=d)", r"ID(?#c)\d+", r"tok{\w+}", r"(?P<a_b>z){2}y{,2}", r"{\d{2,}}", r"q[{\b]"]
+    table = frame(spark, RECOGNIZERS, [(n, str(n), pattern, False, None) for n, pattern in enumerate(patterns)])
+    text = "1x2 3x3 ID42 tok{abc} zzyyy {1} {123} q{ q\b"
+    found = list_findings(texts(spark, [text]), load_recognizers(table).usable).select("entity_type", "matched")
+    assert bag_of(found) == bag_of((str(n), one[0]) for n, form in enumerate(patterns) for one in re.finditer(form, text))
+
+
+def test_a_sound_pattern_that_cannot_run_is_never_dropped_quietly(spark):
+    with pytest.raises(NotImplementedError, match="recognizer 7"):
+        load_recognizers(frame(spark, RECOGNIZERS, [(7, "CODE", r"(<)?\d(?(1)>)", None, None)]))
+
+
+def test_there_is_no_limit_on_recognizers(spark):
+    table = frame(spark, RECOGNIZERS, [(number, f"T{number}", f"#{number};", None, None) for number in range(1001)])
+    masked = redact_column(texts(spark, ["#0; #1000; #1001;"]), Policy(load_recognizers(table).usable))
+    assert by_seq(masked, "text") == ["<T0> <T1000> #1001;"]
+
+
 def test_the_registry_finds_each_form_and_checks_its_digits(spark):
     # Specimen numbers and reserved ranges only.
     wanted = [
@@ -101,6 +121,8 @@ def test_the_registry_finds_each_form_and_checks_its_digits(spark):
         ("PHONE_NUMBER", "020 7946 0958"),
         ("PHONE_NUMBER", "2125550100"),
         ("URL", "shop.example.org/a"),
+        ("URL", "made-up.it"),
+        ("URL", "MADE-UP.ME"),
         ("IP_ADDRESS", "192.0.2.1"),
         ("IP_ADDRESS", "2001:db8::1"),
         ("IBAN_CODE", "GB82 WEST 1234 5698 7654 32"),
@@ -131,6 +153,31 @@ def test_the_registry_finds_each_form_and_checks_its_digits(spark):
     )
 
 
+def test_the_full_registry_masks_by_length_and_context_and_cleans_bare_domains(spark):
+    expected = {
+        "BE68 5390 0754 7034 EUR 50": "<IBAN_CODE> EUR 50",
+        "ES91 2100 0418 4502 0005 1332 BIC X": "<IBAN_CODE> BIC X",
+        "passport 000333446, order 000859075 to my bank": "passport <PASSPORT_NUMBER>, order 000859075 to my bank",
+        "SSN 900-12-3456; part 900-12-3456": "SSN <US_SSN>; part 900-12-3456",
+        "(a.example's b.test/c?d).": f"({plain.clean_url('a.example')}'s {plain.clean_url('b.test/c?d')}).",
+        "https://a.example/b;c#d, notes.txt": f"{plain.clean_url('https://a.example/b;c#d')}, notes.txt",
+    }
+    masked = redact_column(texts(spark, expected), with_full_registry(Policy([]), REGISTRY_TYPES))
+    assert by_seq(masked, "text") == list(expected.values())
+
+
+def test_support_messages_lose_personal_numbers_but_keep_those_of_orders(spark, data_dir, table_rows):
+    before = "\0".join(row["text"] or "" for row in table_rows("support_messages"))
+    after = "\0".join(row.text or "" for row in redact_support_messages(spark, data_dir).collect())
+
+    def share_left(lead):
+        numbered = re.compile(rf"(?i)\b(?:{lead}):? [A-Z]{{0,2}}\d[\d -]{{7}}")
+        return len(numbered.findall(after)) / len(numbered.findall(before))
+
+    assert share_left("passport|passport number is|account|account number is|ssn is") < 0.03
+    assert share_left("order|invoice|parcel") > 0.97
+
+
 def test_a_word_nearby_raises_the_score(spark):
     rows = texts(spark, [f"{lead} 000123456789" for lead in ("order", "my Bank:", "banker")])
     assert by_seq(list_findings(rows, [FullRegistry()]), "score") == pytest.approx([0.05, 0.05 + CONTEXT_BOOST, 0.05])
