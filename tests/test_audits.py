@@ -7,9 +7,11 @@ import datetime
 from pyspark.sql import functions as F
 
 from postveil.functions import recognizers
-from postveil.operators import identity_audits, raw_records, text_audits
+from postveil.learning.annotations import evaluate_finders
+from postveil.operators import identity_audits, raw_records, shape, text_audits
 from postveil.sources import ndjson
-from tests.builders import bag_of, frame, mentioning, person, records, texts
+from tests import plain
+from tests.builders import KEY, bag_of, frame, mentioning, person, records, texts
 
 
 def test_a_day_without_identities_counts_zero_and_the_empty_name_counts(spark):
@@ -50,3 +52,78 @@ def test_field_discovery_reads_strings_at_any_depth_but_no_keys_or_numbers(spark
     parsed = ndjson.parse_records(frame(spark, "seq int, line string", [(1, line), (2, "{cut")]))
     found = raw_records.personal_data_by_field(parsed, [recognizers.MENTION, recognizers.CREDIT_CARD])
     assert found.collect() == [("a.b", "MENTION", 3, 2, 3)]
+
+
+def test_the_daily_report_counts_findings_records_and_authors(spark):
+    posts = [{"text": "@a @b", "user": person("Ann")}, {"text": "@c", "user": person("Ann")}, {"text": "@d"}, {}]
+    rows = records(spark, *posts, depth=0).withColumn("lang", F.when(F.col("seq") == 1, "und"))
+    assert text_audits.daily_report(rows, [recognizers.MENTION]).collect() == [
+        (datetime.date(2024, 3, 1), "und", "MENTION", 4, 3, 1, 0.75)
+    ]
+
+
+def test_a_name_leaks_wherever_it_is_not_masked_in_its_record(spark, policy):
+    quote = {"text": "ANNA LEE, annie99 and Bob", "user": person("Bob", "bob")}
+    posts = records(spark, {"text": "@annie99", "user": person("Anna Lee", "Annie99"), "quoted_status": quote}, quote)
+    assert text_audits.residual_leaks(posts, policy).collect() == [(1, "$.quoted_status", "text", 2)]
+
+
+def test_a_handle_is_unlisted_unless_its_own_post_lists_it(spark, policy):
+    posts = [
+        {"text": "@Ann @bob @BOB x@cy.example", "entities": mentioning(person("A", "aNN"))},
+        {"text": "@ann", "quoted_status": {"entities": mentioning(person("A", "ann"))}},
+    ]
+    unlisted = text_audits.unlisted_mentions(records(spark, *posts), policy.finders)
+    assert bag_of(unlisted) == bag_of([("bob", 2, 1, False), ("ann", 1, 1, True)])
+
+
+def test_an_author_hides_among_those_with_the_same_last_profile(spark):
+    def row(seq, account, followers, location=None):
+        return seq, "en", {"id": account, "followers_count": followers, "location": location}
+
+    user = "struct<id: bigint, location: string, verified: boolean, followers_count: bigint>"
+    rows = [row(0, 1, 5), *(row(n, n, 10 * n) for n in range(1, 6)), row(6, 6, 10, ""), row(7, 7, -1), row(8, 8, None)]
+    risk = identity_audits.profile_risk(frame(spark, f"seq bigint, lang string, user {user}", [*rows, row(9, None, 1)]))
+    assert bag_of(risk) == bag_of([*((n, 5, False) for n in range(1, 6)), (6, 1, True), (7, 2, True), (8, 2, True)])
+
+
+def test_interactions_count_records_and_distinct_posts(spark):
+    post = {"id": 1, "user": person("Ann"), "entities": mentioning(person("Bob"), person("Bob"), person(None))}
+    quoting = {"user": person("Ann"), "quoted_status": post}
+    stored = frame(spark, "name string, pseudonym string", [("Ann", "7")])
+    edges = identity_audits.interaction_graph(records(spark, post, post, quoting), KEY, stored)
+    assert bag_of(edges) == bag_of([("7", plain.pseudonym("Bob"), "mention", 2, 1), ("7", "7", "quote", 1, 0)])
+
+
+def test_the_newest_copy_of_a_post_stands_for_all(spark):
+    twice = {"retweeted_status": {"id": 1, "text": "b"}, "quoted_status": {"id": 1, "user": person("A", account=9)}}
+    posts = records(spark, {"id": 1, "text": "a"}, {"id": 1, "text": "a"}, twice)
+    assert shape.distinct_posts(posts).collect() == [(1, 2, 2, 2, 1, None, 9)]
+
+
+def test_a_thread_is_exposed_by_any_of_its_posts(spark):
+    rows = [(1, 1, 99, "hi"), (2, 2, None, "old"), (3, 2, 1, "a@b.co"), (4, 3, 2, None), (5, 4, 4, "a@b.co")]
+    posts = frame(spark, "seq bigint, id bigint, in_reply_to_status_id bigint, text string", rows)
+    assert bag_of(identity_audits.thread_exposure(posts)) == bag_of(
+        [(1, 1, 0, 3, 1), (2, 1, 1, 3, 1), (3, 1, 2, 3, 1), (4, None, None, None, None)]
+    )
+
+
+def test_shared_names_chain_accounts_together(spark):
+    seen = [("A", 3), ("A", 2), ("", 2), ("", 5), ("a", 7), (None, 8), ("A", None)]
+    posts = records(spark, *({"user": person(name, account=account)} for name, account in seen), depth=0)
+    assert bag_of(identity_audits.account_clusters(posts)) == bag_of(
+        [(2, 2, 3, 2), (3, 2, 3, 2), (5, 2, 3, 2), (7, 7, 1, 1)]
+    )
+
+
+def test_a_finding_is_correct_only_at_exactly_a_marked_span(spark):
+    def mark(entity_type, start, end):
+        return {"entity_type": entity_type, "start_pos": start, "end_pos": end}
+
+    marks = [mark("MENTION", 0, 2), mark("MENTION", 0, 2), mark("MENTION", 3, 5), mark("PERSON", 4, 6), None]
+    spans = "array<struct<entity_type: string, start_pos: int, end_pos: int>>"
+    annotated = frame(spark, f"text_id bigint, text string, spans {spans}", [(1, "@a @bc @d @e", marks), (2, "@a", None)])
+    assert bag_of(evaluate_finders(annotated, [recognizers.MENTION])) == bag_of(
+        [("MENTION", 4, 2, 1, 0.25, 0.5), ("PERSON", 0, 1, 0, None, 0.0)]
+    )
