@@ -6,22 +6,22 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postveil.functions.recognizers import MASKED_TYPES
+from postveil.functions.registry import REGISTRY_TYPES
+from postveil.layout import TEXT
 from postveil.learning.tagger import EntityTagger
 from postveil.operators.custom_recognizers import load_recognizers
 from postveil.operators.detection import built_in_finders
-from postveil.operators.redaction import Mode, Policy
+from postveil.operators.redaction import Mode, Policy, with_full_registry
 from postveil.plans.file_jobs import deidentify_declared_files, deidentify_files
-from postveil.plans.vault_jobs import export_vault_files, start_vault_from_files
+from postveil.plans.vault_jobs import export_vault_files, merge_vault_files
 from postveil.session import build_session
 from postveil.sources.filesystem import Files
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import VersionedTable, require_apart
 
-_FILES_SHOWN = 100
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments describe and print what it did."""
@@ -34,34 +34,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "quarantine": options.quarantine,
         "key": Files(spark).read_text(options.key_file).strip(),
         "policy": _policy(spark, options),
+        "fields": options.field or [TEXT],
         "patterns": options.pattern,
+        "plain": options.plain,
     }
     if options.export_vault:
         require_apart(spark, options.output, options.export_vault)
     if options.import_vault:
         require_apart(spark, options.output, options.vault, options.quarantine)
         refused = f"{options.quarantine}/vault-files"
-        start_vault_from_files(spark, source=options.import_vault, vault=options.vault, quarantine=refused)
+        merge_vault_files(spark, source=options.import_vault, vault=options.vault, quarantine=refused)
     if options.schema:
         count = deidentify_declared_files(spark, options.source, schema_file=options.schema, **settings)
         print(f"{count} records written")
     else:
         report = deidentify_files(spark, options.source, per_file=options.per_file, dry_run=options.dry_run, **settings)
-        report.orderBy("file_name").show(_FILES_SHOWN, truncate=False)
+        _print_rows(report.orderBy("file_name"))
     if not options.dry_run:
-        print("records:", *VersionedTable(spark, options.output).folders())
+        print("records:", *([options.output] if options.plain else VersionedTable(spark, options.output).folders()))
     if options.export_vault:
         print("vault files:", export_vault_files(Vault(spark, options.vault).entries(), options.export_vault))
 
 
+def _print_rows(report: DataFrame) -> None:
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _policy(spark: SparkSession, options: argparse.Namespace) -> Policy:
     gazetteer = spark.read.parquet(options.gazetteer) if options.gazetteer else None
-    finders = built_in_finders(gazetteer, options.mask)
+    finders = built_in_finders(gazetteer, [name for name in options.mask if name in MASKED_TYPES])
     if options.recognizers:
         finders += load_recognizers(spark.read.parquet(options.recognizers)).usable
     if options.model:
         finders.append(EntityTagger.load(spark, options.model))
-    return Policy(finders, Mode(options.mode))
+    policy = Policy(finders, Mode(options.mode))
+    return with_full_registry(policy, options.mask) if options.registry == "full" else policy
 
 
 def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -72,22 +81,29 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     add("--vault", required=True, help="the secret table of pseudonyms; it is started if it does not exist")
     add("--quarantine", required=True, help="where refused lines are kept, in clear")
     add("--key-file", required=True, help="a file that holds the secret pseudonym key")
-    add("--import-vault", metavar="JSON", help="start the vault from this JSON vault file or folder of them")
+    add("--import-vault", metavar="JSON", help="first add this JSON vault file, or folder of them, to the vault")
     add("--export-vault", metavar="FOLDER", help="afterwards, write the whole vault as JSON files")
     add("--gazetteer", help="a Parquet table with a column 'name' of places")
     add("--recognizers", help="a Parquet table of further patterns to mask")
     add("--model", help="a saved tagger, whose findings are masked too")
-    add("--mask", nargs="+", choices=MASKED_TYPES, default=MASKED_TYPES, metavar="TYPE", help="default: %(choices)s")
+    add("--field", action="append", help=f"a dotted field to mask in every post; may be repeated; default: {TEXT}")
+    add("--registry", choices=["basic", "full"], default="basic", help="full: also foreign phone numbers, bare domains")
+    wider = [name for name in REGISTRY_TYPES if name not in (*MASKED_TYPES, "URL")]
+    kinds = f"default: {' '.join(MASKED_TYPES)}; the full registry also has {' '.join(wider)}"
+    add("--mask", nargs="+", choices=[*MASKED_TYPES, *wider], default=MASKED_TYPES, metavar="TYPE", help=kinds)
     add("--mode", choices=[mode.value for mode in Mode], default=Mode.LITERAL.value, help="default: %(default)s")
     add("--schema", help="a JSON schema file; undeclared fields are then dropped")
     add("--pattern", action="append", default=[], help="read only files with such a name; may be repeated")
     add("--per-file", action="store_true", help="give each input file its own output, in input order")
+    add("--plain", action="store_true", help="put the records directly into OUTPUT, earlier ones into OUTPUT.earlier")
     add("--dry-run", action="store_true", help="write nothing and report what would change")
     options = parser.parse_args(arguments)
     if options.schema and (options.per_file or options.dry_run):
         parser.error("--per-file and --dry-run work without --schema only")
     if options.dry_run and (options.import_vault or options.export_vault):
         parser.error("a dry run writes no vault")
+    if options.registry != "full" and set(options.mask) & set(wider):
+        parser.error("some of these types need --registry full")
     if "LOCATION" in options.mask and not options.gazetteer:
         parser.error("masking LOCATION needs --gazetteer; to go without, list the other types with --mask")
     return options

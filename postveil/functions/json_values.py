@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
+    IntegralType,
     MapType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -19,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from postveil.functions.arrays import unfold_sql
-from postveil.functions.sql import evaluate, identifier, literal
+from postveil.functions.sql import evaluate, identifier, literal, steps_sql
 
 OBJECT = "map<string,variant>"
 
@@ -72,16 +75,12 @@ def as_integer(value: Column) -> Column:
 def conform(record: Column, schema: StructType) -> Column:
     """The record as a struct of ``schema``. A value of another kind becomes null; the rest stays.
 
-    Neither of Spark's readers is strict alone: a variant cast takes a quoted number for a number,
-    and ``from_json`` takes anything for a string. So the cast checks the nesting and the strings,
-    and ``from_json`` the other values.
+    Neither of Spark's readers is strict: a variant cast takes a quoted number for a number, and
+    ``from_json`` drops a whole array for one misfit. So a cast checks the nesting and the strings,
+    and every other value is converted on its own.
     """
-
-    def with_strings_as(string_type: DataType) -> DataType:
-        return _with_leaves(schema, lambda leaf: string_type if isinstance(leaf, StringType) else VariantType())
-
-    shaped = record.try_cast(with_strings_as(BinaryType())).cast(with_strings_as(StringType()))
-    return F.from_json(F.to_json(shaped), schema, {"allowNonNumericNumbers": "false"})
+    loose = _with_leaves(schema, lambda leaf: BinaryType() if isinstance(leaf, StringType) else VariantType())
+    return evaluate(shaped=record.try_cast(loose), result=_converted_sql("shaped", schema))
 
 
 def fits_sql(value: str, shape: DataType) -> str:
@@ -145,6 +144,33 @@ def undeclared_fields(record: Column, schema: StructType) -> Column:
     )
 
 
+def _converted_sql(value: str, declared: DataType) -> str:
+    """SQL that gives each leaf of a loosely cast value its declared type, if it is of the right kind."""
+    match declared:
+        case StructType():
+            names = [identifier(name) for name in declared.names]
+            fields = (f"{_converted_sql(f'o.{name}', one.dataType)} AS {name}" for name, one in zip(names, declared))
+            return steps_sql(o=value, result=f"if(o IS NULL, NULL, struct({', '.join(fields)}))")
+        case ArrayType():
+            return f"transform({value}, e -> {_converted_sql('e', declared.elementType)})"
+        case MapType():
+            return f"transform_values({value}, (k, e) -> {_converted_sql('e', declared.valueType)})"
+        case StringType():
+            return f"string({value})"
+        case VariantType():
+            return value
+        case IntegralType():
+            kinds = "'BIGINT'"
+        case NumericType():
+            kinds = "'BIGINT', 'DECIMAL', 'DOUBLE'"
+        case BooleanType():
+            kinds = "'BOOLEAN'"
+        case _:
+            kinds = "'STRING'"
+    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"if({kind} IN ({kinds}), try_cast({value} AS {declared.simpleString()}), NULL)"
+
+
 def _with_leaves(declared: DataType, leaf_type: Callable[[DataType], DataType]) -> DataType:
     if isinstance(declared, StructType):
         return StructType([StructField(one.name, _with_leaves(one.dataType, leaf_type)) for one in declared])

@@ -40,8 +40,8 @@ def with_pseudonyms(records: DataFrame, values: Column, key: str, stored: DataFr
     """Add the map ``output`` from each of a record's ``values`` to its pseudonym.
 
     ``stored`` has one row for each name whose pseudonym is already fixed. Only those that the key
-    would not give anyway are looked up. A vault that was filled under this key has none of these,
-    so however large it grows, the records are not shuffled.
+    would not give anyway are looked up, and the records are shuffled only if these are too many to
+    send to every task.
     """
     distinct = F.array_distinct(F.array_compact(values))
     if stored is None:

@@ -14,7 +14,8 @@ from postveil.layout import SEQ
 from postveil.operators.frames import unnest
 from postveil.operators.graph import follow_pointers
 from postveil.operators.identities import LISTED_AS, last_seen
-from postveil.operators.joins import lookup_join
+from postveil.operators.joins import lookup_join, size_in_bytes
+from postveil.session import cut_and_observe
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
@@ -24,6 +25,22 @@ def current_entries(entries: DataFrame) -> DataFrame:
     return entries.where(F.isnotnull("name")).groupBy("name").agg(newest).select("name", "entry.*")
 
 
+def with_stored_pseudonym(named: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``stored``, the current pseudonym or null, to rows with a distinct ``name``.
+
+    The entries are narrowed to these names before anything else, so a few names cost one scan and no shuffle.
+    """
+    named, figures = cut_and_observe(named, bytes=size_in_bytes())
+    theirs = lookup_join(entries, named.select("name"), "name", "semi", figures["bytes"])
+    return named.join(current_entries(theirs).selectExpr("name", "pseudonym AS stored"), "name", "left")
+
+
+def stored_for(identities: DataFrame, entries: DataFrame) -> DataFrame:
+    """The current (name, pseudonym) of the listed identities that have an entry."""
+    names = with_stored_pseudonym(identities.select("name").distinct(), entries)
+    return names.where(F.isnotnull("stored")).withColumnRenamed("stored", "pseudonym")
+
+
 def distinct_pairs(entries: DataFrame) -> DataFrame:
     """The newest entry of each pair of name and pseudonym, and whether it ``is_current``."""
     pairs = (

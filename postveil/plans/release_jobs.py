@@ -72,13 +72,15 @@ def erase_subjects(requests: DataFrame, *, release: str, vault: str) -> None:
 
     The vault goes last because it alone says which pseudonyms are theirs, so after a stop in between
     the same call completes the erasure. Earlier versions stay on disk until their owner removes the
-    folders that ``VersionedTable.unused_folders`` lists.
+    folders that ``unused_folders`` lists, of the release and of the ``Vault``.
     """
     posts, store = VersionedTable(requests.sparkSession, release), Vault(requests.sparkSession, vault)
     if not store.table.exists:
         raise FileNotFoundError(f"there is no vault at {vault}, so nobody would be erased")
     names = releases.requests_of_kind(requests, "erase").select("name").distinct()
     posts.replace(releases.erase_from_release(posts.read(), store.entries(), names))
+    if (sightings := store.sightings()).exists:
+        sightings.replace(releases.erase_from_vault(sightings.read(), names))
     store.replace(releases.erase_from_vault(store.entries(), names))
 
 

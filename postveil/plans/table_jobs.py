@@ -16,12 +16,17 @@ from postveil.functions.pseudonyms import require_key
 from postveil.layout import SEQ, TEXT
 from postveil.operators.deidentify import deidentify
 from postveil.operators.identities import list_identities, pseudonymize
+from postveil.operators.joins import covering_ranges, lookup_join
 from postveil.operators.ordering import in_file_order
 from postveil.operators.redaction import Policy
 from postveil.operators.vault import build_entries_by
-from postveil.session import cut_lineage
+from postveil.session import cut_and_observe, cut_lineage
+from postveil.sources.plain_folder import publish_plain
 from postveil.sources.vault_store import Vault
-from postveil.sources.versioned import WRITE_ID, VersionedTable, publish, require_apart
+from postveil.sources.versioned import WRITE_ID, WRITES_PER_MERGE, VersionedTable, publish, require_apart
+
+# What a record takes up in Parquet, roughly. It only decides how finely new ids are cut into ranges.
+_USUAL_RECORD_BYTES = 256
 
 _log = logging.getLogger(__name__)
 
@@ -43,14 +48,14 @@ def deidentify_table(
     spark = records.sparkSession
     require_key(key)
     require_apart(spark, output, vault)
-    stored = Vault(spark, vault).register(list_identities(records), key, run).current()
+    stored = Vault(spark, vault).register(list_identities(records), key, run)
     return publish_counted(deidentify(records, policy, key, stored, fields), output)
 
 
-def publish_counted(rows: DataFrame, output: str, file_format: str = "parquet") -> int:
-    """Publish ``rows`` and return their number, which is counted while they are written."""
-    observation = Observation()
-    publish(rows.observe(observation, F.count("*").alias("n")), output, file_format=file_format)
+def publish_counted(rows: DataFrame, output: str, file_format: str = "parquet", plain: bool = False) -> int:
+    """Publish ``rows``, as a version or a ``plain`` folder, and return their number, counted on the way."""
+    observation, write = Observation(), publish_plain if plain else publish
+    write(rows.observe(observation, F.count("*").alias("n")), output, file_format=file_format)
     _log.info("published %s records at %s", observation.get["n"], output)
     return observation.get["n"]
 
@@ -62,6 +67,7 @@ def backfill(
     output: str,
     key: str,
     policy: Policy,
+    fields: Sequence[str] = (TEXT,),
     days_per_step: int = 1,
     max_steps: int | None = None,
 ) -> list[datetime.date]:
@@ -82,50 +88,62 @@ def backfill(
         days = outstanding[first : first + days_per_step]
         # The range reaches the scan, which can then skip the files of other days.
         due = records.where(day.between(days[0], days[-1]) & day.isin(*days))
-        stored = Vault(spark, vault).register(list_identities(due), key).current()
+        stored = Vault(spark, vault).register(list_identities(due), key)
         finished.update(map(str, days))
         table.append(
-            deidentify(due, policy, key, stored).withColumn("day", day),
+            deidentify(due, policy, key, stored, fields).withColumn("day", day),
             partition_by=["day"],
             notes={"finished_days": sorted(finished)},
         )
     return [one for one in outstanding if str(one) not in finished]
 
 
-def upsert_release(batch: DataFrame, *, vault: str, output: str, quarantine: str, key: str, policy: Policy) -> None:
+def upsert_release(
+    batch: DataFrame,
+    *,
+    vault: str,
+    output: str,
+    quarantine: str,
+    key: str,
+    policy: Policy,
+    fields: Sequence[str] = (TEXT,),
+    range_bytes: int = 256 << 20,
+) -> None:
     """Merge a batch into a de-identified table that has one row for each post id.
 
     The record with the highest ``seq`` wins, and ``first_seq`` keeps the lowest, so batches may come
-    twice or in any order. Winners are chosen from the keys alone. Only they are de-identified, and
-    only the earlier writes that hold one of the batch's ids are written again.
+    twice or in any order. Winners are chosen from the keys alone, and only they are de-identified.
+
+    New ids are stored in ranges of about ``range_bytes``, each a write of its own. A batch writes again
+    only the ranges in which it changes a row, and those stay apart. Small ranges are merged now and then.
     """
     spark = batch.sparkSession
     require_key(key)
     require_apart(spark, output, vault, quarantine)
     keyed, unkeyed = batch.where(F.isnotnull("id")), batch.where(F.isnull("id"))
     set_aside = VersionedTable(spark, quarantine)
-    set_aside.append(unkeyed.join(set_aside.read_or(unkeyed).select(SEQ), SEQ, "anti"))
-    stored = Vault(spark, vault).register(list_identities(keyed), key).current()
+    set_aside.append(unkeyed.join(set_aside.read_or(unkeyed).select(SEQ), SEQ, "anti")).compact()
+    stored = Vault(spark, vault).register(list_identities(keyed), key)
 
     table = VersionedTable(spark, output)
-    offers = keyed.select("id", SEQ, F.col(SEQ).alias("first_seq"), F.lit(False).alias("is_stored"))
-    touched = _writes_holding(table, offers.select("id").distinct())
-    if touched:
-        earlier = table.read(with_write_id=True).where(F.col(WRITE_ID).isin(touched))
-        offers = offers.union(earlier.select("id", SEQ, "first_seq", F.lit(True)))
-    best = offers.groupBy("id").agg(
-        F.max(F.struct(SEQ, "is_stored")).alias("best"), F.min("first_seq").alias("first_seq")
+    nothing = keyed.limit(0).withColumns({"first_seq": F.col(SEQ), WRITE_ID: F.lit("")})
+    held = (table.read(with_write_id=True) if table.exists else nothing).withColumnRenamed(WRITE_ID, "_range")
+    changes, figures = cut_and_observe(
+        _changes(keyed, held), n_new=F.count_if(F.isnull("_range")), touched=F.collect_set("_range")
     )
-    winners = cut_lineage(best.select("best.*", "first_seq"))
-
-    def winning(rows: DataFrame, is_stored: bool) -> DataFrame:
-        chosen = winners.where(F.col("is_stored") == is_stored).drop("is_stored")
-        return rows.select(*batch.columns).join(chosen, SEQ)
+    touched, n_ranges = figures["touched"], figures["n_new"] * _USUAL_RECORD_BYTES // range_bytes + 1
+    new = changes.where(F.isnull("_range")).repartitionByRange(n_ranges, "id")
+    new = cut_lineage(new.withColumn("_range", F.spark_partition_id().cast("string")))
+    changes = changes.where(F.isnotnull("_range")).unionByName(new)
 
-    merged = deidentify(winning(keyed, False), policy, key, stored)
-    if touched:
-        merged = merged.unionByName(winning(earlier, True))
-    table.append(merged, dropping=touched)
+    winners = keyed.join(changes.where("is_offered").select(SEQ, "first_seq", "_range"), SEQ)
+    verdicts = changes.selectExpr("id", "is_offered AS _is_replaced", "first_seq AS _first_seq")
+    staying = held.where(F.col("_range").isin(touched)).join(verdicts, "id", "left").where("_is_replaced IS NOT TRUE")
+    staying = staying.withColumn("first_seq", F.least("first_seq", "_first_seq")).select(winners.columns)
+    merged = deidentify(winners, policy, key, stored, fields).unionByName(staying)
+    laid_out = merged.repartition("_range").sortWithinPartitions("id")
+    table.append(laid_out, split_by="_range", dropping=set(touched))
+    table.compact("id", below_bytes=range_bytes // WRITES_PER_MERGE)
 
 
 def pseudonymize_table(records: DataFrame, *, by: str, entries: str, output: str, key: str) -> None:
@@ -140,8 +158,19 @@ def export_ndjson(records: DataFrame, output: str, order: Sequence[str] = ()) ->
     return publish(in_file_order(records, *order) if order else records, output, file_format="json")
 
 
-def _writes_holding(table: VersionedTable, ids: DataFrame) -> list[str]:
-    if not table.exists:
-        return []
-    holding = table.read(with_write_id=True).join(ids, "id", "semi")
-    return [write for (write,) in holding.select(WRITE_ID).distinct().collect()]
+def _changes(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """(id, seq, first_seq, is_offered, _range) for each id whose row the batch adds or changes.
+
+    ``is_offered`` tells whether the batch's record wins, and ``_range`` where the stored row is, if anywhere.
+    """
+    offers = cut_lineage(batch.groupBy("id").agg(F.max(SEQ).alias("newest"), F.min(SEQ).alias("oldest")))
+    nearby = held.where(covering_ranges(offers, "id")).select("id", SEQ, "first_seq", "_range")
+    is_offered = F.coalesce(F.col("newest") > F.col(SEQ), F.lit(True))
+    changed = offers.join(lookup_join(nearby, offers.select("id"), "id", "semi"), "id", "left")
+    return changed.where(is_offered | (F.col("oldest") < F.col("first_seq"))).select(
+        "id",
+        F.greatest("newest", SEQ).alias(SEQ),
+        F.least("oldest", "first_seq").alias("first_seq"),
+        is_offered.alias("is_offered"),
+        "_range",
+    )

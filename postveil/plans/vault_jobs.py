@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from postveil.functions.pseudonyms import require_key
 from postveil.operators.frames import cached
 from postveil.operators.identities import list_identities
-from postveil.operators.ordering import distinct_numbers
 from postveil.operators.vault import build_entries, distinct_pairs
-from postveil.session import cut_lineage
 from postveil.sources import vault_files
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import publish
@@ -18,16 +16,19 @@ from postveil.sources.versioned import publish
 
 def import_vault_files(files: DataFrame, quarantine: str) -> DataFrame:
     """The distinct pairs of name and pseudonym in (file_name, body); the rest is quarantined."""
-    members = cut_lineage(vault_files.parse_vault_files(files))
+    members = vault_files.parse_vault_files(files)
     publish(vault_files.rejected_members(members), quarantine)
     return vault_files.loaded_pairs(members)
 
 
-def start_vault_from_files(spark: SparkSession, *, source: str, vault: str, quarantine: str) -> Vault:
-    """Start the stored ``vault`` from JSON vault files, so that later runs keep their pseudonyms."""
+def merge_vault_files(spark: SparkSession, *, source: str, vault: str, quarantine: str) -> Vault:
+    """Add the pairs in JSON vault files to the stored ``vault``, which is started if there is none.
+
+    Stored entries win, and a repeated import adds nothing. Later runs give the other names the
+    pseudonyms that the files call current.
+    """
     pairs = import_vault_files(vault_files.read_vault_files(spark, source), quarantine)
-    number = distinct_numbers(spark, "name", "pseudonym")
-    return Vault.create(vault, pairs.withColumn("entry_no", F.when(F.col("is_current"), number).otherwise(-number)))
+    return Vault(spark, vault).import_pairs(pairs)
 
 
 def export_vault_files(entries: DataFrame, output: str) -> str:

@@ -70,10 +70,10 @@ def vault_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a run's new names to the stored vault, and return each name's entry and where it is from."""
     identities = extract_identities(spark, data_dir)
     store = Vault(spark, start_vault(spark, data_dir, scratch_folder(spark, "merge")))
-    merged = store.register(identities, EXAMPLE_KEY).current()
+    store.register(identities, EXAMPLE_KEY)
     seen = identities.select("name").distinct().withColumn("is_seen", F.lit(True))
     origin = F.when(F.col("added_in") > 0, "new").when(F.col("is_seen"), "both").otherwise("stored")
-    return merged.join(seen, "name", "left").select("name", "pseudonym", "screen_name", origin.alias("origin"))
+    return store.current().join(seen, "name", "left").select("name", "pseudonym", "screen_name", origin.alias("origin"))
 
 
 def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,20 @@ from postveil.functions.posts import PostSlot
 from postveil.layout import SEQ, TEXT
 from postveil.operators.deidentify import deidentify, strict_release
 from postveil.operators.frames import spread
+from postveil.operators.identities import list_identities
 from postveil.operators.ordering import first_records
 from postveil.operators.shape import list_posts
+from postveil.operators.vault import stored_for
 from postveil.plans import table_jobs
 from postveil.queries.common import (
     EXAMPLE_KEY,
     load_policy,
-    load_stored,
     start_vault,
     text_and_names,
     top_post_view,
     two_deliveries,
 )
-from postveil.session import scratch_folder
+from postveil.session import cut_lineage, scratch_folder
 from postveil.sources.tables import load_table
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import VersionedTable, publish, read_published
@@ -53,8 +54,8 @@ def apply_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview: the first ``PREVIEW_RECORDS`` records exactly as a full run would give them."""
     first = first_records(load_table(spark, data_dir, "posts"), PREVIEW_RECORDS)
-    changed = deidentify(first, load_policy(spark, data_dir), EXAMPLE_KEY, load_stored(spark, data_dir))
-    return top_post_view(changed, SEQ)
+    stored = cut_lineage(stored_for(list_identities(first), load_table(spark, data_dir, "vault_entries")))
+    return top_post_view(deidentify(first, load_policy(spark, data_dir), EXAMPLE_KEY, stored), SEQ)
 
 
 def deidentify_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ from postveil.sources.versioned import publish
 LINE_KEY = "line_id"
 
 
-def scan_ndjson_recover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's status, id and text. Python literals are recovered; rejected lines are quarantined."""
+def scan_ndjson_recover(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Each line's status, id and text. Python literals are recovered; rejected lines go to ``quarantine``."""
     parsed = ndjson.parse_lines(_lines(spark, data_dir))
     return _with_quarantine(
         parsed,
+        quarantine,
         F.when(F.col("status") == ndjson.REJECTED, F.col("status")),
         F.col("status"),
         as_integer(F.variant_get("record", "$.id", "variant")).alias("id"),
@@ -33,11 +34,12 @@ def scan_ndjson_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each record's shape is safe to de-identify. Unsafe ones are quarantined."""
+def validate_records(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Whether each record's shape is safe to de-identify. Unsafe ones go to ``quarantine``."""
     valid = F.isnull("bad_field")
     return _with_quarantine(
         raw_records.validate(ndjson.parse_records(_lines(spark, data_dir))),
+        quarantine,
         F.col("bad_field"),
         valid.alias("valid"),
         F.col("bad_field"),
@@ -76,10 +78,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "post_lines"))
 
 
-def _with_quarantine(lines: DataFrame, reason: Column, *shown: Column) -> DataFrame:
-    """Quarantine the lines that have a ``reason``, and return ``shown`` for all, from one parse."""
+def _with_quarantine(lines: DataFrame, quarantine: str | None, reason: Column, *shown: Column) -> DataFrame:
+    """Quarantine the lines that have a ``reason``, and return ``shown`` for all, from one parse.
+
+    Without a path of the caller's, the quarantine is a new one in the shared folder.
+    """
     refused = F.when(F.isnotnull(reason), F.struct("file_name", "line", reason.alias("reason")))
     judged = cut_lineage(lines.select(LINE_KEY, *shown, refused.alias("refused")))
-    quarantine = scratch_folder(lines.sparkSession, "quarantine")
+    quarantine = quarantine or scratch_folder(lines.sparkSession, "quarantine")
     publish(judged.where(F.isnotnull("refused")).select(LINE_KEY, "refused.*"), quarantine)
     return judged.drop("refused")

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark and Hadoop leave beside the data: markers, checksums and unfinished writes.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_metadata|_common_metadata|_(started|committed)_\d+"
+    r"|\..*\.crc|\.spark-staging-.*|.*\._COPYING_"
+)
+
 
 def without_globs(path: str) -> str:
     """``path`` escaped so that a reader does not take any of its characters for a pattern."""
@@ -32,6 +39,11 @@ class Files:
         system, location = self._open(path)
         return system.makeQualified(location).depth()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self._open(path)
+        return system.exists(location)
+
     def is_file(self, path: str) -> bool:
         """Whether ``path`` exists and is no folder."""
         system, location = self._open(path)
@@ -44,11 +56,51 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """Of the paths in ``folder`` whose name matches the glob ``pattern``, the last by name."""
+    def matches(self, folder: str, pattern: str) -> Iterator[str]:
+        """The names in ``folder`` that match the glob ``pattern``, from the last to the first."""
         system, location = self._open(f"{without_globs(folder)}/{pattern}")
-        matches = system.globStatus(location)
-        return matches[-1].getPath().toString() if matches else None
+        return (status.getPath().getName() for status in reversed(system.globStatus(location) or ()))
+
+    def size(self, path: str) -> int:
+        """The bytes in and below ``path``."""
+        system, location = self._open(path)
+        return system.getContentSummary(location).getLength()
+
+    def hidden_files(self, source: str, patterns: Sequence[str] = ()) -> Iterator[tuple[str, int]]:
+        """The URI and size of each data file in a tree or glob that Spark's readers would pass over.
+
+        With ``patterns``, only those whose name matches one. The names of other files stay in the JVM.
+        """
+        glob_filter = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")
+        is_hidden, is_wanted = glob_filter("[_.]*"), glob_filter("{" + ",".join(patterns or ["*"]) + "}")
+        system, level = self._open(source)
+
+        def files_in(status: JavaObject) -> Iterator[tuple[str, int]]:
+            path = status.getPath()
+            if _MARKER.fullmatch(path.getName()):
+                return
+            if status.isDirectory():
+                for child in system.listStatus(path):
+                    yield from files_in(child)
+            elif is_wanted.accept(path):
+                yield path.toUri().toASCIIString(), status.getLen()
+
+        walked, is_top = (), True
+        while system.globStatus(level):
+            for status in system.globStatus(level, is_hidden) or ():
+                path, name = status.getPath().toString(), status.getPath().getName()
+                is_entered = status.isDirectory() and (is_top or name.startswith(("_metadata", "_common_metadata")))
+                if not (is_entered or (name[0] == "_" and "=" in name) or path.startswith(walked)):
+                    walked += (f"{path}/",) * status.isDirectory()
+                    yield from files_in(status)
+            level, is_top = self._path(level, "*"), False
+
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        """The ``uri`` of each file that ``rows`` is read from. The list goes from Spark's index into the table."""
+        uris = getattr(self._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+        as_strings = getattr(self._jvm, "org.apache.spark.sql.Encoders").STRING()
+        listed = rows.sparkSession._jsparkSession.createDataset(uris, as_strings)
+        return DataFrame(listed.toDF(), rows.sparkSession).toDF("uri")
 
     def count_inputs(self, rows: DataFrame) -> int:
         """The number of files that ``rows`` is read from, without fetching each name as ``inputFiles`` does."""
@@ -82,6 +134,17 @@ class Files:
             system.delete(draft, False)
             raise FileExistsError(path)
 
+    def make_folder(self, path: str) -> None:
+        """Make sure that there is a folder at ``path``."""
+        system, location = self._open(path)
+        system.mkdirs(location)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path at which there is nothing yet."""
+        (system, location), target = self._open(path), self._path(new_path)
+        if system.exists(target) or not system.rename(location, target):
+            raise OSError(f"{path} cannot be renamed to {new_path}")
+
     def _open(self, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._settings), location

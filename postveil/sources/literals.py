@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import json
+import re
 import string
 import warnings
 
@@ -11,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postveil.functions.verbatim import protect_halves, protect_number
+
 _PLAIN_NODES = (ast.Expression, ast.Dict, ast.List, ast.UnaryOp, ast.UAdd, ast.USub, ast.Load)
 _PLAIN_VALUES = (str, int, float, type(None))
 UNREADABLE = (ValueError, TypeError, SyntaxError, RecursionError, MemoryError)
@@ -21,48 +24,53 @@ def refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def reread(line: str | None) -> tuple[str | None, str | None]:
+def reread(line: str | None, verbatim: bool = False) -> tuple[str | None, str | None]:
     """The status of a line and its content as plain JSON, or two nulls if it holds no record.
 
     The status is ``json`` for a JSON object, such as one with a repeated key, whose last value
     counts. It is ``recovered`` for a Python dictionary literal. Nothing is ever executed.
     """
     if line is not None:
-        for status, read in (("json", _read_json), ("recovered", _read_literal)):
+        numbers = {"parse_int": protect_number, "parse_float": protect_number} if verbatim else {}
+        for status, as_json in (("json", str), ("recovered", _literal_as_json)):
             try:
-                record = read(line.strip(string.whitespace))
+                record = json.loads(as_json(line.strip(string.whitespace)), parse_constant=refuse_constant, **numbers)
                 if isinstance(record, dict):
-                    return status, _as_json(record)
+                    return status, _without_halves(_dumps(record), verbatim)
             except UNREADABLE:
                 continue
     return None, None
 
 
-def reread_column(lines: Column) -> Column:
+def reread_column(lines: Column, verbatim: bool = False) -> Column:
     """``reread`` as a struct of (status, json). Pass null for the lines that do not need it."""
 
     @F.pandas_udf("status string, json string")
     def reread_lines(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(reread, batch), columns=["status", "json"])
+        return pd.DataFrame([reread(line, verbatim) for line in batch], columns=["status", "json"])
 
     # A line may be cut inside a character, which Arrow would refuse.
     return reread_lines(F.make_valid_utf8(lines))
 
 
-def _read_json(line: str) -> object:
-    return json.loads(line, parse_constant=refuse_constant)
-
-
-def _read_literal(line: str) -> object:
+def _literal_as_json(line: str) -> str:
     with warnings.catch_warnings(action="ignore"):
         tree = ast.parse(line, mode="eval")
     for node in ast.walk(tree):
         is_plain_value = isinstance(node, ast.Constant) and isinstance(node.value, _PLAIN_VALUES)
         if not (is_plain_value or isinstance(node, _PLAIN_NODES)):
             raise ValueError(f"{type(node).__name__} has no JSON form")
-    return ast.literal_eval(tree)
+    return _dumps(ast.literal_eval(tree))
+
+
+def _dumps(value: object) -> str:
+    """JSON in which a number beyond the range of a float stays a number."""
+    text = json.dumps(value, ensure_ascii=False)
+    if "Infinity" not in text:
+        return text
+    return re.sub(r'("(?:[^"\\]++|\\.)*+")|Infinity', lambda token: token[1] or "1e999", text)
 
 
-def _as_json(record: dict) -> str:
-    """Keys may come to repeat when they become strings or lose half a surrogate pair, so this writes twice."""
-    return json.dumps(json.loads(json.dumps(record, allow_nan=False, ensure_ascii=False).encode(errors="replace")))
+def _without_halves(text: str, verbatim: bool) -> str:
+    """Keys may come to repeat when they lose half a surrogate pair, so the text is then parsed again."""
+    return protect_halves(text) if verbatim else _dumps(json.loads(text.encode(errors="replace")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import string
 from collections.abc import Sequence
 
@@ -12,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postveil.functions.json_values import OBJECT, conform, parse_object
+from postveil.functions.verbatim import may_lose_a_number
 from postveil.layout import SEQ
 from postveil.operators.frames import filter_computed, unnest
 from postveil.sources.filesystem import Files
 from postveil.sources.literals import reread_column
+from postveil.sources.text_files import read_text
 
 BLANK, JSON, RECOVERED, REJECTED = "blank", "json", "recovered", "rejected"
 
 USUAL_PATTERNS = ("*.ndjson", "*.jsonl")
-MOST_COLUMNS = 10_000
 
 
 def read_lines(spark: SparkSession, source: str, patterns: Sequence[str] = ()) -> DataFrame:
@@ -29,15 +29,7 @@ def read_lines(spark: SparkSession, source: str, patterns: Sequence[str] = ()) -
     ``file_name`` is relative to the folder. ``seq`` is unique and sorts by file, then by line. With
     ``patterns``, such as ``*.ndjson``, only the files with a matching name are read.
     """
-    text = spark.read.options(**_text_options(patterns)).text(source)
-    return number_lines(_with_origin(text, source))
-
-
-def stream_lines(spark: SparkSession, source: str, patterns: Sequence[str] = ()) -> DataFrame:
-    """The lines of the files that arrive in a folder tree. Pass each batch to ``number_lines``."""
-    # Without this, a file is skipped if it was last changed a week before the newest one.
-    reader = spark.readStream.options(**_text_options(patterns), maxFileAge="36500d")
-    return _with_origin(reader.text(source), source)
+    return number_lines(read_text(spark, source, patterns))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -50,15 +42,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select(seq.alias(SEQ), "file_name", "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, verbatim: bool = False) -> DataFrame:
     """Add ``record``, the content of ``line`` as a variant or null, and ``status``.
 
     A line is ``blank``, one strict ``json`` object, ``recovered`` from a Python dictionary literal,
-    or else ``rejected``. Only lines that fail in the JVM are sent to Python.
+    or else ``rejected``. Only lines that fail in the JVM are sent to Python. With ``verbatim``, values that
+    a variant would change get stand-ins, which ``functions.verbatim.restore`` takes back.
     """
     line = F.col("line")
-    strict = lines.withColumn("_strict", parse_object(line))
-    retried = strict.withColumn("_retry", reread_column(F.when(F.isnull("_strict"), line)))
+    strict = lines.withColumn("_strict", parse_object(F.when(~may_lose_a_number(line), line) if verbatim else line))
+    retried = strict.withColumn("_retry", reread_column(F.when(F.isnull("_strict"), line), verbatim))
     parsed = retried.withColumn("record", F.coalesce("_strict", F.try_parse_json("_retry.json")))
     status = (
         F.when(F.isnotnull("record"), F.coalesce("_retry.status", F.lit(JSON)))
@@ -107,10 +100,7 @@ def without_schema(records: DataFrame) -> DataFrame:
     An absent key is a SQL null, and a JSON null is a variant null, so no record loses anything.
     """
     members = records.select(F.col("record").cast(OBJECT).alias("members"))
-    found = members.select(F.explode(F.map_keys("members"))).distinct().take(MOST_COLUMNS + 1)
-    if len(found) > MOST_COLUMNS:
-        raise ValueError(f"the records have over {MOST_COLUMNS} distinct keys; declare a schema")
-    keys = sorted(key for (key,) in found)
+    keys = sorted(key for (key,) in members.select(F.explode(F.map_keys("members"))).distinct().collect())
     return members.select(*[F.col("members")[key].alias(key) for key in keys])
 
 
@@ -122,27 +112,3 @@ def read_schema(spark: SparkSession, path: str) -> StructType:
 def write_schema(spark: SparkSession, schema: StructType, path: str) -> None:
     """Store a schema in a new file, for ``read_schema``."""
     Files(spark).create_text(path, json.dumps(schema.jsonValue()))
-
-
-def _text_options(patterns: Sequence[str]) -> dict[str, str]:
-    options = {"recursiveFileLookup": "true", "lineSep": "\n"}
-    if patterns:
-        options["pathGlobFilter"] = "{" + ",".join(patterns) + "}"
-    return options
-
-
-def _with_origin(text: DataFrame, source: str) -> DataFrame:
-    return text.select(
-        relative_file_name(text.sparkSession, source).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-
-
-def relative_file_name(spark: SparkSession, source: str, uri: str = "_metadata.file_path") -> Column:
-    """The path of the file in column ``uri``, from the folder that ``source`` names or starts with."""
-    files = Files(spark)
-    root = re.sub(r"(?s)[^/]*[*?\[{].*", "", source) or "."
-    depth = files.depth(root) - files.is_file(root)
-    relative = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

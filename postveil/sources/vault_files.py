@@ -6,58 +6,108 @@ Every member counts, also under a repeated key, and the last one of a name is it
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
+import re
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from postveil.operators.frames import unnest
+from postveil.operators.joins import lookup_join, measure
 from postveil.operators.vault import distinct_pairs
+from postveil.session import cut_lineage
 from postveil.sources.literals import UNREADABLE, refuse_constant
-from postveil.sources.ndjson import relative_file_name
+from postveil.sources.text_files import list_files, read_text
 from postveil.sources.versioned import publish
 
 MEMBERS_PER_FILE = 50_000
+NOT_AN_OBJECT = "not a JSON object"
 
-_MEMBER = "struct<name:string,pseudonym:string,screen_name:string,reason:string,content:string>"
+_MEMBERS_PER_BATCH = 10_000
+_MEMBER_FIELDS = ("name", "pseudonym", "screen_name", "reason", "content")
+_WHITE_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 def read_vault_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files of a folder tree as (file_name, body), empty ones too."""
-    text = spark.read.option("recursiveFileLookup", "true").text(source, wholetext=True)
-    bodies = text.select(relative_file_name(spark, source).alias("file_name"), "value")
-    # Spark gives no row for a file of zero bytes, but it does list it.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    listed = uris.select(relative_file_name(spark, source, "uri").alias("file_name"))
-    return listed.join(bodies, "file_name", "full").select("file_name", F.coalesce("value", F.lit("")).alias("body"))
+    """The files of a folder tree as (file_name, body), empty ones too.
+
+    A large file takes many rows, which follow each other within one partition. It is cut at spaces,
+    the one place where a cut can change the meaning of nothing but a string.
+    """
+
+    def join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = pa.table(batch).group_by(["file_name", "block"], use_threads=False).aggregate([("line", "list")])
+            bodies = pc.binary_join(parts["line_list"].cast(pa.list_(pa.binary())), b" ")
+            yield from parts.select(["file_name", "block"]).append_column("body", bodies).to_batches()
+
+    words = read_text(spark, source, separator=" ").withColumn("line", F.col("line").cast("binary"))
+    parts = words.mapInArrow(join_words, "file_name string, block bigint, body binary").selectExpr(
+        "file_name", "string(body) || ' ' AS body", "struct(block, monotonically_increasing_id() AS row) AS part"
+    )
+    files = list_files(spark, source).join(parts, "file_name", "full").fillna({"body": ""})
+    return files.repartition("file_name").sortWithinPartitions("file_name", "part").drop("part")
 
 
 def parse_vault_files(files: DataFrame) -> DataFrame:
     """One row for each member: (file_name, place, name, pseudonym, screen_name, reason, content).
 
     A member of another shape, or a file that is no JSON object, has a ``reason`` and its ``content``
-    instead of an entry.
+    instead of an entry. A task holds only a batch of members at a time, however large their file is.
     """
+    schema = pa.schema({"file_name": pa.string(), "place": pa.int64(), **dict.fromkeys(_MEMBER_FIELDS, pa.string())})
 
-    @F.pandas_udf(f"array<{_MEMBER}>")
-    def parse_bodies(bodies: pd.Series) -> pd.Series:
-        return bodies.map(members_of)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        by_file = itertools.groupby(rows, lambda row: row["file_name"])
+        members = (member for name, parts in by_file for member in _rows_of(name, (part["body"] for part in parts)))
+        for some in itertools.batched(members, _MEMBERS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    return unnest(files, parse_bodies(F.make_valid_utf8("body")), "file_name", index="place")
+    readable = files.select("file_name", F.make_valid_utf8("body").alias("body"))
+    members = cut_lineage(readable.mapInArrow(parse, from_arrow_schema(schema)))
+    broken = members.where(F.col("reason") == NOT_AN_OBJECT).select("file_name", "reason")
+    n_bytes = measure(broken)
+    sound = lookup_join(members, broken, "file_name", "anti", n_bytes)
+    refused = lookup_join(files.selectExpr("file_name", "body AS content"), broken, "file_name", "inner", n_bytes)
+    return sound.unionByName(refused, allowMissingColumns=True)
 
 
-def members_of(body: str) -> list[dict[str, str | None]]:
-    """The members of one file. Spark's own parsers lose repeated keys or the kinds of values."""
-    try:
-        members = json.loads(body, object_pairs_hook=tuple, parse_constant=refuse_constant)
-    except UNREADABLE:
-        members = None
-    if not isinstance(members, tuple):
-        return [{"reason": "not a JSON object", "content": body}]
-    return [_member(key, value) for key, value in members]
+def members_of(parts: Iterable[str]) -> Iterator[tuple[str, object]]:
+    """The members of a JSON object that comes in parts, cut at spaces. Raises as soon as it proves to be none.
+
+    Spark's own parsers lose repeated keys or the kinds of values, and hold the whole object at once.
+    """
+    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=refuse_constant)
+    text, opener = "", "{"
+
+    def after(sign: str, at: int) -> int:
+        at = _WHITE_SPACE.match(text, at).end()
+        if not text.startswith(sign, at):
+            raise json.JSONDecodeError(f"Expecting {sign}", text, at)
+        return _WHITE_SPACE.match(text, at + 1).end()
+
+    for part in parts:
+        text, done = text + part, 0
+        try:
+            while True:
+                key, at = decoder.raw_decode(text, after(opener, done))
+                value, done = decoder.raw_decode(text, after(":", at))
+                if not isinstance(key, str):
+                    raise ValueError("a key must be a string")
+                opener = ","
+                yield key, value
+        except json.JSONDecodeError as error:
+            if text[error.pos :].strip() not in ("", "}") and not error.msg.startswith("Unterminated string"):
+                raise
+        text = text[done:]
+    if after("}", after("{", 0) if opener == "{" else 0) < len(text):
+        raise ValueError("there is more after the object")
 
 
 def rejected_members(members: DataFrame) -> DataFrame:
@@ -90,6 +140,14 @@ def write_vault_files(pairs: DataFrame, path: str, members_per_file: int = MEMBE
     return folder
 
 
+def _rows_of(file_name: str, parts: Iterable[str]) -> Iterator[dict[str, object]]:
+    try:
+        for place, (key, value) in enumerate(members_of(parts)):
+            yield {"file_name": file_name, "place": place, **_member(key, value)}
+    except UNREADABLE:
+        yield {"file_name": file_name, "reason": NOT_AN_OBJECT}
+
+
 def _member(key: str, value: object) -> dict[str, str | None]:
     match value:
         case list([str(name), str() | None as handle]):

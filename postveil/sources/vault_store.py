@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postveil.operators.joins import lookup_join
 from postveil.operators.ordering import distinct_numbers
-from postveil.operators.vault import build_entries, current_entries
+from postveil.operators.vault import build_entries, current_entries, with_stored_pseudonym
+from postveil.session import cut_and_observe, cut_lineage
 from postveil.sources.versioned import VersionedTable
 
 ENTRY_TYPES = {
@@ -16,15 +18,14 @@ ENTRY_TYPES = {
     "screen_name": "string",
     "added_in": "int",
 }
-
-# Each run adds a folder. Beyond this many, a run writes them all into one, which keeps reading fast.
-MOST_WRITES = 32
+SIGHTINGS = "sightings"
 
 
 class Vault:
     """The entries at ``path``, as of the moment of opening. A vault that was never written is empty.
 
     Beside the usual columns, ``added_in`` tells which run added an entry; it is 0 for imported ones.
+    Batch jobs, streams and imports all keep the vault in this one form, and may take turns on it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,6 +39,11 @@ class Vault:
             raise FileExistsError(f"there is already a vault at {path}")
         return vault.replace(entries.withColumn("added_in", F.lit(0)))
 
+    @property
+    def last_run(self) -> int:
+        """The number of the run that registered names last; 0 if none has."""
+        return self.table.version.notes.get("run", 0)
+
     def entries(self) -> DataFrame:
         """All entries, superseded ones too."""
         if self.table.exists:
@@ -48,30 +54,60 @@ class Vault:
         """The current entry of each name."""
         return current_entries(self.entries())
 
+    def sightings(self) -> VersionedTable:
+        """The table beside the entries in which a stream notes when and how often it saw each name."""
+        return VersionedTable(self.table.spark, f"{self.table.path}/{SIGHTINGS}")
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced entries and sightings, for the owner of the vault to remove."""
+        return self.table.unused_folders() + self.sightings().unused_folders()
+
     def replace(self, entries: DataFrame) -> Vault:
         """Publish a version that holds just ``entries``."""
-        self.table.replace(_typed(entries))
+        self.table.replace(_typed(entries), notes={"highest_entry_no": None})
         return self
 
-    def register(self, identities: DataFrame, key: str, run: int | None = None) -> Vault:
+    def register(self, identities: DataFrame, key: str, run: int | None = None) -> DataFrame:
         """Publish a version with one more entry for each new name among the listed ``identities``.
 
-        Stored entries never change, so repeating a run adds nothing. The
-        run's number defaults to one more than that of the run before.
+        Returns (name, pseudonym) for those of their names whose stored pseudonym is not the one that the
+        key gives. The vault is read once, and only the entries of these names go any further.
+
+        Stored entries never change, so repeating a run adds nothing. The run's number defaults to one
+        more than that of the run before.
+        """
+        run = self.last_run + 1 if run is None else run
+        highest = self.table.version.notes.get("highest_entry_no")
+        if highest is None:
+            _, highest = self._entry_numbers()
+        is_new = F.isnull("stored")
+        entry_no = F.when(is_new, highest + distinct_numbers(self.table.spark, "name"))
+        seen = with_stored_pseudonym(build_entries(identities, key), self.entries()).withColumn("entry_no", entry_no)
+        seen, figures = cut_and_observe(seen, highest=F.max("entry_no"))
+        notes = {"run": run, "highest_entry_no": figures["highest"] or highest}
+        self.table.append(_typed(seen.where(is_new).withColumn("added_in", F.lit(run))), notes=notes).compact()
+        return seen.where("stored != pseudonym").selectExpr("name", "stored AS pseudonym")
+
+    def import_pairs(self, pairs: DataFrame) -> Vault:
+        """Publish a version with each (name, pseudonym, screen_name, is_current) whose pair is not stored yet.
+
+        Stored entries win: a pair becomes current only if its name had no entry. The others are numbered
+        below all stored ones, so they can still reverse what was published under them.
         """
-        if run is None:
-            run = self.table.version.notes.get("run", 0) + 1
-        stored = self.entries()
-        new = build_entries(identities, key).join(stored.select("name").distinct(), "name", "anti")
-        highest = stored.agg(F.coalesce(F.max("entry_no"), F.lit(0))).scalar()
-        entry_no = highest + distinct_numbers(self.table.spark, "name")
-        numbered = new.withColumns({"entry_no": entry_no, "added_in": F.lit(run)})
-        if len(self.table.version.writes) < MOST_WRITES:
-            self.table.append(_typed(numbered), notes={"run": run})
-        else:
-            self.table.replace(stored.unionByName(_typed(numbered)), notes={"run": run})
+        stored, (lowest, highest) = self.entries(), self._entry_numbers()
+        missing = cut_lineage(pairs.join(stored.select("name", "pseudonym").distinct(), ["name", "pseudonym"], "anti"))
+        known = stored.select("name").distinct().withColumn("is_known", F.lit(True))
+        number = distinct_numbers(self.table.spark, "name", "pseudonym")
+        entry_no = F.when(F.col("is_current") & F.isnull("is_known"), highest + number).otherwise(lowest - number)
+        added = lookup_join(missing, known, "name").withColumns({"entry_no": entry_no, "added_in": F.lit(0)})
+        self.table.append(_typed(added), notes={"highest_entry_no": None}).compact()
         return self
 
+    def _entry_numbers(self) -> tuple[int, int]:
+        """Bounds of the stored numbers that take in 0."""
+        lowest, highest = self.entries().agg(F.min("entry_no"), F.max("entry_no")).first()
+        return min(lowest or 0, 0), max(highest or 0, 0)
+
 
 def _typed(entries: DataFrame) -> DataFrame:
     return entries.select(*[F.col(name).cast(kind) for name, kind in ENTRY_TYPES.items()])

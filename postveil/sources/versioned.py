@@ -10,9 +10,12 @@ the table that it is reading, and nothing is ever overwritten or deleted::
 
 from __future__ import annotations
 
+import itertools
 import json
+import math
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -24,9 +27,14 @@ from postveil.functions.sql import identifier
 from postveil.sources.filesystem import Files, without_globs
 
 WRITE_ID = "write_id"
+WRITES_PER_MERGE = 8
+
+# Later version files go into subfolders of this many, so that finding the newest never lists them all.
+_VERSIONS_PER_FOLDER = 1000
+_FILE_BYTES = 128 << 20
 
 # By default Spark cuts the times in JSON to milliseconds.
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "json": {
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -48,6 +56,7 @@ class Version:
 
     number: int = 0
     writes: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
     file_format: str = "parquet"
     schema: dict[str, Any] | None = None
     partition_by: list[str] = field(default_factory=list)
@@ -65,8 +74,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
-        newest = self._files.last_match(f"{self.path}/_versions", "*.json")
-        self.version = Version(**json.loads(self._files.read_text(newest))) if newest else Version()
+        self.version = self._newest_version()
 
     @property
     def exists(self) -> bool:
@@ -79,7 +87,7 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes, for the owner of the table to remove."""
-        present = (f"{self.path}/data/{name}" for name in self._files.names_in(f"{self.path}/data"))
+        present = (f"{self.path}/data/{name}" for name in self._files.matches(f"{self.path}/data", f"{WRITE_ID}=*"))
         return sorted(set(present) - set(self.folders()))
 
     def has_batch(self, batch: Batch) -> bool:
@@ -104,7 +112,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **options: Any) -> VersionedTable:
         """Publish ``rows`` in place of all earlier ones. The options are those of ``append``."""
-        return self.append(rows, dropping=self.version.writes, **options)
+        return self.append(rows, dropping=set(self.version.writes), **options)
 
     def append(
         self,
@@ -112,40 +120,94 @@ class VersionedTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        split_by: str | None = None,
         dropping: Collection[str] = (),
         batch: Batch | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> VersionedTable:
-        """Publish ``rows`` beside the earlier ones.
+        """Publish ``rows`` beside the earlier ones, whose columns, format and partitioning they must have.
 
         Args:
             file_format: A Spark file format, such as ``parquet``, ``json`` or ``text``.
             partition_by: Columns that get a folder for each of their values.
+            split_by: A column, which is not stored, for each of whose values the rows become a write of their own.
             dropping: Earlier writes that leave the table in the same step.
             batch: The micro-batch that the rows belong to. Nothing happens if it is a replay.
             notes: Facts to publish together with the rows. Later versions keep them.
         """
         if batch is not None and self.has_batch(batch):
             return self
-        write = uuid.uuid4().hex
-        options = _FORMAT_OPTIONS.get(file_format, {})
-        rows.write.save(self._folder(write), file_format, partitionBy=list(partition_by), **options)
         earlier = self.version
+        kept = [write for write in earlier.writes if write not in dropping]
+        schema = (rows.drop(split_by) if split_by else rows).schema
+        if kept:
+            stored = StructType.fromJson(earlier.schema).simpleString(), earlier.file_format, earlier.partition_by
+            if (offered := (schema.simpleString(), file_format, list(partition_by))) != stored:
+                raise ValueError(f"{self.path} holds {stored} and cannot take {offered}")
+        added = self._write(rows, file_format, partition_by, split_by)
         version = Version(
             number=earlier.number + 1,
-            writes=[*(kept for kept in earlier.writes if kept not in dropping), write],
+            writes=kept + added,
+            sizes={write: earlier.sizes.get(write) or self._files.size(self._folder(write)) for write in kept + added},
             file_format=file_format,
-            schema=rows.schema.jsonValue(),
+            schema=schema.jsonValue(),
             partition_by=list(partition_by),
             batches={**earlier.batches, **({batch.stream: batch.number} if batch else {})},
             notes={**earlier.notes, **(notes or {})},
         )
-        self._files.create_text(f"{self.path}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        first = version.number - version.number % _VERSIONS_PER_FOLDER
+        folder = f"{self.path}/_versions" + (f"/from-{first:08d}" if first else "")
+        self._files.create_text(f"{folder}/{version.number:08d}.json", json.dumps(asdict(version)))
         self.version = version
         return self
 
+    def compact(
+        self, *order: str, fold: Callable[[DataFrame], DataFrame] | None = None, below_bytes: int = 1 << 40
+    ) -> VersionedTable:
+        """Wherever ``WRITES_PER_MERGE`` writes of about one size have gathered, publish them as one.
+
+        If that follows every append, the number of writes, and how often a row is written again, grow
+        only with the logarithm of the number of appends.
+
+        Args:
+            order: Columns by which the merged files are laid out, so that filters on them skip files.
+            fold: Reduces the rows of the merged writes to fewer that mean the same.
+            below_bytes: Writes of this size or more are left alone.
+        """
+        tiers = defaultdict(dict)
+        for write, size in self.version.sizes.items():
+            if size < below_bytes:
+                tiers[int(math.log(max(size >> 20, 1), WRITES_PER_MERGE))][write] = size
+        for tier in (tier for tier in tiers.values() if len(tier) >= WRITES_PER_MERGE):
+            rows = self.read(with_write_id=True).where(F.col(WRITE_ID).isin(*tier)).drop(WRITE_ID)
+            rows, n_files = fold(rows) if fold else rows, sum(tier.values()) // _FILE_BYTES + 1
+            if order:
+                rows = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+            layout = {"file_format": self.version.file_format, "partition_by": self.version.partition_by}
+            self.append(rows.coalesce(n_files), dropping=tier, **layout)
+        return self
+
+    def _newest_version(self) -> Version:
+        top = f"{self.path}/_versions"
+        for folder in itertools.chain((f"{top}/{name}" for name in self._files.matches(top, "from-*")), [top]):
+            if newest := next(self._files.matches(folder, "*.json"), None):
+                return Version(**json.loads(self._files.read_text(f"{folder}/{newest}")))
+        return Version()
+
+    def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str], split_by: str | None) -> list[str]:
+        stem, options, data = uuid.uuid4().hex, FORMAT_OPTIONS.get(file_format, {}), f"{self.path}/data"
+        if split_by:
+            write = F.concat(F.lit(f"{stem}-"), F.hex(F.xxhash64(split_by)))
+            named = rows.withColumn(WRITE_ID, write).drop(split_by)
+            named.write.save(data, file_format, "append", [WRITE_ID, *partition_by], **options)
+            if folders := sorted(self._files.matches(data, f"{WRITE_ID}={stem}-*")):
+                return [folder.removeprefix(f"{WRITE_ID}=") for folder in folders]
+            rows = rows.drop(split_by).limit(0)
+        rows.write.save(self._folder(stem), file_format, partitionBy=list(partition_by), **options)
+        return [stem]
+
     def _load(self, schema: StructType) -> DataFrame:
-        options = {"basePath": f"{self.path}/data", **_FORMAT_OPTIONS.get(self.version.file_format, {})}
+        options = {"basePath": f"{self.path}/data", **FORMAT_OPTIONS.get(self.version.file_format, {})}
         folders = [without_globs(folder) for folder in self.folders()]
         return self.spark.read.load(folders, self.version.file_format, schema, **options)
 

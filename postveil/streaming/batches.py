@@ -19,10 +19,14 @@ class Schedule:
         checkpoint: A folder on shared storage. A stream started on it again resumes.
         interval: How often to look for new input, such as ``"1 minute"``. Without one, the stream
             works through what is there and stops.
+        batch_bytes: How much of the arriving files one batch takes, and so the most work that a stop
+            loses. A backlog is worked off in as many batches as it needs. A job that is given a stream
+            leaves this to the stream's own options.
     """
 
     checkpoint: str
     interval: str | None = None
+    batch_bytes: int = 64 << 30
 
 
 def for_each_batch(

@@ -59,9 +59,9 @@ def match_erase_requests(
                 recent = seen.read().where(F.col("received_at") >= start)
                 pairs = pairs.unionByName(lookup_join(recent, new_asked, "subject", "inner"))
             # Matches go first: they are right only while the memory lacks this batch.
-            VersionedTable(spark, output).append(_actions(pairs, recall_period), batch=batch)
-            seen.append(new_seen, batch=batch)
-            asked.append(new_asked, batch=batch)
+            VersionedTable(spark, output).append(_actions(pairs, recall_period), batch=batch).compact()
+            seen.append(new_seen, batch=batch).compact("received_at")
+            asked.append(new_asked, batch=batch).compact()
 
     return for_each_batch(sightings.unionByName(erasures, allowMissingColumns=True), schedule, handle)
 

@@ -17,6 +17,7 @@ from postveil.operators.deidentify import deidentify
 from postveil.operators.detection import Finder, with_findings
 from postveil.operators.frames import cached, unnest
 from postveil.operators.identities import list_identities
+from postveil.operators.joins import covering_ranges, lookup_join
 from postveil.operators.redaction import Policy
 from postveil.session import cut_lineage
 from postveil.sources.vault_store import Vault
@@ -29,7 +30,14 @@ _log = logging.getLogger(__name__)
 
 
 def publish_first_deliveries(
-    records: DataFrame, schedule: Schedule, *, vault: str, output: str, key: str, policy: Policy
+    records: DataFrame,
+    schedule: Schedule,
+    *,
+    vault: str,
+    output: str,
+    key: str,
+    policy: Policy,
+    fields: Sequence[str] = (TEXT,),
 ) -> StreamingQuery:
     """Append each post to ``output`` once, de-identified, however much later it is delivered again.
 
@@ -45,8 +53,10 @@ def publish_first_deliveries(
             return
         with cached(arrived):
             firsts = cut_lineage(_first_deliveries(arrived, table))
-            store = Vault(arrived.sparkSession, vault).register(list_identities(arrived).join(firsts, SEQ, "semi"), key)
-            table.append(deidentify(arrived.join(firsts, SEQ, "semi"), policy, key, store.current()), batch=batch)
+            people = list_identities(arrived).join(firsts, SEQ, "semi")
+            stored = Vault(arrived.sparkSession, vault).register(people, key)
+            changed = deidentify(arrived.join(firsts, SEQ, "semi"), policy, key, stored, fields)
+            table.append(changed, batch=batch).compact("id")
 
     return for_each_batch(records, schedule, handle)
 
@@ -95,10 +105,9 @@ def records_without_event_time(spark: SparkSession, output: str) -> int:
 
 def _first_deliveries(arrived: DataFrame, published: VersionedTable) -> DataFrame:
     """The ``seq`` of the records that have no id, or are the first with theirs."""
-    firsts = arrived.where(F.isnotnull("id")).groupBy("id").agg(F.min(SEQ).alias(SEQ))
+    firsts = cut_lineage(arrived.where(F.isnotnull("id")).groupBy("id").agg(F.min(SEQ).alias(SEQ)))
     if published.exists:
-        # Ids grow with time, so this range lets the scan skip the files of older posts.
-        lowest, highest = arrived.agg(F.min("id"), F.max("id")).first()
-        known = published.read().select("id").where(F.col("id").between(lowest, highest))
-        firsts = firsts.join(known, "id", "anti")
+        # Ids grow with time and merged files are laid out by id, so the scan skips all files between the ranges.
+        nearby = published.read().select("id").where(covering_ranges(firsts, "id"))
+        firsts = firsts.join(lookup_join(nearby, firsts.select("id"), "id", "semi"), "id", "anti")
     return firsts.select(SEQ).union(arrived.where(F.isnull("id")).select(SEQ))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postveil.functions.pseudonyms import require_key
-from postveil.layout import SEQ
+from postveil.layout import SEQ, TEXT
 from postveil.operators.deidentify import deidentify
 from postveil.operators.frames import cached
 from postveil.operators.identities import list_identities
 from postveil.operators.redaction import Policy
 from postveil.plans.file_jobs import declared_records, quarantined, sort_out_declared
 from postveil.sources import ndjson
+from postveil.sources.text_files import announce_hidden, stream_text
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import Batch, VersionedTable, require_apart
 from postveil.streaming.batches import Schedule, for_each_batch
@@ -32,6 +33,7 @@ def deidentify_arriving_files(
     quarantine: str,
     key: str,
     policy: Policy,
+    fields: Sequence[str] = (TEXT,),
     patterns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append the de-identified records of each new file to ``output``, with their ``file_name``.
@@ -46,14 +48,14 @@ def deidentify_arriving_files(
     def handle(arrived: DataFrame, batch: Batch) -> None:
         session = arrived.sparkSession
         with cached(sort_out_declared(ndjson.number_lines(arrived), schema)) as lines:
-            VersionedTable(session, quarantine).append(quarantined(lines), batch=batch)
+            VersionedTable(session, quarantine).append(quarantined(lines), batch=batch).compact()
             records = declared_records(lines)
-            stored = Vault(session, vault).register(list_identities(records), key).current()
-            changed = deidentify(records, policy, key, stored)
+            stored = Vault(session, vault).register(list_identities(records), key)
+            changed = deidentify(records, policy, key, stored, fields)
             named = changed.withColumn("file_name", F.col(SEQ)["file_name"]).drop(SEQ)
-            VersionedTable(session, output).append(named, file_format="json", batch=batch)
+            VersionedTable(session, output).append(named, file_format="json", batch=batch).compact()
 
-    return for_each_batch(ndjson.stream_lines(spark, source, patterns), schedule, handle)
+    return _watch(spark, source, patterns, schedule, handle)
 
 
 def ingest_files(
@@ -81,9 +83,9 @@ def ingest_files(
                 ledger: ndjson.count_lines(lines),
             }
             for path, rows in writes.items():
-                VersionedTable(arrived.sparkSession, path).append(rows, batch=batch)
+                VersionedTable(arrived.sparkSession, path).append(rows, batch=batch).compact()
 
-    return for_each_batch(ndjson.stream_lines(spark, source), schedule, handle)
+    return _watch(spark, source, (), schedule, handle)
 
 
 def ingest_report(table: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -94,3 +96,21 @@ def ingest_report(table: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count_if(F.isnotnull("retweeted_status")).alias("n_reposts"),
     )
     return ndjson.account_for_lines(ledger).drop("n_records").join(loaded, "file_name", "left").fillna(0)
+
+
+def _watch(
+    spark: SparkSession,
+    source: str,
+    patterns: Sequence[str],
+    schedule: Schedule,
+    handle: Callable[[DataFrame, Batch], None],
+) -> StreamingQuery:
+    """Pass the lines of each new file to ``handle``. Hidden files are looked for at the start and with each batch."""
+    notices = f"{schedule.checkpoint}/hidden-files"
+
+    def handle_and_look_again(lines: DataFrame, batch: Batch) -> None:
+        handle(lines, batch)
+        announce_hidden(lines.sparkSession, source, patterns, notices)
+
+    lines = stream_text(spark, source, patterns, notices, schedule.batch_bytes)
+    return for_each_batch(lines, schedule, handle_and_look_again)

@@ -1,8 +1,7 @@
 """A vault that a stream keeps current, with when and how often each name was seen.
 
-Each batch appends one summary row for each of its names, so its cost does not grow with the vault.
-Reading folds the summaries and the stored entries together, and now and then a batch stores the
-folded summaries in place of the single ones. Stored entries are never changed.
+New names get ordinary entries, so every other job can use the vault. Beside them, each batch appends
+one row of sightings for each of its names, and reading folds those together.
 """
 
 from __future__ import annotations
@@ -13,60 +12,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postveil.functions.pseudonyms import require_key
 from postveil.layout import SEQ
+from postveil.operators.frames import cached
 from postveil.operators.identities import list_identities
 from postveil.operators.vault import build_entries
-from postveil.sources.versioned import Batch, VersionedTable, read_published
+from postveil.sources.vault_store import Vault
+from postveil.sources.versioned import Batch
 from postveil.streaming.batches import Schedule, for_each_batch
 
+_SIGHTING = "name string, screen_name string, last_seq bigint, n_seen bigint"
 
-def keep_vault_current(
-    records: DataFrame,
-    schedule: Schedule,
-    *,
-    vault: str,
-    stored: DataFrame,
-    key: str,
-    compact_after: int = 32,
-) -> StreamingQuery:
-    """Upsert the names of a stream into ``vault``, which starts from the entries ``stored``.
 
-    The result does not depend on the order or the size of the batches.
-    """
+def keep_vault_current(records: DataFrame, schedule: Schedule, *, vault: str, key: str) -> StreamingQuery:
+    """Add the names of a stream to ``vault`` and count them. Entries that are stored never change."""
     require_key(key)
-    start = VersionedTable(records.sparkSession, vault)
-    if not start.exists:
-        unseen = {"last_seq": F.lit(None).cast("bigint"), "n_seen": F.lit(0).cast("bigint")}
-        start.append(stored.select("entry_no", "name", "pseudonym", "screen_name").withColumns(unseen))
+    start = Vault(records.sparkSession, vault)
+    if not start.sightings().exists:
+        nothing = records.sparkSession.createDataFrame([], _SIGHTING)
+        start.sightings().append(nothing, notes={"runs_before": start.last_run})
 
     def handle(identities: DataFrame, batch: Batch) -> None:
-        table = VersionedTable(identities.sparkSession, vault)
-        seen = build_entries(identities, key).withColumn("entry_no", F.lit(None).cast("bigint"))
-        summaries = table.version.writes[1:]
-        if len(summaries) < compact_after:
-            table.append(seen, batch=batch)
-        else:
-            earlier = table.read().where(F.isnull("entry_no"))
-            table.append(_fold(earlier.unionByName(seen)), dropping=summaries, batch=batch)
+        store = Vault(identities.sparkSession, vault)
+        sightings = store.sightings()
+        if sightings.has_batch(batch):
+            return
+        with cached(identities):
+            store.register(identities, key)
+            sightings.append(build_entries(identities, key).drop("pseudonym"), batch=batch).compact(fold=_fold)
 
-    identities = list_identities(records).select(SEQ, "pos", "name", "screen_name")
+    identities = list_identities(records).select(F.col(SEQ).cast("bigint"), "pos", "name", "screen_name")
     return for_each_batch(identities, schedule, handle)
 
 
 def read_live_vault(spark: SparkSession, vault: str) -> DataFrame:
-    """One (name, pseudonym, screen_name, last_seq, n_seen) for each name of the newest version."""
-    return _fold(read_published(spark, vault)).drop("entry_no")
+    """One (name, pseudonym, screen_name, last_seq, n_seen) for each name, whatever the batches were.
+
+    A name that was imported, or stored before the stream began, shows its stored handle. Any other
+    shows the last one that the stream saw.
+    """
+    sightings = Vault(spark, vault).sightings()
+    seen = _fold(sightings.read_or(spark.createDataFrame([], _SIGHTING))).withColumnRenamed("screen_name", "last_handle")
+    is_streamed = (F.col("added_in") > sightings.version.notes.get("runs_before", 0)) & F.isnotnull("n_seen")
+    handle = F.when(is_streamed, F.col("last_handle")).otherwise(F.col("screen_name")).alias("screen_name")
+    current = Vault(spark, vault).current().join(seen, "name", "left")
+    return current.select("name", "pseudonym", handle, "last_seq", F.coalesce("n_seen", F.lit(0)).alias("n_seen"))
 
 
-def _fold(rows: DataFrame) -> DataFrame:
-    """A name's newest stored entry wins; without one, its latest summary does."""
-    entry = F.struct("pseudonym", "screen_name", "entry_no")
-    return (
-        rows.where(F.isnotnull("name"))
-        .groupBy("name")
-        .agg(
-            F.max_by(entry, F.struct("entry_no", "last_seq")).alias("entry"),
-            F.max("last_seq").alias("last_seq"),
-            F.sum("n_seen").alias("n_seen"),
-        )
-        .select("name", "entry.*", "last_seq", "n_seen")
+def _fold(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("name").agg(
+        F.max_by("screen_name", "last_seq").alias("screen_name"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("n_seen").alias("n_seen"),
     )

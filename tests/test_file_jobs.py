@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -65,6 +67,24 @@ def test_records_of_any_depth_keep_all_other_fields(spark, tmp_path, settings):
     assert sorted(entry.name for entry in entries) == ["Ann", "Bob", "Cy", "Dee"]
 
 
+def test_values_that_a_variant_would_change_are_written_as_they_came(spark, tmp_path, settings):
+    values = f'[{"1234567890" * 4}123,1.0,1.50,-0,1e400,2E-3,"1.0,","cut \\ud83d"]'
+    lines = [f'{{"n": {values}, "text": "Paris\\udc00"}}', '{"n": 1.0}', "{'n': 2.0}", '{"text": 1.0}']
+    deidentify_files(spark, write_tree(tmp_path / "in", {"a": lines}), **settings)
+    assert sorted(row.value for row in read_published(spark, settings["output"]).collect()) == [
+        '{"n":1.0,"new_full_entities":{}}',
+        '{"n":2.0,"new_full_entities":{}}',
+        f'{{"n":{values},"new_full_entities":{{}},"text":"<LOCATION>\\udc00"}}',
+    ]
+
+
+def test_a_bag_that_was_merged_before_is_kept_as_the_weakest(spark, tmp_path, settings):
+    post = {"new_full_entities": {"media": [1], "tags": [1], **mentioning(person("Ann"))}, "entities": {"tags": [2]}}
+    deidentify_files(spark, write_tree(tmp_path / "in", {"a": [post]}), **settings)
+    merged = {"media": [1], "tags": [2], **mentioning(person("7", "7"))}
+    assert published_json(spark, settings["output"]) == [{"new_full_entities": merged}]
+
+
 def test_a_dry_run_reports_and_writes_nothing(spark, tmp_path, settings):
     source = write_tree(tmp_path / "in", FILES)
     before = sorted(tmp_path.rglob("*"))
@@ -87,8 +107,9 @@ def test_lost_blocks_are_computed_again_and_keep_their_pseudonyms(spark, tmp_pat
     register = Vault.register
 
     def register_and_lose_blocks(*arguments):
-        register(*arguments)
+        overrides = register(*arguments)
         assert lose_cached_blocks(spark) > 0
+        return overrides
 
     monkeypatch.setattr(Vault, "register", register_and_lose_blocks)
     posts = [{"id": number, "user": person("Bob" if number % 3 else "Ann")} for number in range(200)]
@@ -132,3 +153,46 @@ def test_the_command_line_starts_a_vault_and_masks_every_occurrence(spark, tmp_p
     [record] = published_json(spark, tmp_path / "output")
     assert (record["text"], record["user"]["name"]) == ("<DATE_TIME>, <DATE_TIME>s", plain.pseudonym("Ann"))
     assert "posts.ndjson" in capsys.readouterr().out
+
+
+@pytest.fixture
+def command(tmp_path):
+    """Runs the command line on a new folder of files."""
+    write_tree(tmp_path, {"key": [KEY]})
+    places = [f"--{name}={tmp_path}/{name}" for name in ("vault", "output", "quarantine")]
+
+    def run(name, files, *options):
+        source = write_tree(tmp_path / name, files)
+        cli.main([source, *places, f"--key-file={tmp_path}/key", *options, "--mask", "PHONE_NUMBER"])
+
+    return run
+
+
+def test_the_command_line_takes_fields_the_full_registry_and_a_plain_folder(spark, tmp_path, command):
+    def post(text, name):
+        quoted = {"extended_tweet": {"full_text": text}, "user": {**person(name, name), "note": 5}, "text": "as it is"}
+        return {"new_full_entities": {}, "quoted_status": {"extended_tweet": "none", "quoted_status": quoted}}
+
+    handed_over = write_tree(tmp_path / "handed-over", {"vault.json": ['{"Ann": 7}']})
+    options = ["--field=extended_tweet.full_text", "--field=user.note", "--registry=full", "--plain"]
+    for run, text in enumerate(["earlier", "ring +44 20 7946 0958"]):
+        command(f"in-{run}", {"a": [post(text, "Ann")]}, *options, f"--import-vault={handed_over}")
+
+    def written(pattern):
+        return [json.loads(line) for file in tmp_path.glob(pattern) for line in file.read_text().splitlines()]
+
+    assert written("output/**/part-*") == written("output/part-*") == [post("ring <PHONE_NUMBER>", "7")]
+    assert written("output.earlier/*/part-*") == [post("earlier", "7")]
+
+
+def test_a_plain_output_never_displaces_other_files(spark, tmp_path, command):
+    write_tree(tmp_path / "output", {"notes.txt": ["mine"]})
+    with pytest.raises(ValueError, match="notes.txt"):
+        command("in", {"a": [{}]}, "--plain")
+    assert not (tmp_path / "vault").exists()
+
+
+def test_a_dry_run_prints_every_file(spark, command, capsys):
+    command("in", {f"{number:03d}": [{}] for number in range(101)}, "--dry-run")
+    names = [line.partition("\t")[0] for line in capsys.readouterr().out.splitlines()]
+    assert names == ["file_name", *(f"{number:03d}" for number in range(101))]

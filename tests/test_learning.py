@@ -16,6 +16,7 @@ from postveil.learning.triage import train_triage, triage
 from postveil.operators.lexicon import compile_names
 from postveil.operators.redaction import Policy, redact_fields
 from postveil.queries import models
+from postveil.sources.versioned import read_published
 from tests import plain
 from tests.builders import bag_of, by_seq, frame, records, texts
 
@@ -47,13 +48,15 @@ def area_under_roc(scored: list[tuple[float, bool]]) -> float:
     return wins / (len(positives) * len(negatives))
 
 
-def test_the_tagger_finds_most_held_out_spans_exactly(spark, data_dir, marks):
-    predicted = models.train_entity_tagger(spark, data_dir).collect()
+def test_the_tagger_finds_most_held_out_spans_exactly(spark, data_dir, tmp_path, marks):
+    predicted = models.train_entity_tagger(spark, data_dir, str(tmp_path)).collect()
+    report = {row.entity_type: row for row in read_published(spark, f"{tmp_path}/evaluation").collect()}
     assert all(0 <= row.score <= 1 for row in predicted)
     for entity_type in TAGGED_TYPES:
         marked = {(key, *span[1:]) for key, spans in marks.items() for span in spans if span[0] == entity_type}
         found = {row[:3] for row in predicted if row.entity_type == entity_type and row.text_id in marks}
         assert 2 * len(marked & found) / (len(marked) + len(found)) >= 0.75
+        assert report[entity_type][1:4] == (len(found), len(marked), len(marked & found))
 
 
 def test_the_tagger_confirms_the_rules_and_finds_more(spark, data_dir, table_rows):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import gzip
 import json
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postveil.operators import raw_records
-from postveil.sources import ndjson
+from postveil.sources import ndjson, text_files
 from tests.builders import bag_of, by_seq, frame, write_tree
 
 PARSED = {
@@ -20,6 +21,7 @@ PARSED = {
     '{"\\ud800": 1, "\\uDC00": "cut \\ud83d"}': ("json", {"?": "cut ?"}),
     "{'id': -2, 'text': None, 'cut': True}": ("recovered", {"id": -2, "text": None, "cut": True}),
     "{'text': \"None of it's True\", 1: [0.5,]}": ("recovered", {"text": "None of it's True", "1": [0.5]}),
+    "{'a': 1e400, 'b': 'Infinity'}": ("recovered", {"a": "Infinity", "b": "Infinity"}),
     "": ("blank", None),
     " \t\v": ("blank", None),
 }
@@ -90,11 +92,24 @@ def test_a_misfit_becomes_null_and_the_rest_of_its_record_stays(spark):
     ]
 
 
+def test_a_misfit_in_an_array_leaves_its_neighbours(spark):
+    schema = StructType.fromDDL("id bigint, ids array<tinyint>, at map<string, array<double>>, day date")
+    line = '{"id": 5.0, "ids": [1, "2", 3, 300], "at": {"a": [1.5, true, 2, 1e2], "b": 1}, "day": "2024-03-01"}'
+    assert ndjson.with_schema(ndjson.parse_lines(lines(spark, [line])), schema).collect() == [
+        (None, [1, None, 3, None], {"a": [1.5, None, 2.0, 100.0], "b": None}, datetime.date(2024, 3, 1))
+    ]
+
+
+def test_there_is_no_limit_on_keys(spark):
+    records = ndjson.parse_records(lines(spark, [dict.fromkeys(map(str, range(10_001)), 1)]))
+    assert raw_records.count_kinds(records).count() == len(ndjson.without_schema(records).columns) == 10_001
+
+
 def test_without_a_schema_the_columns_are_the_union_of_the_keys(spark):
     values = [{"a": 1, "A": None, "b.c": [], "": True}, {"a": "1"}, "{'a': 2.5, 'd': {}}", "cut"]
-    table = ndjson.without_schema(ndjson.parse_records(lines(spark, values)))
-    assert table.columns == ["", "A", "a", "b.c", "d"]
-    assert sorted(raw_records.count_kinds(table).collect()) == [
+    records = ndjson.parse_records(lines(spark, values))
+    assert ndjson.without_schema(records).columns == ["", "A", "a", "b.c", "d"]
+    assert sorted(raw_records.count_kinds(records).collect()) == [
         ("", "boolean", 1),
         ("A", "null", 1),
         ("a", "number", 2),
@@ -129,6 +144,25 @@ def test_file_names_are_relative_to_the_source(spark, tmp_path, source, patterns
     assert {row.file_name for row in ndjson.read_lines(spark, root + source, patterns).collect()} == expected
 
 
+@pytest.mark.parametrize(("source", "patterns"), [("", ()), ("/*", ()), ("", ["*.ndjson"])])
+def test_files_that_spark_hides_are_read_once_but_its_markers_are_not(spark, tmp_path, source, patterns):
+    data = ["a.ndjson", "_b é+%20.ndjson", ".c.ndjson", "_late/d.ndjson", "_late/.x/_e.ndjson", "y/_k=1/_f.ndjson"]
+    markers = ["_SUCCESS", "y/_temporary/0/g.ndjson", "_late/h.ndjson._COPYING_"]
+    root = write_tree(tmp_path / "_in", {name: [name] for name in [*data, *markers, "_other.txt"]})
+    expected = data if patterns else [*data, "_other.txt"]
+    assert bag_of(ndjson.read_lines(spark, root + source, patterns).drop("seq")) == bag_of(zip(expected, expected))
+
+
+def test_a_hidden_file_is_split_and_unpacked_like_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "_BLOCK_BYTES", 23)
+    monkeypatch.setattr(text_files, "_READ_BYTES", 7)
+    values = ["é" * (number % 17) for number in range(1, 100)]
+    (tmp_path / "_a").write_text("\n".join(values), "utf-8-sig")
+    (tmp_path / "_b.gz").write_bytes(gzip.compress(b"packed\n" * 50))
+    assert by_seq(ndjson.read_lines(spark, str(tmp_path)), "line") == values + ["packed"] * 50
+    assert by_seq(ndjson.read_lines(spark, f"{tmp_path}/_a"), "line") == values
+
+
 def test_lines_keep_their_order_across_the_blocks_of_a_file(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "300")
     numbers = [f"line\r{number}" for number in range(200)]

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from postveil.queries import identities, lines
 from postveil.queries.common import declared_schema
+from postveil.sources.versioned import read_published
 from tests import plain
 from tests.builders import bag_of
 
@@ -23,21 +24,26 @@ def records(parsed):
     return [(line_id, file_name, record) for line_id, file_name, _, record in parsed if record is not None]
 
 
-def test_scan_ndjson_recover(spark, data_dir, parsed):
+def test_scan_ndjson_recover(spark, data_dir, tmp_path, table_rows, parsed):
     def shown(line_id, _, status, record):
         post_id, text = ((record or {}).get(key) for key in ("id", "text"))
         return line_id, status, post_id if plain.is_integer(post_id) else None, text if type(text) is str else None
 
-    assert bag_of(lines.scan_ndjson_recover(spark, data_dir)) == bag_of(shown(*line) for line in parsed)
+    assert bag_of(lines.scan_ndjson_recover(spark, data_dir, str(tmp_path))) == bag_of(shown(*line) for line in parsed)
+    rejected = (row for row, line in zip(table_rows("post_lines"), parsed) if line[2] == "rejected")
+    assert bag_of(read_published(spark, str(tmp_path))) == bag_of((*row.values(), "rejected") for row in rejected)
 
 
-def test_validate_records(spark, data_dir, records):
+def test_validate_records(spark, data_dir, tmp_path, records):
     def judged(line_id, _, record):
         bad_field = plain.bad_field(record)
         depth = max(path.count(".") for path, _ in plain.posts_of(record))
         return line_id, bad_field is None, bad_field, None if bad_field else depth
 
-    assert bag_of(lines.validate_records(spark, data_dir)) == bag_of(judged(*record) for record in records)
+    expected = [judged(*record) for record in records]
+    assert bag_of(lines.validate_records(spark, data_dir, str(tmp_path))) == bag_of(expected)
+    quarantined = read_published(spark, str(tmp_path)).select("line_id", "reason")
+    assert bag_of(quarantined) == bag_of((line_id, reason) for line_id, valid, reason, _ in expected if not valid)
 
 
 def test_scan_ndjson_schema(spark, data_dir, records):

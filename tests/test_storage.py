@@ -6,17 +6,20 @@ import json
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from postveil.operators.identities import list_identities
-from postveil.plans.vault_jobs import import_vault_files, start_vault_from_files, update_vault_files
-from postveil.sources import vault_store
-from postveil.sources.vault_files import read_vault_files, write_vault_files
+from postveil.plans.vault_jobs import import_vault_files, merge_vault_files, update_vault_files
+from postveil.sources import versioned
+from postveil.sources.vault_files import members_of, read_vault_files, write_vault_files
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import Batch, VersionedTable, publish, read_published, require_apart
 from tests import plain
 from tests.builders import ENTRIES, KEY, bag_of, frame, person, records, write_tree
+from tests.faults import Stopped, stop_before_publishing
 
 
 def ids(spark, path) -> list[int]:
@@ -61,6 +64,23 @@ def test_a_replayed_batch_is_taken_once(spark, tmp_path):
     assert ids(spark, tmp_path) == [0, 0, 0]
 
 
+def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
+    table = publish(spark.range(1), str(tmp_path))
+    with pytest.raises(ValueError, match="cannot take"):
+        table.append(spark.range(1).toDF("other"))
+    assert table.replace(spark.range(1).toDF("other")).read().columns == ["other"]
+
+
+def test_folders_and_listings_stay_short_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_VERSIONS_PER_FOLDER", 10)
+    for number in range(30):
+        table = VersionedTable(spark, str(tmp_path))
+        table.append(spark.range(number, number + 1, 1, 1), batch=Batch("one", number)).compact("id")
+        assert len(table.folders()) < versioned.WRITES_PER_MERGE
+    assert ids(spark, tmp_path) == list(range(30)) and table.has_batch(Batch("one", 29))
+    assert len(list((tmp_path / "_versions").glob("*.json"))) == 9
+
+
 def test_clear_data_may_not_lie_inside_the_output(spark, tmp_path):
     require_apart(spark, f"{tmp_path}/out", f"{tmp_path}/out-vault")
     for inside in (f"{tmp_path}/out", f"file:{tmp_path}/other/../out/vault"):
@@ -74,13 +94,14 @@ def test_a_quarantine_may_not_replace_the_vault(spark, tmp_path):
 
 
 def test_stored_entries_win_and_a_repeated_run_adds_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(vault_store, "MOST_WRITES", 2)
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 3)
     stored = [(4, "6", "Ann", "older"), (9, "7", "Ann", None), (2, "8", None, "x")]
     Vault.create(str(tmp_path), frame(spark, ENTRIES, stored))
     authors = [person("Ann", "new"), person("Bob", "bob"), person("Bob", None), person("", "e"), person(None)]
     seen = list_identities(records(spark, *({"user": author} for author in authors), depth=0))
     for _ in range(2):
-        entries = Vault(spark, str(tmp_path)).register(seen, KEY).entries().collect()
+        assert Vault(spark, str(tmp_path)).register(seen, KEY).collect() == [("Ann", "7")]
+        entries = Vault(spark, str(tmp_path)).entries().collect()
         added = [entry for entry in entries if entry.added_in]
         assert bag_of(entry[:4] for entry in entries if not entry.added_in) == bag_of(stored)
         assert bag_of(entry[1:] for entry in added) == bag_of(
@@ -127,11 +148,53 @@ def test_a_vault_file_cut_inside_a_character_is_quarantined(spark, tmp_path):
 
 def test_a_stored_vault_can_start_from_files(spark, tmp_path):
     source = write_tree(tmp_path / "in", HANDED_OVER)
-    vault = start_vault_from_files(spark, source=source, vault=f"{tmp_path}/vault", quarantine=f"{tmp_path}/bad")
+    vault = merge_vault_files(spark, source=source, vault=f"{tmp_path}/vault", quarantine=f"{tmp_path}/bad")
     assert bag_of(vault.current().select("name", "pseudonym")) == bag_of(row[:2] for row in LOADED if row[3])
     assert vault.entries().select("entry_no").distinct().count() == len(LOADED)
 
 
+def test_stored_entries_win_over_imported_ones_and_an_import_can_be_repeated(spark, tmp_path):
+    stored = [(-3, "1", "Ann", "stored"), (4, "0", None, None)]
+    places = {"vault": f"{tmp_path}/vault", "quarantine": f"{tmp_path}/bad"}
+    Vault.create(places["vault"], frame(spark, ENTRIES, stored))
+    source = write_tree(tmp_path / "in", {f"_{name}": lines for name, lines in HANDED_OVER.items()})
+    with pytest.raises(Stopped), stop_before_publishing(places["vault"]):
+        merge_vault_files(spark, source=source, **places)
+    for _ in range(2):
+        vault = merge_vault_files(spark, source=source, **places)
+        entries = vault.entries().drop("added_in").collect()
+        assert len(entries) == len({entry.entry_no for entry in entries}) == 5 and set(stored) < set(entries)
+    current = [("Ann", "1"), *(row[:2] for row in LOADED[2:])]
+    assert bag_of(vault.current().select("name", "pseudonym")) == bag_of(current)
+
+
+def test_one_large_file_is_read_and_parsed_in_parts(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    members = {str(number): [f'Ann  "é, {number % 1000}', None] for number in range(3000)}
+    text = json.dumps(members, ensure_ascii=False)
+    source = write_tree(tmp_path / "in", {"whole.json": [text], "cut.json": [text[:-1]]})
+    assert read_vault_files(spark, source).agg(F.max(F.length("body"))).first()[0] < 1000
+    assert load(spark, source, tmp_path / "bad") == bag_of(
+        (name, pseudonym, None, int(pseudonym) >= 2000) for pseudonym, (name, _) in members.items()
+    )
+    assert {row.file_name for row in read_published(spark, f"{tmp_path}/bad").collect()} == {"cut.json"}
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(['"a b": 12', ' "c" : [ "d \\" e", null ] ', *'{},,,, \n:"1\xa0']), max_size=7))
+def test_parsing_in_parts_equals_parsing_at_once(pieces):
+    def outcome(parse):
+        try:
+            return tuple(parse())
+        except ValueError:
+            return None
+
+    text = f"{{{''.join(pieces)}}}"
+    parts = [f"{word} " for word in text.split(" ")]
+    assert outcome(lambda: members_of(parts)) == outcome(lambda: json.loads(text, object_pairs_hook=tuple))
+
+
 def test_an_updated_vault_loses_nothing_and_is_stable(spark, tmp_path):
     posts = records(spark, {"user": person("Ann")}, {"user": person("Eve", "eve")}, depth=0)
     source = write_tree(tmp_path / "in", HANDED_OVER)

@@ -6,9 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from postveil.operators.vault import owners
+from postveil.plans.release_jobs import erase_subjects
+from postveil.plans.table_jobs import deidentify_table
+from postveil.sources import versioned
 from postveil.sources.ndjson import account_for_lines, write_schema
-from postveil.sources.vault_store import Vault
-from postveil.sources.versioned import VersionedTable, read_published
+from postveil.sources.vault_store import SIGHTINGS, Vault
+from postveil.sources.versioned import VersionedTable, publish, read_published
 from postveil.streaming.batches import Schedule
 from postveil.streaming.erasure import match_erase_requests
 from postveil.streaming.feed import HOUR_MS, monitor_hourly, publish_first_deliveries, records_without_event_time
@@ -93,6 +97,17 @@ def test_files_are_loaded_once_and_every_line_is_accounted_for(spark, tmp_path,
     assert read_published(spark, places["quarantine"]).collect() == [("a.tmp", "[]")]
 
 
+def test_a_backlog_is_drained_in_small_batches_hidden_files_too(spark, tmp_path, schema_file):
+    places = {name: f"{tmp_path}/{name}" for name in ("table", "ledger", "quarantine")}
+    schedule, names = Schedule(f"{tmp_path}/progress", batch_bytes=10), ["a", "b", "c", "_late/d", ".e"]
+    for arrived in (names[:-1], names):
+        source = write_tree(tmp_path / "in", dict.fromkeys(arrived, [{"id": 1}]))
+        ingest_files(spark, source, schedule, schema_file=schema_file, **places).awaitTermination()
+    table = VersionedTable(spark, places["table"])
+    assert sorted(row.file_name for row in table.read().collect()) == sorted(names)
+    assert list(table.version.batches.values()) == [3]
+
+
 def test_only_the_first_delivery_of_a_post_is_published(spark, tmp_path, schedule, deliver, policy):
     vault, output = f"{tmp_path}/vault", f"{tmp_path}/output"
 
@@ -108,21 +123,45 @@ def test_only_the_first_delivery_of_a_post_is_published(spark, tmp_path, schedul
     )
 
 
-def test_the_live_vault_ignores_batch_order_and_survives_compaction(spark, tmp_path, schedule, deliver):
+def test_the_live_vault_ignores_batch_order_and_survives_compaction(spark, tmp_path, schedule, deliver, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 2)
     vault = f"{tmp_path}/vault"
-    stored = frame(spark, ENTRIES, [(1, "6", "Ann", "old"), (2, "7", "Ann", None), (3, "8", "Cy", "cy")])
+    Vault.create(vault, frame(spark, ENTRIES, [(1, "6", "Ann", "old"), (2, "7", "Ann", None), (3, "8", "Cy", "cy")]))
 
     def start():
-        return keep_vault_current(feed, schedule, vault=vault, stored=stored, key=KEY, compact_after=1)
+        return keep_vault_current(feed, schedule, vault=vault, key=KEY)
 
     feed = deliver({"seq": 9, "user": person("Bob", "newer"), "entities": mentioning(person("Ann"))})
     start().awaitTermination()
     deliver({"seq": 1, "user": person("Bob", "older")})
-    stop_then_resume(start, vault)
+    stop_then_resume(start, f"{vault}/{SIGHTINGS}")
     assert bag_of(read_live_vault(spark, vault)) == bag_of(
         [("Ann", "7", None, 9, 1), ("Bob", plain.pseudonym("Bob"), "newer", 9, 2), ("Cy", "8", "cy", None, 0)]
     )
-    assert len(VersionedTable(spark, vault).folders()) == 2
+    assert len(Vault(spark, vault).sightings().folders()) == 1
+
+
+def test_a_stream_a_batch_run_and_an_erasure_take_turns_on_one_vault(spark, tmp_path, schedule, deliver, policy):
+    vault, release = f"{tmp_path}/vault", f"{tmp_path}/release"
+
+    def stream(*posts):
+        keep_vault_current(deliver(*posts), schedule, vault=vault, key=KEY).awaitTermination()
+
+    stream({"user": person("Ann")}, {"user": person("Bob", "first")})
+    posts = records(spark, {"user": person("Ann")}, {"user": person("Cy")}, depth=0)
+    deidentify_table(posts, vault=vault, output=release, key=KEY, policy=policy)
+    names = ("Ann", "Bob", "Cy")
+    resolved = owners(Vault(spark, vault).entries()).select("pseudonym", "name")
+    assert bag_of(resolved) == bag_of(zip(map(plain.pseudonym, names), names))
+
+    publish(read_published(spark, release).select("user", "entities.user_mentions"), release)
+    asked = "request_id bigint, requested_at timestamp_ntz, kind string, name string"
+    erase_subjects(frame(spark, asked, [(1, None, "erase", "Ann")]), release=release, vault=vault)
+    stream({"seq": 3, "user": person("Bob", "second")})
+    assert bag_of(read_live_vault(spark, vault).drop("pseudonym")) == bag_of(
+        [("Bob", "second", 3, 2), ("Cy", "handle", None, 0)]
+    )
+    assert {row.name for row in Vault(spark, vault).sightings().read().collect()} == {"Bob"}
 
 
 def test_hourly_counts_take_late_records_in_any_time_zone(spark, tmp_path, schedule, deliver, policy, configure):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postveil.operators.ordering import with_position_in_files
+from postveil.operators.releases import reconcile
+from postveil.operators.vault import conflicts
 from postveil.plans import release_jobs, table_jobs
 from postveil.sources.vault_store import Vault
-from postveil.sources.versioned import VersionedTable, publish, read_published
+from postveil.sources.versioned import WRITE_ID, VersionedTable, publish, read_published
 from tests import plain
 from tests.builders import ENTRIES, IDENTITY, KEY, bag_of, frame, person, published_json, records
 from tests.faults import Stopped, stop_before_publishing
@@ -72,6 +74,41 @@ def test_upserts_may_come_late_or_twice_and_leave_other_writes_alone(spark, tmp_
     assert [row.seq for row in read_published(spark, f"{tmp_path}/bad").collect()] == [3]
 
 
+def test_a_repeated_id_rewrites_one_range_and_ranges_stay_apart(spark, tmp_path, settings):
+    def upsert(first_seq, ids):
+        batch = records(spark, *({"seq": seq, "id": one} for seq, one in enumerate(ids, first_seq)), depth=0)
+        table_jobs.upsert_release(batch, **settings, quarantine=f"{tmp_path}/bad", range_bytes=2600)
+        written = VersionedTable(spark, settings["output"]).read(with_write_id=True)
+        return dict(written.groupBy(WRITE_ID).count().collect())
+
+    before = upsert(0, range(50))
+    assert list(before.values()) == [10] * 5
+    for step in (1, 2):
+        after = upsert(100 * step, [7, *range(100 * step, 100 * step + 4)])
+        assert sorted(after[write] for write in after.keys() - before.keys()) == [4, 10]
+        assert len(before.keys() - after.keys()) == 1
+        before = after
+    assert upsert(0, range(50)) == before
+
+
+def test_a_rescan_publishes_the_whole_release_with_its_patches(spark, tmp_path, policy):
+    rows = [(1, "@a in Paris, https://x.example", "en"), (2, "<MENTION>", "de"), (3, None, None)]
+    release = frame(spark, "release_no bigint, text string, lang string", rows)
+    patches = release_jobs.rescan_release(release, policy.finders, output=f"{tmp_path}/new", patches=f"{tmp_path}/p")
+    patched = "<MENTION> in <LOCATION>, https://x.example"
+    assert patches.collect() == [(1, patched, 2, "LOCATION,MENTION")]
+    assert bag_of(read_published(spark, f"{tmp_path}/new")) == bag_of([(1, patched, "en"), *rows[1:]])
+
+
+def test_reconciling_finds_lost_and_idle_pseudonyms(spark, release, entries):
+    with_idle = entries.union(frame(spark, ENTRIES, [(20, "8", None, None), (21, "8", "Dee", None)]))
+    assert bag_of(reconcile(release, with_idle)) == bag_of([("9", "missing", 1, 0, 1), ("8", "unused", 0, 2, None)])
+
+
+def test_conflicts_are_names_or_pseudonyms_with_several_partners(entries):
+    assert bag_of(conflicts(entries)) == bag_of([("split", "Ann", 3, 4, "3"), ("collision", "3", 2, 2, "Bob")])
+
+
 def test_an_ordered_export_keeps_its_order_over_many_files(spark, tmp_path, configure, as_if_large):
     rows = spark.range(500).select((F.col("id") * 7919 % 500).alias("seq"), F.lit('"\\\n\r\u2028😀').alias("text"))
     export = table_jobs.export_ndjson(rows, str(tmp_path), ["seq"])
