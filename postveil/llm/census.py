@@ -11,6 +11,9 @@ row for each, aggregated and joined back, would move many times the corpus. Inst
 A feature reaches its bucket once for each shard, however common it is. Within a bucket it is known
 by 32 bits. Two features that collide are counted together, alike in every shard: counts are never
 too low, and a shared feature is never missed.
+
+Shards and buckets keep their size as the corpus grows, so the arrays between them get shorter. From
+some terabytes on they hold single features, and the census costs what a plain aggregation would.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postveil.llm.vectors import elements, lists, owners, runs
@@ -66,29 +69,32 @@ def with_census[T: Features](
     n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), shuffle_partitions(texts.sparkSession))
     n_buckets = math.ceil(n_shards / _SHARDS_PER_BUCKET)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _distinct(pa.table(batch), key).to_batches()
-
     def count(shard: pa.Table) -> pa.Table:
-        return _count(shard["shard"][0], extract(_distinct(shard, key)), n_buckets)
+        return _count(shard["shard"][0], extract(shard), n_buckets)
 
     def resume(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = _distinct(shard, key)
         features = extract(shard)
         return proceed(shard, features, _look_up(features, answers, n_buckets))
 
-    number = F.pmod(F.xxhash64(*key), F.lit(n_shards)).cast("int")
-    shards = texts.mapInArrow(thin_out, texts.schema).withColumn("shard", number).groupBy("shard")
+    shards = _in_shards(texts, key, n_shards).groupBy("shard")
     counts = shards.applyInArrow(count, f"{_MESSAGE}, shared array<boolean>")
     answers = counts.groupBy("bucket").applyInArrow(_answer, _MESSAGE)
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(resume, schema)
 
 
-def _distinct(rows: pa.Table, key: Sequence[str]) -> pa.Table:
-    numbered = rows.select(key).append_column("row", pa.array(np.arange(len(rows))))
-    firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
-    return rows if len(firsts) == len(rows) else rows.take(firsts)
+def _in_shards(texts: DataFrame, key: Sequence[str], n_shards: int) -> DataFrame:
+    """One row for each key, with its ``shard``. Repeats go within each batch before the shuffle, the rest after it."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = np.asarray(numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+    shard = F.pmod(F.xxhash64(*key), F.lit(n_shards)).cast("int")
+    dealt = texts.mapInArrow(thin_out, texts.schema).withColumn("shard", shard).repartition("shard")
+    copy = F.row_number().over(Window.partitionBy("shard", *key).orderBy("shard"))
+    return dealt.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def _addresses(hashes: np.ndarray, n_buckets: int) -> np.ndarray:

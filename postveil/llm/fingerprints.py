@@ -48,13 +48,16 @@ def fingerprints(texts: DataFrame, n_samples: int = 64) -> DataFrame:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of samples in which two fingerprints agree, which estimates their documents' similarity."""
+    """The share of samples in which two fingerprints agree, which estimates their documents' similarity.
+
+    It is null if either is null, or if they differ in their number of samples.
+    """
     return evaluate(
         a=left,
         b=right,
-        starts=f"sequence(1, length(a || substring(b, 1, 0)), {_DIGITS})",
+        starts=f"sequence(1, length(a), {_DIGITS})",
         agreeing=f"filter(starts, at -> substring(a, at, {_DIGITS}) = substring(b, at, {_DIGITS}))",
-        result="array_size(agreeing) / array_size(starts)",
+        result="if(length(a) = length(b), size(agreeing) / size(starts), NULL)",
     )
 
 

@@ -69,7 +69,7 @@ def similarity_groups(
         raise ValueError("threshold must lie in (0, 1], and shingle_words be at least 1")
     ratio, doc_id = Fraction(threshold).limit_denominator(), F.col("doc_id").cast("bigint")
     sets = _numbered_sets(docs, ratio, shingle_words)
-    visits = _visits(sets)
+    visits = _visits(sets, ratio)
     texts = sets.select("node", "digest", "n_shingles", "first_id", "copies")
     if count_links:
         links = _join_tiles(sets, visits, F.lit(True), ratio)
@@ -162,11 +162,19 @@ def _describe_sets(shard: pa.Table, shingles: Features, shared: Shared, threshol
     )
 
 
-def _visits(sets: DataFrame) -> DataFrame:
-    """(pool, node, n_shingles, n_blocks) for the pools that more than one set visits."""
+def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(pool, node, n_shingles, n_blocks) for the visits that meet another set of about their size.
+
+    Similar sets lie in the same band of sizes or in neighbouring ones. So a long compilation is not sent
+    to the pool of each short text that it quotes.
+    """
+    band = F.floor(F.log(1.001 / threshold, "n_shingles"))
     visits = sets.select("node", "n_shingles", F.explode("pools").alias("pool"))
-    pools = visits.groupBy("pool").agg(F.count("*").alias("n_sets"), _n_blocks(F.lit(True)).alias("n_blocks"))
-    return settle(lookup_join(visits, pools.where("n_sets > 1").drop("n_sets"), "pool", "inner"))
+    around = visits.select("pool", F.explode(F.sequence(band - 1, band + 1)).alias("band"))
+    met = around.groupBy(F.struct("pool", "band").alias("place")).count().where("count > 1").drop("count")
+    placed = visits.withColumn("place", F.struct("pool", band.alias("band")))
+    visits = settle(lookup_join(placed, met, "place", "semi").drop("place"))
+    return settle(lookup_join(visits, visits.groupBy("pool").agg(_n_blocks(F.lit(True)).alias("n_blocks")), "pool"))
 
 
 def _n_blocks(which: Column) -> Column:

@@ -63,8 +63,11 @@ def count_below(bounds: Sequence[object], value: Column) -> Column:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search; 0 for null."""
     if not bounds:
         return F.lit(0)
-    table, steps = F.lit(list(bounds)), F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) < value, n + step).otherwise(n))
+
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(F.lit(list(bounds)), n_below + step - 1) < value, n_below + step).otherwise(n_below)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))]), F.lit(0), advance)
 
 
 def _in_chunks(rows: DataFrame, order: Sequence[str | Column]) -> tuple[DataFrame, str]:

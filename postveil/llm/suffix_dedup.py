@@ -51,6 +51,8 @@ _STRETCH_BYTES = 1024
 # differ in the place of their anchor by less than the number beside it. At 1 they are all equal.
 _PLACES_BY_COUNT = {256: 4, 65_536: 1}
 
+# A longer text is handled as overlapping slices, each with its ``origin`` in the text.
+_SLICE_BYTES = 1 << 18
 _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 3 << 19
 _RANGE = "doc_id bigint, text_key bigint, start int, end int"
@@ -67,8 +69,11 @@ def find_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 16:
         raise ValueError(f"min_bytes must be at least 16, not {min_bytes}")
     texts = docs.select(*identity(), text_bytes().alias("data")).where(F.isnotnull("doc_id"))
+    origins = F.sequence(F.lit(0), F.greatest(F.length("data") - min_bytes, F.lit(0)), F.lit(_SLICE_BYTES))
+    data = F.substring("data", F.col("origin") + 1, F.lit(_SLICE_BYTES + min_bytes - 1))
+    slices = texts.withColumn("origin", F.explode(origins)).withColumn("data", data)
     find, cut = partial(_find_anchors, width=min_bytes), partial(_cut_pieces, width=min_bytes)
-    pieces = settle(with_census(texts, ["doc_id", "text_key"], find, cut, _PIECE_OR_RANGE))
+    pieces = settle(with_census(slices, ["doc_id", "text_key", "origin"], find, cut, _PIECE_OR_RANGE))
     repeats = (
         pieces.where(F.isnotnull("piece"))
         .drop("start", "end")
@@ -110,7 +115,8 @@ def _find_anchors(shard: pa.Table, width: int) -> _Anchors:
     within_text = firsts <= lasts
     rows, places = rows[within_text], places[within_text]
     documents = mix(shard["doc_id"].to_numpy() ^ shard["text_key"].to_numpy()).view(np.int64)
-    stretches = mix(documents[rows] + (places - offsets[rows]) // _STRETCH_BYTES).astype(np.int32)
+    text_starts = offsets[:-1] - shard["origin"].to_numpy()
+    stretches = mix(documents[rows] + (places - text_starts[rows]) // _STRETCH_BYTES).astype(np.int32)
     return _Anchors(mix(hashes[within_text]), rows, stretches, places, firsts[within_text], lasts[within_text])
 
 
@@ -139,7 +145,8 @@ def _cut_pieces(shard: pa.Table, anchors: _Anchors, shared: Shared, width: int)
     numbered = (numbers.setdefault(text[start:end], len(numbers)) for start, end in zip(starts.data, ends.data))
     codes = np.fromiter(numbered, np.int64, len(starts))
     rows = offsets.searchsorted(starts, "right") - 1
-    starts, ends, doc_ids = starts - offsets[rows], ends - offsets[rows], shard["doc_id"].to_numpy()[rows]
+    text_starts = offsets[rows] - shard["origin"].to_numpy()[rows]
+    starts, ends, doc_ids = starts - text_starts, ends - text_starts, shard["doc_id"].to_numpy()[rows]
     earliest = np.full(len(numbers), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, doc_ids)
     is_copy = doc_ids > earliest[codes]
@@ -236,7 +243,9 @@ def _repeated_ranges(
     return _merged_ranges(block, rows.repeat(n_starts), starts, starts + (sizes + width - 1).repeat(n_starts))
 
 
-def _merged_ranges(table: pa.Table | pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+def _merged_ranges(
+    table: pa.Table | pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Table:
     """Ranges within the documents of ``rows``, with those of a row that touch or overlap made one."""
     starts, ends = np.sort(rows << 32 | starts), np.sort(rows << 32 | ends)
     is_gap = np.ones(len(starts) + 1, bool)

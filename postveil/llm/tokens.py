@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +21,10 @@ from postveil.operators.frames import spread
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer takes quadratic time on one endless word, or fails, so it gets a long text in parts. A part
+# ends before a space that starts a word, which changes no token; only a longer run without one is simply cut.
+_PART_LENGTH = 1 << 14
+_PART = re.compile(rf"(?s).{{1,{_PART_LENGTH}}}(?= \S|\Z)|.{{{_PART_LENGTH}}}")
 _LARGEST_VOCABULARY_BYTES = 64 << 20
 _BATCH_BYTES = 2 << 20
 
@@ -70,4 +76,4 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _encode(data: bytes, encoding: tiktoken.Encoding) -> list[int]:
-    return encoding.encode_ordinary(data.decode(errors="replace"))
+    return list(chain.from_iterable(map(encoding.encode_ordinary, _PART.findall(data.decode(errors="replace")))))

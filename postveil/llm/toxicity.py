@@ -129,6 +129,7 @@ def text_features(texts: pa.Array) -> SparseRows:
 def _views(tokens: pa.Array) -> np.ndarray:
     word = pc.replace_substring_regex(pc.utf8_lower(tokens), f"[^{_WORD_CHARACTERS}]+", "")
     marks = pc.replace_substring_regex(tokens, f"[{_WORD_CHARACTERS}]+", "")
-    views = (view.to_numpy(zero_copy_only=False) for view in (word, pc.utf8_slice_codeunits(word, 0, _STEM_LENGTH), marks))
+    stem = pc.utf8_slice_codeunits(word, 0, _STEM_LENGTH)
+    views = (view.to_numpy(zero_copy_only=False) for view in (word, stem, marks))
     hashes = [[xxhash.xxh3_64_intdigest(value, seed) for value in view] for seed, view in enumerate(views)]
     return (np.array(hashes, np.uint64) % N_FEATURES).astype(np.int64)

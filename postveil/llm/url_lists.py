@@ -112,4 +112,4 @@ def _entry(labels: Column, segments: Column) -> Column:
 
 
 def _time(name: str) -> Column:
-    return F.col(name).cast("timestamp").alias(name)
+    return F.col(name).try_cast("timestamp").alias(name)

@@ -50,7 +50,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
         spark.createDataFrame([(n, 11, v - 2**63) for n, v in enumerate(values)], "n int, width int, fingerprint long")
         for values in (stored, near)
     )
-    assert with_block_keys(probes).join(with_block_keys(index, radius), ["n", "block_key"]).dropDuplicates(["n"]).count() == 500
+    met = with_block_keys(probes).join(with_block_keys(index, radius), ["n", "block_key"])
+    assert met.select("n").distinct().count() == 500
 
 
 def test_copies_are_found_at_any_offset_and_edited_ones_nearly_always(spark):
@@ -78,7 +79,8 @@ def test_odd_rows_on_both_sides_with_an_index_in_parts(spark, monkeypatch, as_if
     monkeypatch.setattr(decontamination, "_INDEX_ROWS", 1500)
     rng = random.Random(2)
     item, prompt = prose(rng, 20), prose(rng, 30)
-    items = [(1, item), (1, item), (2, item.upper().replace("SS", "ß")), (3, "short one"), (None, "no id"), (4, None), (5, "?")]
+    items = [(1, item), (1, item), (2, item.upper().replace("SS", "ß"))]
+    items += [(3, "short one"), (None, "no id"), (4, None), (5, "?")]
     items += [(10 + number, f"{prompt} {prose(rng, 4)}") for number in range(6)]
     expected = {
         None: [],

@@ -84,6 +84,11 @@ def test_lanes_split_repeated_rows_and_do_not_depend_on_partitioning(spark, as_i
     assert fill_rate(plan, COSTS) > 0.9
 
 
+def test_one_endless_word_or_blank_is_packed_too(spark):
+    plan = pack_documents(frame(spark, [(1, "a" * (1 << 17)), (2, " " * (1 << 21))])).groupBy("doc_id").sum("n_tokens")
+    assert bag(plan.collect()) == bag([(1, (1 << 15) + 1), (2, (1 << 21) + 1)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(frame(spark, [])).collect() == []
 

@@ -35,7 +35,8 @@ def test_the_curve_visits_every_cell_in_single_steps(n_axes, bits):
 
 
 def test_written_shards_of_a_grid_are_squares(spark, tmp_path):
-    grid = spark.range(1024).selectExpr("id AS doc_id", "exp(id % 32) AS x", "date_add('2024-01-01', int(id / 32)) AS y")
+    axes = "exp(id % 32) AS x", "date_add('2024-01-01', int(id / 32)) AS y"
+    grid = spark.range(1024).selectExpr("id AS doc_id", *axes)
     sharded = assign_shards(grid, ["x", "y"], 16)
     write_shards(sharded, str(tmp_path / "shards"))
     for shard, x, y in shard_bounds(sharded, ["x", "y"]).collect():

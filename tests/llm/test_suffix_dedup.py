@@ -34,8 +34,9 @@ def test_grouping_sorts_the_suffixes_of_every_text(texts):
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets).tolist() == expected
 
 
-@pytest.mark.parametrize("width", [50, 17])
-def test_spans_equal_a_brute_force_search_on_odd_rows(spark, as_if_large, width):
+@pytest.mark.parametrize(("width", "slice_bytes"), [(50, 1 << 18), (50, 97), (17, 1000)])
+def test_spans_equal_a_brute_force_search_on_odd_rows(spark, monkeypatch, as_if_large, width, slice_bytes):
+    monkeypatch.setattr(suffix_dedup, "_SLICE_BYTES", slice_bytes)
     docs = odd_corpus(width)
     found = find_repeated_passages(with_clashing_columns(frame(spark, docs)), width)
     rows = found.withColumn("kept", kept_bytes()).collect()

@@ -46,7 +46,11 @@ def test_changes_become_intervals(spark):
         (None, "block", day(1)),
     ]
     assert bag(validity_intervals(with_clashing_columns(spark.createDataFrame(changes, CHANGES))).collect()) == bag(
-        [("a.example", "block", day(2), day(5)), ("a.example", "allow", day(7), None), ("b.example/x", "block", None, None)]
+        [
+            ("a.example", "block", day(2), day(5)),
+            ("a.example", "allow", day(7), None),
+            ("b.example/x", "block", None, None),
+        ]
     )
 
 
