@@ -50,7 +50,8 @@ def read_live_vault(spark: SparkSession, vault: str) -> DataFrame:
     shows the last one that the stream saw.
     """
     sightings = Vault(spark, vault).sightings()
-    seen = _fold(sightings.read_or(spark.createDataFrame([], _SIGHTING))).withColumnRenamed("screen_name", "last_handle")
+    seen = _fold(sightings.read_or(spark.createDataFrame([], _SIGHTING)))
+    seen = seen.withColumnRenamed("screen_name", "last_handle")
     is_streamed = (F.col("added_in") > sightings.version.notes.get("runs_before", 0)) & F.isnotnull("n_seen")
     handle = F.when(is_streamed, F.col("last_handle")).otherwise(F.col("screen_name")).alias("screen_name")
     current = Vault(spark, vault).current().join(seen, "name", "left")

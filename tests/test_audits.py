@@ -123,7 +123,8 @@ def test_a_finding_is_correct_only_at_exactly_a_marked_span(spark):
 
     marks = [mark("MENTION", 0, 2), mark("MENTION", 0, 2), mark("MENTION", 3, 5), mark("PERSON", 4, 6), None]
     spans = "array<struct<entity_type: string, start_pos: int, end_pos: int>>"
-    annotated = frame(spark, f"text_id bigint, text string, spans {spans}", [(1, "@a @bc @d @e", marks), (2, "@a", None)])
+    rows = [(1, "@a @bc @d @e", marks), (2, "@a", None)]
+    annotated = frame(spark, f"text_id bigint, text string, spans {spans}", rows)
     assert bag_of(evaluate_finders(annotated, [recognizers.MENTION])) == bag_of(
         [("MENTION", 4, 2, 1, 0.25, 0.5), ("PERSON", 0, 1, 0, None, 0.0)]
     )

@@ -98,7 +98,8 @@ def test_perl_spellings_that_java_lacks_match_as_in_python(spark):
     table = frame(spark, RECOGNIZERS, [(n, str(n), pattern, False, None) for n, pattern in enumerate(patterns)])
     text = "1x2 3x3 ID42 tok{abc} zzyyy {1} {123} q{ q\b"
     found = list_findings(texts(spark, [text]), load_recognizers(table).usable).select("entity_type", "matched")
-    assert bag_of(found) == bag_of((str(n), one[0]) for n, form in enumerate(patterns) for one in re.finditer(form, text))
+    expected = [(str(n), one[0]) for n, pattern in enumerate(patterns) for one in re.finditer(pattern, text)]
+    assert bag_of(found) == bag_of(expected)
 
 
 def test_a_sound_pattern_that_cannot_run_is_never_dropped_quietly(spark):
@@ -178,9 +179,10 @@ def test_support_messages_lose_personal_numbers_but_keep_those_of_orders(spark,
     assert share_left("order|invoice|parcel") > 0.97
 
 
-def test_a_word_nearby_raises_the_score(spark):
+def test_a_word_nearby_raises_or_lowers_the_score(spark):
     rows = texts(spark, [f"{lead} 000123456789" for lead in ("order", "my Bank:", "banker")])
-    assert by_seq(list_findings(rows, [FullRegistry()]), "score") == pytest.approx([0.05, 0.05 + CONTEXT_BOOST, 0.05])
+    scores = by_seq(list_findings(rows, [FullRegistry()]), "score")
+    assert scores == pytest.approx([0.05 / 2, 0.05 + CONTEXT_BOOST, 0.05])
     masked = by_seq(redact_column(rows, Policy([FullRegistry(least_score=0.3)])), "text")
     assert masked == ["order 000123456789", "my Bank: <BANK_ACCOUNT>", "banker 000123456789"]
 

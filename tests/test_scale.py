@@ -105,7 +105,8 @@ def test_a_small_overriding_vault_is_searched_where_the_records_are(spark, data_
 
 def test_a_stray_value_does_not_widen_the_covering_ranges(spark):
     wanted = frame(spark, "id bigint", [(3,), (9990,), (9993,), (None,)])
-    assert [row.id for row in spark.range(10_000).where(covering_ranges(wanted, "id")).collect()] == [3, *range(9990, 9994)]
+    passing = spark.range(10_000).where(covering_ranges(wanted, "id"))
+    assert [row.id for row in passing.collect()] == [3, *range(9990, 9994)]
 
 
 def test_a_printed_plan_does_not_show_the_key(spark, data_dir, policy, configure, capsys):
