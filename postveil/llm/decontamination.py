@@ -1,13 +1,13 @@
 """Finding benchmark items inside documents, in Spark expressions alone.
 
-1. Documents are covered with windows of words about as long as the items, and each gets a SimHash.
+1. Documents are covered with windows of words, sized to the items, and each window gets a SimHash.
 2. A multi-index of the items' own windows finds every fingerprint within a Hamming radius.
-3. Each hit says where the item would start. The passage of the item's length at that place is
+3. Each hit says where the item would stand. The passage there, without ends that the item lacks, is
    compared with the item exactly, by the weighted Jaccard similarity of their word shingles.
 
-Documents get a window only at every fourth word, but items at every word, and an item is a few words
-longer than its windows. So a copy that is verbatim, or differs only at its ends, always has a window at
-distance 0. One that is edited inside is found if a window stays within the radius, as it nearly always does.
+Documents get a window only at every fourth word, but items at every word, and an item's windows are three
+words shorter than the shortest quote of it that counts. So such a quote always has a window at distance
+0, wherever it starts. A copy that is edited inside is found if one of its windows stays within the radius.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _STRIDE = 4
 # Shorter items have no words to spare, so for them documents get a window at every word.
 _SHORTEST_STRIDED_ITEM = 12
 _WIDEST_WINDOW = 63
-# The index is broadcast in parts of at most this many rows, some 50 MB. Each part takes a pass over the documents.
+# The index is broadcast one part at a time, each of at most this many rows and with its own pass over the documents.
 _INDEX_ROWS = 1 << 20
 
 
@@ -43,15 +43,18 @@ def find_contamination(
     prompt counts for little. Any other shingle weighs 1, and every occurrence counts.
 
     An item with fewer words than a shingle matches only as a whole. Null texts and those without words
-    match nothing, on either side. Items may repeat, and their ids may repeat or be null.
+    match nothing, on either side. Rows and items may repeat, and their ids may repeat or be null.
+    Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or not 0 <= radius < 4 * BLOCKS:
         raise ValueError("threshold must lie in (0, 1], shingle_words be at least 1 and radius lie in [0, 15]")
     items = _weighted_items(benchmark, threshold, shingle_words)
     candidates = lookup_join(_candidates(docs, items, radius), items.select("item", "item_ids", "shingles"), "item")
-    scored = candidates.withColumn("similarity", _similarity(_shingles("passage", shingle_words), F.col("shingles")))
-    verified = filter_computed(scored, F.col("similarity") >= threshold).withColumn("item_id", F.explode("item_ids"))
-    best = verified.groupBy("doc_id", "text_key", F.col("item_id.item_id")).agg(
+    scored = candidates.withColumn("quote", _compare(_shingles("passage", shingle_words), F.col("shingles")))
+    verified = filter_computed(scored, F.col("quote.similarity") >= threshold).selectExpr(
+        "doc_id", "text_key", "inline(item_ids)", "quote.similarity", "start + quote.offset AS start"
+    )
+    best = verified.groupBy("doc_id", "text_key", "item_id").agg(
         F.max("similarity").alias("similarity"),
         F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
     )
@@ -64,8 +67,8 @@ def _weighted_items(benchmark: DataFrame, threshold: float, shingle_words: int)
     """Each distinct item: a number ``item``, its ids and words, its windows' width and stride, and its shingles."""
     worded = benchmark.select("item_id", words(whole_text()).alias("words")).where("size(words) > 0")
     items = worded.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
-    # A passage can differ from the item in this many words at its ends and still reach the threshold.
-    spare = f"int(greatest(size(words) - {shingle_words - 1}, 0) * (1 - {threshold}D) / (1 + {threshold}D) + 1e-9)"
+    # A quote can lack this many words at its ends and still reach the threshold.
+    spare = f"int(greatest(size(words) - {shingle_words - 1}, 0) * (1 - {threshold}D) + 1e-9)"
     stride = f"if(size(words) - {spare} < {_SHORTEST_STRIDED_ITEM}, 1, {_STRIDE})"
     items = items.selectExpr("*", "monotonically_increasing_id() AS item", f"{stride} AS stride")
     longest = f"least(size(words) - {spare} - stride + 1, {_WIDEST_WINDOW})"
@@ -81,7 +84,7 @@ def _weighted_items(benchmark: DataFrame, threshold: float, shingle_words: int)
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """(doc_id, text_key, item, start, passage) wherever a window is within the radius of one of the item's."""
+    """(doc_id, text_key, item, passage, start) wherever a window is within the radius of one of the item's."""
     texts = spread(docs.select("doc_id", "text")).select(*identity(), words(whole_text()).alias("words"))
     indexed = _item_windows(items, _INDEX_ROWS // (BLOCKS * len(flip_masks(radius))))
     parts = indexed.groupBy("part", "stride").agg(F.collect_set("width")).collect() or [(0, 1, [1])]
@@ -93,8 +96,9 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
         hits = probes.join(F.broadcast(index), "block_key").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
         hits = hits.withColumn("start", F.expr("greatest(at - offset, 0)"))
         passage = "slice(words, start + 1, at - offset + n_words - start) AS passage"
-        found.append(hits.selectExpr("doc_id", "text_key", "item", "start", passage))
-    return settle(reduce(DataFrame.union, found).distinct())
+        alike = hits.groupBy("doc_id", "text_key", "item", F.expr(passage))
+        found.append(settle(alike.agg(F.min("start").alias("start"))))
+    return reduce(DataFrame.union, found)
 
 
 def _item_windows(items: DataFrame, part_size: int) -> DataFrame:
@@ -111,14 +115,17 @@ def _shingles(words_column: str, width: int) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words_column, start, width), " "))
 
 
-def _similarity(passage: Column, item: Column) -> Column:
-    """The weighted Jaccard similarity of a passage's shingles and an item's (shingle, n, weight)."""
+def _compare(passage: Column, item: Column) -> Column:
+    """(similarity, offset) of a passage's shingles, cut to where they meet an item's (shingle, n, weight)."""
     return evaluate(
         found=passage,
         wanted=item,
-        pairs="transform(wanted, w -> struct(w.weight, w.n, size(found) - size(array_remove(found, w.shingle)) AS m))",
+        known="wanted.shingle",
+        places="filter(sequence(0, size(found) - 1), at -> array_contains(known, found[at]))",
+        common="transform(places, at -> found[at])",
+        pairs="transform(wanted, w -> struct(w.weight, w.n, size(filter(common, one -> one = w.shingle)) AS m))",
         lesser="aggregate(pairs, 0D, (sum, pair) -> sum + pair.weight * least(pair.n, pair.m))",
         greater="aggregate(pairs, 0D, (sum, pair) -> sum + pair.weight * greatest(pair.n, pair.m))",
-        foreign="aggregate(pairs, size(found), (rest, pair) -> rest - pair.m)",
-        result="lesser / (greater + foreign)",
+        foreign="array_max(places) - array_min(places) + 1 - size(places)",
+        result="struct(lesser / (greater + foreign) AS similarity, array_min(places) AS offset)",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ def similarities(text, item):
     """(similarity, start) for every place of the item along the text, if no other item shares its shingles."""
     found, wanted = brute_force.words(text), brute_force.words(item)
     shingles = Counter(brute_force.shingles(wanted))
-    bounds = [(max(at, 0), at + len(wanted)) for at in range(1 - len(wanted), len(found))]
-    passages = [(Counter(brute_force.shingles(found[start:end])), start) for start, end in bounds]
-    return [(brute_force.generalised_jaccard(passage, shingles), start) for passage, start in passages]
+    for at in range(1 - len(wanted), len(found)):
+        passage = brute_force.shingles(found[max(at, 0) : at + len(wanted)])
+        if places := [place for place, shingle in enumerate(passage) if shingle in shingles]:
+            quote = Counter(passage[places[0] : places[-1] + 1])
+            yield brute_force.generalised_jaccard(quote, shingles), max(at, 0) + places[0]
 
 
 def test_window_fingerprints_are_the_majority_of_each_bit(spark):
@@ -75,6 +78,16 @@ def test_copies_are_found_at_any_offset_and_edited_ones_nearly_always(spark):
     assert len(found) > 100 and sum(found) >= 0.95 * len(found)
 
 
+def test_a_quote_counts_from_three_quarters_of_the_shingles(spark):
+    rng = random.Random(3)
+    items, docs = [prose(rng, n_words).split() for n_words in range(8, 64, 4)], []
+    for item, offset, is_enough in product(items, range(4), (0, 1)):
+        quote = item[: (len(item) - 4) * 3 // 4 + 3 + is_enough]
+        docs.append((is_enough, f"{prose(rng, offset)} {' '.join(quote)} {prose(rng, 20)}"))
+    rows = find_contamination(frame(spark, docs), benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    assert all([match.similarity for match in row.matches] == [0.75] * row.doc_id for row in rows)
+
+
 def test_odd_rows_on_both_sides_with_an_index_in_parts(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "_INDEX_ROWS", 1500)
     rng = random.Random(2)
