@@ -42,14 +42,15 @@ def find_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 64)
 
     Chunks average twice ``radius`` bytes. Shorter runs are stock phrases, and stay. So does what repeats
     only within one document, or among rows with the same id. A row without an id gets no spans and
-    causes none. Null and empty texts get no spans.
+    causes none. Null and empty texts get no spans, and repeated rows all get the same.
+    Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
     chunks = content_chunks(docs.where(F.isnotnull("doc_id")), radius)
     holders = chunks.groupBy(*_DIGEST).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = holders.where("first_id < last_id").select("digest_high", F.col("digest_low").alias("rest"), "first_id")
     matched = lookup_join(chunks, settle(shared), "digest_high", "inner")
     later = matched.where((F.col("digest_low") == F.col("rest")) & (F.col("doc_id") > F.col("first_id")))
-    return with_spans(docs, later.select("doc_id", "text_key", "start", "end"), min_bytes)
+    return with_spans(docs, later.select("doc_id", "text_key", "start", "end").distinct(), min_bytes)
 
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 64) -> DataFrame:

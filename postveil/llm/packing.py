@@ -34,7 +34,10 @@ _PLAN = (
 def pack_documents(
     docs: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS, vocabulary: str | None = None
 ) -> DataFrame:
-    """``pack_lengths`` for the token counts of ``docs``. A null or empty text is just its end-of-text token."""
+    """``pack_lengths`` for the token counts of the whole texts of ``docs``.
+
+    A null or empty text is just its end-of-text token. Other columns are not read, and no rows give no rows.
+    """
     return pack_lengths(count_tokens(docs, vocabulary), costs)
 
 

@@ -25,7 +25,8 @@ def assign_shards(rows: DataFrame, dimensions: Sequence[str], n_shards: int, bit
     equally many rows, with null in the first. The rows are sorted by the index of their cells on the
     curve and cut into runs whose row counts are at most one apart. So a value that a third of all rows
     has simply fills several shards. Ties go by the exact values and then by ``doc_id``, nulls first;
-    rows that tie in those too take neighbouring slots. No ``text`` is needed.
+    rows that tie in those too take neighbouring slots. No ``text`` is needed, other columns pass
+    through, and with fewer rows than shards, or none, some shards stay empty.
     """
     if n_shards < 1 or not 1 <= bits <= 12 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("give at least one shard and one dimension, of up to 12 bits each and 63 bits in all")

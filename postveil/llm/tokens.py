@@ -65,6 +65,8 @@ def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
 
 
 def _share(docs: DataFrame, vocabulary: str | None) -> Broadcast[bytes]:
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"pass a vocabulary, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > _LARGEST_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")

@@ -79,7 +79,8 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """Add ``p_<category>`` for each category, without a shuffle.
 
     A null text, or one of white space alone, has nothing to object to and gets 0. For other texts, a
-    category that had no labels gets one half.
+    category that had no labels gets one half. Equal texts get equal scores, whatever their ids.
+    Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
 
     @F.arrow_udf("array<double>")

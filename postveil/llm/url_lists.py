@@ -46,7 +46,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Of the entries that were valid at the fetch and cover the URL, the one with the longest host decides,
     and then that with the longest path. Without any, or without a URL, a capture is not blocked and its
-    ``entry`` is null. A capture without a time is judged by the list's last state.
+    ``entry`` is null. A capture without a time is judged by the list's last state. Repeated captures
+    get the same verdict, other columns pass through, and either table may be empty.
     """
     intervals = settle(validity_intervals(changes))
     capture = F.col("url"), _time("fetched_at")
