@@ -85,6 +85,8 @@ def sample_findings(records: DataFrame, finders: Sequence[Finder], per_type: int
     """
     ticket = F.sha2(F.concat_ws(":", SEQ, "entity_type", "start_pos"), 256)
     rank = F.row_number().over(Window.partitionBy("entity_type").orderBy("ticket"))
+    # Spark prunes before the shuffle only for small samples. A first round in lanes bounds the last one for any size.
+    rank_in_lane = F.row_number().over(Window.partitionBy("entity_type", F.right("ticket", F.lit(2))).orderBy("ticket"))
     return (
         list_findings(own_texts(records), finders)
         .select(
@@ -96,6 +98,8 @@ def sample_findings(records: DataFrame, finders: Sequence[Finder], per_type: int
             F.substr(TEXT, F.col("end_pos") + 1, F.lit(context)).alias("right_context"),
             ticket.alias("ticket"),
         )
+        .withColumn("rank_in_lane", rank_in_lane)
+        .where(F.col("rank_in_lane") <= per_type)
         .select("entity_type", rank.alias("rank"), SEQ, "start_pos", "matched", "left_context", "right_context")
         .where(F.col("rank") <= per_type)
     )
