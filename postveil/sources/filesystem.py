@@ -9,9 +9,9 @@ from collections.abc import Iterator, Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-# What Spark and Hadoop leave beside the data: markers, checksums and unfinished writes.
+# What Spark, Hadoop and versioned tables leave beside the data: markers, checksums and unfinished writes.
 _MARKER = re.compile(
-    r"_SUCCESS|_temporary|_spark_metadata|_metadata|_common_metadata|_(started|committed)_\d+"
+    r"_SUCCESS|_temporary|_versions|_spark_metadata|_metadata|_common_metadata|_(started|committed)_\d+"
     r"|\..*\.crc|\.spark-staging-.*|.*\._COPYING_"
 )
 

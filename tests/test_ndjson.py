@@ -147,7 +147,7 @@ def test_file_names_are_relative_to_the_source(spark, tmp_path, source, patterns
 @pytest.mark.parametrize(("source", "patterns"), [("", ()), ("/*", ()), ("", ["*.ndjson"])])
 def test_files_that_spark_hides_are_read_once_but_its_markers_are_not(spark, tmp_path, source, patterns):
     data = ["a.ndjson", "_b é+%20.ndjson", ".c.ndjson", "_late/d.ndjson", "_late/.x/_e.ndjson", "y/_k=1/_f.ndjson"]
-    markers = ["_SUCCESS", "y/_temporary/0/g.ndjson", "_late/h.ndjson._COPYING_"]
+    markers = ["_SUCCESS", "y/_versions/1.json", "y/_temporary/0/g.ndjson", "_late/h.ndjson._COPYING_"]
     root = write_tree(tmp_path / "_in", {name: [name] for name in [*data, *markers, "_other.txt"]})
     expected = data if patterns else [*data, "_other.txt"]
     assert bag_of(ndjson.read_lines(spark, root + source, patterns).drop("seq")) == bag_of(zip(expected, expected))
