@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from postveil.functions.pseudonyms import keyed_pseudonym
-from postveil.layout import SEQ
+from postveil.layout import AUTHOR, BAGS, EMBEDDED, MENTIONS, SEQ
 from postveil.operators import vault
-from postveil.operators.identities import list_identities, pseudonymize
+from postveil.operators.identities import LISTED_AS, list_identities, pseudonymize
 from postveil.plans.table_jobs import pseudonymize_table
 from postveil.plans.vault_jobs import export_vault_files, import_vault_files
 from postveil.queries.common import EXAMPLE_KEY, load_stored, start_vault
@@ -38,18 +39,18 @@ def pseudonym_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymize_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identities of the records after all their names and handles were replaced."""
-    changed = pseudonymize(load_table(spark, data_dir, "posts"), EXAMPLE_KEY, load_stored(spark, data_dir))
+    changed = pseudonymize(_identity_fields(spark, data_dir), EXAMPLE_KEY, load_stored(spark, data_dir))
     return list_identities(changed).drop("role")
 
 
 def pseudonymize_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identities of the records after only the authors got computed pseudonyms."""
-    return list_identities(pseudonymize(load_table(spark, data_dir, "posts"), EXAMPLE_KEY, roles=["author"]))
+    return list_identities(pseudonymize(_identity_fields(spark, data_dir), EXAMPLE_KEY, roles=["author"]))
 
 
 def pseudonymize_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identities of the records after only the mentioned users got computed pseudonyms."""
-    return list_identities(pseudonymize(load_table(spark, data_dir, "posts"), EXAMPLE_KEY, roles=["mention"]))
+    return list_identities(pseudonymize(_identity_fields(spark, data_dir), EXAMPLE_KEY, roles=["mention"]))
 
 
 def pseudonymize_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +97,16 @@ def vault_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_resolve_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pseudonym traced back to the original name, through pseudonyms of pseudonyms."""
     return vault.resolve_chains(load_table(spark, data_dir, "vault_entries"))
+
+
+def _identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``posts`` with just the fields of identities, since Spark cannot prune a struct that is being rebuilt."""
+    wanted = {SEQ, AUTHOR, MENTIONS, *BAGS, *EMBEDDED, *LISTED_AS}
+
+    def narrowed(field: StructField) -> StructField:
+        if not isinstance(field.dataType, StructType):
+            return field
+        return StructField(field.name, StructType([narrowed(one) for one in field.dataType if one.name in wanted]))
+
+    whole = StructField("record", load_table(spark, data_dir, "posts").schema)
+    return load_table(spark, data_dir, "posts", narrowed(whole).dataType)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def load_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder; with ``schema``, only those fields."""
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", schema)
