@@ -30,7 +30,7 @@ _GEAR = mix(np.arange(1, 257)).astype(np.uint16)
 _GEAR_BYTES = 16
 # Cuts prefer the start of a word, and never fall inside a character.
 _INSIDE_WORD, _NO_CUT = 1 << 16, 1 << 17
-_LONGEST_CHUNK_IN_RADII = 16
+_LONGEST_CHUNK_IN_RADII = 8
 _SCAN_BYTES = 1 << 16
 _BATCH_BYTES = 4 << 20
 _DIGEST = ["digest_high", "digest_low"]
@@ -109,10 +109,15 @@ def _local_minima(block: np.ndarray, radius: int) -> np.ndarray:
 
 
 def _with_forced_cuts(data: np.ndarray, cuts: np.ndarray, radius: int) -> np.ndarray:
-    """Also cut periodic text, which has no minima, at even steps, moved back to the start of a character."""
+    """Also cut periodic text, which has no minima, at even steps.
+
+    Each cut moves back to the start of a word nearby, or else of a character. A word said over and over
+    thus gives the same few chunks wherever the run began.
+    """
     longest = _LONGEST_CHUNK_IN_RADII * radius
     n_forced = (np.diff(cuts) - 1) // longest
     forced = cuts[:-1].repeat(n_forced) + ranges(1, n_forced) * longest
+    forced -= (data[forced[:, None] - np.arange(1, radius + 1)] <= ord(" ")).argmax(axis=1)
     for _ in range(3):
         forced -= data[forced] & 0xC0 == 0x80
     return np.sort(np.append(cuts, forced))

@@ -23,9 +23,11 @@ def chunks_byte_by_byte(data: bytes, radius: int = 20) -> list[tuple[int, int]]:
         if all(scores[at] < scores[other] for other in range(at - radius, at + radius + 1) if other != at)
     ]
     cuts = []
-    for start, end in pairwise([0, *minima, len(data)]):
-        for at in range(start, end, 16 * radius):
-            cuts.append(next(edge for edge in range(at, -1, -1) if data[edge] >> 6 != 2))
+    for start, end in pairwise([0, *minima, len(data)] if data else []):
+        cuts.append(start)
+        for at in range(start + 8 * radius, end, 8 * radius):
+            word_start = next((edge for edge in range(at, at - radius, -1) if data[edge - 1] <= 32), at)
+            cuts.append(next(edge for edge in range(word_start, -1, -1) if data[edge] >> 6 != 2))
     return list(pairwise([*cuts, len(data)]))
 
 
@@ -68,6 +70,12 @@ def test_shared_passages_are_found_and_other_text_is_left_alone(spark):
         assert all(row.text.encode()[start:end] in passage for start, end in row.spans)
 
 
+def test_a_repeated_word_is_found_wherever_its_run_begins(spark):
+    docs = [(length, f"{'x' * length} {'echoes ' * 300}") for length in range(1, 8)]
+    rows = remove_repeated_chunks(frame(spark, docs)).collect()
+    assert all((len(row.text) < 400) == (row.doc_id > 1) for row in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_chunks(frame(spark, [])).collect() == []
 
