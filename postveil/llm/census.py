@@ -78,8 +78,13 @@ def with_census[T: Features](
 
     shards = _in_shards(texts, key, n_shards).groupBy("shard")
     counts = shards.applyInArrow(count, f"{_MESSAGE}, shared array<boolean>")
-    answers = counts.groupBy("bucket").applyInArrow(_answer, _MESSAGE)
-    return shards.cogroup(answers.groupBy("shard")).applyInArrow(resume, schema)
+    answers = _in_turn(counts, "bucket").groupBy("bucket").applyInArrow(_answer, _MESSAGE)
+    return shards.cogroup(_in_turn(answers, "shard").groupBy("shard")).applyInArrow(resume, schema)
+
+
+def _in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Deal numbered groups out in turn. By their hash, some tasks would get several times their share."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
 
 
 def _in_shards(texts: DataFrame, key: Sequence[str], n_shards: int) -> DataFrame:
@@ -92,7 +97,7 @@ def _in_shards(texts: DataFrame, key: Sequence[str], n_shards: int) -> DataFrame
             yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
     shard = F.pmod(F.xxhash64(*key), F.lit(n_shards)).cast("int")
-    dealt = texts.mapInArrow(thin_out, texts.schema).withColumn("shard", shard).repartition("shard")
+    dealt = _in_turn(texts.mapInArrow(thin_out, texts.schema).withColumn("shard", shard), "shard")
     copy = F.row_number().over(Window.partitionBy("shard", *key).orderBy("shard"))
     return dealt.withColumn("copy", copy).where("copy = 1").drop("copy")
 
