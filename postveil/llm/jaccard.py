@@ -41,9 +41,11 @@ from postveil.llm.vectors import (
 )
 from postveil.operators.graph import connected_components
 from postveil.operators.joins import lookup_join
+from postveil.session import shuffle_partitions
 
 _DIGEST_BYTES = 16
-_BLOCK_SETS = 512
+# A set is sent once for each leading block of its pool. Where all blocks lead, they are therefore larger.
+_BLOCK_SETS, _PIVOT_BLOCK_SETS = 256, 64
 _BLOCK_SHINGLES = 500_000
 _TILES_PER_BATCH = 256
 _SETS = "digest binary, n_shingles bigint, shingles array<bigint>, pools array<int>"
@@ -73,7 +75,7 @@ def similarity_groups(
     visits = _visits(sets, ratio)
     texts = sets.select("node", "digest", "n_shingles", "first_id", "copies")
     if count_links:
-        links = _join_tiles(sets, visits, F.lit(True), ratio)
+        links = _join_tiles(sets, visits, F.lit(True), _BLOCK_SETS, ratio)
         roots = connected_components(links.select("node", "root"))
         texts = texts.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     else:
@@ -164,7 +166,7 @@ def _describe_sets(shard: pa.Table, shingles: Features, shared: Shared, threshol
 
 
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(pool, node, n_shingles, n_blocks) for the visits that meet another set of about their size.
+    """(pool, node, n_shingles) for the visits that meet another set of about their size.
 
     Similar sets lie in the same band of sizes or in neighbouring ones. So a long compilation is not sent
     to the pool of each short text that it quotes.
@@ -174,15 +176,14 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     around = visits.select("pool", F.explode(F.sequence(band - 1, band + 1)).alias("band"))
     met = around.groupBy(F.struct("pool", "band").alias("place")).count().where("count > 1").drop("count")
     placed = visits.withColumn("place", F.struct("pool", band.alias("band")))
-    visits = settle(lookup_join(placed, met, "place", "semi").drop("place"))
-    return settle(lookup_join(visits, visits.groupBy("pool").agg(_n_blocks(F.lit(True)).alias("n_blocks")), "pool"))
+    return settle(lookup_join(placed, met, "place", "semi").drop("place"))
 
 
-def _n_blocks(which: Column) -> Column:
+def _n_blocks(which: Column, block_sets: int) -> Column:
     """An aggregate: the number of blocks that the sets ``which`` fill."""
     n_shingles = F.sum(F.when(which, F.col("n_shingles")).otherwise(0))
     n_sets = F.count_if(which)
-    return F.least(F.ceil(F.greatest(n_sets / _BLOCK_SETS, n_shingles / _BLOCK_SHINGLES)), n_sets)
+    return F.least(F.ceil(F.greatest(n_sets / block_sets, n_shingles / _BLOCK_SHINGLES)), n_sets)
 
 
 def _components_by_pivots(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
@@ -191,8 +192,13 @@ def _components_by_pivots(sets: DataFrame, visits: DataFrame, threshold: Fractio
     Each pool is first joined with just one block of its sets. Every link that can still matter then
     has an end outside the pool's largest component, so only those sets are joined with the rest.
     """
-    is_pivot = F.pmod(F.xxhash64("node"), "n_blocks") == 0
-    roots = connected_components(_join_tiles(sets, visits, is_pivot, threshold).select("node", "root"))
+
+    def links_of(some_visits: DataFrame, leads: Column) -> DataFrame:
+        return _join_tiles(sets, some_visits, leads, _PIVOT_BLOCK_SETS, threshold).select("node", "root")
+
+    pools = visits.groupBy("pool").agg(_n_blocks(F.lit(True), _PIVOT_BLOCK_SETS).alias("n_blocks"))
+    visits = settle(lookup_join(visits, pools, "pool"))
+    roots = connected_components(links_of(visits, F.pmod(F.xxhash64("node"), "n_blocks") == 0))
     large = visits.where("n_blocks > 1")
     if large.isEmpty():
         return roots
@@ -200,26 +206,30 @@ def _components_by_pivots(sets: DataFrame, visits: DataFrame, threshold: Fractio
     largest = large.groupBy("pool", "component").count().groupBy("pool")
     largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     large = settle(lookup_join(large, largest, "pool"))
-    links = _join_tiles(sets, large, F.col("component") != F.col("largest"), threshold).select("node", "root")
+    links = links_of(large, F.col("component") != F.col("largest"))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
-def _join_tiles(sets: DataFrame, visits: DataFrame, leads: Column, threshold: Fraction) -> DataFrame:
+def _join_tiles(sets: DataFrame, visits: DataFrame, leads: Column, block_sets: int, threshold: Fraction) -> DataFrame:
     """Join the sets marked ``leads`` with all sets of their pool: (node, root, n_links) for each tile."""
-    blocks = visits.groupBy("pool").agg(_n_blocks(leads).alias("n_leading"), _n_blocks(~leads).alias("n_other"))
+    blocks = visits.groupBy("pool").agg(
+        _n_blocks(leads, block_sets).alias("n_leading"), _n_blocks(~leads, block_sets).alias("n_other")
+    )
     n_leading, draw = F.col("n_leading"), F.xxhash64("node", "pool")
     block = F.when(leads, F.pmod(draw, n_leading)).otherwise(n_leading + F.pmod(draw, "n_other"))
     n_partners = F.when(leads, n_leading + F.col("n_other")).otherwise(n_leading)
     places = lookup_join(visits, blocks.where(n_leading > 0), "pool", "inner")
-    places = places.select("node", "pool", block.alias("block"), n_partners.alias("n_partners"))
-    tile = ["pool", "low", "high"]
+    places = places.select("node", "pool", "n_leading", block.alias("block"), n_partners.alias("n_partners"))
+    # The tiles of a pool are numbered without gaps and go to the tasks in turn.
+    tile, n_tasks = ["pool", "low", "high"], shuffle_partitions(sets.sparkSession)
+    number = "least(high, n_leading) * (2 * high - least(high, n_leading) + 1) DIV 2 + low"
     tiled = (
         sets.where(F.size("pools") > 0)
         .select("node", "copies", "n_shingles", "shingles", "pools")
         .join(places.hint("merge"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(*tile)
+        .repartitionById(n_tasks, F.expr(f"int(pmod(pool + {number}, {n_tasks}))"))
         .sortWithinPartitions(*tile, "node")
     )
 

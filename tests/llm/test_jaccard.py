@@ -58,6 +58,7 @@ def test_groups_and_links_equal_all_pairs_on_odd_rows(spark, threshold, width):
 @pytest.mark.parametrize("count_links", [True, False])
 def test_pools_of_many_blocks_lose_no_link(spark, monkeypatch, count_links):
     monkeypatch.setattr(jaccard, "_BLOCK_SETS", 6)
+    monkeypatch.setattr(jaccard, "_PIVOT_BLOCK_SETS", 6)
     docs, columns = crowded_corpus(), RESULT[: 3 + count_links]
     rows = similarity_groups(frame(spark, docs), count_links=count_links).collect()
     assert bag(rows, *columns) == bag(row[: len(columns)] for row in brute_force.similarity_groups(docs))
