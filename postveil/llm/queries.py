@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postveil.llm.chunk_dedup import find_repeated_chunks
 from postveil.llm.decontamination import find_contamination
-from postveil.llm.documents import text_bytes
+from postveil.llm.documents import settle, text_bytes
 from postveil.llm.jaccard import similarity_groups
 from postveil.llm.language import identify_language, train_dictionaries
 from postveil.llm.packing import pack_documents
@@ -57,7 +57,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text_bytes()).cast("bigint") + 1).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
     )
-    return assign_shards(described, ["lang", "source", "size"], N_SHARDS).selectExpr(
+    return assign_shards(settle(described), ["lang", "source", "size"], N_SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "cast(NULL AS int) AS grown_shard"
     )
 
