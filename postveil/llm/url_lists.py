@@ -61,20 +61,18 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _covering_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """A row for each entry that would cover a capture and is no longer than the longest ones listed."""
-    labels, segments = _parts(F.col("entry"))
-    most_labels, most_segments = intervals.select(F.max(F.size(labels)), F.max(F.size(segments))).first()
+    """A row for each entry that would cover a capture, with only such numbers of parts as the list has."""
+    listed_labels, listed_segments = intervals.agg(*(F.collect_set(F.size(p)) for p in _parts(F.col("entry")))).first()
     labels, segments = _parts(F.col("url"))
     n_labels, n_segments = F.col("n_labels"), F.col("n_segments")
 
-    def up_to(first: int, parts: str, most: int | None) -> Column:
-        return F.explode(F.sequence(F.lit(first), F.least(F.size(parts), F.lit(most or first))))
+    def fitting(counts: list[int], parts: str) -> Column:
+        return F.explode(F.filter(F.lit(counts).cast("array<int>"), lambda count: count <= F.size(parts)))
 
     return (
         captures.withColumns({"labels": labels, "segments": segments})
-        .where("size(labels) > 0")
-        .withColumn("n_labels", up_to(1, "labels", most_labels))
-        .withColumn("n_segments", up_to(0, "segments", most_segments))
+        .withColumn("n_labels", fitting(listed_labels, "labels"))
+        .withColumn("n_segments", fitting(listed_segments, "segments"))
         .select(
             *captures.columns,
             _entry(F.slice("labels", -n_labels, n_labels), F.slice("segments", 1, n_segments)).alias("entry"),

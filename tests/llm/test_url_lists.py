@@ -84,7 +84,8 @@ def test_spellings_of_a_url_do_not_evade_the_list(spark):
         "": False,
         None: False,
     }
-    changes = spark.createDataFrame([(entry, "block", None) for entry in ("bad.example/ads", "[::1]")], CHANGES)
+    entries = "bad.example/ads", "[::1]", f"bad.example/ads{'/p' * 30_000}"
+    changes = spark.createDataFrame([(entry, "block", None) for entry in entries], CHANGES)
     rows = judge_captures(spark.createDataFrame([(url, day(1)) for url in expected], CAPTURES), changes).collect()
     assert {row.url: row.blocked for row in rows} == expected
 
