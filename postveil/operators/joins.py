@@ -126,7 +126,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFr
     if not hot:
         return rows.join(table.hint("merge"), on, how)
     key_hash, n_salts, salt = (f"_{name}_{uuid.uuid4().hex}" for name in ("hash", "salts", "salt"))
-    splits = F.broadcast(rows.sparkSession.createDataFrame(hot, f"{key_hash} bigint, {n_salts} int"))
+    listed = ", ".join(f"({one}L, {number})" for one, number in hot)
+    splits = F.broadcast(rows.sparkSession.sql(f"VALUES {listed}").toDF(key_hash, n_salts))
     salts = F.coalesce(n_salts, F.lit(1))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
