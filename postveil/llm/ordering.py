@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -20,18 +21,16 @@ def with_offsets(
 ) -> tuple[DataFrame, int]:
     """Add ``output``: the number of rows before each row, or their ``weight``. Also gives the total."""
     ordered, place = _in_chunks(rows, order)
-    chunk, before_chunk = spare_name(), spare_name()
-    ordered = ordered.withColumn(chunk, F.shiftright(place, _ROW_BITS))
+    chunk = F.shiftright(place, _ROW_BITS).cast("int")
     if weight is None:
         weight, within = F.lit(1), F.col(place) % (1 << _ROW_BITS)
     else:
         within = F.sum(weight).over(Window.partitionBy(chunk).orderBy(place)) - weight
     # One row for each shuffle partition.
-    weights = dict(sorted(ordered.groupBy(chunk).agg(F.sum(weight)).collect()))
-    starts = list(zip(weights, accumulate(weights.values(), initial=0)))
-    starts = rows.sparkSession.createDataFrame(starts, f"{chunk} bigint, {before_chunk} bigint")
-    offsets = ordered.join(F.broadcast(starts), chunk).withColumn(output, F.col(before_chunk) + within)
-    return offsets.drop(place, chunk, before_chunk), sum(weights.values())
+    weights = dict(ordered.groupBy(chunk).agg(F.sum(weight)).collect())
+    starts = list(accumulate((weights.get(number, 0) for number in range(max(weights, default=0) + 1)), initial=0))
+    before_chunk = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[chunk]
+    return ordered.withColumn(output, before_chunk + within).drop(place), starts[-1]
 
 
 def carry_forward(rows: DataFrame, order: Sequence[str | Column], column: str) -> DataFrame:
