@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from postveil.llm.vectors import elements, lists, owners, runs
 from postveil.session import shuffle_partitions
 
-_SHARD_BYTES = 6 << 20
+_SHARD_BYTES = 4 << 20
 _SHARDS_PER_BUCKET = 1.5
 _MESSAGE = "shard int, bucket int, hashes array<int>, counts array<bigint>, labels array<int>"
 
