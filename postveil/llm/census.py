@@ -32,6 +32,7 @@ from postveil.llm.vectors import elements, lists, owners, runs
 from postveil.session import shuffle_partitions
 
 _SHARD_BYTES = 4 << 20
+_ROW_BYTES = 32
 _SHARDS_PER_BUCKET = 1.5
 _MESSAGE = "shard int, bucket int, hashes array<int>, counts array<bigint>, labels array<int>"
 
@@ -65,7 +66,7 @@ def with_census[T: Features](
 
     ``texts`` has the binary column ``data``. Rows that are equal in ``key`` count as one.
     """
-    n_bytes = texts.select(F.sum(F.length("data"))).first()[0] or 0
+    n_bytes = texts.select(F.sum(F.length("data") + _ROW_BYTES)).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), shuffle_partitions(texts.sparkSession))
     n_buckets = math.ceil(n_shards / _SHARDS_PER_BUCKET)
 

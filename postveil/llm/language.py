@@ -66,7 +66,8 @@ def identify_language(
     ``score``, from 0 to 1, is the margin: the share of bytes that the best dictionary saves over the
     next best choice, which may be no dictionary at all. Below ``min_margin`` a text is rejected, but
     keeps its best guess; of tied languages that is the first by name. A null text or one without a
-    letter is ``und``, with score 0, and rejected. So is every text if there are no dictionaries.
+    letter is ``und``, with score 0, and rejected. Without any dictionary, every other text is ``und``
+    too, but is not rejected, since nothing speaks against it.
     Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
     if sum(map(len, dictionaries.values())) > _MODEL_BYTES:
@@ -80,7 +81,7 @@ def identify_language(
 
         def verdict(data: bytes | None) -> dict[str, object]:
             if data is None or not languages:
-                return {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}
+                return {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": data is None}
             best, margin = _best_and_margin(_normalised(data), compressors)
             return {"lang_pred": languages[best], "score": margin, "rejected": margin < min_margin}
 

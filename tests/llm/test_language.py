@@ -66,7 +66,7 @@ def test_a_narrow_margin_is_rejected(spark, dictionaries):
 
 def test_empty_tables_give_no_languages_and_no_rows(spark, dictionaries):
     assert train_dictionaries(spark.createDataFrame([], LABELLED)) == {}
-    assert identify_language(frame(spark, [(1, "word")]), {}).first().lang_pred == "und"
+    assert identify_language(frame(spark, [(1, "word")]), {}).first()[2:] == ("und", 0, False)
     assert identify_language(frame(spark, []), dictionaries).collect() == []
 
 
