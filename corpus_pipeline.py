@@ -24,7 +24,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the documents that are clearly in one of the languages that ``lang`` names anywhere in the table.
 
     A document's own ``lang`` may be null or wrong, and is left as it is. Null texts and those without
-    a letter go. Repeated rows stay or go together.
+    a letter go; if no row names a language, only they do. Repeated rows stay or go together.
     """
     dictionaries = train_dictionaries(docs)
     return keeping_columns(docs, lambda texts: identify_language(texts, dictionaries).where("NOT rejected"))
