@@ -95,7 +95,7 @@ def test_a_quarantine_may_not_replace_the_vault(spark, tmp_path):
 
 def test_stored_entries_win_and_a_repeated_run_adds_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 3)
-    stored = [(4, "6", "Ann", "older"), (9, "7", "Ann", None), (2, "8", None, "x")]
+    stored = [(4, "6", "Ann", "older"), (9, "7", "Ann", None), (2, "8", None, "x"), (1, "9", "Unseen", None)]
     Vault.create(str(tmp_path), frame(spark, ENTRIES, stored))
     authors = [person("Ann", "new"), person("Bob", "bob"), person("Bob", None), person("", "e"), person(None)]
     seen = list_identities(records(spark, *({"user": author} for author in authors), depth=0))

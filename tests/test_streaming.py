@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from postveil.operators.vault import owners
 from postveil.plans.release_jobs import erase_subjects
-from postveil.plans.table_jobs import deidentify_table
+from postveil.plans.table_jobs import backfill, deidentify_table, upsert_release
 from postveil.sources import versioned
 from postveil.sources.ndjson import account_for_lines, write_schema
 from postveil.sources.vault_store import SIGHTINGS, Vault
@@ -123,6 +123,23 @@ def test_only_the_first_delivery_of_a_post_is_published(spark, tmp_path, schedul
     )
 
 
+def test_the_incremental_jobs_mask_the_fields_that_they_are_given(spark, tmp_path, deliver, schema_file, policy):
+    post = {"id": 1, "text": "@kept", "timestamp_ms": "@masked"}
+    posts, source = records(spark, post, depth=0), write_tree(tmp_path / "in", {"a": [post]})
+    first, second = (Schedule(f"{tmp_path}/progress-{number}") for number in range(2))
+    files = {"schema_file": schema_file, "quarantine": f"{tmp_path}/bad-lines"}
+    jobs = [
+        lambda **settings: backfill(posts, **settings),
+        lambda **settings: upsert_release(posts, quarantine=f"{tmp_path}/bad", **settings),
+        lambda **settings: publish_first_deliveries(deliver(post), first, **settings).awaitTermination(),
+        lambda **settings: deidentify_arriving_files(spark, source, second, **files, **settings).awaitTermination(),
+    ]
+    for number, job in enumerate(jobs):
+        output = f"{tmp_path}/output-{number}"
+        job(vault=f"{tmp_path}/vault", output=output, key=KEY, policy=policy, fields=["timestamp_ms"])
+        assert read_published(spark, output).select("text", "timestamp_ms").collect() == [("@kept", "<MENTION>")]
+
+
 def test_the_live_vault_ignores_batch_order_and_survives_compaction(spark, tmp_path, schedule, deliver, monkeypatch):
     monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 2)
     vault = f"{tmp_path}/vault"
