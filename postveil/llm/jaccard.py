@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postveil.llm.census import Features, Shared, with_census
-from postveil.llm.documents import attach, keeping_columns, settle, text_bytes, whole_text
+from postveil.llm.documents import attach, identity, keeping_columns, settle, text_bytes
 from postveil.llm.overlap_join import least_linked, least_overlap, overlaps, similar_pairs
 from postveil.llm.vectors import (
     combine,
@@ -108,7 +108,9 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.75, shingle_words: in
 
     def representatives(texts: DataFrame) -> DataFrame:
         kept = similarity_groups(texts, threshold, shingle_words, count_links=False).where("is_representative")
-        repeats = Window.partitionBy("doc_id", F.xxhash64(whole_text())).orderBy(F.col("others").cast("string"))
+        if texts.groupBy(*identity()).count().where("count > 1").isEmpty():
+            return kept
+        repeats = Window.partitionBy(*identity()).orderBy(F.col("others").cast("string"))
         return kept.withColumn("number", F.row_number().over(repeats)).where("number = 1")
 
     return keeping_columns(docs, representatives)
