@@ -1,8 +1,9 @@
 """The exact Jaccard self-join of documents on word shingles, and the groups that its links form.
 
-1. Equal texts count as one set, so copies are never expanded into pairs.
-2. All shingles are ordered by how many texts have them. The rarest shingle that two similar sets
+1. All shingles are ordered by how many texts have them. The rarest shingle that two similar sets
    share lies in a short prefix of both, so a set whose prefix no other text touches is done.
+2. Equal texts count as one set. So do *twins*: similar texts of one size that differ only in shingles
+   which no other text has, such as a template with a serial number. Neither are expanded into pairs.
 3. Each shared shingle is labelled after one of its texts. A set visits the *pool* of every label in
    its prefix, and so meets all its partners. A pair counts only in the first pool that both visit.
 4. A large pool is cut into blocks, and each *tile* of two blocks is joined apart by ``overlap_join``.
@@ -47,6 +48,7 @@ _DIGEST_BYTES = 16
 # A set is sent once for each leading block of its pool. Where all blocks lead, they are therefore larger.
 _BLOCK_SETS, _PIVOT_BLOCK_SETS = 256, 64
 _BLOCK_SHINGLES = 500_000
+_TILE = ("pool", "low", "high")
 _TILES_PER_BATCH = 256
 _SETS = "digest binary, n_shingles bigint, shingles array<bigint>, pools array<int>"
 
@@ -63,38 +65,27 @@ def similarity_groups(
     ``component_id`` is the smallest ``doc_id`` that a row reaches over links; it is null only if none
     of those rows has an id. The representative is the row with that id, along with its exact repeats.
     If the id has several texts, their digest decides.
-    Texts of any length are read whole, other columns pass through, and no rows give no rows.
 
-    ``n_links`` counts the other rows that a row links with. For that, all distinct texts in a group of
-    near copies are compared, spread over many tasks. Without it, such a group takes linear work.
+    ``n_links`` counts the other rows that a row links with. For that, all sets in a group of near copies
+    are compared, spread over many tasks. Without it, such a group takes linear work however it varies.
+    Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words be at least 1")
     ratio, doc_id = Fraction(threshold).limit_denominator(), F.col("doc_id").cast("bigint")
-    sets = _numbered_sets(docs, ratio, shingle_words)
-    visits = _visits(sets, ratio)
-    texts = sets.select("node", "digest", "n_shingles", "first_id", "copies")
-    if count_links:
-        links = _join_tiles(sets, visits, F.lit(True), _BLOCK_SETS, ratio)
-        roots = connected_components(links.select("node", "root"))
-        texts = texts.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-    else:
-        roots = _components_by_pivots(sets, visits, ratio)
-
-    texts = settle(texts.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
-    texts = lookup_join(texts, texts.groupBy("component").agg(first.alias("first")), "component")
+    texts = _distinct_texts(docs, ratio, shingle_words)
+    linked = lookup_join(texts.select("digest", "twins"), _link_sets(_sets(texts), ratio, count_links), "twins")
     has_words = F.col("n_shingles") > 0
     n_links = F.when(has_words, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
-    findings = texts.select(
+    findings = linked.select(
         "digest",
         "n_shingles",
-        F.col("first.first_id").alias("component_id"),
+        F.col("first.doc_id").alias("component_id"),
         (F.col("first.digest") == F.col("digest")).alias("is_representative"),
         *([n_links.alias("n_links")] if count_links else []),
     )
     return (
-        attach(docs, findings, _digest())
+        attach(docs, findings, _digest(text_bytes()))
         .withColumn("component_id", F.when(has_words, F.col("component_id")).otherwise(doc_id))
         .withColumn("is_representative", F.col("is_representative") & doc_id.eqNullSafe(F.col("component_id")))
     )
@@ -116,20 +107,52 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.75, shingle_words: in
     return keeping_columns(docs, representatives)
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 2 * _DIGEST_BYTES)).alias("digest")
+def _digest(content: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _DIGEST_BYTES))
 
 
-def _numbered_sets(docs: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
-    """One row for each distinct text, with a number ``node``, its first id and its count of rows."""
-    texts = docs.select(_digest(), text_bytes().alias("data"))
+def _distinct_texts(docs: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+    """Each distinct text with its set, its count of ``copies``, its ``first`` row and a key common to ``twins``."""
+    digest = _digest(text_bytes()).alias("digest")
     extract, describe = partial(_shingles, width=shingle_words), partial(_describe_sets, threshold=threshold)
-    first_id = F.min(F.col("doc_id").cast("bigint")).alias("first_id")
-    copies = docs.groupBy(_digest()).agg(first_id, F.count("*").alias("copies"))
-    sets = with_census(texts, ["digest"], extract, describe, _SETS).hint("merge").join(copies, "digest")
+    sets = with_census(docs.select(digest, text_bytes().alias("data")), ["digest"], extract, describe, _SETS)
+    rows = docs.groupBy(digest).agg(F.min(F.col("doc_id").cast("bigint")).alias("doc_id"), F.count("*").alias("copies"))
+
+    size, n_shared = F.col("n_shingles"), F.size("shingles").cast("bigint")
+    links_with_twins = n_shared * threshold.denominator >= (2 * size - n_shared) * threshold.numerator
+    common_key = F.concat(F.lit(b"twins"), _digest(F.to_json(F.struct("n_shingles", "shingles"))))
+    added = {
+        "twins": F.when((size > 0) & links_with_twins, common_key).otherwise(F.col("digest")),
+        "first": F.struct(F.isnull("doc_id"), "doc_id", "digest"),
+    }
+    return settle(sets.hint("merge").join(rows, "digest").withColumns(added))
+
+
+def _sets(texts: DataFrame) -> DataFrame:
+    """One row, with a number ``node``, for each text and its twins."""
+    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "pools")]
+    sets = texts.groupBy("twins").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"), *alike)
     return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _link_sets(sets: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """Give each set the ``first`` row of its component and, if wanted, its ``n_links`` to the rows of other sets."""
+    visits, linked = _visits(sets, threshold), sets.drop("shingles", "pools")
+    if count_links:
+        links = _join_tiles(sets, visits, F.lit(True), _BLOCK_SETS, threshold)
+        roots = connected_components(links.select("node", "root"))
+        linked = linked.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+    else:
+        roots = _components_by_pivots(sets, visits, threshold)
+    linked = _with_component(linked, roots)
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return settle(lookup_join(linked.drop("first"), firsts, "component"))
+
+
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return settle(rows.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node")))
+
+
 def _shingles(shard: pa.Table, width: int) -> Features:
     """The distinct shingles of each text, labelled with the start of its digest."""
     texts = shard["data"].cast(pa.large_binary()).combine_chunks().view(pa.large_string())
@@ -204,7 +227,7 @@ def _components_by_pivots(sets: DataFrame, visits: DataFrame, threshold: Fractio
     large = visits.where("n_blocks > 1")
     if large.isEmpty():
         return roots
-    large = settle(large.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    large = _with_component(large, roots)
     largest = large.groupBy("pool", "component").count().groupBy("pool")
     largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     large = settle(lookup_join(large, largest, "pool"))
@@ -214,32 +237,39 @@ def _components_by_pivots(sets: DataFrame, visits: DataFrame, threshold: Fractio
 
 def _join_tiles(sets: DataFrame, visits: DataFrame, leads: Column, block_sets: int, threshold: Fraction) -> DataFrame:
     """Join the sets marked ``leads`` with all sets of their pool: (node, root, n_links) for each tile."""
-    blocks = visits.groupBy("pool").agg(
-        _n_blocks(leads, block_sets).alias("n_leading"), _n_blocks(~leads, block_sets).alias("n_other")
-    )
-    n_leading, draw = F.col("n_leading"), F.xxhash64("node", "pool")
-    block = F.when(leads, F.pmod(draw, n_leading)).otherwise(n_leading + F.pmod(draw, "n_other"))
-    n_partners = F.when(leads, n_leading + F.col("n_other")).otherwise(n_leading)
-    places = lookup_join(visits, blocks.where(n_leading > 0), "pool", "inner")
-    places = places.select("node", "pool", "n_leading", block.alias("block"), n_partners.alias("n_partners"))
-    # The tiles of a pool are numbered without gaps and go to the tasks in turn.
-    tile, n_tasks = ["pool", "low", "high"], shuffle_partitions(sets.sparkSession)
-    number = "least(high, n_leading) * (2 * high - least(high, n_leading) + 1) DIV 2 + low"
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = (_link_tile(rows, threshold) for rows in whole_groups(batches, *_TILE))
+        return map(pa.concat_batches, batched(links, _TILES_PER_BATCH))
+
+    # The tiles of a pool are numbered row by row through their triangle, and go to the tasks in turn.
+    n_tasks = shuffle_partitions(sets.sparkSession)
+    task = F.expr(f"int(pmod(pool + low * n_blocks - low * (low + 1) DIV 2 + high, {n_tasks}))")
     tiled = (
         sets.where(F.size("pools") > 0)
         .select("node", "copies", "n_shingles", "shingles", "pools")
-        .join(places.hint("merge"), "node")
+        .join(_in_blocks(visits, leads, block_sets).hint("merge"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartitionById(n_tasks, F.expr(f"int(pmod(pool + {number}, {n_tasks}))"))
-        .sortWithinPartitions(*tile, "node")
+        .repartitionById(n_tasks, task)
+        .sortWithinPartitions(*_TILE, "node")
     )
+    return settle(tiled.mapInArrow(join, "node bigint, root bigint, n_links bigint"))
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (_link_tile(rows, threshold) for rows in whole_groups(batches, *tile))
-        return map(pa.concat_batches, batched(links, _TILES_PER_BATCH))
 
-    return settle(tiled.mapInArrow(join, "node bigint, root bigint, n_links bigint"))
+def _in_blocks(visits: DataFrame, leads: Column, block_sets: int) -> DataFrame:
+    """(node, pool, block, n_blocks, n_partners). Leading blocks come first and meet all; the others meet only those."""
+    counts = visits.groupBy("pool").agg(
+        _n_blocks(leads, block_sets).alias("n_leading"), _n_blocks(~leads, block_sets).alias("n_other")
+    )
+    n_leading, n_blocks, draw = F.col("n_leading"), F.col("n_leading") + F.col("n_other"), F.xxhash64("node", "pool")
+    return lookup_join(visits, counts.where(n_leading > 0), "pool", "inner").select(
+        "node",
+        "pool",
+        F.when(leads, F.pmod(draw, n_leading)).otherwise(n_leading + F.pmod(draw, "n_other")).alias("block"),
+        n_blocks.alias("n_blocks"),
+        F.when(leads, n_blocks).otherwise(n_leading).alias("n_partners"),
+    )
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.RecordBatch:

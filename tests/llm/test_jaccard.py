@@ -24,12 +24,14 @@ def postings(sets):
 
 
 def crowded_corpus():
-    """Many near copies around the threshold, a chain of drifting ones, and texts over few words."""
+    """Many near copies around the threshold, a chain of drifting ones, filled templates and texts over few words."""
     rng = random.Random(3)
     base, chain = prose(rng, 90), [prose(rng, 70)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 1))
     texts = [*(edited(rng, base, rng.randint(1, 3)) for _ in range(90)), *chain]
+    for template, n_own_words in [(base, 1), (base, 20), (prose(rng, 40), 6), (prose(rng, 40), 7)]:
+        texts += [f"{template} {number} {prose(rng, n_own_words - 1)}" for number in range(8)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(4, 60))) for _ in range(70)]
     return list(enumerate(rng.sample(texts, len(texts))))
 
