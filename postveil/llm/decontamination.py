@@ -5,9 +5,9 @@
 3. Each hit says where the item would stand. The passage there, without ends that the item lacks, is
    compared with the item exactly, by the weighted Jaccard similarity of their word shingles.
 
-Documents get a window only at every fourth word, but items at every word, and an item's windows are three
-words shorter than the shortest quote of it that counts. So such a quote always has a window at distance
-0, wherever it starts. A copy that is edited inside is found if one of its windows stays within the radius.
+Documents get a window only at every fourth word, but items at every word. An item's windows are at least
+three words shorter than any quote that has the threshold's share of its shingles, so such a quote always has
+a window at distance 0. A copy that is edited inside is found if one of its windows stays within the radius.
 """
 
 from __future__ import annotations
