@@ -86,7 +86,7 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     add("--gazetteer", help="a Parquet table with a column 'name' of places")
     add("--recognizers", help="a Parquet table of further patterns to mask")
     add("--model", help="a saved tagger, whose findings are masked too")
-    add("--field", action="append", help=f"a dotted field to mask in every post; may be repeated; default: {TEXT}")
+    add("--field", action="append", help=f"mask this dotted field of every post instead of {TEXT}; may be repeated")
     add("--registry", choices=["basic", "full"], default="basic", help="full: also foreign phone numbers, bare domains")
     wider = [name for name in REGISTRY_TYPES if name not in (*MASKED_TYPES, "URL")]
     kinds = f"default: {' '.join(MASKED_TYPES)}; the full registry also has {' '.join(wider)}"
