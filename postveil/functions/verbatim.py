@@ -21,6 +21,8 @@ _NUMBER_TAG = "\ufdd1number"
 _HALF_TAG = "\ufdd0"
 _HALF_SHIFT = 0x10F000 - 0xD800
 _MOST_DIGITS = 38
+# Spark's JSON readers refuse a line with a longer number, so it could not be read again.
+_LONGEST_NUMBER = 1000
 
 _CHANGED_NUMBER = rf"[:,\[]\s*+(?:-0|-?(?:\d++\.\d*0|[\d.]++[eE][+-]?\d++|[\d.]{{{_MOST_DIGITS + 1},}}+))\s*+[,}}\]]"
 _TAGGED_NUMBER = rf'\["{_NUMBER_TAG}","(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"\]'
@@ -34,6 +36,8 @@ def may_lose_a_number(line: Column) -> Column:
 
 def protect_number(written: str) -> int | list[str]:
     """What stands for a JSON number."""
+    if len(written) > _LONGEST_NUMBER:
+        raise ValueError("the number is too long")
     is_safe = re.fullmatch(rf"0|-?[1-9]\d{{0,{_MOST_DIGITS - 1}}}", written)
     return int(written) if is_safe else [_NUMBER_TAG, written]
 
@@ -43,6 +47,11 @@ def protect_halves(text: str) -> str:
     return re.sub("[\ud800-\udfff]", lambda half: _HALF_TAG + chr(ord(half[0]) + _HALF_SHIFT), text)
 
 
+def unprotected_sql(string: str) -> str:
+    """SQL for a string as every other reader sees it, with ``?`` for each half of a pair."""
+    return f"regexp_replace({string}, {literal(_TAGGED_HALF)}, '?')"
+
+
 def restore(line: Column) -> Column:
     """A line of JSON with every stand-in replaced by what was written."""
     return evaluate(

@@ -69,7 +69,8 @@ def test_records_of_any_depth_keep_all_other_fields(spark, tmp_path, settings):
 
 def test_values_that_a_variant_would_change_are_written_as_they_came(spark, tmp_path, settings):
     values = f'[{"1234567890" * 4}123,1.0,1.50,-0,1e400,2E-3,"1.0,","cut \\ud83d"]'
-    lines = [f'{{"n": {values}, "text": "Paris\\udc00"}}', '{"n": 1.0}', "{'n': 2.0}", '{"text": 1.0}']
+    lines = [f'{{"n": {values}, "text": "Paris\\udc00"}}', '{"n": 1.0}', "{'n': 2.0}"]
+    lines += ['{"text": 1.0}', f'{{"n": {"9" * 2000}}}']
     deidentify_files(spark, write_tree(tmp_path / "in", {"a": lines}), **settings)
     assert sorted(row.value for row in read_published(spark, settings["output"]).collect()) == [
         '{"n":1.0,"new_full_entities":{}}',
@@ -78,6 +79,11 @@ def test_values_that_a_variant_would_change_are_written_as_they_came(spark, tmp_
     ]
 
 
+def test_a_name_cut_inside_a_pair_has_the_same_pseudonym_as_under_a_schema(spark, tmp_path, settings):
+    deidentify_files(spark, write_tree(tmp_path / "in", {"a": [{"user": person("Cy \ud83d")}]}), **settings)
+    assert published_json(spark, settings["output"])[0]["user"]["name"] == plain.pseudonym("Cy ?")
+
+
 def test_a_bag_that_was_merged_before_is_kept_as_the_weakest(spark, tmp_path, settings):
     post = {"new_full_entities": {"media": [1], "tags": [1], **mentioning(person("Ann"))}, "entities": {"tags": [2]}}
     deidentify_files(spark, write_tree(tmp_path / "in", {"a": [post]}), **settings)
