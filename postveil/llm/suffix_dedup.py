@@ -54,7 +54,7 @@ _PLACES_BY_COUNT = {256: 4, 65_536: 1}
 # A longer text is handled as overlapping slices, each with its ``origin`` in the text.
 _SLICE_BYTES = 1 << 18
 _SCAN_BYTES = 1 << 15
-_SORT_BYTES = 3 << 19
+_SORT_BYTES = 3 << 18
 _RANGE = "doc_id bigint, text_key bigint, start int, end int"
 _PIECE_OR_RANGE = f"{_RANGE}, array_id bigint, piece binary, starts array<int>"
 

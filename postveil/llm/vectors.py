@@ -101,6 +101,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, budget: int) -
     for batch in batches:
         sizes = np.asarray(pc.binary_length(batch[column]), np.int64)
         yield from (batch[portion] for portion in portions(sizes, budget))
+    _release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:
@@ -117,3 +118,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Ta
             current = group
     if parts:
         yield pa.Table.from_batches(parts)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
