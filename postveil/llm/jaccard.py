@@ -46,7 +46,7 @@ from postveil.session import shuffle_partitions
 
 _DIGEST_BYTES = 16
 # A set is sent once for each leading block of its pool. Where all blocks lead, they are therefore larger.
-_BLOCK_SETS, _PIVOT_BLOCK_SETS = 256, 64
+_BLOCK_SETS, _PIVOT_BLOCK_SETS = 160, 64
 _BLOCK_SHINGLES = 500_000
 _TILE = ("pool", "low", "high")
 _TILES_PER_BATCH = 256
