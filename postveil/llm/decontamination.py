@@ -6,7 +6,7 @@
    compared with the item exactly, by the weighted Jaccard similarity of their word shingles.
 
 Documents get a window only at every fourth word, but items at every word. An item's windows are at least
-three words shorter than any quote that has the threshold's share of its shingles, so such a quote always has
+three words shorter than any quote that has the threshold's share of its weight, so such a quote always has
 a window at distance 0. A copy that is edited inside is found if one of its windows stays within the radius.
 """
 
@@ -67,20 +67,42 @@ def _weighted_items(benchmark: DataFrame, threshold: float, shingle_words: int)
     """Each distinct item: a number ``item``, its ids and words, its windows' width and stride, and its shingles."""
     worded = benchmark.select("item_id", words(whole_text()).alias("words")).where("size(words) > 0")
     items = worded.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
-    # A quote can lack this many words at its ends and still reach the threshold.
-    spare = f"int(greatest(size(words) - {shingle_words - 1}, 0) * (1 - {threshold}D) + 1e-9)"
-    stride = f"if(size(words) - {spare} < {_SHORTEST_STRIDED_ITEM}, 1, {_STRIDE})"
-    items = items.selectExpr("*", "monotonically_increasing_id() AS item", f"{stride} AS stride")
-    longest = f"least(size(words) - {spare} - stride + 1, {_WIDEST_WINDOW})"
+    items = settle(items.withColumn("item", F.monotonically_increasing_id()))
+
+    occurrences = items.select("item", F.posexplode(_shingles("words", shingle_words)).alias("at", "shingle"))
+    counts = occurrences.groupBy("item", "shingle").agg(F.collect_list("at").alias("places"))
+    weighted = lookup_join(counts, counts.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
+    placed = weighted.selectExpr("item", "explode(places) AS at", "shingle", "size(places) AS n", "weight")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "shingle", "n", "weight")))
+    items = items.join(placed.groupBy("item").agg(in_order.alias("shingles")), "item")
+    items = items.selectExpr("*", "aggregate(shingles.weight, 0D, (sum, weight) -> sum + weight) AS total")
+
+    run = _shortest_run(F.col("shingles.weight"), threshold * F.col("total"))
+    items = items.withColumn("intact", F.least(run + shingle_words - 1, F.size("words")))
+    items = items.selectExpr("*", f"if(intact < {_SHORTEST_STRIDED_ITEM}, 1, {_STRIDE}) AS stride")
+    longest = f"least(intact - stride + 1, {_WIDEST_WINDOW})"
     # Widths are odd, so that no bit is a tie, and mostly go up in fours, so that many items share one.
     step = f"if({longest} < 11, 2, 4)"
-    items = settle(items.selectExpr("*", f"{longest} - ({longest} + 1) % {step} AS width"))
+    return settle(items.selectExpr("*", f"{longest} - ({longest} + 1) % {step} AS width"))
 
-    occurrences = items.select("item", F.explode(_shingles("words", shingle_words)).alias("shingle"))
-    counts = occurrences.groupBy("item", "shingle").agg(F.count("*").alias("n"))
-    weighted = lookup_join(counts, counts.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
-    shingles = F.sort_array(F.collect_list(F.struct("shingle", "n", "weight")))
-    return settle(items.join(weighted.groupBy("item").agg(shingles.alias("shingles")), "item"))
+
+def _shortest_run(weights: Column, needed: Column) -> Column:
+    """The fewest neighbouring ``weights``, but at least one, that add up to ``needed``."""
+    return evaluate(
+        weights=weights,
+        needed=needed,
+        result="""aggregate(
+            sequence(1, 2 * size(weights)),
+            struct(0 AS tail, 0 AS head, 0D AS held, size(weights) AS fewest),
+            (run, step) -> CASE
+                WHEN run.tail < run.head AND run.held >= needed * (1 - 1e-9) THEN struct(
+                    run.tail + 1 AS tail, run.head AS head, run.held - weights[run.tail] AS held,
+                    least(run.fewest, run.head - run.tail) AS fewest)
+                WHEN run.head < size(weights) THEN struct(
+                    run.tail AS tail, run.head + 1 AS head, run.held + weights[run.head] AS held, run.fewest AS fewest)
+                ELSE run END,
+            run -> run.fewest)""",
+    )
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:

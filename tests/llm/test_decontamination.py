@@ -88,6 +88,17 @@ def test_a_quote_counts_from_three_quarters_of_the_shingles(spark):
     assert all([match.similarity for match in row.matches] == [0.75] * row.doc_id for row in rows)
 
 
+def test_a_question_is_found_without_the_prompt_that_all_items_share(spark):
+    rng = random.Random(4)
+    prompt, questions = prose(rng, 30), [f"{number} {prose(rng, 24)}" for number in range(100)]
+    items = [(number, f"{prompt} {question}") for number, question in enumerate(questions)]
+    docs = [(number, f"{prose(rng, number % 8)} {text} {prose(rng, 20)}") for number, text in enumerate(questions)]
+    rows = find_contamination(frame(spark, docs), benchmark(spark, items)).collect()
+    similarity = pytest.approx(21 / (25 + 26 / 100))
+    found = {row.doc_id: list(map(tuple, row.matches)) for row in rows}
+    assert found == {number: [(number, similarity, number % 8)] for number in range(100)}
+
+
 def test_odd_rows_on_both_sides_with_an_index_in_parts(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "_INDEX_ROWS", 1500)
     rng = random.Random(2)
