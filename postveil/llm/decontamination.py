@@ -2,8 +2,8 @@
 
 1. Documents are covered with windows of words, sized to the items, and each window gets a SimHash.
 2. A multi-index of the items' own windows finds every fingerprint within a Hamming radius.
-3. Each hit says where the item would stand. The passage there, without ends that the item lacks, is
-   compared with the item exactly, by the weighted Jaccard similarity of their word shingles.
+3. Each hit says where the item would stand. Every passage around that place, of any length that can reach the
+   threshold, is compared with the item exactly, by the weighted Jaccard similarity of their word shingles.
 
 Documents get a window only at every fourth word, but items at every word. An item's windows are at least
 three words shorter than any quote that has the threshold's share of its weight, so such a quote always has
@@ -49,8 +49,10 @@ def find_contamination(
     if not 0 < threshold <= 1 or shingle_words < 1 or not 0 <= radius < 4 * BLOCKS:
         raise ValueError("threshold must lie in (0, 1], shingle_words be at least 1 and radius lie in [0, 15]")
     items = _weighted_items(benchmark, threshold, shingle_words)
-    candidates = lookup_join(_candidates(docs, items, radius), items.select("item", "item_ids", "shingles"), "item")
-    scored = candidates.withColumn("quote", _compare(_shingles("passage", shingle_words), F.col("shingles")))
+    wanted = items.selectExpr("item", "item_ids", "shingles", "total", f"least(size(words), {shingle_words}) AS span")
+    candidates = lookup_join(_candidates(docs, items, radius), wanted, "item")
+    quote = _compare(_shingles("passage", F.col("span")), F.col("shingles"), F.col("total"))
+    scored = candidates.withColumn("quote", quote)
     verified = filter_computed(scored, F.col("quote.similarity") >= threshold).selectExpr(
         "doc_id", "text_key", "inline(item_ids)", "quote.similarity", "start + quote.offset AS start"
     )
@@ -76,6 +78,9 @@ def _weighted_items(benchmark: DataFrame, threshold: float, shingle_words: int)
     in_order = F.sort_array(F.collect_list(F.struct("at", "shingle", "n", "weight")))
     items = items.join(placed.groupBy("item").agg(in_order.alias("shingles")), "item")
     items = items.selectExpr("*", "aggregate(shingles.weight, 0D, (sum, weight) -> sum + weight) AS total")
+    # A match holds at most this weight beyond the item's own shingles, which bounds its number of words.
+    items = items.withColumn("slack", F.col("total") * (1 / threshold - 1 + 1e-9))
+    items = items.selectExpr("*", "size(words) + floor(slack / array_min(shingles.weight)) AS longest_match")
 
     run = _shortest_run(F.col("shingles.weight"), threshold * F.col("total"))
     items = items.withColumn("intact", F.least(run + shingle_words - 1, F.size("words")))
@@ -113,11 +118,11 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     found = []
     for part, stride, widths in parts:
         index = with_block_keys(indexed.where((F.col("part") == part) & (F.col("stride") == stride)), radius)
-        index = index.selectExpr("block_key", "fingerprint AS wanted", "item", "at AS offset", "n_words")
+        index = index.selectExpr("block_key", "fingerprint AS wanted", "item", "at AS offset", "n_words", "reach")
         probes = with_block_keys(window_fingerprints(texts, widths, stride))
         hits = probes.join(F.broadcast(index), "block_key").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        hits = hits.withColumn("start", F.expr("greatest(at - offset, 0)"))
-        passage = "slice(words, start + 1, at - offset + n_words - start) AS passage"
+        hits = hits.withColumn("start", F.expr("int(greatest(at - offset - reach, 0))"))
+        passage = "slice(words, start + 1, int(least(at - offset + n_words + reach, size(words))) - start) AS passage"
         alike = hits.groupBy("doc_id", "text_key", "item", F.expr(passage))
         found.append(settle(alike.agg(F.min("start").alias("start"))))
     return reduce(DataFrame.union, found)
@@ -126,28 +131,53 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 def _item_windows(items: DataFrame, part_size: int) -> DataFrame:
     """Every window of each item's width, numbered into parts of at most ``part_size``."""
     widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
-    sized = items.selectExpr("item", "stride", "width AS item_width", "size(words) AS n_words", "words")
+    # A match may hold the item's parts in any order, so all the rest of it can lie on either side of a window.
+    reach = "longest_match - width AS reach"
+    sized = items.selectExpr("item", "stride", "width AS item_width", "size(words) AS n_words", reach, "words")
     windows = window_fingerprints(sized, widths, 1).where("width = item_width AND at + width <= n_words")
     numbered, _ = with_offsets(settle(windows.drop("words")), ["stride", "width", "item", "at"], "part")
     return numbered.withColumn("part", F.expr(f"part DIV {part_size}"))
 
 
-def _shingles(words_column: str, width: int) -> Column:
+def _shingles(words_column: str, width: int | Column) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words_column) - width + 1, F.lit(1)))
     return F.transform(starts, lambda start: F.array_join(F.slice(words_column, start, width), " "))
 
 
-def _compare(passage: Column, item: Column) -> Column:
-    """(similarity, offset) of a passage's shingles, cut to where they meet an item's (shingle, n, weight)."""
+def _compare(passage: Column, item: Column, total: Column) -> Column:
+    """(similarity, offset) of the run of a passage's shingles that is most like an item's (shingle, n, weight).
+
+    A run is grown from each place where the best one can start, which is not just behind a shingle that would
+    surely add to it. A shingle is one too many in a run that starts at or before its ``spent``.
+    """
     return evaluate(
         found=passage,
         wanted=item,
+        total=total,
         known="wanted.shingle",
-        places="filter(sequence(0, size(found) - 1), at -> array_contains(known, found[at]))",
-        common="transform(places, at -> found[at])",
-        pairs="transform(wanted, w -> struct(w.weight, w.n, size(filter(common, one -> one = w.shingle)) AS m))",
-        lesser="aggregate(pairs, 0D, (sum, pair) -> sum + pair.weight * least(pair.n, pair.m))",
-        greater="aggregate(pairs, 0D, (sum, pair) -> sum + pair.weight * greatest(pair.n, pair.m))",
-        foreign="array_max(places) - array_min(places) + 1 - size(places)",
-        result="struct(lesser / (greater + foreign) AS similarity, array_min(places) AS offset)",
+        kinds="transform(found, shingle -> int(array_position(known, shingle)) - 1)",
+        places="filter(sequence(0, size(found) - 1), at -> kinds[at] >= 0)",
+        n_kinds="size(array_distinct(array_remove(kinds, -1)))",
+        common="""transform(places, at -> struct(
+            at AS at,
+            wanted[kinds[at]].weight AS weight,
+            wanted[kinds[at]].n AS n,
+            if(n_kinds = size(places), array(at), filter(places, other -> kinds[other] = kinds[at])) AS twins))""",
+        marked="""transform(common, one -> struct(
+            one.at AS at,
+            one.weight AS weight,
+            nvl(get(one.twins, int(array_position(one.twins, one.at)) - 1 - one.n), -1) AS spent))""",
+        starts="""filter(places, (at, i) ->
+            if(i = 0, true, places[i - 1] < at - 1 OR size(common[i - 1].twins) > common[i - 1].n))""",
+        scores="""transform(starts, origin -> aggregate(
+            filter(marked, one -> one.at >= origin),
+            struct(origin - 1 AS at, 0D AS lesser, total AS greater, 0D AS best),
+            (run, one) -> struct(
+                one.at AS at,
+                run.lesser + if(one.spent < origin, one.weight, 0D) AS lesser,
+                run.greater + if(one.spent < origin, 0D, one.weight) + (one.at - run.at - 1) AS greater,
+                greatest(run.best, run.lesser / run.greater) AS best),
+            run -> greatest(run.best, run.lesser / run.greater)))""",
+        best="array_max(scores)",
+        result="struct(best AS similarity, get(starts, int(array_position(scores, best)) - 1) AS offset)",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,14 +21,24 @@ def benchmark(spark, items):
 
 
 def similarities(text, item):
-    """(similarity, start) for every place of the item along the text, if no other item shares its shingles."""
-    found, wanted = brute_force.words(text), brute_force.words(item)
-    shingles = Counter(brute_force.shingles(wanted))
-    for at in range(1 - len(wanted), len(found)):
-        passage = brute_force.shingles(found[max(at, 0) : at + len(wanted)])
-        if places := [place for place, shingle in enumerate(passage) if shingle in shingles]:
-            quote = Counter(passage[places[0] : places[-1] + 1])
-            yield brute_force.generalised_jaccard(quote, shingles), max(at, 0) + places[0]
+    """(similarity, start) for every passage long enough to match, if no other item shares the item's shingles."""
+    found = brute_force.shingles(brute_force.words(text))
+    shingles = Counter(brute_force.shingles(brute_force.words(item)))
+    places = [place for place, shingle in enumerate(found) if shingle in shingles]
+    for first, last in combinations_with_replacement(places, 2):
+        if last - first + 1 >= 0.75 * shingles.total():
+            yield brute_force.generalised_jaccard(Counter(found[first : last + 1]), shingles), first
+
+
+def count_exact_matches(spark, docs, items):
+    """Check that each document has just its best match with the item of its id, and count those that have one."""
+    rows = find_contamination(frame(spark, docs), benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    assert len(rows) == len(docs)
+    for row in rows:
+        places = similarities(row.text, " ".join(items[row.doc_id]))
+        best = max(places, key=lambda place: place[0], default=(0, 0))
+        assert row.matches == [(row.doc_id, *best)] * (best[0] >= 0.75)
+    return sum(row.contaminated for row in rows)
 
 
 def test_window_fingerprints_are_the_majority_of_each_bit(spark):
@@ -99,6 +109,16 @@ def test_a_question_is_found_without_the_prompt_that_all_items_share(spark):
     assert found == {number: [(number, similarity, number % 8)] for number in range(100)}
 
 
+def test_a_copy_with_inserted_words_is_scored_whole(spark):
+    rng = random.Random(5)
+    items, docs = [prose(rng, 40).split() for _ in range(4)], []
+    # The edits are made up for the test. A scrap of the item nearby must not lower the copy's score.
+    for (number, item), n_inserted, n_scrap in product(enumerate(items), (1, 2), (0, 6)):
+        copy = [*item[:20], prose(rng, n_inserted), *item[20:]]
+        docs.append((number, " ".join([prose(rng, number), *copy, prose(rng, 3), *item[:n_scrap]])))
+    assert count_exact_matches(spark, docs, items) == len(docs)
+
+
 def test_odd_rows_on_both_sides_with_an_index_in_parts(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "_INDEX_ROWS", 1500)
     rng = random.Random(2)
