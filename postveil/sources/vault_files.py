@@ -14,9 +14,10 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from postveil.operators.joins import lookup_join, measure
 from postveil.operators.vault import distinct_pairs
@@ -31,13 +32,16 @@ NOT_AN_OBJECT = "not a JSON object"
 _MEMBERS_PER_BATCH = 10_000
 _MEMBER_FIELDS = ("name", "pseudonym", "screen_name", "reason", "content")
 _WHITE_SPACE = re.compile(r"[ \t\n\r]*")
+_SIGN = re.compile(rb'(?s)\\.|[][{}",]')
+_NESTING = {b"[": 1, b"{": 1, b"]": -1, b"}": -1}
 
 
 def read_vault_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files of a folder tree as (file_name, body), empty ones too.
+    """The files of a folder tree as (file_name, section, n_sections, piece, body), empty ones too.
 
-    A large file takes many rows, which follow each other within one partition. It is cut at spaces,
-    the one place where a cut can change the meaning of nothing but a string.
+    A large file takes many sections, each of whole members, which are spread over tasks. The rows of a section
+    follow each other within one partition. They are cut at spaces, the one place where a cut can change the
+    meaning of nothing but a string.
     """
 
     def join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +55,7 @@ def read_vault_files(spark: SparkSession, source: str) -> DataFrame:
         "file_name", "string(body) || ' ' AS body", "struct(block, monotonically_increasing_id() AS row) AS part"
     )
     files = list_files(spark, source).join(parts, "file_name", "full").fillna({"body": ""})
-    return files.repartition("file_name").sortWithinPartitions("file_name", "part").drop("part")
+    return _in_sections(files)
 
 
 def parse_vault_files(files: DataFrame) -> DataFrame:
@@ -59,22 +63,29 @@ def parse_vault_files(files: DataFrame) -> DataFrame:
 
     A member of another shape, or a file that is no JSON object, has a ``reason`` and its ``content``
     instead of an entry. A task holds only a batch of members at a time, however large their file is.
+
+    ``files`` come from ``read_vault_files``, or whole as (file_name, body). If a refused file has several
+    sections, ``place`` numbers the pieces of its content.
     """
-    schema = pa.schema({"file_name": pa.string(), "place": pa.int64(), **dict.fromkeys(_MEMBER_FIELDS, pa.string())})
+    if "n_sections" not in files.columns:
+        files = files.withColumns({"section": F.lit(0), "n_sections": F.lit(1), "piece": F.lit(0)})
+    origin = {"file_name": pa.string(), "section": pa.int64(), "place": pa.int64()}
+    schema = pa.schema({**origin, **dict.fromkeys(_MEMBER_FIELDS, pa.string())})
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        by_file = itertools.groupby(rows, lambda row: row["file_name"])
-        members = (member for name, parts in by_file for member in _rows_of(name, (part["body"] for part in parts)))
+        sections = itertools.groupby(rows, lambda row: (row["file_name"], row["section"], row["n_sections"]))
+        members = (member for key, parts in sections for member in _rows_of(*key, (part["body"] for part in parts)))
         for some in itertools.batched(members, _MEMBERS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    readable = files.select("file_name", F.make_valid_utf8("body").alias("body"))
+    readable = files.select("file_name", "section", "n_sections", F.make_valid_utf8("body").alias("body"))
     members = cut_lineage(readable.mapInArrow(parse, from_arrow_schema(schema)))
     broken = members.where(F.col("reason") == NOT_AN_OBJECT).select("file_name", "reason")
     n_bytes = measure(broken)
-    sound = lookup_join(members, broken, "file_name", "anti", n_bytes)
-    refused = lookup_join(files.selectExpr("file_name", "body AS content"), broken, "file_name", "inner", n_bytes)
+    sound = lookup_join(_placed_in_file(members), broken, "file_name", "anti", n_bytes)
+    contents = files.selectExpr("file_name", "if(n_sections > 1, piece, NULL) AS place", "body AS content")
+    refused = lookup_join(contents, broken, "file_name", "inner", n_bytes)
     return sound.unionByName(refused, allowMissingColumns=True)
 
 
@@ -140,12 +151,78 @@ def write_vault_files(pairs: DataFrame, path: str, members_per_file: int = MEMBE
     return folder
 
 
-def _rows_of(file_name: str, parts: Iterable[str]) -> Iterator[dict[str, object]]:
+def _in_sections(parts: DataFrame) -> DataFrame:
+    """Deal out (file_name, part, body) in sections. One starts at each part's first comma between two members.
+
+    Only the parts' outlines meet in one task, to tell how deep each part starts and whether inside a string.
+    """
+    reading = pa.struct({"ends_quoted": pa.int32(), "descent": pa.int64(), "commas": pa.map_(pa.int64(), pa.int32())})
+    outline = pa.schema({"outline": pa.list_(reading)})
+
+    def add_outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = [_outline(body) for body in batch["body"].to_pylist()]
+            yield batch.append_column("outline", pa.array(outlines, outline[0].type))
+
+    parts = parts.select("file_name", "part", F.col("body").cast("binary"), F.monotonically_increasing_id().alias("id"))
+    parts = cut_lineage(parts.mapInArrow(add_outline, StructType([*parts.schema, *from_arrow_schema(outline)])))
+
+    file = Window.partitionBy("file_name")
+    earlier = file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    quoted = F.coalesce(F.sum(F.expr("outline[0].ends_quoted")).over(earlier) % 2, F.lit(0)).cast("int")
+    depth = F.coalesce(F.sum("reading.descent").over(earlier), F.lit(0))
+    cuts = parts.drop("body").withColumn("reading", F.col("outline")[quoted])
+    cuts = cuts.withColumn("cut", F.try_element_at("reading.commas", 1 - depth)).select(
+        "id",
+        "cut",
+        F.count("id").over(earlier).alias("n_earlier"),
+        F.count("cut").over(earlier).alias("n_cuts"),
+        (F.count("cut").over(file) + 1).alias("n_sections"),
+    )
+    halves = "if(cut IS NULL, array(body), array(substring(body, 1, cut), substring(body, cut + 1)))"
+    numbers = ["n_cuts + half AS section", "n_sections", "n_earlier + n_cuts + half AS piece"]
+    pieces = parts.join(cuts, "id").selectExpr("*", f"posexplode({halves}) AS (half, data)")
+    pieces = pieces.selectExpr("file_name", *numbers, "string(data) AS body")
+    return pieces.repartition("file_name", "section").sortWithinPartitions("file_name", "piece")
+
+
+def _outline(part: bytes) -> list[dict[str, object]]:
+    """Two readings of a part: as starting outside a string, and inside one. No escape spans two parts.
+
+    Each says whether it ends in a string, how many brackets deeper, and where the first comma of each depth is.
+    """
+    depths, commas, outside = [0, 0], [{}, {}], 0
+    for match in _SIGN.finditer(part):
+        if match[0] == b'"':
+            outside ^= 1
+        elif match[0] == b",":
+            commas[outside].setdefault(depths[outside], match.start())
+        else:
+            depths[outside] += _NESTING.get(match[0], 0)
+    return [{"ends_quoted": outside ^ n, "descent": depths[n], "commas": list(commas[n].items())} for n in (0, 1)]
+
+
+def _placed_in_file(members: DataFrame) -> DataFrame:
+    """Count ``place`` from the start of the file instead of the section."""
+    earlier = Window.partitionBy("file_name").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = members.groupBy("file_name", "section").count()
+    offsets = sizes.select("file_name", "section", F.sum("count").over(earlier).alias("before")).where("before > 0")
+    placed = members.join(offsets, ["file_name", "section"], "left")
+    return placed.withColumn("place", F.expr("place + nvl(before, 0)")).drop("section", "before")
+
+
+def _rows_of(file_name: str, section: int, n_sections: int, parts: Iterator[str]) -> Iterator[dict[str, object]]:
+    """The rows of a section, which is read as an object of its own: braces stand in for the commas around it."""
+    origin, place = {"file_name": file_name, "section": section}, None
+    opening = ["{" + next(parts).removeprefix(",")] if section else []
+    closing = ["}"] if section < n_sections - 1 else []
     try:
-        for place, (key, value) in enumerate(members_of(parts)):
-            yield {"file_name": file_name, "place": place, **_member(key, value)}
+        for place, (key, value) in enumerate(members_of(itertools.chain(opening, parts, closing))):
+            yield {**origin, "place": place, **_member(key, value)}
+        if place is None and n_sections > 1:
+            raise ValueError("a comma must stand between two members")
     except UNREADABLE:
-        yield {"file_name": file_name, "reason": NOT_AN_OBJECT}
+        yield {**origin, "reason": NOT_AN_OBJECT}
 
 
 def _member(key: str, value: object) -> dict[str, str | None]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postveil.operators.identities import list_identities
 from postveil.plans.vault_jobs import import_vault_files, merge_vault_files, update_vault_files
 from postveil.sources import versioned
-from postveil.sources.vault_files import members_of, read_vault_files, write_vault_files
+from postveil.sources.vault_files import members_of, parse_vault_files, read_vault_files, write_vault_files
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import Batch, VersionedTable, publish, read_published, require_apart
 from tests import plain
@@ -181,6 +181,22 @@ def test_one_large_file_is_read_and_parsed_in_parts(spark, tmp_path, configure):
     assert {row.file_name for row in read_published(spark, f"{tmp_path}/bad").collect()} == {"cut.json"}
 
 
+def test_one_large_file_is_parsed_by_many_tasks_with_the_same_result(spark, tmp_path, configure, as_if_large):
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    values = [['é "}, [ \\', None], {"a, b": [1, {"c": "] ,"}, *range(20)]}, 12, ", " * 20]
+    text, gap = json.dumps({f"{{ {n},": values[n % 4] for n in range(300)}, ensure_ascii=False), " " * 30
+    # The damage is made up for the test.
+    broken = {"first": f"{{{gap},{text[1:]}", "last": f"{text[:-1]}{gap},{gap}}}", "glued": f"{text}, {text}"}
+    files = read_vault_files(spark, write_tree(tmp_path, {n: [body] for n, body in {**broken, "whole": text}.items()}))
+    assert files.where("file_name = 'whole'").select(F.spark_partition_id()).distinct().count() > 4
+    at_once = parse_vault_files(frame(spark, "file_name string, body string", [("whole", text)])).collect()
+    rows = sorted(parse_vault_files(files).collect(), key=lambda row: row.place)
+    assert len(at_once) == 300 and bag_of(row for row in rows if row.file_name == "whole") == bag_of(at_once)
+    for name, body in broken.items():
+        assert "".join(row.content for row in rows if row.file_name == name).strip() == body
+
+
 @settings(max_examples=2000, deadline=None)
 @given(st.lists(st.sampled_from(['"a b": 12', ' "c" : [ "d \\" e", null ] ', *'{},,,, \n:"1\xa0']), max_size=7))
 def test_parsing_in_parts_equals_parsing_at_once(pieces):
