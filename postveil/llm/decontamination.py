@@ -5,9 +5,9 @@
 3. Each hit says where the item would stand. Every passage around that place, of any length that can reach the
    threshold, is compared with the item exactly, by the weighted Jaccard similarity of their word shingles.
 
-Documents get a window only at every fourth word, but items at every word. An item's windows are at least
-three words shorter than any quote that has the threshold's share of its weight, so such a quote always has
-a window at distance 0. A copy that is edited inside is found if one of its windows stays within the radius.
+Documents and items get a window at every word. A passage that reaches the threshold has room for only so many
+edits, so some run of the item's words stands in it unchanged. An item's windows are no wider than the shortest
+such run can be, so every match, verbatim or edited, has a window at distance 0.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from postveil.llm.simhash import BLOCKS, flip_masks, window_fingerprints, with_b
 from postveil.operators.frames import filter_computed, spread
 from postveil.operators.joins import lookup_join
 
-_STRIDE = 4
-# Shorter items have no words to spare, so for them documents get a window at every word.
-_SHORTEST_STRIDED_ITEM = 12
 _WIDEST_WINDOW = 63
+_OPENING_WORDS = 3
+_ENDS = "xxhash64(get(words, at), get(words, at + width - 1))"
 # The index is broadcast one part at a time, each of at most this many rows and with its own pass over the documents.
 _INDEX_ROWS = 1 << 20
 
@@ -38,7 +37,7 @@ def find_contamination(
     """Add ``contaminated`` and ``matches``: (item_id, similarity, start) for each item in the document.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not count. A match is the
-    most similar passage found, if it reaches ``threshold``; ``start`` counts words from 0, and the first
+    most similar passage, if it reaches ``threshold``; ``start`` counts words from 0, and the first
     wins a tie. An item's shingle weighs one over the number of distinct items that have it, so a shared
     prompt counts for little. Any other shingle weighs 1, and every occurrence counts.
 
@@ -66,7 +65,7 @@ def find_contamination(
 
 
 def _weighted_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Each distinct item: a number ``item``, its ids and words, its windows' width and stride, and its shingles."""
+    """Each distinct item: a number ``item``, its ids and words, its windows' width, and its shingles."""
     worded = benchmark.select("item_id", words(whole_text()).alias("words")).where("size(words) > 0")
     items = worded.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
     items = settle(items.withColumn("item", F.monotonically_increasing_id()))
@@ -82,15 +81,27 @@ def _weighted_items(benchmark: DataFrame, threshold: float, shingle_words: int)
     items = items.withColumn("slack", F.col("total") * (1 / threshold - 1 + 1e-9))
     items = items.selectExpr("*", "size(words) + floor(slack / array_min(shingles.weight)) AS longest_match")
 
-    run = _shortest_run(F.col("shingles.weight"), threshold * F.col("total"))
+    items = items.withColumn("needed", _intact_weight(threshold, shingle_words))
+    run = _shortest_run(F.col("shingles.weight"), F.col("needed"))
     items = items.withColumn("intact", F.least(run + shingle_words - 1, F.size("words")))
-    items = items.selectExpr("*", f"if(intact < {_SHORTEST_STRIDED_ITEM}, 1, {_STRIDE}) AS stride")
-    longest = f"least(intact - stride + 1, {_WIDEST_WINDOW})"
+    longest = f"least(intact, {_WIDEST_WINDOW})"
     # Widths are odd, so that no bit is a tie, and mostly go up in fours, so that many items share one.
     step = f"if({longest} < 11, 2, 4)"
     return settle(items.selectExpr("*", f"{longest} - ({longest} + 1) % {step} AS width"))
 
 
+def _intact_weight(threshold: float, shingle_words: int) -> Column:
+    """The least weight that the heaviest unchanged run of an item's shingles has in any match.
+
+    The shingles across a seam between two runs are foreign and weigh 1 each. There are ``shingle_words - 1``
+    of them at least, less the words by which the runs overlap, which the item must then hold twice.
+    """
+    phrases = (_shingles("words", n_words) for n_words in range(1, shingle_words))
+    seam = sum(((F.size(F.array_distinct(some)) == F.size(some)).cast("int") for some in phrases), F.lit(0))
+    total, n_seams = F.col("total"), F.floor(F.try_divide("slack", seam))
+    return threshold * F.when(seam > 0, F.least(total, (total + seam * n_seams) / (n_seams + 1))).otherwise(0)
+
+
 def _shortest_run(weights: Column, needed: Column) -> Column:
     """The fewest neighbouring ``weights``, but at least one, that add up to ``needed``."""
     return evaluate(
@@ -114,13 +125,21 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """(doc_id, text_key, item, passage, start) wherever a window is within the radius of one of the item's."""
     texts = spread(docs.select("doc_id", "text")).select(*identity(), words(whole_text()).alias("words"))
     indexed = _item_windows(items, _INDEX_ROWS // (BLOCKS * len(flip_masks(radius))))
-    parts = indexed.groupBy("part", "stride").agg(F.collect_set("width")).collect() or [(0, 1, [1])]
+    parts = indexed.groupBy("part").agg(F.collect_set("width")).collect() or [(0, [1])]
     found = []
-    for part, stride, widths in parts:
-        index = with_block_keys(indexed.where((F.col("part") == part) & (F.col("stride") == stride)), radius)
-        index = index.selectExpr("block_key", "fingerprint AS wanted", "item", "at AS offset", "n_words", "reach")
-        probes = with_block_keys(window_fingerprints(texts, widths, stride))
-        hits = probes.join(F.broadcast(index), "block_key").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
+    for part, widths in parts:
+        own = indexed.where(F.col("part") == part)
+        index = with_block_keys(own, radius).selectExpr(
+            "block_key", "fingerprint AS wanted", "item", "at AS offset", "n_words", "reach", "ends"
+        )
+        # Fingerprints ignore order, and a frequent word makes unrelated ones alike. An unchanged window also keeps its
+        # first words and its ends. Spark tests the first words before it computes a fingerprint.
+        opening = F.xxhash64(*(F.expr(f"get(words, at + {n})") for n in range(min(*widths, _OPENING_WORDS))))
+        openings = lookup_join(own, items.select("item", "words"), "item").select(opening.alias("opening"))
+        windows = window_fingerprints(texts, widths, 1).join(F.broadcast(openings), opening == F.col("opening"), "semi")
+        probes = with_block_keys(windows.withColumn("ends", F.expr(_ENDS)))
+        hits = probes.join(F.broadcast(index), ["block_key", "ends"])
+        hits = hits.where(f"bit_count(fingerprint ^ wanted) <= {radius}")
         hits = hits.withColumn("start", F.expr("int(greatest(at - offset - reach, 0))"))
         passage = "slice(words, start + 1, int(least(at - offset + n_words + reach, size(words))) - start) AS passage"
         alike = hits.groupBy("doc_id", "text_key", "item", F.expr(passage))
@@ -129,13 +148,20 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, part_size: int) -> DataFrame:
-    """Every window of each item's width, numbered into parts of at most ``part_size``."""
+    """The windows of each item's width, numbered into parts of at most ``part_size``.
+
+    A run that has the needed weight holds a shingle with at least an even share of it, and a window around that
+    shingle. So windows without one, as within a prompt that many items share, would only find the same matches.
+    """
     widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
     # A match may hold the item's parts in any order, so all the rest of it can lie on either side of a window.
     reach = "longest_match - width AS reach"
-    sized = items.selectExpr("item", "stride", "width AS item_width", "size(words) AS n_words", reach, "words")
+    heavy = "transform(shingles.weight, weight -> weight * size(shingles) >= needed * (1 - 1e-9)) AS heavy"
+    sized = items.selectExpr("item", "width AS item_width", "size(words) AS n_words", reach, heavy, "words")
     windows = window_fingerprints(sized, widths, 1).where("width = item_width AND at + width <= n_words")
-    numbered, _ = with_offsets(settle(windows.drop("words")), ["stride", "width", "item", "at"], "part")
+    windows = windows.where("array_contains(slice(heavy, at + 1, greatest(width + size(heavy) - n_words, 1)), true)")
+    windows = windows.withColumn("ends", F.expr(_ENDS)).drop("words", "heavy")
+    numbered, _ = with_offsets(settle(windows), ["width", "item", "at"], "part")
     return numbered.withColumn("part", F.expr(f"part DIV {part_size}"))
 
 

@@ -119,6 +119,21 @@ def test_a_copy_with_inserted_words_is_scored_whole(spark):
     assert count_exact_matches(spark, docs, items) == len(docs)
 
 
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+    rng = random.Random(6)
+    items, docs = [prose(rng, n_words).split() for n_words in range(36, 64)], []
+    for item, n_repeated in zip(items[::4], range(1, 8)):
+        item[25 : 25 + n_repeated] = item[5 : 5 + n_repeated]
+    # The edits are made up for the test: words replaced, deleted, inserted or said twice, and halves swapped.
+    for number, item in enumerate(items):
+        at = len(item) // 2
+        edits = [(3, 3), (5, 0), (0, 2), (0, 5), (-4, 0), (-8, 0)]
+        copies = [[*item[:at], prose(rng, n_new), *item[at + n_gone :]] for n_gone, n_new in edits]
+        for copy in (*copies, item[at:] + item[:at]):
+            docs.append((number, " ".join([prose(rng, rng.randint(0, 7)), *copy, prose(rng, 5)])))
+    assert count_exact_matches(spark, docs, items) > 100
+
+
 def test_odd_rows_on_both_sides_with_an_index_in_parts(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "_INDEX_ROWS", 1500)
     rng = random.Random(2)
