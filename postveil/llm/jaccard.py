@@ -8,6 +8,8 @@
    its prefix, and so meets all its partners. A pair counts only in the first pool that both visit.
 4. A large pool is cut into blocks, and each *tile* of two blocks is joined apart by ``overlap_join``.
    A tile hands back one row for each linked set, not its pairs.
+5. The later a label comes in a set's prefix, the fewer shingles are left to share. The largest partner
+   for which they suffice is the visit's *reach*. Where only groups are wanted, it spares most tiles.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -25,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postveil.functions.arrays import empty_array
 from postveil.llm.census import Features, Shared, with_census
 from postveil.llm.documents import attach, identity, keeping_columns, settle, text_bytes
 from postveil.llm.overlap_join import least_linked, least_overlap, overlaps, similar_pairs
@@ -50,7 +53,7 @@ _BLOCK_SETS, _PIVOT_BLOCK_SETS = 160, 64
 _BLOCK_SHINGLES = 500_000
 _TILE = ("pool", "low", "high")
 _TILES_PER_BATCH = 256
-_SETS = "digest binary, n_shingles bigint, shingles array<bigint>, pools array<int>"
+_SETS = "digest binary, n_shingles bigint, shingles array<bigint>, pools array<int>, reaches array<bigint>"
 
 
 def similarity_groups(
@@ -67,7 +70,8 @@ def similarity_groups(
     If the id has several texts, their digest decides.
 
     ``n_links`` counts the other rows that a row links with. For that, all sets in a group of near copies
-    are compared, spread over many tasks. Without it, such a group takes linear work however it varies.
+    are compared, spread over many tasks. Without it, each is compared with a few others, and only those that
+    are then still apart, yet close enough to have a link, with the rest.
     Texts of any length are read whole, other columns pass through, and no rows give no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
@@ -130,14 +134,14 @@ def _distinct_texts(docs: DataFrame, threshold: Fraction, shingle_words: int) ->
 
 def _sets(texts: DataFrame) -> DataFrame:
     """One row, with a number ``node``, for each text and its twins."""
-    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "pools")]
+    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "pools", "reaches")]
     sets = texts.groupBy("twins").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"), *alike)
     return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _link_sets(sets: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
     """Give each set the ``first`` row of its component and, if wanted, its ``n_links`` to the rows of other sets."""
-    visits, linked = _visits(sets, threshold), sets.drop("shingles", "pools")
+    visits, linked = _visits(sets, threshold), sets.drop("shingles", "pools", "reaches")
     if count_links:
         links = _join_tiles(sets, visits, F.lit(True), _BLOCK_SETS, threshold)
         roots = connected_components(links.select("node", "root"))
@@ -170,7 +174,7 @@ def _shingles(shard: pa.Table, width: int) -> Features:
 
 
 def _describe_sets(shard: pa.Table, shingles: Features, shared: Shared, threshold: Fraction) -> pa.Table:
-    """Each set's size and, if it may have a partner, its shared shingles, rarest first, and its pools."""
+    """Each set's size and, if it may have a partner, its shared shingles, rarest first, its pools and reaches."""
     sizes = np.bincount(shingles.rows, minlength=len(shard))
     rows, hashes = shingles.rows[shared.index], shingles.hashes[shared.index].view(np.int64)
     n_shared = np.bincount(rows, minlength=len(shard))
@@ -178,26 +182,32 @@ def _describe_sets(shard: pa.Table, shingles: Features, shared: Shared, threshol
     lengths = np.where(prefix_lengths > 0, n_shared, 0)
     order = np.flatnonzero(lengths[rows])
     order = order[np.lexsort((hashes[order], shared.labels[order], shared.counts[order], rows[order]))]
-    prefixes = order[ranges(0, lengths) < prefix_lengths.repeat(lengths)]
-    pools = np.unique(rows[prefixes] << 32 | shared.labels[prefixes].view(np.uint32))
+    places = ranges(0, lengths)
+    in_prefix = places < prefix_lengths.repeat(lengths)
+    prefixes = order[in_prefix]
+    pools, firsts = np.unique(rows[prefixes] << 32 | shared.labels[prefixes].view(np.uint32), return_index=True)
+    visitors = pools >> 32
+    n_left, n_pools = n_shared[visitors] - places[in_prefix][firsts], np.bincount(visitors, minlength=len(shard))
+    reaches = n_left * threshold.denominator // threshold.numerator + n_left - sizes[visitors]
     return pa.table(
         {
             "digest": shard["digest"],
             "n_shingles": sizes,
             "shingles": lists(hashes[order], lengths),
-            "pools": lists(pools.astype(np.int32), np.bincount(pools >> 32, minlength=len(shard))),
+            "pools": lists(pools.astype(np.int32), n_pools),
+            "reaches": lists(reaches, n_pools),
         }
     )
 
 
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(pool, node, n_shingles) for the visits that meet another set of about their size.
+    """(pool, node, n_shingles, reach) for the visits that meet another set of about their size.
 
     Similar sets lie in the same band of sizes or in neighbouring ones. So a long compilation is not sent
     to the pool of each short text that it quotes.
     """
     band = F.floor(F.log(1.001 / threshold, "n_shingles"))
-    visits = sets.select("node", "n_shingles", F.explode("pools").alias("pool"))
+    visits = sets.select("node", "n_shingles", F.inline(F.arrays_zip("pools", "reaches")).alias("pool", "reach"))
     around = visits.select("pool", F.explode(F.sequence(band - 1, band + 1)).alias("band"))
     met = around.groupBy(F.struct("pool", "band").alias("place")).count().where("count > 1").drop("count")
     placed = visits.withColumn("place", F.struct("pool", band.alias("band")))
@@ -215,26 +225,64 @@ def _components_by_pivots(sets: DataFrame, visits: DataFrame, threshold: Fractio
     """(node, component), without comparing the sets of a large pool that are known to be connected.
 
     Each pool is first joined with just one block of its sets. Every link that can still matter then
-    has an end outside the pool's largest component, so only those sets are joined with the rest.
+    has an end outside the pool's largest component, and only one end of each is joined with the rest.
+
+    Similar sets are within each other's reach in the pool of the rarest shingle that they share. That
+    need not be the first pool that both visit, so here a pair counts wherever it meets.
     """
+    sets = sets.withColumn("pools", empty_array("int"))
 
     def links_of(some_visits: DataFrame, leads: Column) -> DataFrame:
         return _join_tiles(sets, some_visits, leads, _PIVOT_BLOCK_SETS, threshold).select("node", "root")
 
-    pools = visits.groupBy("pool").agg(_n_blocks(F.lit(True), _PIVOT_BLOCK_SETS).alias("n_blocks"))
-    visits = settle(lookup_join(visits, pools, "pool"))
-    roots = connected_components(links_of(visits, F.pmod(F.xxhash64("node"), "n_blocks") == 0))
+    visits = _with_pivots(_within_reach(visits))
+    roots = connected_components(links_of(visits, F.col("is_pivot")))
     large = visits.where("n_blocks > 1")
     if large.isEmpty():
         return roots
-    large = _with_component(large, roots)
-    largest = large.groupBy("pool", "component").count().groupBy("pool")
-    largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    large = settle(lookup_join(large, largest, "pool"))
-    links = links_of(large, F.col("component") != F.col("largest"))
+    links = links_of(_with_open_ends(_with_component(large, roots)), F.col("is_open"))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
+def _is_host() -> Column:
+    """Whether a visit reaches its own size, as the smaller of two sets within each other's reach does."""
+    return F.col("reach") >= F.col("n_shingles")
+
+
+def _within_reach(visits: DataFrame) -> DataFrame:
+    """The visits that reach the smallest host of their pool."""
+    hosts = visits.where(_is_host()).groupBy("pool").agg(F.min("n_shingles").alias("smallest"))
+    return settle(lookup_join(visits, hosts, "pool", "inner").where("reach >= smallest").drop("smallest"))
+
+
+def _with_pivots(visits: DataFrame) -> DataFrame:
+    """Add ``n_blocks`` and ``is_pivot``. Besides a random few, the sets that reach furthest are likely hubs."""
+    pools = visits.groupBy("pool").agg(_n_blocks(F.lit(True), _PIVOT_BLOCK_SETS).alias("n_blocks"))
+    merit = F.struct("reach", "node")
+    ranked = visits.withColumn("rank", F.row_number().over(Window.partitionBy("pool").orderBy(merit.desc())))
+    hubs = ranked.where(F.col("rank") <= _PIVOT_BLOCK_SETS // 4 + 1).groupBy("pool").agg(F.min(merit).alias("last_hub"))
+    is_pivot = (F.pmod(F.xxhash64("node"), 2 * F.col("n_blocks") - 1) == 0) | (merit >= F.col("last_hub"))
+    return settle(lookup_join(visits, pools.join(hubs, "pool"), "pool").withColumn("is_pivot", is_pivot))
+
+
+def _with_open_ends(visits: DataFrame) -> DataFrame:
+    """Add ``is_open``, which holds for an end of every possible link that leaves a pool's largest component.
+
+    That is the end outside it, unless this reaches only hosts below ``usual_size``. There is at most a
+    block of those, and they stand in. So one shortened copy does not open all sets that reach it.
+    """
+    largest = visits.groupBy("pool", "component").count().groupBy("pool").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n_components")
+    )
+    n_smaller = F.sum("count").over(Window.partitionBy("pool").orderBy("n_shingles")) - F.col("count")
+    sizes = visits.where(_is_host()).groupBy("pool", "n_shingles").count().withColumn("n_smaller", n_smaller)
+    usual = sizes.where(F.col("n_smaller") <= _PIVOT_BLOCK_SETS).groupBy("pool")
+    pools = settle(largest.join(usual.agg(F.max("n_shingles").alias("usual_size")), "pool").where("n_components > 1"))
+    seeks = (F.col("component") != F.col("largest")) & (_is_host() | (F.col("reach") >= F.col("usual_size")))
+    stands_in = _is_host() & (F.col("n_shingles") < F.col("usual_size"))
+    return settle(lookup_join(visits, pools, "pool", "inner").withColumn("is_open", seeks | stands_in))
+
+
 def _join_tiles(sets: DataFrame, visits: DataFrame, leads: Column, block_sets: int, threshold: Fraction) -> DataFrame:
     """Join the sets marked ``leads`` with all sets of their pool: (node, root, n_links) for each tile."""
 
@@ -246,7 +294,7 @@ def _join_tiles(sets: DataFrame, visits: DataFrame, leads: Column, block_sets: i
     n_tasks = shuffle_partitions(sets.sparkSession)
     task = F.expr(f"int(pmod(pool + low * n_blocks - low * (low + 1) DIV 2 + high, {n_tasks}))")
     tiled = (
-        sets.where(F.size("pools") > 0)
+        sets.where(F.size("shingles") > 0)
         .select("node", "copies", "n_shingles", "shingles", "pools")
         .join(_in_blocks(visits, leads, block_sets).hint("merge"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))

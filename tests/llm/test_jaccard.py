@@ -66,6 +66,24 @@ def test_pools_of_many_blocks_lose_no_link(spark, monkeypatch, count_links):
     assert bag(rows, *columns) == bag(row[: len(columns)] for row in brute_force.similarity_groups(docs))
 
 
+def test_copies_too_far_edited_to_link_are_not_joined_with_each_other(spark, monkeypatch):
+    rng, in_blocks, n_sent = random.Random(5), jaccard._in_blocks, []
+
+    def counted(*arguments):
+        blocks = in_blocks(*arguments)
+        n_sent.extend(row.n_partners for row in blocks.collect())
+        return blocks
+
+    monkeypatch.setattr(jaccard, "_PIVOT_BLOCK_SETS", 8)
+    monkeypatch.setattr(jaccard, "_in_blocks", counted)
+    base = prose(rng, 204)
+    shortened = " ".join(base.split()[:160])
+    docs = list(enumerate([base, shortened, *(edited(rng, base, n_edits) for n_edits in [2] * 40 + [9] * 300)]))
+    rows = similarity_groups(frame(spark, docs), count_links=False).collect()
+    assert bag(rows, *RESULT[:3]) == bag(row[:3] for row in brute_force.similarity_groups(docs))
+    assert sum(n_sent) < 10 * len(docs)
+
+
 def test_one_row_of_each_group_stays(spark):
     at_threshold, below = ["a b c d e f g", "a b c d e f g h"], ["p q r s t u", "p q r s t u v"]
     docs = [*enumerate([*at_threshold, *below, None, None]), (0, at_threshold[0]), (None, below[0]), (None, "lone")]
