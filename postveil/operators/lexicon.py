@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from postveil.functions.arrays import running_sql
 from postveil.functions.findings import FINDING, Recognizer
-from postveil.functions.sql import evaluate, literal
+from postveil.functions.sql import evaluate, literal, steps_sql
 from postveil.functions.strings import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR, digest
 from postveil.operators.frames import unnest
 from postveil.operators.joins import attach_lookup, lookup_join
-from postveil.session import cut_lineage
+from postveil.session import cut_and_observe, cut_lineage
 
 MOST_COMPILED_NAMES = 20_000
 LONGEST_COMPILED_NAME = 128
 
+# Tokens that share a slot only make more text be looked up. No name is lost, however few slots there are.
+_SLOTS_PER_TOKEN, _MOST_SLOTS = 16, 1 << 18
+
 # A name that has no word character beside it is a run of whole tokens.
 _TOKEN = f"{WORD_CHAR}++|(?s:.)"
 
@@ -44,13 +47,10 @@ class JoinedLexicon:
 
     def attach(self, rows: DataFrame, texts: Column, output: str) -> DataFrame:
         """Add a map from the digest of each of a row's texts to its findings."""
-        name_tokens = self.names.select(_tokens("name"))
-        lengths = name_tokens.groupBy(F.expr("xxhash64(tokens[0]) AS first")).agg(
-            F.collect_set(F.size("tokens")).alias("lengths")
-        )
         single = rows.select(F.explode(texts).alias("text")).select(digest("text").alias("digest"), _tokens("text"))
-        sized = attach_lookup(single, F.expr("transform(tokens, t -> xxhash64(t))"), cut_lineage(lengths), "lengths")
-        candidates = unnest(sized, F.when(F.isnotnull("lengths"), _possible_names()), "digest")
+        sized = single.withColumn("slots", _lengths_by_slot(self.names))
+        # A join to many names samples its rows first, which would cut up every text a second time.
+        candidates = cut_lineage(unnest(sized, _possible_names(), "digest"))
         present = lookup_join(candidates, self.names, "name", "semi").groupBy("digest")
         found = present.agg(_longest_from_the_left(self.entity_type).alias("findings"))
         return attach_lookup(rows, F.transform(texts, digest), cut_lineage(found), output)
@@ -109,18 +109,34 @@ def _tokens(column: str) -> Column:
     return F.regexp_extract_all(column, F.lit(_TOKEN), 0).alias("tokens")
 
 
+def _lengths_by_slot(names: DataFrame) -> Column:
+    """An array of bounded size: in each slot, the lengths in tokens of the names whose first token hashes to it."""
+    heads = names.select(_tokens("name")).selectExpr("xxhash64(tokens[0]) AS first", "size(tokens) AS length")
+    heads, figures = cut_and_observe(heads.distinct(), n=F.count("*"))
+    n_slots = min(figures["n"] * _SLOTS_PER_TOKEN + 1, _MOST_SLOTS)
+    filled = heads.groupBy(F.pmod("first", F.lit(n_slots)).alias("id")).agg(F.collect_set("length").alias("lengths"))
+    slots = names.sparkSession.range(n_slots).join(filled, "id", "left")
+    return slots.agg(F.sort_array(F.collect_list(F.struct("id", "lengths")))["lengths"]).scalar()
+
+
 def _possible_names() -> Column:
-    """(start_pos, name) for each run of ``tokens`` that stands free and has one of its first token's ``lengths``."""
+    """(start_pos, name) for each run of ``tokens`` that stands free and has a length from its first token's slot."""
+    lengths = "slots[int(pmod(xxhash64(get(tokens, i)), size(slots)))]"
+    gap = steps_sql(
+        passed="coalesce(get(openers, k - 1), 0)",
+        result="length(array_join(slice(tokens, passed + 1, i - passed), ''))",
+    )
     is_free = f"NOT concat_ws('', get(tokens, i - 1), get(tokens, i + n)) RLIKE {literal(WORD_CHAR)}"
     return evaluate(
         tokens=F.col("tokens"),
-        lengths=F.col("lengths"),
-        widths="transform(tokens, token -> length(token))",
-        starts=running_sql("widths", "{0} + {1}"),
+        slots=F.col("slots"),
+        openers=f"filter(sequence(0, array_size(tokens)), i -> {lengths} IS NOT NULL)",
+        gaps=f"transform(openers, (i, k) -> {gap})",
+        starts=running_sql("gaps", "{0} + {1}"),
         result=f"""
-            flatten(array_compact(transform(tokens, (token, i) -> transform(
-                filter(lengths[xxhash64(token)], n -> i + n <= size(tokens) AND {is_free}),
-                n -> struct(starts[i] AS start_pos, array_join(slice(tokens, i + 1, n), '') AS name)))))""",
+            flatten(transform(openers, (i, k) -> transform(
+                filter({lengths}, n -> i + n <= size(tokens) AND {is_free}),
+                n -> struct(starts[k + 1] AS start_pos, array_join(slice(tokens, i + 1, n), '') AS name))))""",
     )
 
 

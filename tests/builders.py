@@ -7,7 +7,8 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postveil.sources.versioned import VersionedTable
@@ -82,6 +83,17 @@ def published_json(spark: SparkSession, path: str | Path) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def counting_reads(spark: SparkSession, value: Column | str, kind: str) -> tuple[Column, Accumulator]:
+    """``value``, of the type ``kind``, and a count of how often Spark has computed it."""
+    count = spark.sparkContext.accumulator(0)
+
+    def passed_on(one):
+        count.add(1)
+        return one
+
+    return F.udf(passed_on, kind)(value), count
+
+
 def physical_plan(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out

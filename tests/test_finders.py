@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from postveil.functions import recognizers
 from postveil.functions.findings import Recognizer
@@ -17,7 +18,7 @@ from postveil.operators.python_detector import PythonDetector
 from postveil.operators.redaction import Policy, redact_column, redact_fields, with_full_registry
 from postveil.queries.text import detect_pii, detect_pii_full_registry, redact_support_messages
 from tests import plain
-from tests.builders import bag_of, by_seq, frame, records, texts
+from tests.builders import bag_of, by_seq, counting_reads, frame, records, texts
 
 RECOGNIZERS = "recognizer_id bigint, entity_type string, pattern string, ignore_case boolean, score double"
 LONG = "Long " * 15
@@ -55,6 +56,17 @@ def test_long_first_words_are_found_in_rows_without_a_key(spark, monkeypatch, lo
         assert bag_of(masked) == bag_of([("in <LOCATION>.",)] * len(names) + [(f"in {'L' * 66}.",)])
 
 
+def test_names_that_share_a_slot_are_found_in_one_pass_over_the_texts(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(lexicon, "_MOST_SLOTS", 2, raising=False)
+    text, n_reads = counting_reads(spark, "text", "string")
+    finder = lexicon.known_names_finder(gazetteer(spark, ["Ann Lee", "Ann Lee Ray", "Bob Ray", "Cy de Vries"]))
+    rows = texts(spark, ["Bob Lee, Ann Lee Ray & Cy de Vries", "", None])
+    monkeypatch.setattr(lexicon, "attach_lookup", lambda rows, keys, table, output: table)
+    [(_, findings)] = finder.attach(rows, F.array(text), "found").collect()
+    assert [(one.start_pos, one.matched) for one in findings] == [(9, "Ann Lee Ray"), (23, "Cy de Vries")]
+    assert n_reads.value == 3
+
+
 def test_an_empty_gazetteer_finds_nothing(spark):
     finder = lexicon.lexicon_finder(gazetteer(spark, [None, " "]), "LOCATION")
     assert list_findings(texts(spark, ["Velm", " ", ""]), [finder]).isEmpty()
