@@ -57,6 +57,13 @@ def test_nested_keys_are_looked_up_without_losing_or_repeating_records(spark, co
     assert by_seq(found, "found") == [{"a": 1}, None, None, {"a": 1, "b": None}]
 
 
+def test_a_table_searched_for_computed_keys_is_not_copied_into_every_row(spark, capsys):
+    rows = frame(spark, "seq int, text string", [(1, "a b")]).withColumn("keys", F.split("text", " "))
+    found = attach_lookup(rows, F.col("keys"), frame(spark, "key string, value int", [("a", 1)]), "found")
+    assert not re.search(r"\[id=#\d+\] AS found", physical_plan(found, capsys))
+    assert by_seq(found, "found") == [{"a": 1}]
+
+
 def test_runs_are_whole_although_a_hot_group_spans_many_chunks(spark, as_if_large):
     chance = random.Random(5)
     rows = [(chance.choice([0, 0, 0, 1, 2]), chance.randrange(40), seq, None) for seq in range(600)]
