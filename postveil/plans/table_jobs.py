@@ -21,13 +21,14 @@ from postveil.operators.joins import covering_ranges, lookup_join
 from postveil.operators.ordering import in_file_order
 from postveil.operators.redaction import Policy
 from postveil.operators.vault import build_entries_by
-from postveil.session import cut_and_observe, cut_lineage
+from postveil.session import cut_and_observe, cut_lineage, shuffle_partitions
 from postveil.sources.plain_folder import publish_plain
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import WRITE_ID, WRITES_PER_MERGE, VersionedTable, publish, require_apart
 
 # What a record takes up in Parquet, roughly. It only decides how finely new ids are cut into ranges.
 _USUAL_RECORD_BYTES = 256
+_PARTS_PER_TASK = 4
 
 _log = logging.getLogger(__name__)
 
@@ -137,12 +138,16 @@ def upsert_release(
     new = cut_lineage(new.withColumn("_range", F.spark_partition_id().cast("string")))
     changes = changes.where(F.isnotnull("_range")).unionByName(new)
 
-    winners = keyed.join(changes.where("is_offered").select(SEQ, "first_seq", "_range"), SEQ)
+    # Masking costs far more for each byte than Spark assumes when it merges the partitions of a join.
+    dealt = keyed.repartition(spark.sparkContext.defaultParallelism, SEQ)
+    winners = dealt.join(changes.where("is_offered").select(SEQ, "first_seq", "_range"), SEQ)
     verdicts = changes.selectExpr("id", "is_offered AS _is_replaced", "first_seq AS _first_seq")
     staying = held.where(F.col("_range").isin(touched)).join(verdicts, "id", "left").where("_is_replaced IS NOT TRUE")
     staying = staying.withColumn("first_seq", F.least("first_seq", "_first_seq")).select(winners.columns)
     merged = deidentify(winners, policy, key, stored, fields).unionByName(staying)
-    laid_out = merged.repartition("_range").sortWithinPartitions("id")
+    # Ranges may be far fewer than cores, so several tasks write each. More parts than tasks even out their hashes.
+    n_parts = _PARTS_PER_TASK * shuffle_partitions(spark) // (n_ranges + len(touched)) + 1
+    laid_out = merged.repartition("_range", F.pmod(F.xxhash64("id"), F.lit(n_parts))).sortWithinPartitions("id")
     table.append(laid_out, split_by="_range", dropping=set(touched))
     table.compact("id", below_bytes=range_bytes // WRITES_PER_MERGE)
 

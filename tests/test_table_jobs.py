@@ -91,6 +91,15 @@ def test_a_repeated_id_rewrites_one_range_and_ranges_stay_apart(spark, tmp_path,
     assert upsert(0, range(50)) == before
 
 
+def test_one_range_is_written_by_many_tasks(spark, tmp_path, settings, as_if_large):
+    batch = records(spark, *({"id": number} for number in range(400)), depth=0)
+    table_jobs.upsert_release(batch, **settings, quarantine=f"{tmp_path}/bad")
+    table = VersionedTable(spark, settings["output"])
+    sizes = bag_of(table.read().select(F.input_file_name()))
+    assert len(table.folders()) == 1 and sizes.total() == 400
+    assert max(sizes.values()) < 400 / 3
+
+
 def test_a_rescan_publishes_the_whole_release_with_its_patches(spark, tmp_path, policy):
     rows = [(1, "@a in Paris, https://x.example", "en"), (2, "<MENTION>", "de"), (3, None, None)]
     release = frame(spark, "release_no bigint, text string, lang string", rows)
