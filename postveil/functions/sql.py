@@ -6,6 +6,8 @@ arrays therefore needs named intermediate values, which ``evaluate`` provides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def evaluate(*, result: str, **names: Column | str) -> Column:
     return F.call_function("aggregate", F.array(), argument, F.expr(_KEEP), body)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, in which ``value`` is computed once for each row.
+
+    A column of its own does not ensure that. If it is named in just one place, Spark moves its
+    expression there, even into a lambda that runs for every element of an array.
+    """
+    return F.aggregate(F.array(), value, lambda kept, nothing: kept, use)
+
+
 def steps_sql(*, result: str, **steps: str) -> str:
     """SQL for ``result`` after the named ``steps``, for use inside a branch or a lambda."""
     # An aggregate over nothing hands its start value to its last lambda, and unlike transform copies nothing.

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from postveil.functions.posts import identities, post_slots
 from postveil.functions.pseudonyms import keyed_pseudonym
-from postveil.functions.sql import identifier
+from postveil.functions.sql import identifier, once
 from postveil.layout import AUTHOR, MENTIONS, NAME_FIELDS, SEQ
 from postveil.operators.frames import unnest
 from postveil.operators.joins import attach_lookup
@@ -43,17 +43,18 @@ def with_pseudonyms(records: DataFrame, values: Column, key: str, stored: DataFr
     would not give anyway are looked up, and the records are shuffled only if these are too many to
     send to every task.
     """
-    distinct = F.array_distinct(F.array_compact(values))
+    distinct = f"{output}_values"
+    listed = records.withColumn(distinct, F.array_distinct(F.array_compact(values)))
     if stored is None:
-        known = records.withColumn(output, F.lit(None).cast("map<string,string>"))
+        known = listed.withColumn(output, F.lit(None).cast("map<string,string>"))
     else:
         exceptions = stored.where(F.col("pseudonym") != keyed_pseudonym(F.col("name"), key))
-        known = attach_lookup(records, distinct, exceptions.select("name", "pseudonym"), output)
+        known = attach_lookup(listed, F.col(distinct), exceptions.select("name", "pseudonym"), output)
 
-    def entry(value: Column) -> Column:
-        return F.struct(value, F.coalesce(F.col(output)[value], keyed_pseudonym(value, key)))
+    def pseudonyms(fixed: Column) -> Column:
+        return F.transform(distinct, lambda value: F.coalesce(fixed[value], keyed_pseudonym(value, key)))
 
-    return known.withColumn(output, F.map_from_entries(F.transform(distinct, entry)))
+    return known.withColumn(output, F.map_from_arrays(distinct, once(F.col(output), pseudonyms))).drop(distinct)
 
 
 def pseudonymize(

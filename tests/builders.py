@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 from pyspark import Accumulator
@@ -97,3 +99,16 @@ def counting_reads(spark: SparkSession, value: Column | str, kind: str) -> tuple
 def physical_plan(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def lambda_depths(plan: str, needle: str) -> list[int]:
+    """For each ``needle`` in a printed plan, the number of lambdas around it that run for every element."""
+    calls, depths = [], []
+    for piece in re.finditer(rf"(?={re.escape(needle)})|\\.|(\w*)\(|\)", plan):
+        if not piece[0]:
+            depths.append(list(pairwise(calls)).count(("transform", "lambdafunction")))
+        elif piece[1] is not None:
+            calls.append(piece[1])
+        elif piece[0] == ")":
+            calls = calls[:-1]
+    return depths

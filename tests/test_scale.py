@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from postveil.functions import recognizers
 from postveil.operators import graph, ordering
 from postveil.operators.deidentify import deidentify
-from postveil.operators.identities import list_identities
+from postveil.operators.identities import list_identities, with_pseudonyms
 from postveil.operators.joins import attach_lookup, covering_ranges, lookup_join
 from postveil.queries import audits, jobs, text
 from postveil.queries.common import load_stored
 from postveil.sources.tables import load_table
 from tests import plain
-from tests.builders import KEY, bag_of, by_seq, frame, physical_plan
+from tests.builders import KEY, bag_of, by_seq, frame, lambda_depths, physical_plan
 
 N_ROWS = 60_000
 
@@ -110,6 +110,15 @@ def test_a_small_overriding_vault_is_searched_where_the_records_are(spark, data_
     assert in_place == bag_of(list_identities(deidentify(posts, policy, KEY, stored)))
 
 
+def test_the_vault_is_searched_once_for_a_record_and_not_again_for_each_name(spark, capsys):
+    rows = frame(spark, "seq int, names array<string>", enumerate([["Ann", None, "Bob", "Ann"], [], None]))
+    stored = frame(spark, "name string, pseudonym string", [("Ann", "7")])
+    named = with_pseudonyms(rows, F.col("names"), KEY, stored, "found")
+    assert lambda_depths(physical_plan(named, capsys).partition("===== Subqueries")[0], "Subquery subquery#") == [0]
+    assert named.columns == ["seq", "names", "found"]
+    assert by_seq(named, "found") == [{"Ann": "7", "Bob": plain.pseudonym("Bob")}, {}, None]
+
+
 def test_a_stray_value_does_not_widen_the_covering_ranges(spark):
     wanted = frame(spark, "id bigint", [(3,), (9990,), (9993,), (None,)])
     passing = spark.range(10_000).where(covering_ranges(wanted, "id"))
