@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postveil.functions import recognizers
+from postveil.learning import tagger
 from postveil.learning.annotations import training_texts
 from postveil.learning.places import LikelyPlaces, train_place_filter
 from postveil.learning.tagger import TAGGED_TYPES, EntityTagger
@@ -18,7 +19,7 @@ from postveil.operators.redaction import Policy, redact_fields
 from postveil.queries import models
 from postveil.sources.versioned import read_published
 from tests import plain
-from tests.builders import bag_of, by_seq, frame, records, texts
+from tests.builders import bag_of, by_seq, frame, physical_plan, records, texts
 
 SPAN = "struct<entity_type: string, start_pos: int, end_pos: int>"
 ANNOTATED = f"text_id bigint, fold string, text string, spans array<{SPAN}>"
@@ -130,3 +131,10 @@ def test_triage_works_without_training_texts_and_gives_no_text_zero(spark):
     classifier = train_triage(frame(spark, ANNOTATED, []))
     scored = triage(texts(spark, [None, "", "Ann"]), classifier).withColumn("both", F.struct("score", "flagged"))
     assert by_seq(scored, "both")[:2] == [(0.0, False), (0.0, False)]
+
+
+def test_tokens_are_decided_in_compiled_code(spark, capsys):
+    shares = [[0.5, 0.25, 0.25, 0, 0, 0, 0], [0.25, 0, 0, 0.125, 0.25, 0.375, 0], [0, 0, 0, 0, 0, 0.75, 0.25]]
+    rows = frame(spark, "seq int, p array<double>", enumerate(shares)).withColumn("tag", tagger._decide(F.col("p")))
+    assert "lambdafunction" not in physical_plan(rows, capsys)
+    assert by_seq(rows, "tag") == [None, [(2, False, 0.375)], [(3, True, 1.0)]]
