@@ -19,7 +19,7 @@ from postveil.operators.redaction import Policy, redact_fields
 from postveil.queries import models
 from postveil.sources.versioned import read_published
 from tests import plain
-from tests.builders import bag_of, by_seq, frame, physical_plan, records, texts
+from tests.builders import bag_of, by_seq, frame, lambda_depths, physical_plan, records, texts
 
 SPAN = "struct<entity_type: string, start_pos: int, end_pos: int>"
 ANNOTATED = f"text_id bigint, fold string, text string, spans array<{SPAN}>"
@@ -138,3 +138,12 @@ def test_tokens_are_decided_in_compiled_code(spark, capsys):
     rows = frame(spark, "seq int, p array<double>", enumerate(shares)).withColumn("tag", tagger._decide(F.col("p")))
     assert "lambdafunction" not in physical_plan(rows, capsys)
     assert by_seq(rows, "tag") == [None, [(2, False, 0.375)], [(3, True, 1.0)]]
+
+
+def test_features_are_put_together_in_compiled_code(spark, capsys):
+    tokens = tagger._list_tokens(texts(spark, ["in Velm today"]), frame(spark, "name string", [("Velm",)]), "seq")
+    assert lambda_depths(physical_plan(tokens, capsys), "concat_ws(|") == [0] * 16
+    assert " ".join(tokens.where("index = 1").first().features) == (
+        "0|velm 1|Aa 2|elm|Aa 3|velm|Aa 4|in|Aa 5|today|Aa 6|in|velm 7|velm|today "
+        "8|aa|Aa|aa 9|aa|Aa 10|Aa|aa 11|in 12|today 13|1 14|0|1|aa|Aa 15|1|3|Aa|aa"
+    )
