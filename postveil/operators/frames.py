@@ -12,6 +12,8 @@ from postveil.sources.filesystem import Files
 
 # A Parquet row group, the least that one task can read, is usually about this large.
 _ROW_GROUP_BYTES = 128 << 20
+# Beyond this many times a core's fair share in one task, waiting for it costs more than a shuffle.
+_MOST_SHARES = 1.5
 
 
 def unnest(rows: DataFrame, structs: Column, *keep: str | Column, index: str | None = None) -> DataFrame:
@@ -44,6 +46,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Spread rows read from files over all cores if one task would hold far more than a core's share.
+
+    Unlike ``spread`` this counts the rows, and so notices a filter that leaves most tasks of a scan empty.
+    """
+    if not Files(rows.sparkSession).count_inputs(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    counts = rows.groupBy(F.spark_partition_id()).count()
+    [largest_share] = counts.agg(F.max("count") / F.sum("count")).first()
+    return rows.repartition(cores) if (largest_share or 0) * cores > _MOST_SHARES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block that reads them more than once."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postveil.functions.pseudonyms import require_key
 from postveil.layout import SEQ, TEXT
 from postveil.operators.deidentify import deidentify
-from postveil.operators.frames import spread
+from postveil.operators.frames import spread_evenly
 from postveil.operators.identities import list_identities, pseudonymize
 from postveil.operators.joins import covering_ranges, lookup_join
 from postveil.operators.ordering import in_file_order
@@ -51,7 +51,7 @@ def deidentify_table(
     require_key(key)
     require_apart(spark, output, vault)
     stored = Vault(spark, vault).register(list_identities(records), key, run)
-    return publish_counted(deidentify(spread(records), policy, key, stored, fields), output)
+    return publish_counted(deidentify(spread_evenly(records), policy, key, stored, fields), output)
 
 
 def publish_counted(rows: DataFrame, output: str, file_format: str = "parquet", plain: bool = False) -> int:

@@ -58,6 +58,15 @@ def test_a_backfill_resumes_without_losing_or_repeating_a_day(spark, settings):
     )
 
 
+def test_a_delivery_in_one_of_many_files_is_masked_on_all_cores(spark, tmp_path, settings):
+    cores = spark.sparkContext.defaultParallelism
+    post = records(spark, {"text": "@a"}, depth=0).drop("seq")
+    spark.range(0, 200 * cores, 1, 2 * cores).toDF("seq").crossJoin(F.broadcast(post)).write.parquet(f"{tmp_path}/in")
+    assert table_jobs.deidentify_table(spark.read.parquet(f"{tmp_path}/in").where("seq < 100"), **settings) == 100
+    sizes = bag_of(read_published(spark, settings["output"]).select(F.input_file_name()))
+    assert max(sizes.values()) <= 100 // cores + 1
+
+
 def test_upserts_may_come_late_or_twice_and_leave_other_writes_alone(spark, tmp_path, settings):
     def upsert(*posts):
         table_jobs.upsert_release(records(spark, *posts, depth=0), **settings, quarantine=f"{tmp_path}/bad")
