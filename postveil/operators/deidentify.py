release_upsert: list a batch's names once

Symptom: When the stored pseudonyms were too many to broadcast, an upsert scanned its batch seven times and shuffled whole records three times.
Evidence: The lookup ran the scan, shuffle and join of the winners three extra times only to learn their names. On 300,000 posts: 5,360,457 rows read, 27 Parquet scans, 107 stages, 1,030 MB shuffled, 367 s of executor CPU (330 s on a repeat).
Fix: Keep the narrow list of names that the vault is updated from, look the stored pseudonyms up on that list, and join them to the winners by seq, by which those are already partitioned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3223 -> 2178 s, shuffle 10.40 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 5.11 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 13407 -> 6842 s, shuffle 62.61 -> 34.92 GB, spill 0.00 -> 0.00 GB, read 50.45 -> 31.10 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 344 -> 310 MB; with hot keys, at 1 GB of input CPU 3071 -> 2462 s, shuffle 10.43 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 5.10 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -33,12 +33,15 @@ def deidentify(
     key: str,
     stored: DataFrame | None = None,
     fields: Sequence[str] = (TEXT,),
+    people: DataFrame | None = None,
 ) -> DataFrame:
     """In every post, expand the links, mask the text ``fields`` and replace the identities.
 
     ``stored`` holds the current vault entries. Everything else, the schema included, is unchanged.
+    With ``people``, the ``list_names`` of at least these records, finding their entries takes no pass
+    over the records, however many entries there are. No record's ``seq`` may then be null.
     """
-    renamed = replace_identities(Revision.of(records), key, stored)
+    renamed = replace_identities(Revision.of(records), key, stored, people=people)
     return mask_fields(renamed, policy, fields, expand=True).apply()
 
 

@@ -31,17 +31,29 @@ def list_identities(records: DataFrame, *keep: str | Column) -> DataFrame:
     return unnest(records, identities(records.schema), SEQ, *keep, index="pos")
 
 
+def list_names(records: DataFrame) -> DataFrame:
+    """What the vault and the search for stored pseudonyms need of each identity: (seq, pos, name, screen_name)."""
+    return list_identities(records).select(SEQ, "pos", *NAME_FIELDS)
+
+
 def last_seen(*fields: str) -> Column:
     """The aggregate that picks, as a struct, ``fields`` of the listed identity that came last."""
     return F.max_by(F.struct(*fields), F.struct(SEQ, "pos"))
 
 
-def with_pseudonyms(records: DataFrame, values: Column, key: str, stored: DataFrame | None, output: str) -> DataFrame:
+def with_pseudonyms(
+    records: DataFrame,
+    values: Column,
+    key: str,
+    stored: DataFrame | None,
+    output: str,
+    people: DataFrame | None = None,
+) -> DataFrame:
     """Add the map ``output`` from each of a record's ``values`` to its pseudonym.
 
     ``stored`` has one row for each name whose pseudonym is already fixed. Only those that the key
     would not give anyway are looked up, and the records are shuffled only if these are too many to
-    send to every task.
+    send to every task. ``people`` has a (seq, name) for each of the values, if they are listed already.
     """
     distinct = f"{output}_values"
     listed = records.withColumn(distinct, F.array_distinct(F.array_compact(values)))
@@ -49,7 +61,8 @@ def with_pseudonyms(records: DataFrame, values: Column, key: str, stored: DataFr
         known = listed.withColumn(output, F.lit(None).cast("map<string,string>"))
     else:
         exceptions = stored.where(F.col("pseudonym") != keyed_pseudonym(F.col("name"), key))
-        known = attach_lookup(listed, F.col(distinct), exceptions.select("name", "pseudonym"), output)
+        names = None if people is None else people.select(SEQ, "name")
+        known = attach_lookup(listed, F.col(distinct), exceptions.select("name", "pseudonym"), output, names)
 
     def pseudonyms(fixed: Column) -> Column:
         return F.transform(distinct, lambda value: F.coalesce(fixed[value], keyed_pseudonym(value, key)))
@@ -77,9 +90,14 @@ def pseudonymize(
 
 
 def replace_identities(
-    revision: Revision, key: str, stored: DataFrame | None, by: str = "name", roles: Collection[str] = ROLES
+    revision: Revision,
+    key: str,
+    stored: DataFrame | None,
+    by: str = "name",
+    roles: Collection[str] = ROLES,
+    people: DataFrame | None = None,
 ) -> Revision:
-    """Add to ``revision`` what ``pseudonymize`` does."""
+    """Add to ``revision`` what ``pseudonymize`` does. ``people`` is as in ``with_pseudonyms``."""
     values = identities(revision.schema)[LISTED_AS[by]].cast("array<string>")
     edits = {}
     for post in post_slots(revision.schema):
@@ -89,7 +107,7 @@ def replace_identities(
             for field, element in post.bag_lists(MENTIONS).items():
                 renamed = _renamed_sql("mention", element, by)
                 edits[post.locate(field)] = F.expr(f"transform({post.sql(field)}, mention -> {renamed})")
-    return revision.extend(with_pseudonyms(revision.rows, values, key, stored, "_pseudonyms"), edits)
+    return revision.extend(with_pseudonyms(revision.rows, values, key, stored, "_pseudonyms", people), edits)
 
 
 def _renamed_sql(identity: str, shape: StructType, by: str) -> str:

@@ -38,7 +38,9 @@ def lookup_join(
     return _salted_join(rows, table, on, how)
 
 
-def attach_lookup(records: DataFrame, keys: Column, table: DataFrame, output: str) -> DataFrame:
+def attach_lookup(
+    records: DataFrame, keys: Column, table: DataFrame, output: str, listed: DataFrame | None = None
+) -> DataFrame:
     """Add the map column ``output``, which holds the entries of ``table`` for each record's array of ``keys``.
 
     This is how values nested in arrays are looked up, since a lambda cannot join. ``table`` has two
@@ -46,6 +48,10 @@ def attach_lookup(records: DataFrame, keys: Column, table: DataFrame, output: st
 
     The table is measured first. Within the session's broadcast threshold it goes to every task, and the
     records stay where they are. Beyond it they are shuffled once, with those of equal keys split over tasks.
+
+    That takes three more passes over the records, to learn their keys. A caller who has them already passes
+    ``listed``, with a row for each key of each record. Its two columns are one that identifies a record and is
+    never null, and the key. Records that a join has dealt out by that column are not shuffled again.
     """
     key, value = table.columns
     table_bytes = measure(table)
@@ -54,11 +60,15 @@ def attach_lookup(records: DataFrame, keys: Column, table: DataFrame, output: st
         return records.withColumn(output, no_entries)
     if table_bytes <= _broadcast_limit(records.sparkSession):
         return _search_in_place(records, keys, table, output, table_bytes // _ROW_OVERHEAD_BYTES)
+    entries = F.map_from_entries(F.collect_set(F.struct(key, value))).alias(output)
+    if listed is not None:
+        record_id, _ = listed.columns
+        matches = lookup_join(listed.toDF(record_id, key), table, key, "inner", table_bytes)
+        return records.join(matches.groupBy(record_id).agg(entries).hint("merge"), record_id, "left")
     # Records whose keys collide in this hash only get some entries more than they asked for.
     keys_hash = f"_keys_{uuid.uuid4().hex}"
     hashed = records.withColumn(keys_hash, F.xxhash64(keys))
     wanted = hashed.select(keys_hash, F.array_distinct(keys).alias(key)).withColumn(key, F.explode_outer(key))
-    entries = F.map_from_entries(F.collect_set(F.struct(key, value))).alias(output)
     found = lookup_join(wanted, table, key, "inner", table_bytes).groupBy(keys_hash).agg(entries)
     return _salted_join(hashed, found, keys_hash, "left").drop(keys_hash)
 

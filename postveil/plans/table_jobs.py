@@ -16,7 +16,7 @@ from postveil.functions.pseudonyms import require_key
 from postveil.layout import SEQ, TEXT
 from postveil.operators.deidentify import deidentify
 from postveil.operators.frames import spread_evenly
-from postveil.operators.identities import list_identities, pseudonymize
+from postveil.operators.identities import list_identities, list_names, pseudonymize
 from postveil.operators.joins import covering_ranges, lookup_join
 from postveil.operators.ordering import in_file_order
 from postveil.operators.redaction import Policy
@@ -125,7 +125,8 @@ def upsert_release(
     keyed, unkeyed = batch.where(F.isnotnull("id")), batch.where(F.isnull("id"))
     set_aside = VersionedTable(spark, quarantine)
     set_aside.append(unkeyed.join(set_aside.read_or(unkeyed).select(SEQ), SEQ, "anti")).compact()
-    stored = Vault(spark, vault).register(list_identities(keyed), key)
+    people = cut_lineage(list_names(keyed))
+    stored = Vault(spark, vault).register(people, key)
 
     table = VersionedTable(spark, output)
     nothing = keyed.limit(0).withColumns({"first_seq": F.col(SEQ), WRITE_ID: F.lit("")})
@@ -144,7 +145,7 @@ def upsert_release(
     verdicts = changes.selectExpr("id", "is_offered AS _is_replaced", "first_seq AS _first_seq")
     staying = held.where(F.col("_range").isin(touched)).join(verdicts, "id", "left").where("_is_replaced IS NOT TRUE")
     staying = staying.withColumn("first_seq", F.least("first_seq", "_first_seq")).select(winners.columns)
-    merged = deidentify(winners, policy, key, stored, fields).unionByName(staying)
+    merged = deidentify(winners, policy, key, stored, fields, people).unionByName(staying)
     # Ranges may be far fewer than cores, so several tasks write each. More parts than tasks even out their hashes.
     n_parts = _PARTS_PER_TASK * shuffle_partitions(spark) // (n_ranges + len(touched)) + 1
     laid_out = merged.repartition("_range", F.pmod(F.xxhash64("id"), F.lit(n_parts))).sortWithinPartitions("id")

@@ -96,6 +96,12 @@ def counting_reads(spark: SparkSession, value: Column | str, kind: str) -> tuple
     return F.udf(passed_on, kind)(value), count
 
 
+def counting_passes(records: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``records``, and a count of how often Spark has computed the author of one of them."""
+    author, count = counting_reads(records.sparkSession, "user", IDENTITY)
+    return records.withColumn("user", author), count
+
+
 def physical_plan(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out

@@ -14,7 +14,18 @@ from postveil.plans import release_jobs, table_jobs
 from postveil.sources.vault_store import Vault
 from postveil.sources.versioned import WRITE_ID, VersionedTable, publish, read_published
 from tests import plain
-from tests.builders import ENTRIES, IDENTITY, KEY, bag_of, frame, person, published_json, records
+from tests.builders import (
+    ENTRIES,
+    IDENTITY,
+    KEY,
+    bag_of,
+    counting_passes,
+    frame,
+    mentioning,
+    person,
+    published_json,
+    records,
+)
 from tests.faults import Stopped, stop_before_publishing
 
 
@@ -109,6 +120,38 @@ def test_one_range_is_written_by_many_tasks(spark, tmp_path, settings, as_if_lar
     assert max(sizes.values()) < 400 / 3
 
 
+def test_an_upsert_reads_the_names_of_a_batch_only_to_list_and_to_replace_them(spark, tmp_path, settings, as_if_large):
+    Vault.create(settings["vault"], frame(spark, ENTRIES, [(1, "7", "Ann", None)]))
+    batch, n_read = counting_passes(records(spark, *({"id": n, "user": person("Ann")} for n in range(5)), depth=0))
+    table_jobs.upsert_release(batch, **settings, quarantine=f"{tmp_path}/bad")
+    assert bag_of(read_published(spark, settings["output"]).select("user.name")) == {("7",): 5}
+    assert n_read.value == 2 * 5
+
+
+def test_an_upsert_against_a_large_vault_keeps_odd_records(spark, tmp_path, settings, as_if_large):
+    Vault.create(settings["vault"], frame(spark, ENTRIES, [(1, "7", "Ann", None), (2, "8", "Bob", None)]))
+    batch = records(
+        spark,
+        {"seq": 1, "id": 1, "user": person("Lost")},
+        {"seq": 2, "id": 1, "user": person("Ann"), "entities": mentioning(*map(person, ["Bob", None, "Ann", "Cy"]))},
+        *[{"seq": 3, "id": 2, "user": person("Bob")}] * 2,
+        {"seq": 4, "id": 3},
+        {"seq": 5, "user": person("Ann")},
+        {"seq": None, "id": 4, "user": person("Ann")},
+        depth=0,
+    )
+    for delivery in (batch, batch.limit(0)):
+        table_jobs.upsert_release(delivery, **settings, quarantine=f"{tmp_path}/bad")
+    written = read_published(spark, settings["output"])
+    assert written.columns == [*batch.columns, "first_seq"]
+    assert sorted(written.select("seq", "first_seq", "user.name", "entities.user_mentions.name").collect()) == [
+        (2, 1, "7", ["8", None, "7", plain.pseudonym("Cy")]),
+        *[(3, 3, "8", None)] * 2,
+        (4, 4, None, None),
+    ]
+    assert {row.name for row in Vault(spark, settings["vault"]).entries().collect()} == {"Ann", "Bob", "Cy", "Lost"}
+
+
 def test_a_rescan_publishes_the_whole_release_with_its_patches(spark, tmp_path, policy):
     rows = [(1, "@a in Paris, https://x.example", "en"), (2, "<MENTION>", "de"), (3, None, None)]
     release = frame(spark, "release_no bigint, text string, lang string", rows)
