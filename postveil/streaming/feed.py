stream_drop_redeliveries: list a batch's names once

Symptom: When the stored pseudonyms were too many to broadcast, each micro-batch was read from the cache seven times and joined to its first deliveries five times.
Evidence: The lookup repeated the cache scan and the join three times only to learn names that the vault update had just listed. On 30,000 posts, up to the last write, where a time limit ended that run: 14 passes over cached batches, 229 MB and 175,177 rows read, 84 stages.
Fix: Keep the narrow list of the first deliveries' names, and use it both to update the vault and to look the stored pseudonyms up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2235 -> 2118 s, shuffle 2.75 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 24.97 -> 15.32 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 208 -> 210 MB; at 6 GB of input CPU 10105 -> 8978 s, shuffle 44.31 -> 17.10 GB, spill 0.19 -> 0.03 GB, read 149.64 -> 91.83 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 2244 -> 2181 s, shuffle 2.75 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 24.94 -> 15.30 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 208 -> 210 MB.

@@ -16,7 +16,7 @@ from postveil.layout import SEQ, TEXT
 from postveil.operators.deidentify import deidentify
 from postveil.operators.detection import Finder, with_findings
 from postveil.operators.frames import cached, unnest
-from postveil.operators.identities import list_identities
+from postveil.operators.identities import list_names
 from postveil.operators.joins import covering_ranges, lookup_join
 from postveil.operators.redaction import Policy
 from postveil.session import cut_lineage
@@ -53,9 +53,9 @@ def publish_first_deliveries(
             return
         with cached(arrived):
             firsts = cut_lineage(_first_deliveries(arrived, table))
-            people = list_identities(arrived).join(firsts, SEQ, "semi")
+            people = cut_lineage(list_names(arrived).join(firsts, SEQ, "semi"))
             stored = Vault(arrived.sparkSession, vault).register(people, key)
-            changed = deidentify(arrived.join(firsts, SEQ, "semi"), policy, key, stored, fields)
+            changed = deidentify(arrived.join(firsts, SEQ, "semi"), policy, key, stored, fields, people)
             table.append(changed, batch=batch).compact("id")
 
     return for_each_batch(records, schedule, handle)

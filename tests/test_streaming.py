@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -26,6 +28,7 @@ from tests.builders import (
     frame,
     mentioning,
     person,
+    physical_plan,
     post_fields,
     published_json,
     records,
@@ -123,6 +126,38 @@ def test_only_the_first_delivery_of_a_post_is_published(spark, tmp_path, schedul
     )
 
 
+def test_a_batch_meets_a_large_vault_in_one_pass_odd_records_too(
+    spark, tmp_path, schedule, deliver, policy, as_if_large, capsys
+):
+    vault, output = f"{tmp_path}/vault", f"{tmp_path}/output"
+    Vault.create(vault, frame(spark, ENTRIES, [(1, "7", "Ann", None), (2, "8", "Bob", None)]))
+    feed = deliver(
+        {"seq": 1, "id": 1, "user": person("Ann"), "entities": mentioning(*map(person, ["Bob", None, "Ann", "Cy"]))},
+        {"seq": 2, "id": 1, "user": person("Dropped")},
+        *[{"seq": 3, "id": 2, "user": person("Bob")}] * 2,
+        {"seq": 4, "id": 3},
+        {"seq": 5, "user": person("Ann")},
+        {"seq": None, "user": person("Dropped")},
+    )
+    plans, append = {}, VersionedTable.append
+
+    def explaining(table, rows, **options):
+        plans[table.path] = physical_plan(rows, capsys)
+        return append(table, rows, **options)
+
+    with mock.patch.object(VersionedTable, "append", explaining):
+        publish_first_deliveries(feed, schedule, vault=vault, output=output, key=KEY, policy=policy).awaitTermination()
+    written = read_published(spark, output).select("seq", "user.name", "entities.user_mentions.name")
+    assert sorted(written.collect()) == [
+        (1, "7", ["8", None, "7", plain.pseudonym("Cy")]),
+        *[(3, "8", None)] * 2,
+        (4, None, None),
+        (5, "7", None),
+    ]
+    assert {row.name for row in Vault(spark, vault).entries().collect()} == {"Ann", "Bob", "Cy"}
+    assert plans[output].count(") InMemoryTableScan") == 1
+
+
 def test_the_incremental_jobs_mask_the_fields_that_they_are_given(spark, tmp_path, deliver, schema_file, policy):
     post = {"id": 1, "text": "@kept", "timestamp_ms": "@masked"}
     posts, source = records(spark, post, depth=0), write_tree(tmp_path / "in", {"a": [post]})
