deidentify_incremental_runs: list a delivery's names once

Symptom: When the stored pseudonyms were too many to broadcast, deidentify_table scanned each delivery six times.
Evidence: The lookup scanned and repartitioned the delivery three extra times only to learn its names. On 30,000 posts: 415,793 rows read, 20 Parquet scans, 69 stages, 67 MB shuffled.
Fix: Keep the narrow list of names that the vault is updated from and look the stored pseudonyms up on it. A delivery with names in a record that has no seq is looked up as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2159 -> 1641 s, shuffle 4.90 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.38 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 208 -> 210 MB; at 6 GB of input CPU 7899 -> 7187 s, shuffle 16.51 -> 15.43 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 14.27 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 208 -> 239 MB; with hot keys, at 1 GB of input CPU 2187 -> 1679 s, shuffle 4.91 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.38 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 208 -> 210 MB.

@@ -50,8 +50,11 @@ def deidentify_table(
     spark = records.sparkSession
     require_key(key)
     require_apart(spark, output, vault)
-    stored = Vault(spark, vault).register(list_identities(records), key, run)
-    return publish_counted(deidentify(spread_evenly(records), policy, key, stored, fields), output)
+    people, figures = cut_and_observe(list_names(records), n_without_seq=F.count_if(F.isnull(SEQ)))
+    stored = Vault(spark, vault).register(people, key, run)
+    # Listed names find their way back to a record only by its seq.
+    listed = None if figures["n_without_seq"] else people
+    return publish_counted(deidentify(spread_evenly(records), policy, key, stored, fields, listed), output)
 
 
 def publish_counted(rows: DataFrame, output: str, file_format: str = "parquet", plain: bool = False) -> int:

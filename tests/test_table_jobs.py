@@ -51,6 +51,34 @@ def test_a_run_reports_its_records_and_can_reverse_every_pseudonym(spark, settin
     )
 
 
+def test_a_run_reads_the_names_of_a_delivery_only_to_list_and_to_replace_them(spark, settings, as_if_large):
+    Vault.create(settings["vault"], frame(spark, ENTRIES, [(1, "7", "Ann", None)]))
+    delivery, n_read = counting_passes(records(spark, *[{"user": person("Ann")}] * 5, depth=0))
+    table_jobs.deidentify_table(delivery, **settings)
+    assert bag_of(read_published(spark, settings["output"]).select("user.name")) == {("7",): 5}
+    assert n_read.value == 2 * 5
+
+
+@pytest.mark.parametrize("shared_seq", [1, None])
+def test_a_run_against_a_large_vault_keeps_odd_records(spark, settings, as_if_large, shared_seq):
+    Vault.create(settings["vault"], frame(spark, ENTRIES, [(1, "7", "Ann", None), (2, "8", "Bob", None)]))
+    delivery = records(
+        spark,
+        {"seq": shared_seq, "id": 1, "user": person("Ann"), "entities": mentioning(*map(person, ["Bob", None, "Cy"]))},
+        *[{"seq": shared_seq, "id": 2, "user": person("Bob")}] * 2,
+        {"id": 3},
+        depth=0,
+    )
+    assert table_jobs.deidentify_table(delivery, **settings) == 4
+    written = read_published(spark, settings["output"])
+    assert written.dtypes == delivery.dtypes
+    assert sorted(written.select("id", "user.name", "entities.user_mentions.name").collect()) == [
+        (1, "7", ["8", None, plain.pseudonym("Cy")]),
+        *[(2, "8", None)] * 2,
+        (3, None, None),
+    ]
+
+
 def test_a_backfill_resumes_without_losing_or_repeating_a_day(spark, settings):
     arrivals = [{"received_at": f"2024-03-0{day}T23:59:59", "user": person(f"User {day}")} for day in (1, 2, 2, 3)]
     archive = records(spark, *arrivals, depth=0)
